@@ -5,8 +5,9 @@ after it, since commands that fill the same place in a script tend to do the sam
 """
 
 from collections.abc import Sequence
+from itertools import combinations
 
-from pyspark.ml.clustering import KMeans
+import numpy as np
 from pyspark.ml.feature import HashingTF, Normalizer, VectorAssembler
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -14,18 +15,22 @@ from pyspark.sql import functions as F
 from decoylens.functions.columns import most_frequent
 from decoylens.functions.text import ascii_lower, command_shape, digest
 from decoylens.functions.times import MINUTE, period_start
-from decoylens.models.training import SEED, in_stable_order
+from decoylens.models.training import fit_k_means, in_stable_order
 from decoylens.operators.events import commands, timed
 from decoylens.operators.rankings import rank_order
 from decoylens.operators.techniques import Rule, tags_of
 from decoylens.workspace import materialize
 
 _NEIGHBOURS_PER_SHAPE = 8
-_FEATURE_SLOTS = 2**11
+_FEATURE_SLOTS = 2**10
 
 
 def learn_families(events: DataFrame, rules: Sequence[Rule], families: int = 24) -> DataFrame:
-    """Per command ``shape``: an ``example``, its ``commands``, its ``tags`` and its ``family``."""
+    """Per command ``shape``: an ``example``, its ``commands``, its ``tags`` and its ``family``.
+
+    K-means alone often splits one family while lumping two others together. It is therefore asked
+    for twice as many clusters, and the closest of those are merged.
+    """
     shapes = materialize(
         _shapes(events, rules).join(_usual_neighbours(events), "id", "left"), "shapes"
     )
@@ -33,9 +38,9 @@ def learn_families(events: DataFrame, rules: Sequence[Rule], families: int = 24)
     if shapes.isEmpty():
         return shapes.select(*described, F.lit(0).alias("family"))
     points = _vectors(shapes).withColumn("weight", F.sqrt("commands"))
-    learner = KMeans(k=families, weightCol="weight", predictionCol="family", seed=SEED)
-    model = learner.fit(in_stable_order(points, "id"))
-    return model.transform(points).select(*described, "family")
+    model = fit_k_means(in_stable_order(points, "id"), 2 * families, iterations=10)
+    family = F.get(F.lit(_merge_closest(model.clusterCenters(), families)), "prediction")
+    return model.transform(points).select(*described, family.alias("family"))
 
 
 def propose_rules(shapes: DataFrame, min_support: float = 0.25) -> DataFrame:
@@ -76,6 +81,18 @@ def propose_rules(shapes: DataFrame, min_support: float = 0.25) -> DataFrame:
     )
 
 
+def _merge_closest(centres: list[np.ndarray], families: int) -> list[int]:
+    """A family number for each of a few dozen centres, by average-linkage merging."""
+    distance = np.array([np.linalg.norm(centres - centre, axis=1) for centre in centres])
+    groups = [[number] for number in range(len(centres))]
+    while len(groups) > families:
+        kept, merged = min(combinations(groups, 2), key=lambda two: distance[np.ix_(*two)].mean())
+        groups.remove(merged)
+        kept.extend(merged)
+    family_of = {number: family for family, group in enumerate(groups) for number in group}
+    return [family_of[number] for number in range(len(centres))]
+
+
 def _program(command: str) -> Column:
     """The name of the first program in a command, without its folder."""
     return F.regexp_extract(command, r"\A\s*(?:\S*/)?(\w(?:[\w-]*\w)?)", 1)

@@ -1,14 +1,12 @@
 """Groups of hosts that behave alike, such as scanners, guessers and proxy testers."""
 
-from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from decoylens.functions.event_types import is_command, is_login, is_relay
-from decoylens.models.training import SEED, in_stable_order
+from decoylens.models.training import fit_k_means, in_stable_order
 from decoylens.operators.hosts import by_address
-from decoylens.workspace import materialize
 
 COUNTS = ("sessions", "usernames", "logins", "commands", "relays")
 
@@ -33,12 +31,12 @@ def learn_centres(profiles: DataFrame, clusters: int = 6) -> DataFrame:
 
     Most hosts share their profile with many others, so each profile is one weighted point.
     """
-    points = materialize(profiles.groupBy(*COUNTS).count(), "host-points")
     centres = []
-    if not points.isEmpty():
-        learner = KMeans(k=clusters, weightCol="count", maxIter=100, initSteps=3, seed=SEED)
-        examples = in_stable_order(points, *COUNTS).withColumn("features", array_to_vector(_point()))
-        centres = [centre.tolist() for centre in learner.fit(examples).clusterCenters()]
+    if not profiles.isEmpty():
+        distinct = profiles.groupBy(*COUNTS).agg(F.count("*").alias("weight"))
+        points = in_stable_order(distinct, *COUNTS).withColumn("features", array_to_vector(_point()))
+        model = fit_k_means(points, clusters, iterations=100)
+        centres = [centre.tolist() for centre in model.clusterCenters()]
     listed = F.lit(centres).cast("array<array<double>>")
     return profiles.sparkSession.range(1, numPartitions=1).select(
         F.posexplode(listed).alias("cluster", "centre")

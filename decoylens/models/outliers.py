@@ -16,6 +16,9 @@ from decoylens.workspace import materialize
 
 _ACTIVITY = ("handshakes", "failures", "successes", "commands", "uploads", "relays")
 
+# Keeps a kind whose traits are all about equally common from magnifying tiny differences.
+_LEAST_SPREAD = 0.5
+
 
 def session_traits(events: DataFrame) -> DataFrame:
     """``session, src_ip, kind, trait``: the distinct things that can be said about each session."""
@@ -38,30 +41,44 @@ def session_traits(events: DataFrame) -> DataFrame:
 
 
 def learn_surprise(traits: DataFrame) -> DataFrame:
-    """``kind, trait, bits``: a trait that one address in 2**n shows carries n bits of surprise."""
-    sightings = traits.select("kind", "trait", "src_ip").distinct()
-    addresses = row_count(traits.select("src_ip").distinct())
-    return (
-        sightings.groupBy("kind", "trait")
+    """``kind, trait, surprise``: how much rarer a trait is than is usual for its kind.
+
+    Rarity is the negative logarithm of the addresses that show a trait. It is given in standard
+    deviations above its kind's mean, since rare clients are everyday but a rare pace is not.
+    """
+    rarities = (
+        traits.select("kind", "trait", "src_ip")
+        .distinct()
+        .groupBy("kind", "trait")
         .count()
-        .select("kind", "trait", F.log2(addresses / F.col("count")).alias("bits"))
+        .withColumn("rarity", -F.log2("count"))
     )
 
+    def mean(value: Column) -> Column:
+        return F.sum(value * F.col("count")) / F.sum("count")
+
+    rarity = F.col("rarity")
+    variance = F.greatest(mean(rarity**2) - mean(rarity) ** 2, F.lit(_LEAST_SPREAD**2))
+    norms = rarities.groupBy("kind").agg(mean(rarity).alias("usual"), F.sqrt(variance).alias("spread"))
+    surprise = F.greatest((rarity - F.col("usual")) / F.col("spread"), F.lit(0.0))
+    # One row for each of the five kinds.
+    return rarities.join(F.broadcast(norms), "kind").select("kind", "trait", surprise.alias("surprise"))
+
 
-def score_sessions(traits: DataFrame, surprise: DataFrame) -> DataFrame:
+def score_sessions(traits: DataFrame, model: DataFrame) -> DataFrame:
     """Per session: its ``score`` and its most surprising trait, as ``reason`` and ``evidence``.
 
-    ``surprise`` is a stored table. The score adds the most surprising trait of each kind, so a
-    long script of common commands stays low. An unknown trait counts a bit above the rarest known.
+    ``model`` is a stored table of surprises. The score adds the most surprising trait of each kind,
+    so a long script of common commands stays low. An unknown trait outranks all known ones.
     """
-    unknown = surprise.agg(F.coalesce(F.max("bits") + 1, F.lit(0.0))).scalar()
+    unknown = model.agg(F.coalesce(F.max("surprise") + 1, F.lit(0.0))).scalar()
     return (
-        lookup_join(traits, surprise, ["kind", "trait"], "left")
-        .withColumn("bits", F.coalesce("bits", unknown))
+        lookup_join(traits, model, ["kind", "trait"], "left")
+        .withColumn("surprise", F.coalesce("surprise", unknown))
         .groupBy("session", "src_ip", "kind")
-        .agg(F.max(F.struct("bits", "kind", "trait")).alias("top"))
+        .agg(F.max(F.struct("surprise", "kind", "trait")).alias("top"))
         .groupBy("session", "src_ip")
-        .agg(F.round(F.sum("top.bits"), 6).alias("score"), F.max("top").alias("top"))
+        .agg(F.round(F.sum("top.surprise"), 3).alias("score"), F.max("top").alias("top"))
         .withColumns({"reason": F.col("top.kind"), "evidence": F.col("top.trait")})
         .drop("top")
     )

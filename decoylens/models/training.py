@@ -1,5 +1,6 @@
 """Session features, and the habits that keep training honest and repeatable."""
 
+from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -29,6 +30,13 @@ def in_stable_order(rows: DataFrame, *keys: str) -> DataFrame:
     return rows.repartition(partitions, *keys).sortWithinPartitions(*keys)
 
 
+def fit_k_means(points: DataFrame, clusters: int, iterations: int) -> KMeansModel:
+    """Seeded k-means on the columns ``features`` and ``weight``."""
+    # The block solver fails when there are fewer different points than clusters.
+    learner = KMeans(k=clusters, weightCol="weight", maxIter=iterations, solver="row", seed=SEED)
+    return learner.fit(points)
+
+
 def session_features(events: DataFrame) -> DataFrame:
     """``session`` and non-null numbers that describe what it did, from one aggregation."""
     command = F.when(types.is_command(), F.col("input"))

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from decoylens.operators import geography, locations
+from decoylens.operators.address_blocks import locate_in_ranges
 from decoylens.operators.rankings import row_count
 from decoylens.schemas import INPUT_TABLES, LOCATION, STRING, TIMESTAMP, columns, joined
 from decoylens.sources import filesystem, tables
@@ -21,19 +22,32 @@ def enrich_gold(spark: SparkSession, gold: str, responses: str) -> dict[str, Dat
     Three reports are saved under ``reports`` and returned: the placed and unresolved addresses,
     the countries with most events and the responses that could not be read.
     """
-    GOLD_IPS.check_header(spark, gold)
-    ips = GOLD_IPS.read(spark, gold)
-    saved = tables.read_table(spark, responses, _RESPONSES)
+    ips, saved = _published_ips(spark, gold), tables.read_table(spark, responses, _RESPONSES)
     located = locations.enrich(ips, locations.response_locations(saved))
-    GOLD_IPS_GEO.write(locations.placed(located), gold)
+    return _publish(ips, located, gold, unreadable_responses=locations.unreadable_responses(saved))
+
+
+def enrich_gold_offline(spark: SparkSession, gold: str, ranges: str) -> dict[str, DataFrame]:
+    """Like :func:`enrich_gold`, but from a Parquet range database, which needs no service."""
+    ips = _published_ips(spark, gold)
+    database = tables.read_table(spark, ranges, INPUT_TABLES["geo_ranges"])
+    return _publish(ips, locate_in_ranges(ips, database).drop("range_id"), gold)
+
 
+def _published_ips(spark: SparkSession, gold: str) -> DataFrame:
+    GOLD_IPS.check_header(spark, gold)
+    return GOLD_IPS.read(spark, gold)
+
+
+def _publish(
+    ips: DataFrame, located: DataFrame, gold: str, **reports: DataFrame
+) -> dict[str, DataFrame]:
+    spark = ips.sparkSession
+    GOLD_IPS_GEO.write(locations.placed(located), gold)
     geo = GOLD_IPS_GEO.read(spark, gold)
-    placement = geo.agg(F.count("*").alias("placed"))
-    reports = {
-        "placement": placement.withColumn("unresolved", row_count(ips) - F.col("placed")),
-        "top_countries": geography.top_countries(geo),
-        "unreadable_responses": locations.unreadable_responses(saved),
-    }
+    placed = geo.agg(F.count("*").alias("placed"))
+    reports["placement"] = placed.withColumn("unresolved", row_count(ips) - F.col("placed"))
+    reports["top_countries"] = geography.top_countries(geo)
     return tables.save_tables(spark, reports, filesystem.join(gold, "reports"))
 
 

@@ -2,7 +2,8 @@
 
 from collections.abc import Callable
 from importlib.resources import files
-from inspect import getmembers, isfunction
+from inspect import isfunction
+from types import ModuleType
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -58,16 +59,20 @@ _SHARED_VIEWS = (
 )
 
 
-def all_queries() -> dict[str, Query]:
-    """Every query, under the name of its function."""
+def public_functions(module: ModuleType) -> dict[str, Callable]:
+    """The functions that a module defines for others to use, in their order."""
     return {
-        name: function
-        for topic in TOPICS
-        for name, function in getmembers(topic, isfunction)
-        if function.__module__ == topic.__name__ and not name.startswith("_")
+        name: member
+        for name, member in vars(module).items()
+        if isfunction(member) and member.__module__ == module.__name__ and not name.startswith("_")
     }
 
 
+def all_queries() -> dict[str, Query]:
+    """Every query, under the name of its function."""
+    return {name: query for topic in TOPICS for name, query in public_functions(topic).items()}
+
+
 def plain_sql(query: Query) -> str | None:
     """A DuckDB statement with the query's rows, or nothing if it has no single right answer.
 

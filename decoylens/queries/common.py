@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 
 from decoylens.operators.locations import current_locations
 from decoylens.operators.techniques import Rule, collect_rules
+from decoylens.schemas import INPUT_TABLES
 from decoylens.sources import raw_logs
-from decoylens.sources.tables import load
+from decoylens.sources.tables import input_path, load, stream_table
 from decoylens.workspace import scratch_path
 
 
@@ -23,6 +24,11 @@ def load_rules(spark: SparkSession, data_dir: str) -> list[Rule]:
     return collect_rules(load(spark, data_dir, "technique_rules"))
 
 
+def stream_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The event table as a stream."""
+    return stream_table(spark, input_path(data_dir, "ssh_events"), INPUT_TABLES["ssh_events"])
+
+
 def dated_log_files(spark: SparkSession, data_dir: str) -> str:
     """The shipped lines, unchanged, as the folder of JSON-lines files that file-based jobs read."""
     folder = scratch_path(spark, "logs")

@@ -4,12 +4,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from decoylens.plans.event_table import stored_events
-from decoylens.queries.common import load_locations, load_rules
-from decoylens.schemas import EVENT_IDENTITY, INPUT_TABLES
+from decoylens.queries.common import load_locations, load_rules, stream_events
+from decoylens.schemas import EVENT_IDENTITY
 from decoylens.sources import raw_logs
-from decoylens.sources.tables import input_path, load, stream_table
+from decoylens.sources.tables import load
 from decoylens.streaming import alerts, ingest, totals
-from decoylens.streaming.target import StreamTarget
+from decoylens.streaming.target import StreamTarget, await_all
 from decoylens.workspace import scratch_path
 
 
@@ -25,14 +25,14 @@ def stream_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_dedup_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each distinct event once, although sensors ship old lines again."""
     target = _target(spark)
-    ingest.deduplicate_events(_events(spark, data_dir), target).awaitTermination()
+    ingest.deduplicate_events(stream_events(spark, data_dir), target).awaitTermination()
     return stored_events(spark, target.table).select(*EVENT_IDENTITY)
 
 
 def stream_hourly_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The hourly timeline, kept current however late an event arrives."""
     target = _target(spark)
-    totals.keep_hourly_counts(_events(spark, data_dir), target).awaitTermination()
+    totals.keep_hourly_counts(stream_events(spark, data_dir), target).awaitTermination()
     return target.read(spark, totals.HOURLY)
 
 
@@ -42,42 +42,37 @@ def stream_closed_hours(spark: SparkSession, data_dir: str) -> DataFrame:
     The stored backlog is taken as one batch, so the order of its files makes no event late.
     """
     target = _target(spark)
-    totals.append_closed_hours(_events(spark, data_dir), target).awaitTermination()
+    totals.append_closed_hours(stream_events(spark, data_dir), target).awaitTermination()
     return target.read(spark, totals.HOURLY)
 
 
 def stream_country_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Events, logins and the latest activity per source country, kept current."""
     target, locations = _target(spark), load_locations(spark, data_dir)
-    totals.keep_country_totals(_events(spark, data_dir), locations, target).awaitTermination()
+    totals.keep_country_totals(stream_events(spark, data_dir), locations, target).awaitTermination()
     return totals.read_country_totals(spark, target)
 
 
 def stream_burst_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """An alert for each address and ten-minute window with 20 events or more."""
     target = _target(spark)
-    alerts.keep_burst_alerts(_events(spark, data_dir), target).awaitTermination()
+    alerts.keep_burst_alerts(stream_events(spark, data_dir), target).awaitTermination()
     return target.read(spark, alerts.BURSTS)
 
 
 def stream_kill_chain_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """An alert for each session that completes a kill chain, in whatever order it arrives."""
-    steps, target, rules = _target(spark), _target(spark), load_rules(spark, data_dir)
-    alerts.record_attack_steps(_events(spark, data_dir), rules, steps).awaitTermination()
-    alerts.keep_kill_chain_alerts(spark, steps.table, target).awaitTermination()
+    target, rules = _target(spark), load_rules(spark, data_dir)
+    await_all(*alerts.keep_kill_chain_alerts(stream_events(spark, data_dir), rules, target))
     return target.read(spark, alerts.CHAINS)
 
 
 def stream_login_commands(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each successful login with the commands of its session in the next ten minutes."""
     target = _target(spark)
-    alerts.append_login_commands(_events(spark, data_dir), target).awaitTermination()
+    alerts.append_login_commands(stream_events(spark, data_dir), target).awaitTermination()
     return target.read(spark, alerts.LOGIN_COMMANDS)
 
 
-def _events(spark: SparkSession, data_dir: str) -> DataFrame:
-    return stream_table(spark, input_path(data_dir, "ssh_events"), INPUT_TABLES["ssh_events"])
-
-
 def _target(spark: SparkSession) -> StreamTarget:
     return StreamTarget.under(scratch_path(spark, "stream"))

@@ -19,6 +19,12 @@ def exists(spark: SparkSession, location: str) -> bool:
     return system.exists(path)
 
 
+def has_match(spark: SparkSession, pattern: str) -> bool:
+    """Whether any file or folder matches a glob."""
+    system, path = _resolve(spark, pattern)
+    return bool(system.globStatus(path))
+
+
 def is_file(spark: SparkSession, location: str) -> bool:
     """Whether the location is a single file."""
     system, path = _resolve(spark, location)

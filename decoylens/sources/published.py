@@ -76,9 +76,15 @@ class CsvTable:
     def _scan(
         self, spark: SparkSession, folder: str, schema: StructType | None = None, **options: str
     ) -> DataFrame:
-        # Spark reads as null both an empty field and any text equal to nullValue. Naming a text
-        # that no attacker can have typed keeps "", \N and null as the passwords they are.
-        defaults = {**_CSV_DIALECT, "multiLine": "true", "nullValue": uuid.uuid4().hex}
+        defaults = {
+            **_CSV_DIALECT,
+            "multiLine": "true",
+            # An empty field is null, and so is any text equal to nullValue. Naming a text that no
+            # attacker can have typed keeps "", \N and null as the passwords that they are.
+            "nullValue": uuid.uuid4().hex,
+            # This defaults to NUL, which would then vanish from quoted fields.
+            "charToEscapeQuoteEscaping": '"',
+        }
         with required(self.name, self.path(folder)):
             return spark.read.options(**defaults | options).csv(self.path(folder), schema=schema)
 

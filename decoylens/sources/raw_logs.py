@@ -6,9 +6,11 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from decoylens.errors import ConfigurationError
+from decoylens.functions.json_text import is_blank
 from decoylens.functions.times import utc_date
-from decoylens.schemas import DATE, LONG, STRING, columns
-from decoylens.sources.tables import required
+from decoylens.schemas import DATE, EVENT, LONG, STRING, columns
+from decoylens.sources import filesystem
+from decoylens.sources.tables import empty, required
 
 _ARCHIVE = columns(value=STRING, ship_date=DATE, sensor=STRING)
 _LANDING = columns(value=STRING, sensor=STRING, shipment=LONG)
@@ -25,8 +27,14 @@ def read_inferred(spark: SparkSession, path: str) -> DataFrame:
 
     Finding the keys takes an extra scan, and broken lines become rows, so jobs don't use this.
     """
-    with required("Raw log", path):
-        return spark.read.json(path, recursiveFileLookup=True)
+    lines = read_lines(spark, path).where(~is_blank())
+    if lines.isEmpty():
+        return empty(spark, EVENT)
+    # JSON keys may differ only in case, which inference refuses in a session that ignores case.
+    exact = spark.newSession()
+    exact.conf.set("spark.sql.caseSensitive", True)
+    schema = exact.read.json(path, recursiveFileLookup=True).schema
+    return lines.select(F.inline(F.array(F.from_json("line", schema))))
 
 
 def read_shipment(spark: SparkSession, path: str, sensor: str, shipped_at: datetime) -> DataFrame:
@@ -78,9 +86,10 @@ def write_archive(lines: DataFrame, path: str) -> None:
 
 
 def read_archive(spark: SparkSession, path: str) -> DataFrame:
-    """The archived lines: ``line, ship_date, sensor``."""
-    with required("Archive", path):
-        return _named(spark.read.schema(_ARCHIVE).text(path))
+    """The archived lines as ``line, ship_date, sensor``; none before the first shipment."""
+    if not filesystem.has_match(spark, filesystem.join(path, "ship_date=*")):
+        return _named(empty(spark, _ARCHIVE))
+    return _named(spark.read.schema(_ARCHIVE).text(path))
 
 
 def land_shipments(lines: DataFrame, path: str) -> None:

@@ -51,45 +51,20 @@ def keep_burst_alerts(
     return target.upsert(alerts, ["ip", "window_start"], "day")
 
 
-def record_attack_steps(
+def keep_kill_chain_alerts(
     events: DataFrame, rules: Sequence[Rule], target: StreamTarget
-) -> StreamingQuery:
-    """Append the time and phases of each tagged command, for :func:`keep_kill_chain_alerts`."""
-    return target.append(with_date(attack_steps(events, rules)), "event_date")
-
+) -> list[StreamingQuery]:
+    """Upsert an alert for each session with a whole kill chain, and revise it for late commands.
 
-def keep_kill_chain_alerts(spark: SparkSession, steps: str, target: StreamTarget) -> StreamingQuery:
-    """Follow a table of recorded steps and upsert an alert for each session with a whole chain.
-
-    A late command can make any earlier step matter, and a session can have any number of them.
-    They therefore stay in the table. The state is four values per session, which tell whether a
-    chain is possible and on which dates to look for it.
+    A late command can make any earlier step matter, and a session can have any number of them. One
+    stream therefore records the steps in a table beside the checkpoint. A second follows that table
+    with four values of state per session: enough to tell if a chain is possible, and on which dates.
     """
-    suspects = (
-        tables.stream_table(spark, steps, _STEPS)
-        .withColumn("noticed_on", utc_date(F.current_timestamp()))
-        .groupBy("session")
-        .agg(
-            F.min("noticed_on").alias("noticed_on"),
-            F.min(F.when(F.col("recon"), F.col("ts"))).alias("first_recon"),
-            F.max("sandbox").alias("any_sandbox"),
-            F.max(F.when(F.col("payload"), F.col("ts"))).alias("last_payload"),
-        )
-        .where(F.col("any_sandbox") & (F.col("first_recon") <= F.col("last_payload")))
-    )
-
-    def revise(changed: DataFrame, batch: int) -> None:
-        days = F.explode(F.sequence(utc_date("first_recon"), utc_date("last_payload")))
-        recorded = tables.read_table(changed.sparkSession, steps, _STEPS)
-        nearby = tables.partitions_touched(
-            recorded, changed.select(days.alias("event_date")), "event_date"
-        )
-        sessions = changed.select("session", "noticed_on")
-        theirs = salted_join(nearby.distinct(), sessions, ["session"], "left_semi")
-        alerts = kill_chains(theirs).join(sessions, "session")
-        target.merge(alerts, batch, ["session"], "noticed_on")
-
-    return target.each_batch(suspects, revise)
+    steps = StreamTarget.under(f"{target.checkpoint.rstrip('/')}-steps", target.every)
+    recorder = steps.append(with_date(attack_steps(events, rules)), "event_date")
+    if not target.every:
+        recorder.awaitTermination()
+    return [recorder, _follow_steps(events.sparkSession, steps.table, target)]
 
 
 def append_login_commands(
@@ -121,3 +96,31 @@ def append_login_commands(
         .select(*LOGIN_COMMANDS.names, utc_date("login_ts").alias("day"))
     )
     return target.append(pairs, "day")
+
+
+def _follow_steps(spark: SparkSession, steps: str, target: StreamTarget) -> StreamingQuery:
+    suspects = (
+        tables.stream_table(spark, steps, _STEPS)
+        .withColumn("noticed_on", utc_date(F.current_timestamp()))
+        .groupBy("session")
+        .agg(
+            F.min("noticed_on").alias("noticed_on"),
+            F.min(F.when(F.col("recon"), F.col("ts"))).alias("first_recon"),
+            F.max("sandbox").alias("any_sandbox"),
+            F.max(F.when(F.col("payload"), F.col("ts"))).alias("last_payload"),
+        )
+        .where(F.col("any_sandbox") & (F.col("first_recon") <= F.col("last_payload")))
+    )
+
+    def revise(changed: DataFrame, batch: int) -> None:
+        days = F.explode(F.sequence(utc_date("first_recon"), utc_date("last_payload")))
+        recorded = tables.read_table(changed.sparkSession, steps, _STEPS)
+        nearby = tables.partitions_touched(
+            recorded, changed.select(days.alias("event_date")), "event_date"
+        )
+        sessions = changed.select("session", "noticed_on")
+        theirs = salted_join(nearby.distinct(), sessions, ["session"], "left_semi")
+        alerts = kill_chains(theirs).join(sessions, "session")
+        target.merge(alerts, batch, ["session"], "noticed_on")
+
+    return target.each_batch(suspects, revise)

@@ -9,6 +9,8 @@ from pyspark.sql.types import StructType
 
 from decoylens.sources import filesystem, tables
 
+_POLL_SECONDS = 5
+
 
 @dataclass(frozen=True)
 class StreamTarget:
@@ -76,3 +78,13 @@ class StreamTarget:
     def _start(self, writer: DataStreamWriter) -> StreamingQuery:
         trigger = {"processingTime": self.every} if self.every else {"availableNow": True}
         return writer.option("checkpointLocation", self.checkpoint).trigger(**trigger).start()
+
+
+def await_all(*queries: StreamingQuery) -> None:
+    """Wait until the streams have ended. If one fails, stop the others and raise its error."""
+    try:
+        while not all([query.awaitTermination(_POLL_SECONDS) for query in queries]):
+            continue
+    finally:
+        for query in queries:
+            query.stop()

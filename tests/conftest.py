@@ -8,6 +8,8 @@ import pytest
 
 from decoylens import build_session
 
+pytest.register_assert_rewrite("tests.support")
+
 
 @pytest.fixture(scope="session")
 def spark():

@@ -13,11 +13,19 @@ import pytest
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from decoylens.functions import event_types
+from decoylens.operators.skew import ROWS_PER_TASK_SETTING
 from decoylens.queries.catalog import plain_sql
 from decoylens.schemas import INPUT_TABLES
 
 START = datetime(2025, 3, 3)
 
+# As on a cluster far from UTC, where nothing is small enough to broadcast and many keys are hot.
+STRAINED = {
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    ROWS_PER_TASK_SETTING: "5",
+    "spark.sql.session.timeZone": "America/St_Johns",
+}
+
 
 def at(**offset):
     """A naive UTC time, as Spark returns it, this long after the start of the tests' capture."""
@@ -74,6 +82,17 @@ def write_data_folder(folder, **tables):
     return str(folder)
 
 
+def write_log(path, lines):
+    """A JSON-lines file; a dictionary stands for its JSON text."""
+    Path(path).write_text("".join(f"{row['line']}\n" for row in shipment(lines)), "utf-8")
+    return str(path)
+
+
+def published_text(folder):
+    """The text of the parts that Spark wrote to a folder, in their order."""
+    return "".join(part.read_text("utf-8") for part in sorted(Path(folder).glob("part-*")))
+
+
 def read_rows(data_dir, name):
     return pq.read_table(f"{data_dir}/{name}.parquet").to_pylist()
 
@@ -113,14 +132,19 @@ def duckdb_rows(data_dir, statement):
 
 
 def assert_matches_sql(result, query, data_dir):
-    """A frame has the columns and rows of a query's plain SQL, up to rounding in floats."""
-    names, expected = duckdb_rows(data_dir, plain_sql(query))
-    assert result.columns == names
-    found, wanted = (sorted(map(_split_floats, rows)) for rows in (result.collect(), expected))
-    found_rest, wanted_rest = (Counter(rest for rest, _ in rows) for rows in (found, wanted))
-    assert list(found_rest - wanted_rest)[:3] == list(wanted_rest - found_rest)[:3]
-    found_floats, wanted_floats = ([x for _, xs in rows for x in xs] for rows in (found, wanted))
-    assert found_floats == pytest.approx(wanted_floats, rel=1e-9, abs=1e-15)
+    """A frame has the columns and rows of a query's plain SQL."""
+    columns, rows = duckdb_rows(data_dir, plain_sql(query))
+    assert result.columns == columns
+    assert_same_rows(result.collect(), rows)
+
+
+def assert_same_rows(found, expected):
+    """Two lists hold the same rows in any order, up to rounding in floats."""
+    found, expected = (sorted(map(_split_floats, rows)) for rows in (found, expected))
+    have, want = (Counter(rest for rest, _ in rows) for rows in (found, expected))
+    assert have == want, f"surplus: {list(have - want)[:3]}, missing: {list(want - have)[:3]}"
+    have, want = ([x for _, floats in rows for x in floats] for rows in (found, expected))
+    assert have == pytest.approx(want, rel=1e-9, abs=1e-15)
 
 
 def _split_floats(row):
