@@ -82,5 +82,6 @@ def _show(result: DataFrame | Mapping[str, DataFrame] | None, rows: int) -> None
 def _printable(table: DataFrame) -> DataFrame:
     """Blank out control characters, with which logged text could take over a terminal."""
     numbered = table.toDF(*(f"c{place}" for place in range(len(table.columns))))
-    cells = (F.regexp_replace(numbered[name].cast("string"), r"\p{Cc}", " ") for name in numbered.columns)
+    texts = (numbered[name].cast("string") for name in numbered.columns)
+    cells = (F.regexp_replace(text, r"\p{Cc}", " ") for text in texts)
     return numbered.select(*cells).toDF(*table.columns)

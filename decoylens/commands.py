@@ -122,7 +122,9 @@ def update_locations(spark: SparkSession, lookups: str, responses: str, table: s
     return cache.read().groupBy("change").count()
 
 
-def hourly(spark: SparkSession, action: Literal["publish", "backfill"], events: str, table: str) -> None:
+def hourly(
+    spark: SparkSession, action: Literal["publish", "backfill"], events: str, table: str
+) -> None:
     """Publish the hourly table, or correct only its dates with late events."""
     job = incremental.publish_hourly if action == "publish" else incremental.backfill_hourly
     job(_read(spark, events, "ssh_events"), table)
@@ -184,7 +186,9 @@ def stream(
     jobs[job]().awaitTermination()
 
 
-def stream_chains(spark: SparkSession, data_dir: str, folder: str, every: str | None = None) -> None:
+def stream_chains(
+    spark: SparkSession, data_dir: str, folder: str, every: str | None = None
+) -> None:
     """Keep a table of kill-chain alerts current; --every "1 minute" keeps it running."""
     events, rules = stream_events(spark, data_dir), load_rules(spark, data_dir)
     await_all(*alerts.keep_kill_chain_alerts(events, rules, StreamTarget.under(folder, every)))

@@ -31,6 +31,6 @@ def any_true(condition: Column) -> Column:
 
 
 def most_frequent(value: ColumnOrName, count: ColumnOrName) -> Column:
-    """Aggregate over counted values: the non-null one with the highest count, ties to the lowest."""
+    """Aggregate over counted values: the commonest one that isn't null, ties to the lowest."""
     value = as_column(value)
     return F.min_by(value, F.when(value.isNotNull(), F.struct(-as_column(count), value)))

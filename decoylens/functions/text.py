@@ -8,20 +8,26 @@ from pyspark.sql import functions as F
 
 from decoylens.functions.columns import ColumnOrName
 
+_ESCAPES = re.compile(r"\\Q.*?(?:\\E|\Z)|\\.", re.DOTALL)
 _ASCII_BOUNDARIES = {
     r"\b": r"(?:(?<!\w)(?=\w)|(?<=\w)(?!\w))",
     r"\B": r"(?:(?<=\w)(?=\w)|(?<!\w)(?!\w))",
 }
 
 
-def ascii_pattern(pattern: str) -> str:
-    r"""Make a regular expression mean the same on every JVM and in other tools.
+def contains_pattern(text: Column, pattern: str) -> Column:
+    r"""Whether a regular expression is found in the text, with the same meaning on every JVM.
 
-    Before Java 19, ``\b`` takes accented letters for word characters although ``\w`` does not,
-    and ``.`` stops at more characters than the line feed.
+    Before Java 19, ``\b`` takes accented letters for word characters although ``\w`` does not. It
+    is spelled out for texts that have any, and left in its much faster form for plain ASCII. The
+    ``d`` flag makes ``.`` stop at line feeds only.
     """
-    escapes = re.compile(r"\\Q.*?(?:\\E|\Z)|\\.", re.DOTALL)
-    return "(?d)" + escapes.sub(lambda found: _ASCII_BOUNDARIES.get(found[0], found[0]), pattern)
+    native = f"(?d){pattern}"
+    spelled_out = _ESCAPES.sub(lambda found: _ASCII_BOUNDARIES.get(found[0], found[0]), native)
+    if spelled_out == native:
+        return text.rlike(native)
+    is_ascii = F.length(text) == F.octet_length(text)
+    return F.when(is_ascii, text.rlike(native)).otherwise(text.rlike(spelled_out))
 
 
 def ascii_lower(text: ColumnOrName) -> Column:

@@ -35,10 +35,11 @@ def learn_families(events: DataFrame, rules: Sequence[Rule], families: int = 24)
         _shapes(events, rules).join(_usual_neighbours(events), "id", "left"), "shapes"
     )
     described = ["shape", "example", "commands", "tags"]
-    if shapes.isEmpty():
+    size = shapes.count()
+    if not size:
         return shapes.select(*described, F.lit(0).alias("family"))
     points = _vectors(shapes).withColumn("weight", F.sqrt("commands"))
-    model = fit_k_means(in_stable_order(points, "id"), 2 * families, iterations=10)
+    model = fit_k_means(in_stable_order(points, size, "id"), 2 * families, iterations=10)
     family = F.get(F.lit(_merge_closest(model.clusterCenters(), families)), "prediction")
     return model.transform(points).select(*described, family.alias("family"))
 

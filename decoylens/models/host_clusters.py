@@ -31,11 +31,11 @@ def learn_centres(profiles: DataFrame, clusters: int = 6) -> DataFrame:
 
     Most hosts share their profile with many others, so each profile is one weighted point.
     """
+    points = profiles.groupBy(*COUNTS).agg(F.count("*").alias("weight"))
     centres = []
-    if not profiles.isEmpty():
-        distinct = profiles.groupBy(*COUNTS).agg(F.count("*").alias("weight"))
-        points = in_stable_order(distinct, *COUNTS).withColumn("features", array_to_vector(_point()))
-        model = fit_k_means(points, clusters, iterations=100)
+    if size := points.count():
+        points = points.withColumn("features", array_to_vector(_point()))
+        model = fit_k_means(in_stable_order(points, size, *COUNTS), clusters, iterations=100)
         centres = [centre.tolist() for centre in model.clusterCenters()]
     listed = F.lit(centres).cast("array<array<double>>")
     return profiles.sparkSession.range(1, numPartitions=1).select(

@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 from decoylens.functions.text import command_shape
 from decoylens.models.training import session_features
 from decoylens.operators.events import commands, having
-from decoylens.operators.rankings import row_count
 from decoylens.operators.skew import lookup_join
 from decoylens.workspace import materialize
 
@@ -59,10 +58,13 @@ def learn_surprise(traits: DataFrame) -> DataFrame:
 
     rarity = F.col("rarity")
     variance = F.greatest(mean(rarity**2) - mean(rarity) ** 2, F.lit(_LEAST_SPREAD**2))
-    norms = rarities.groupBy("kind").agg(mean(rarity).alias("usual"), F.sqrt(variance).alias("spread"))
+    norms = rarities.groupBy("kind").agg(
+        mean(rarity).alias("usual"), F.sqrt(variance).alias("spread")
+    )
     surprise = F.greatest((rarity - F.col("usual")) / F.col("spread"), F.lit(0.0))
     # One row for each of the five kinds.
-    return rarities.join(F.broadcast(norms), "kind").select("kind", "trait", surprise.alias("surprise"))
+    with_norms = rarities.join(F.broadcast(norms), "kind")
+    return with_norms.select("kind", "trait", surprise.alias("surprise"))
 
 
 def score_sessions(traits: DataFrame, model: DataFrame) -> DataFrame:

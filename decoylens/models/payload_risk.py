@@ -14,7 +14,7 @@ from decoylens.functions.addresses import subnet_of
 from decoylens.functions.columns import any_true, total
 from decoylens.models.training import TEST, TRAIN, held_out_split, in_stable_order
 from decoylens.operators.events import having
-from decoylens.operators.techniques import Rule, payload_rules, with_tags
+from decoylens.operators.techniques import Rule, is_tagged, payload_rules, with_tags
 
 EVIDENCE = ["hassh", "version", "src_ip", "subnet", "username", "password", "log_failures"]
 
@@ -22,6 +22,8 @@ EVIDENCE = ["hassh", "version", "src_ip", "subnet", "username", "password", "log
 RISK_DIGITS = 4
 UNKNOWN_RISK = 0.5
 
+_MAX_FEATURE_SLOTS = 2**18
+
 
 def opened_sessions(events: DataFrame, rules: Sequence[Rule]) -> DataFrame:
     """Every session with a successful login: its evidence, ``delivered`` and its ``split``.
@@ -46,7 +48,7 @@ def opened_sessions(events: DataFrame, rules: Sequence[Rule]) -> DataFrame:
             *(lowest(name, types.is_success()) for name in ("username", "password")),
             F.log1p(F.count_if(types.is_type(types.LOGIN_FAILED))).alias("log_failures"),
             any_true(types.is_success()).alias("opened"),
-            any_true(F.size("tags") > 0).alias("delivered"),
+            any_true(is_tagged()).alias("delivered"),
         )
         .where(F.col("opened"))
         .withColumn("subnet", subnet_of("src_ip"))
@@ -54,19 +56,21 @@ def opened_sessions(events: DataFrame, rules: Sequence[Rule]) -> DataFrame:
     )
 
 
-def train(sessions: DataFrame, feature_slots: int = 2**16) -> PipelineModel | None:
+def train(sessions: DataFrame) -> PipelineModel | None:
     """A logistic regression on the training sessions' hashed evidence, or nothing without any."""
     examples = sessions.where(F.col("split") == TRAIN)
     size = examples.count()
     if not size:
         return None
-    hasher = FeatureHasher(inputCols=EVIDENCE, outputCol="features", numFeatures=feature_slots)
+    slots = min(2 ** (len(EVIDENCE) * size).bit_length(), _MAX_FEATURE_SLOTS)
+    hasher = FeatureHasher(inputCols=EVIDENCE, outputCol="features", numFeatures=slots)
+    examples = hasher.transform(in_stable_order(examples, size, "session"))
     # A penalty of 1/size is a unit normal prior on each weight: rare values count for little.
     learner = LogisticRegression(
         family="binomial", regParam=1 / size, standardization=False, maxIter=30, tol=1e-4
     )
-    labelled = examples.withColumn("label", F.col("delivered").cast("double"))
-    return PipelineModel([hasher, learner.fit(hasher.transform(in_stable_order(labelled, "session")))])
+    regression = learner.fit(examples.withColumn("label", F.col("delivered").cast("double")))
+    return PipelineModel([hasher, regression])
 
 
 def predict(sessions: DataFrame, model: PipelineModel | None) -> DataFrame:

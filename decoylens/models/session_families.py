@@ -32,14 +32,15 @@ def train(sessions: DataFrame) -> PipelineModel | None:
     A forest shrugs off the few wrong verdicts and needs no scaling of the very uneven counts.
     """
     examples = sessions.where(F.col("split") == TRAIN)
+    size = examples.count()
+    if not size:
+        return None
     indexer = StringIndexer(inputCol="family", outputCol="label", stringOrderType="alphabetAsc")
     indexer = indexer.fit(examples)
-    if not indexer.labels:
-        return None
     features = [name for name in sessions.columns if name not in _NOT_FEATURES]
     assembler = VectorAssembler(inputCols=features, outputCol="features")
-    learner = RandomForestClassifier(numTrees=20, maxDepth=8, seed=SEED)
-    forest = learner.fit(assembler.transform(indexer.transform(in_stable_order(examples, "session"))))
+    examples = assembler.transform(indexer.transform(in_stable_order(examples, size, "session")))
+    forest = RandomForestClassifier(numTrees=20, maxDepth=8, seed=SEED).fit(examples)
     namer = IndexToString(inputCol="prediction", outputCol="predicted", labels=indexer.labels)
     return PipelineModel([assembler, forest, namer])
 

@@ -1,5 +1,7 @@
 """Session features, and the habits that keep training honest and repeatable."""
 
+from math import ceil
+
 from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -18,15 +20,20 @@ _TEST_ENDINGS = ("0", "1", "2", "3")
 # Distinct counts only need to tell one from a few from many, which keeps their sketches tiny.
 _DISTINCT_ERROR = 0.15
 
+_EXAMPLES_PER_TASK = 50_000
+
 
 def held_out_split() -> Column:
     """Whether a ``session`` is for training or testing."""
     return F.when(F.substring("session", -1, 1).isin(*_TEST_ENDINGS), TEST).otherwise(TRAIN)
 
 
-def in_stable_order(rows: DataFrame, *keys: str) -> DataFrame:
-    """Lay rows out by their keys alone, so that a seeded learner always gives the same model."""
-    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+def in_stable_order(rows: DataFrame, size: int, *keys: str) -> DataFrame:
+    """Lay about ``size`` rows out by their keys alone, so that a seeded learner is repeatable.
+
+    Learners make dozens of passes, each with one task per partition, so few rows get few of them.
+    """
+    partitions = ceil(size / _EXAMPLES_PER_TASK)
     return rows.repartition(partitions, *keys).sortWithinPartitions(*keys)
 
 

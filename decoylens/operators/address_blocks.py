@@ -14,6 +14,7 @@ from decoylens.functions.addresses import (
 )
 from decoylens.functions.columns import computed_once
 from decoylens.operators.events import having
+from decoylens.operators.skew import lookup_join, numbered
 from decoylens.schemas import LOCATION_FIELDS
 
 # No join key or window below spans more than a /16, so none holds over 65,536 rows.
@@ -27,18 +28,20 @@ def locate_in_ranges(ips: DataFrame, ranges: DataFrame) -> DataFrame:
     in one block of each size, so the range join becomes a many-to-one equi-join whose cost doesn't
     depend on how deeply ranges nest or overlap.
     """
+    width = F.col("ip_end").cast("decimal(20, 0)") - F.col("ip_start")
+    ranked = numbered(ranges, "rank", width, "range_id")
     probes = (
-        ips.withColumn("number", ipv4_number("ip"))
+        ips.withColumn("number", computed_once(ipv4_number("ip")))
         .withColumn("host_bits", F.explode(_block_sizes()))
         .withColumn("first", block_start("number", "host_bits"))
     )
     best = (
-        probes.join(_best_range_per_block(ranges), ["host_bits", "first"])
+        probes.join(_best_range_per_block(ranked), ["host_bits", "first"])
         .groupBy("ip")
-        .agg(F.min("range").alias("range"))
+        .agg(F.min("rank").alias("rank"))
     )
-    found = [f"range.{name}" for name in ("range_id", *LOCATION_FIELDS)]
-    return ips.join(best, "ip", "left").select(*ips.columns, *found)
+    found = lookup_join(best, ranked, ["rank"]).select("ip", "range_id", *LOCATION_FIELDS)
+    return ips.join(found, "ip", "left")
 
 
 def subnet_clusters(ips: DataFrame, min_ips: int = 3) -> DataFrame:
@@ -78,11 +81,10 @@ def _block_sizes(smallest: int = 0) -> Column:
 
 
 def _best_range_per_block(ranges: DataFrame) -> DataFrame:
-    width = F.col("ip_end").cast("decimal(20, 0)") - F.col("ip_start")
     bounded = ranges.select(
         F.greatest("ip_start", F.lit(0)).alias("start"),
         (F.least("ip_end", F.lit(LAST_ADDRESS)) + 1).alias("stop"),
-        F.struct(width.alias("width"), "range_id", *LOCATION_FIELDS).alias("range"),
+        "rank",
     ).where(F.col("start") < F.col("stop"))
 
     size, lowest, highest = block_size("host_bits"), F.col("lowest"), F.col("highest")
@@ -98,9 +100,9 @@ def _best_range_per_block(ranges: DataFrame) -> DataFrame:
     )
     return (
         inside.where(lowest <= highest)
-        .select("host_bits", F.explode(needed).alias("first"), "range")
+        .select("host_bits", F.explode(needed).alias("first"), "rank")
         .groupBy("host_bits", "first")
-        .agg(F.min("range").alias("range"))
+        .agg(F.min("rank").alias("rank"))
     )
 
 

@@ -13,8 +13,7 @@ from decoylens.operators.address_blocks import locate_in_ranges
 from decoylens.operators.events import having, timed
 from decoylens.operators.locations import enrich, placed
 from decoylens.operators.rankings import events_per_ip, row_count, top
-from decoylens.operators.skew import lookup_join
-from decoylens.workspace import materialize
+from decoylens.operators.skew import lookup_join, measured
 
 
 def placed_addresses(events: DataFrame, locations: DataFrame) -> DataFrame:
@@ -128,7 +127,7 @@ def volume_drilldown(events: DataFrame, locations: DataFrame) -> DataFrame:
         .groupBy(F.col("src_ip").alias("ip"), "session")
         .agg(F.count("*").alias("events"), F.count_if(is_login()).alias("logins"))
     )
-    hosts = materialize(placed(locations).select("ip", "country", "isp"), "placed")
+    hosts = measured(placed(locations).select("ip", "country", "isp"), "placed")
     depth = F.grouping_id()
     level = F.when(depth == 0, "isp").when(depth == 1, "country").otherwise("total")
     return (

@@ -13,11 +13,12 @@ from pyspark.sql import functions as F
 
 from decoylens.functions.addresses import subnet_of
 from decoylens.functions.columns import computed_once
+from decoylens.functions.text import set_fingerprint
 from decoylens.operators.events import CREDENTIAL, having
 from decoylens.operators.guessing import tried_credentials
 from decoylens.operators.hosts import by_address
 from decoylens.operators.scripts import server_mentions
-from decoylens.operators.skew import lookup_join
+from decoylens.operators.skew import lookup_join, measured
 from decoylens.operators.techniques import Rule, droppers
 from decoylens.workspace import materialize
 
@@ -71,7 +72,7 @@ def operator_groups(events: DataFrame) -> DataFrame:
     groups = blocks.groupBy("component").agg(
         F.min("lowest_ip").alias("group_id"), F.sum("hosts").alias("group_size")
     )
-    grouped_blocks = lookup_join(blocks, materialize(groups, "groups"), ["component"])
+    grouped_blocks = lookup_join(blocks, measured(groups, "groups"), ["component"])
     return hosts.join(grouped_blocks, "subnet").select("ip", "group_id", "group_size")
 
 
@@ -102,27 +103,56 @@ def dropper_pivot_hops(events: DataFrame, rules: Sequence[Rule], max_ips: int =
 def suspicion_scores(
     events: DataFrame, rules: Sequence[Rule], iterations: int = 10, damping: float = 0.85
 ) -> DataFrame:
-    """Personalised PageRank of guessing hosts over shared credentials, starting from droppers."""
-    seeds = materialize(droppers(events, rules).withColumn("is_seed", F.lit(True)), "droppers")
-    ties = materialize(lookup_join(tried_credentials(events), seeds, ["ip"], "left"), "ties")
-    hosts = materialize(ties.groupBy("ip", "is_seed").agg(F.count("*").alias("pairs")), "hosts")
+    """Personalised PageRank of guessing hosts over shared credentials, starting from droppers.
+
+    Each iteration splits a host's score evenly among its credentials, and theirs among their hosts.
+    """
+    ties = materialize(_merged_ties(events), "ties")
+    seeds = droppers(events, rules).withColumn("is_seed", F.lit(True))
+    hosts = ties.groupBy("ip").agg(F.sum("pairs").alias("all_pairs")).join(seeds, "ip", "left")
+    hosts = materialize(hosts, "hosts")
     seed_count = hosts.where(F.col("is_seed")).count()
     start = F.when(F.col("is_seed"), 1 / max(seed_count, 1)).otherwise(0.0)
-    given = (F.col("score") / F.col("pairs")).alias("share")
-    received = (damping * F.sum("share") + (1 - damping) * start).alias("score")
 
     scores = hosts.withColumn("score", start)
     for _ in range(iterations if seed_count else 0):
-        per_pair = lookup_join(ties, scores.select("ip", given), ["ip"]).groupBy(*CREDENTIAL)
-        passed_on = materialize(per_pair.agg(F.avg("share").alias("share")), "pair-shares")
-        per_host = lookup_join(ties, passed_on, CREDENTIAL).groupBy("ip", "is_seed")
-        scores = materialize(per_host.agg(F.count("*").alias("pairs"), received), "scores")
+        passed_on = (
+            lookup_join(ties, scores, ["ip"])
+            .groupBy("users")
+            .agg(F.avg(F.col("score") / F.col("all_pairs")).alias("per_pair"))
+        )
+        received = lookup_join(ties, passed_on, ["users"]).select(
+            "ip", (damping * F.col("per_pair") * F.col("pairs")).alias("score")
+        )
+        kept = hosts.withColumn("score", (1 - damping) * start)
+        scores = materialize(
+            kept.unionByName(received, allowMissingColumns=True)
+            .groupBy("ip")
+            .agg(
+                F.max("all_pairs").alias("all_pairs"),
+                F.max("is_seed").alias("is_seed"),
+                F.sum("score").alias("score"),
+            ),
+            "scores",
+        )
     return scores.select("ip", "score")
 
 
+def _merged_ties(events: DataFrame) -> DataFrame:
+    """``ip, users, pairs``: how many credentials a host shares with exactly one set of users.
+
+    Credentials with the same users pass on the same score, so the million guesses that only one
+    host made become a single row.
+    """
+    tried = materialize(tried_credentials(events), "tried")
+    users = tried.groupBy(*CREDENTIAL).agg(set_fingerprint(F.col("ip")).alias("users"))
+    tied = lookup_join(tried, users, CREDENTIAL)
+    return tied.groupBy("ip", "users").agg(F.count("*").alias("pairs"))
+
+
 def _with_lowest(pairs: DataFrame, group: str, member: str) -> DataFrame:
     lowest = pairs.groupBy(group).agg(F.min(member).alias("lowest"))
-    return lookup_join(pairs, materialize(lowest, "lowest"), [group])
+    return lookup_join(pairs, measured(lowest, "lowest"), [group])
 
 
 def _rare_credential_circles(events: DataFrame, max_ips: int) -> DataFrame:

@@ -10,7 +10,7 @@ from decoylens.functions.times import DAY, MINUTE, micros_between, shifted, utc_
 from decoylens.operators.events import CREDENTIAL, having, logins, timed
 from decoylens.operators.hosts import by_address
 from decoylens.operators.rankings import row_count
-from decoylens.operators.skew import lookup_join, running
+from decoylens.operators.skew import lookup_join, measured, running
 from decoylens.workspace import materialize
 
 
@@ -58,15 +58,16 @@ def password_spraying(events: DataFrame, min_usernames: int = 5) -> DataFrame:
 def wordlist_coverage(events: DataFrame, wordlists: DataFrame) -> DataFrame:
     """How much of each known credential list was tried, and its share of all guessing."""
     entries = wordlists.select("wordlist", *CREDENTIAL).distinct()
+    guesses = logins(events, *CREDENTIAL).select("src_ip", *CREDENTIAL)
     used = (
-        lookup_join(credential_tries(events, "src_ip"), entries, CREDENTIAL)
+        lookup_join(guesses, entries, CREDENTIAL)
         .groupBy("wordlist")
         .agg(
             F.count_distinct(*CREDENTIAL).alias("entries_tried"),
-            F.sum("tries").alias("tries"),
+            F.count("*").alias("tries"),
             F.count_distinct("src_ip").alias("ips"),
         )
-        .withColumn("share", F.col("tries") / row_count(logins(events, *CREDENTIAL)))
+        .withColumn("share", F.col("tries") / row_count(guesses))
     )
     sizes = entries.groupBy("wordlist").agg(F.count("*").alias("entries"))
     return sizes.join(used, "wordlist", "left").fillna(0)
@@ -74,7 +75,8 @@ def wordlist_coverage(events: DataFrame, wordlists: DataFrame) -> DataFrame:
 
 def subnet_rate_evasion(events: DataFrame, hourly_limit: int = 20) -> DataFrame:
     """The hours in which a /24 block exceeded a login limit that none of its addresses did."""
-    per_address = timed(logins(events, "src_ip")).groupBy("src_ip", utc_hour().alias("hour")).count()
+    attempts = timed(logins(events, "src_ip"))
+    per_address = attempts.groupBy("src_ip", utc_hour().alias("hour")).count()
     return (
         having(per_address.withColumn("subnet", computed_once(subnet_of("src_ip"))), "subnet")
         .groupBy("subnet", "hour")
@@ -112,18 +114,19 @@ def peak_login_rate(events: DataFrame, span: int = MINUTE) -> DataFrame:
 def failures_before_success(events: DataFrame) -> DataFrame:
     """Per sensor and address: its first successful login and the failures strictly before it."""
     attempts = timed(by_address(events).where(F.col("eventid").isin(LOGIN_FAILED, LOGIN_SUCCESS)))
-    accepted = F.when(is_success(), F.struct(*CREDENTIAL)).alias("accepted")
-    instants = attempts.groupBy("sensor", "ip", "ts", accepted).agg(
-        F.count_if(~is_success()).alias("failures")
-    )
-    counted = running(instants, ["sensor", "ip"], {"failures": F.sum}, ties=[F.isnull("accepted")])
-    successes = having(counted, "accepted").select("*", "accepted.*")
     earliest = F.struct("ts", F.isnull("username"), "username", F.isnull("password"), "password")
-    outcome = F.struct(F.col("ts").alias("success_at"), *CREDENTIAL, "failures")
+    firsts = (
+        attempts.where(is_success())
+        .groupBy("sensor", "ip")
+        .agg(F.min("ts").alias("success_at"), F.min_by(F.struct(*CREDENTIAL), earliest).alias("by"))
+        .select("sensor", "ip", "success_at", "by.*")
+    )
+    failed_at = F.when(~is_success(), F.col("ts")).alias("failed_at")
+    outcomes = attempts.select("sensor", "ip", failed_at)
     return (
-        successes.groupBy("sensor", "ip")
-        .agg(F.min_by(outcome, earliest).alias("first"))
-        .select("sensor", "ip", "first.*")
+        lookup_join(outcomes, measured(firsts, "first-successes"), ["sensor", "ip"])
+        .groupBy(*firsts.columns)
+        .agg(F.count_if(F.col("failed_at") < F.col("success_at")).alias("failures"))
     )
 
 
@@ -145,7 +148,7 @@ def credential_spread(events: DataFrame, min_ips: int = 3) -> DataFrame:
         .where(F.col("ips") >= min_ips)
     )
     return (
-        lookup_join(first_tries, materialize(origins, "origins"), CREDENTIAL)
+        lookup_join(first_tries, measured(origins, "origins"), CREDENTIAL)
         .groupBy(*origins.columns)
         .agg(F.count_if(micros_between("first_seen", "ts") < DAY).alias("ips_first_day"))
     )

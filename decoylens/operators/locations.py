@@ -9,10 +9,11 @@ from pyspark.sql import functions as F
 
 from decoylens.functions import json_text
 from decoylens.functions.columns import computed_once
-from decoylens.functions.times import HOUR, period_start, utc_date
+from decoylens.functions.times import HOUR, period_start, utc_date, utc_hour
 from decoylens.operators.events import having, timed
-from decoylens.operators.skew import running
+from decoylens.operators.skew import lookup_join, measured, running
 from decoylens.schemas import LOCATION_FIELDS
+from decoylens.workspace import materialize
 
 # The service's status for a good answer, and its JSON key for each of our text columns.
 SUCCESS = "success"
@@ -88,20 +89,31 @@ def traffic_by_country_then(events: DataFrame, lookups: DataFrame) -> DataFrame:
     """Events and addresses per day and the country that was known when each event happened.
 
     This as-of join sorts answers in among the events and carries the latest one forward, so an
-    event is never paired with more than one of them.
+    event is never paired with more than one. Exact times matter only in an hour in which the
+    address was looked up; in any other hour its events are counted together first.
     """
-    instants = (
-        timed(events).groupBy(F.col("src_ip").alias("ip"), "ts").agg(F.count("*").alias("events"))
-    )
-    answers = (
+    answers = measured(
         _successes(lookups)
-        .groupBy("ip", F.col("fetched_at").alias("ts"))
-        .agg(F.max(F.struct("fetched_at", "lookup_id", "country")).alias("known"))
+        .groupBy("ip", "fetched_at")
+        .agg(F.max_by("country", "lookup_id").alias("country")),
+        "answers",
+    )
+    fetches = answers.select("ip", "fetched_at", F.col("fetched_at").alias("ts"))
+    fetch_hours = fetches.groupBy("ip", utc_hour().alias("hour")).agg(F.min("ts").alias("from"))
+    arrivals = timed(events).select(F.col("src_ip").alias("ip"), "ts", utc_hour().alias("hour"))
+    moment = F.when(F.col("ts") >= F.col("from"), F.col("ts")).otherwise(F.col("hour"))
+    counted = (
+        lookup_join(arrivals, fetch_hours, ["ip", "hour"], "left")
+        .groupBy("ip", moment.alias("ts"))
+        .agg(F.count("*").alias("events"))
     )
-    merged = instants.unionByName(answers, allowMissingColumns=True)
+    merged = materialize(counted, "arrivals").unionByName(fetches, allowMissingColumns=True)
     return (
-        having(running(merged, ["ip"], {"known": F.max}), "events")
-        .groupBy(utc_date().alias("day"), F.col("known.country").alias("country"))
+        having(running(merged, ["ip"], {"fetched_at": F.max}), "events")
+        .groupBy("ip", "fetched_at", utc_date().alias("day"))
+        .agg(F.sum("events").alias("events"))
+        .join(answers, ["ip", "fetched_at"], "left")
+        .groupBy("day", "country")
         .agg(F.sum("events").alias("events"), F.count_distinct("ip").alias("ips"))
     )
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from decoylens.functions.text import command_shape, download_servers, set_fingerprint
 from decoylens.operators.events import commands, timed, with_time
 from decoylens.operators.hosts import first_and_last_seen, reach
-from decoylens.operators.skew import lookup_join, running
+from decoylens.operators.skew import lookup_join, measured, running
 from decoylens.workspace import materialize
 
 
@@ -32,7 +32,7 @@ def playbooks(events: DataFrame, min_sessions: int = 2) -> DataFrame:
     )
     in_order = F.sort_array(F.collect_list(F.struct("ts", "input")))
     return (
-        lookup_join(typed, materialize(examples, "playbooks"), ["session"])
+        lookup_join(typed, measured(examples, "playbooks"), ["session"])
         .groupBy(F.col("session").alias("example_session"), "sessions")
         .agg(in_order["input"].alias("commands"))
         .select("example_session", "commands", "sessions")

@@ -17,7 +17,7 @@ from decoylens.functions.event_types import (
     is_type,
 )
 from decoylens.operators.events import having, with_time
-from decoylens.operators.techniques import Rule, payload_rules, with_tags
+from decoylens.operators.techniques import Rule, is_tagged, payload_rules, with_tags
 
 
 def session_summary(events: DataFrame) -> DataFrame:
@@ -46,7 +46,7 @@ def attack_funnel(events: DataFrame, rules: Sequence[Rule]) -> DataFrame:
         "tried_login": is_login(),
         "logged_in": is_success(),
         "ran_command": is_command(),
-        "ran_payload": F.size("tags") > 0,
+        "ran_payload": is_tagged(),
     }
     sessions = (
         with_tags(having(events, "session"), payload_rules(rules))

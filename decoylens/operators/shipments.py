@@ -10,9 +10,8 @@ from decoylens.functions.json_text import is_blank
 from decoylens.functions.text import digest
 from decoylens.functions.times import HOUR, micros_between, period_start, utc_date
 from decoylens.operators.events import timed, with_time
-from decoylens.operators.skew import lookup_join
+from decoylens.operators.skew import lookup_join, measured
 from decoylens.schemas import EVENT_IDENTITY
-from decoylens.workspace import materialize
 
 
 def latest_per_day(lines: DataFrame) -> DataFrame:
@@ -22,7 +21,7 @@ def latest_per_day(lines: DataFrame) -> DataFrame:
         .agg(F.max("shipped_at").alias("shipped_at"))
         .select("sensor", "shipped_at")
     )
-    return lookup_join(lines, materialize(latest, "shipments"), latest.columns, "left_semi")
+    return lookup_join(lines, measured(latest, "shipments"), latest.columns, "left_semi")
 
 
 def reshipped_lines(lines: DataFrame) -> DataFrame:

@@ -6,17 +6,18 @@ one trigram. Such crowds are thinned out by comparing each text with just the cr
 texts that this leaves open are then checked against the whole index, so no variant is missed.
 """
 
+from collections.abc import Iterator
 from functools import reduce
 from math import inf
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from decoylens.functions.columns import computed_once
 from decoylens.functions.text import trigrams
 from decoylens.operators.events import commands
 from decoylens.operators.rankings import rank_order
-from decoylens.operators.skew import lookup_join, pairing_join
+from decoylens.operators.skew import lookup_join, numbered, pairing_join
 from decoylens.workspace import materialize
 
 # Leaders are tried for as long as each attempt leaves at most this share of the work.
@@ -29,35 +30,26 @@ _ENTRY = ("rank", "size", "rest")
 _PARTNER = {name: f"partner_{name}" for name in _ENTRY}
 
 
-def near_duplicate_commands(events: DataFrame, threshold: float = 0.7, crowd: int = 64) -> DataFrame:
+def near_duplicate_commands(
+    events: DataFrame, threshold: float = 0.7, crowd: int = 64
+) -> DataFrame:
     """``input, n, similar_to, similarity`` for every text that resembles a better-ranked one.
 
     Texts rank by their count ``n``, then by code point. Leaders are tried while the average open
     text shares a trigram with more than ``crowd`` others; that affects only the cost, and which
     of several similar texts is named.
     """
-    texts = materialize(_ranked_texts(events), "texts")
-    index = materialize(_rarest_trigrams(texts, threshold), "trigram-index")
-
-    found, waiting, work_before = [], index, inf
-    while True:
-        crowds = waiting.groupBy("gram").agg(
-            F.count("*").alias("texts"),
-            *(F.min_by(name, "rank").alias(alias) for name, alias in _PARTNER.items()),
-        )
-        entries, work = crowds.agg(F.sum("texts"), F.sum(F.pow("texts", 2))).first()
-        if not entries or work <= crowd * entries or work > _WORTHWHILE * work_before:
-            break
-        followers = lookup_join(waiting, materialize(crowds, "leaders"), ["gram"])
-        followers = followers.where(F.col("partner_rank") < F.col("rank"))
-        found.append(_best_matches(followers, texts, threshold))
-        waiting = materialize(followers.select(*index.columns).join(found[-1], "rank", "anti"))
-        work_before = work
+    counts = commands(events, "input").groupBy("input").agg(F.count("*").alias("n"))
+    texts = numbered(counts, "rank", *rank_order("n", ["input"]))
+    sets = materialize(_trigram_sets(texts), "trigram-sets")
+    index = _rarest_trigrams(sets, threshold)
 
+    found = list(_matches_with_leaders(index, sets, threshold, crowd))
     still_open = reduce(lambda rows, matches: rows.join(matches, "rank", "anti"), found, index)
-    remaining = pairing_join(still_open, index.withColumnsRenamed(_PARTNER), ["gram"])
-    matches = reduce(DataFrame.unionByName, found, _best_matches(remaining, texts, threshold))
-    originals = texts.select(F.col("rank").alias("partner_rank"), F.col("input").alias("similar_to"))
+    meetings = pairing_join(still_open, index.withColumnsRenamed(_PARTNER), ["gram"])
+    matches = reduce(DataFrame.unionByName, found, _best_matches(meetings, sets, threshold))
+
+    originals = texts.select("rank", "input").toDF("partner_rank", "similar_to")
     return (
         lookup_join(matches, originals, ["partner_rank"])
         .join(texts, "rank")
@@ -65,47 +57,69 @@ def near_duplicate_commands(events: DataFrame, threshold: float = 0.7, crowd: in
     )
 
 
-def _ranked_texts(events: DataFrame) -> DataFrame:
-    """Distinct texts with a number that rises with their rank and stands in for them in joins."""
+def _trigram_sets(texts: DataFrame) -> DataFrame:
+    """``rank, size, grams``: the trigrams that a text shares with any other, commonest first."""
+    grams = (
+        texts.select("rank", computed_once(trigrams("input")).alias("all"))
+        .withColumn("size", F.size("all"))
+        .select("rank", "size", F.explode("all").alias("letters"))
+    )
+    shared = grams.groupBy("letters").count().where(F.col("count") > 1)
+    vocabulary = numbered(shared, "gram", *rank_order("count", ["letters"]))
     return (
-        commands(events)
-        .where(F.length("input") >= 3)
-        .groupBy("input")
-        .agg(F.count("*").alias("n"))
-        .orderBy(*rank_order("n", ["input"]))
-        .withColumns({"rank": F.monotonically_increasing_id(), "grams": trigrams("input")})
+        lookup_join(grams, vocabulary, ["letters"])
+        .groupBy("rank", "size")
+        .agg(F.sort_array(F.collect_list("gram")).alias("grams"))
     )
 
 
-def _rarest_trigrams(texts: DataFrame, threshold: float) -> DataFrame:
-    """``gram, rank, size, rest``, where ``rest`` counts a text's trigrams from this one on."""
-    grams = texts.select("rank", F.size("grams").alias("size"), F.explode("grams").alias("gram"))
-    shared = grams.groupBy("gram").count().where(F.col("count") > 1)
-    commonest_first = Window.partitionBy("rank").orderBy(F.desc("count"), "gram")
+def _rarest_trigrams(sets: DataFrame, threshold: float) -> DataFrame:
+    """``gram, rank, size, rest``, where ``rest`` counts this trigram and the commoner ones."""
     return (
-        lookup_join(grams, materialize(shared, "trigrams"), ["gram"])
-        .withColumn("rest", F.row_number().over(commonest_first))
+        sets.select("rank", "size", F.posexplode("grams").alias("commoner", "gram"))
+        .withColumn("rest", F.col("commoner") + 1)
         .where(F.col("rest") >= F.col("size") * (threshold - _SLACK))
         .select("gram", *_ENTRY)
     )
 
 
-def _best_matches(meetings: DataFrame, texts: DataFrame, threshold: float) -> DataFrame:
+def _matches_with_leaders(
+    index: DataFrame, sets: DataFrame, threshold: float, crowd: int
+) -> Iterator[DataFrame]:
+    """Compare open texts with the best-ranked open text under each trigram, while that pays."""
+    waiting, work_before = index, inf
+    while True:
+        crowds = waiting.groupBy("gram").agg(
+            F.count("*").alias("texts"),
+            *(F.min_by(name, "rank").alias(alias) for name, alias in _PARTNER.items()),
+        )
+        entries, work = crowds.agg(F.sum("texts"), F.sum(F.pow("texts", 2))).first()
+        if not entries or work <= crowd * entries or work > _WORTHWHILE * work_before:
+            return
+        followers = lookup_join(waiting, materialize(crowds, "leaders"), ["gram"])
+        followers = followers.where(F.col("partner_rank") < F.col("rank"))
+        matches = _best_matches(followers, sets, threshold)
+        yield matches
+        unmatched = followers.select(*index.columns).join(matches, "rank", "anti")
+        waiting, work_before = materialize(unmatched, "open-texts"), work
+
+
+def _best_matches(meetings: DataFrame, sets: DataFrame, threshold: float) -> DataFrame:
     """Of the partners met under some trigram, each text's best-ranked one that is truly similar."""
-    needed = (F.col("size") + F.col("partner_size")) * (threshold / (1 + threshold) - _SLACK)
+    sizes, shared = F.col("size") + F.col("partner_size"), F.col("shared")
+    needed = sizes * (threshold / (1 + threshold) - _SLACK)
     couples = (
         meetings.where(F.col("partner_rank") < F.col("rank"))
         .where(F.least("rest", "partner_rest") >= needed)
         .select("rank", "partner_rank")
         .distinct()
     )
-    partners = texts.select(F.col("rank").alias("partner_rank"), F.col("grams").alias("theirs"))
-    shared = F.col("shared")
+    partners = sets.withColumnsRenamed({**_PARTNER, "grams": "partner_grams"})
     return materialize(
         lookup_join(couples, partners, ["partner_rank"])
-        .join(texts.select("rank", "grams"), "rank")
-        .withColumn("shared", computed_once(F.size(F.array_intersect("grams", "theirs"))))
-        .withColumn("similarity", shared / (F.size("grams") + F.size("theirs") - shared))
+        .join(sets, "rank")
+        .withColumn("shared", computed_once(F.size(F.array_intersect("grams", "partner_grams"))))
+        .withColumn("similarity", shared / (sizes - shared))
         .where(F.col("similarity") >= threshold)
         .groupBy("rank")
         .agg(

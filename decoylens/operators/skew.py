@@ -2,7 +2,6 @@
 
 One bot can send that much, so it is the normal case here. Grouping copes by itself, because Spark
 aggregates each partition before it shuffles. Joins and windows don't, and go through this module.
-Collapse identical rows with a ``groupBy`` first: nothing deterministic can tell them apart.
 """
 
 import re
@@ -14,6 +13,7 @@ from pyspark.sql import functions as F
 
 from decoylens.functions.times import MINUTE, period_start
 from decoylens.sources import filesystem
+from decoylens.workspace import materialize
 
 ROWS_PER_TASK_SETTING = "spark.decoylens.rowsPerTask"
 DEFAULT_ROWS_PER_TASK = 1_000_000
@@ -35,16 +35,22 @@ def fits_broadcast(stored: DataFrame) -> bool:
     return bool(files) and all(so_far <= limit for so_far in accumulate(sizes))
 
 
+def measured(table: DataFrame, label: str) -> DataFrame:
+    """Store an aggregate of large input, so that :func:`lookup_join` learns how small it is."""
+    return table if fits_broadcast(table) else materialize(table, label)
+
+
 def lookup_join(
-    rows: DataFrame, stored: DataFrame, keys: Sequence[str], how: str = "inner"
+    rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner"
 ) -> DataFrame:
-    """Join skewed rows to a stored table: by broadcast if its files are small, else by salting.
+    """Join skewed rows to a table: by broadcast if its files are small, otherwise by salting.
 
-    ``stored`` is read from files, as after ``materialize``, and may be filtered or projected.
+    ``table`` must be no larger than the files that it comes from: it may be filtered, projected
+    or aggregated, but not exploded.
     """
-    if fits_broadcast(stored):
-        return rows.join(F.broadcast(stored), list(keys), how)
-    return salted_join(rows, stored, keys, how)
+    if fits_broadcast(table):
+        return rows.join(F.broadcast(table), list(keys), how)
+    return salted_join(rows, table, keys, how)
 
 
 def salted_join(
@@ -71,6 +77,14 @@ def pairing_join(rows: DataFrame, other: DataFrame, keys: Sequence[str]) -> Data
     return _join_in_parts(rows, other, keys, "inner", work)
 
 
+def numbered(rows: DataFrame, name: str, *order: Column | str) -> DataFrame:
+    """Store rows with a number that rises, with gaps, along an order that has no ties.
+
+    The number stands in for a wide sort key. Unlike ``row_number``, it needs no single task.
+    """
+    return materialize(rows.orderBy(*order).withColumn(name, F.monotonically_increasing_id()), name)
+
+
 def running(
     rows: DataFrame,
     keys: Sequence[str],
@@ -83,6 +97,7 @@ def running(
     ``folds`` maps a column to ``F.sum``, ``F.min`` or ``F.max``. Rows equal in ``ts`` and ``ties``
     get the same result. No task sorts all rows of a key: time is cut into segments, a short window
     over the segments' totals gives each an opening balance, and the segments then run apart.
+    Group copies of a row beforehand, since they all fall into one segment.
     """
     rows = rows.withColumn("_segment", period_start("ts", segment))
     earlier = Window.partitionBy(*keys).orderBy("_segment")
@@ -108,8 +123,9 @@ def _key_hash(rows: DataFrame, keys: Sequence[str]) -> Column:
 def _join_in_parts(
     rows: DataFrame, other: DataFrame, keys: Sequence[str], how: str, work: DataFrame
 ) -> DataFrame:
+    tasks = F.ceil(F.col("work") / rows_per_task(rows.sparkSession))
     hot_keys = (
-        work.select("_key", F.ceil(F.col("work") / rows_per_task(rows.sparkSession)).alias("_parts"))
+        work.select("_key", tasks.alias("_parts"))
         .where(F.col("_parts") > 1)
         .orderBy(F.desc("_parts"), "_key")
         .limit(MAX_HOT_KEYS)
@@ -120,8 +136,9 @@ def _join_in_parts(
         sized = side.select("*", key).join(F.broadcast(hot_keys), "_key", "left")
         return sized.withColumn("_salt", salt).drop("_key", "_parts")
 
-    # The part is a hash of the row, not a random number, so a retried task repeats it exactly.
-    split = salted(rows, F.pmod(F.xxhash64(*rows.columns), parts))
+    # The input partition tells identical rows apart. Unlike a random number, it is the same when
+    # a lost task is run again.
+    split = salted(rows, F.pmod(F.xxhash64(F.spark_partition_id(), *rows.columns), parts))
     copied = salted(other, F.explode(F.sequence(F.lit(0), parts - 1)))
     return split.join(copied, [*keys, "_salt"], how).drop("_salt")
 

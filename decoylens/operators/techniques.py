@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from decoylens.errors import ConfigurationError
 from decoylens.functions.columns import computed_once
 from decoylens.functions.event_types import is_command
-from decoylens.functions.text import ascii_pattern
+from decoylens.functions.text import contains_pattern
 from decoylens.functions.times import MINUTE, period_start
 from decoylens.operators.events import commands, having, timed, with_time
 
@@ -53,7 +53,7 @@ def tags_of(text: Column, rules: Sequence[Rule]) -> Column:
     """The distinct pairs of technique and phase whose rules match a text."""
     tags = [
         F.when(
-            reduce(or_, (text.rlike(ascii_pattern(rule.pattern)) for rule in group)),
+            reduce(or_, (contains_pattern(text, rule.pattern) for rule in group)),
             F.struct(F.lit(technique), F.lit(phase)),
         )
         for (technique, phase), group in groupby(sorted(rules), key=lambda rule: rule[:2])
@@ -62,26 +62,32 @@ def tags_of(text: Column, rules: Sequence[Rule]) -> Column:
 
 
 def with_tags(events: DataFrame, rules: Sequence[Rule]) -> DataFrame:
-    """Add ``tags`` to every event, empty unless it is a command that matches; nothing is shuffled.
+    """Add the ``tags`` of each command, null for other events, without shuffling any event.
 
-    Bots repeat a few long scripts endlessly. In a batch, the texts that make up most of the bytes
-    are therefore matched once and looked up; every other text is matched where it stands.
+    Bots repeat a few long scripts endlessly. The texts that make up most of the bytes are therefore
+    matched once and looked up; every other text is matched where it stands.
     """
-    events = events.withColumn("_text", F.when(is_command(), F.col("input")))
     tags = tags_of(F.col("_text"), rules)
-    if not events.isStreaming:
-        common = (
-            commands(events)
-            .where(F.octet_length("input") <= _COMMON_TEXT_BYTES)
-            .groupBy(F.col("input").alias("_text"))
-            .agg(F.sum(F.octet_length("input")).alias("bytes"))
-            .orderBy(F.desc("bytes"), "_text")
-            .limit(_COMMON_TEXTS)
-            .select("_text", tags.alias("_known"))
-        )
-        events = events.join(F.broadcast(common), "_text", "left")
-        tags = F.coalesce("_known", tags)
-    return events.withColumn("tags", computed_once(tags)).drop("_text", "_known")
+    common = (
+        commands(events)
+        .where(F.octet_length("input") <= _COMMON_TEXT_BYTES)
+        .groupBy(F.col("input").alias("_text"))
+        .agg(F.sum(F.octet_length("input")).alias("bytes"))
+        .orderBy(F.desc("bytes"), "_text")
+        .limit(_COMMON_TEXTS)
+        .select("_text", tags.alias("_known"))
+    )
+    return (
+        events.withColumn("_text", F.when(is_command(), F.col("input")))
+        .join(F.broadcast(common), "_text", "left")
+        .withColumn("tags", computed_once(F.when(is_command(), F.coalesce("_known", tags))))
+        .drop("_text", "_known")
+    )
+
+
+def is_tagged() -> Column:
+    """Whether some rule matched an event, after :func:`with_tags`."""
+    return F.size("tags") > 0
 
 
 def tag_commands(events: DataFrame, rules: Sequence[Rule]) -> DataFrame:
@@ -112,7 +118,7 @@ def droppers(events: DataFrame, rules: Sequence[Rule]) -> DataFrame:
 
 
 def attack_steps(events: DataFrame, rules: Sequence[Rule]) -> DataFrame:
-    """``session, ts`` and one flag per phase for each matching command, batch or stream."""
+    """``session, ts`` and one flag per phase for each matching command."""
     flags = [F.array_contains("tags.phase", phase).alias(phase) for phase in PHASES]
     return timed(_matching_commands(having(events, "session"), rules)).select(
         "session", "ts", *flags
@@ -153,7 +159,7 @@ def kill_chains(steps: DataFrame, segment: int = MINUTE) -> DataFrame:
 
 
 def _matching_commands(events: DataFrame, rules: Sequence[Rule]) -> DataFrame:
-    return with_tags(commands(events, "input"), rules).where(F.size("tags") > 0)
+    return with_tags(commands(events, "input"), rules).where(is_tagged())
 
 
 def _first(phase: str, window: WindowSpec, not_before: str | None = None) -> Column:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from decoylens.functions.columns import most_frequent, total
 from decoylens.functions.times import HOUR, hour_of_day, shifted, utc_date, utc_hour
 from decoylens.operators.events import having, timed, with_time
-from decoylens.operators.skew import lookup_join
+from decoylens.operators.skew import lookup_join, measured
 from decoylens.workspace import materialize
 
 
@@ -63,7 +63,7 @@ def spike_attribution(events: DataFrame, factor: float = 3) -> DataFrame:
     """The busiest address of each episode and its share, which is near 1 for a lone campaign."""
     cells = materialize(_per_hour_and_address(events), "hourly-hosts")
     hourly = cells.groupBy("hour").agg(F.sum("count").alias("count"))
-    episodes = materialize(spike_hours(hourly, factor).drop("count"), "spike-hours")
+    episodes = measured(spike_hours(hourly, factor).drop("count"), "spike-hours")
     busiest = F.max(F.when(F.isnotnull("src_ip"), F.col("events")).otherwise(0))
     return (
         lookup_join(cells, episodes, ["hour"])

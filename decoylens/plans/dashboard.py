@@ -70,7 +70,8 @@ class Dashboard:
             _entries("credentials", credentials, F.col("username"), password_label("password")),
             _entries("commands", commands, command_label("input")),
         ]
-        position = F.row_number().over(Window.partitionBy("panel").orderBy(*rank_order("n", ["keys"])))
+        ranked = Window.partitionBy("panel").orderBy(*rank_order("n", ["keys"]))
+        position = F.row_number().over(ranked)
         return reduce(DataFrame.unionByName, entries).select(
             "panel", position.alias("position"), "label", "detail", "n"
         )
@@ -88,7 +89,9 @@ class Dashboard:
         return GOLD_IPS_GEO.read(self.spark, self.gold)
 
 
-def _entries(panel: str, ranking: DataFrame, label: Column, detail: Column | None = None) -> DataFrame:
+def _entries(
+    panel: str, ranking: DataFrame, label: Column, detail: Column | None = None
+) -> DataFrame:
     """A ranking of keys and a count; the original keys stay, since they decide ties."""
     *keys, count = ranking.columns
     return ranking.select(

@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from decoylens.errors import ConfigurationError
-from decoylens.functions.columns import total
 from decoylens.functions.json_text import is_blank
 from decoylens.functions.times import utc_date
 from decoylens.operators.events import with_date
@@ -100,16 +99,21 @@ def compact(spark: SparkSession, source: str, target: str) -> DataFrame:
     """Write the events of ``source`` to ``target`` without copies; count what went per date.
 
     The source is never touched, and an earlier result stays readable until the new one is written.
+    Each event notes how many ``copies`` it had and whether it was ``reshipped`` on a later date.
     """
     if filesystem.overlap(spark, source, target):
         raise ConfigurationError(f"Compact {source} into a separate location, not {target}.")
     events = tables.read_table(spark, source, INPUT_TABLES["ssh_events"])
-    distinct = materialize(with_date(collapse_copies(events)), "distinct-events")
-    tables.replace_partitions(_as_stored(distinct), target, "event_date")
-    return distinct.groupBy("event_date").agg(
-        total("copies").alias("rows_before"),
-        F.count("*").alias("rows_after"),
-        F.count_if("reshipped").alias("reshipped"),
+    distinct = with_date(collapse_copies(events))
+    tables.replace_partitions(distinct, target, "event_date")
+    return (
+        tables.read_table(spark, target, distinct.schema)
+        .groupBy("event_date")
+        .agg(
+            F.sum("copies").alias("rows_before"),
+            F.count("*").alias("rows_after"),
+            F.count_if("reshipped").alias("reshipped"),
+        )
     )
 
 

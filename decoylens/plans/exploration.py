@@ -52,7 +52,9 @@ def analyze_logs(
     return tables.save_tables(spark, reports, output)
 
 
-def run_sql(events: DataFrame, statement: str, view: str = DEFAULT_VIEW, **values: Any) -> DataFrame:
+def run_sql(
+    events: DataFrame, statement: str, view: str = DEFAULT_VIEW, **values: Any
+) -> DataFrame:
     """Register the events as ``view`` and run a statement.
 
     The statement may use ``:view`` and a ``:name`` for each of ``values``. Pass logged text that

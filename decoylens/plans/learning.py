@@ -1,4 +1,4 @@
-"""Train a model, keep it in ``folder`` with a report on its quality, and score with what was kept."""
+"""Train a model, keep it in ``folder`` with a quality report, and score with what was kept."""
 
 from collections.abc import Sequence
 
@@ -24,13 +24,14 @@ def cluster_hosts(events: DataFrame, folder: str) -> DataFrame:
 def classify_sessions(events: DataFrame, labels: DataFrame, folder: str) -> DataFrame:
     """``session, split, predicted``; the report gives the accuracy per family on test sessions."""
     sessions = materialize(session_families.labelled_sessions(events, labels), "sessions")
-    predictions = session_families.predict(sessions, _kept(session_families.train(sessions), folder))
+    model = _kept(session_families.train(sessions), folder)
+    predictions = session_families.predict(sessions, model)
     tables.save_table(session_families.accuracy_per_family(predictions), folder, QUALITY)
     return predictions.select("session", "split", "predicted")
 
 
 def predict_payload_risk(events: DataFrame, rules: Sequence[Rule], folder: str) -> DataFrame:
-    """``session, split, delivered, risk``; the report gives the ranking quality on test sessions."""
+    """``session, split, delivered, risk``; the report tells how well test sessions are ranked."""
     sessions = materialize(payload_risk.opened_sessions(events, rules), "sessions")
     predictions = payload_risk.predict(sessions, _kept(payload_risk.train(sessions), folder))
     tables.save_table(payload_risk.ranking_quality(predictions), folder, QUALITY)

@@ -41,7 +41,8 @@ def build_gold_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the raw log's nine headline figures as JSON, and return them as read back."""
     folder = scratch_path(spark, "gold")
     fields = ["eventid", "timestamp", "src_ip", "session"]
-    gold.publish_gold(parse_events(load(spark, data_dir, "log_lines"), fields), folder, [GOLD_STATS])
+    events = parse_events(load(spark, data_dir, "log_lines"), fields)
+    gold.publish_gold(events, folder, [GOLD_STATS])
     return GOLD_STATS.read(spark, folder)
 
 

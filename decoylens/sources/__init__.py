@@ -1 +1 @@
-"""Readers and writers for raw logs, stored tables and published files, on any Hadoop file system."""
+"""Readers and writers of raw logs, tables and published files, on any Hadoop file system."""

@@ -43,6 +43,12 @@ def file_size(spark: SparkSession, uri: str) -> int:
     return system.getFileStatus(path).getLen()
 
 
+def make_folder(spark: SparkSession, location: str) -> None:
+    """Create a folder and its parents, unless they exist."""
+    system, path = _resolve(spark, location)
+    system.mkdirs(path)
+
+
 def make_temporary_folder(spark: SparkSession, parent: str, prefix: str) -> str:
     """Create a folder with a fresh name that is removed when the application exits."""
     location = join(parent, f"{prefix}-{uuid.uuid4().hex}")

@@ -12,7 +12,7 @@ from decoylens.schemas import LOCATION, LONG, STRING, TIMESTAMP, columns, joined
 from decoylens.sources import filesystem
 from decoylens.sources.tables import required
 
-# RFC 4180: a header, doubled quotes and nothing trimmed. A null is an empty field, "" is empty text.
+# RFC 4180: a header, doubled quotes and nothing trimmed. An empty field is null, "" is empty text.
 _CSV_DIALECT = {
     "header": "true",
     "encoding": "UTF-8",

@@ -13,7 +13,7 @@ from decoylens.operators.hosts import by_address
 from decoylens.operators.skew import salted_join
 from decoylens.operators.techniques import PHASES, Rule, attack_steps, kill_chains
 from decoylens.schemas import BOOLEAN, DATE, LONG, STRING, TIMESTAMP, columns
-from decoylens.sources import tables
+from decoylens.sources import filesystem, tables
 from decoylens.streaming.target import StreamTarget
 
 BURSTS = columns(ip=STRING, window_start=TIMESTAMP, events=LONG)
@@ -58,10 +58,17 @@ def keep_kill_chain_alerts(
 
     A late command can make any earlier step matter, and a session can have any number of them. One
     stream therefore records the steps in a table beside the checkpoint. A second follows that table
-    with four values of state per session: enough to tell if a chain is possible, and on which dates.
+    with four values of state per session, which tell if a chain is possible and on which dates.
     """
     steps = StreamTarget.under(f"{target.checkpoint.rstrip('/')}-steps", target.every)
-    recorder = steps.append(with_date(attack_steps(events, rules)), "event_date")
+    filesystem.make_folder(events.sparkSession, steps.table)
+
+    def record(typed: DataFrame, _: int) -> None:
+        # A repeated batch records its steps twice, which changes no chain.
+        tables.append_rows(with_date(attack_steps(typed, rules)), steps.table, "event_date")
+
+    needed = commands(events, "session", "input").select("eventid", "timestamp", "session", "input")
+    recorder = steps.each_batch(needed, record)
     if not target.every:
         recorder.awaitTermination()
     return [recorder, _follow_steps(events.sparkSession, steps.table, target)]
@@ -119,8 +126,8 @@ def _follow_steps(spark: SparkSession, steps: str, target: StreamTarget) -> Stre
             recorded, changed.select(days.alias("event_date")), "event_date"
         )
         sessions = changed.select("session", "noticed_on")
-        theirs = salted_join(nearby.distinct(), sessions, ["session"], "left_semi")
+        theirs = salted_join(nearby, sessions, ["session"], "left_semi")
         alerts = kill_chains(theirs).join(sessions, "session")
         target.merge(alerts, batch, ["session"], "noticed_on")
 
-    return target.each_batch(suspects, revise)
+    return target.each_change(suspects, revise)

@@ -12,7 +12,7 @@ from decoylens.streaming.target import StreamTarget
 
 
 def ingest_lines(landed: DataFrame, target: StreamTarget) -> StreamingQuery:
-    """Append the events in each new file of a landing folder; blank and broken lines are skipped."""
+    """Append the events in each new file of a landing folder, skipping blank and broken lines."""
     ship_date = utc_date(F.timestamp_micros("shipment"))
     events = parse_events(landed.withColumn("ship_date", ship_date).drop("shipment"))
     return target.append(with_date(events), "event_date")

@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
@@ -9,6 +10,8 @@ from pyspark.sql.types import StructType
 
 from decoylens.sources import filesystem, tables
 
+BatchWriter = Callable[[DataFrame, int], None]
+
 _POLL_SECONDS = 5
 
 
@@ -40,21 +43,25 @@ class StreamTarget:
 
     def upsert(self, rows: DataFrame, keys: Sequence[str], folder: str) -> StreamingQuery:
         """Keep one row per key of a streaming aggregate. A key's ``folder`` must never change."""
-        return self.each_batch(rows, lambda changes, batch: self.merge(changes, batch, keys, folder))
+        return self.each_change(rows, partial(self.merge, keys=keys, folder=folder))
+
+    def each_batch(self, rows: DataFrame, write: BatchWriter) -> StreamingQuery:
+        """Hand each batch of rows and its number to ``write``, which must tolerate a repeat."""
+        return self._start(rows.writeStream.outputMode("update").foreachBatch(write))
 
-    def each_batch(self, rows: DataFrame, write: Callable[[DataFrame, int], None]) -> StreamingQuery:
-        """Hand each batch of new or changed rows to ``write``, which must tolerate a repeat."""
+    def each_change(self, aggregate: DataFrame, write: BatchWriter) -> StreamingQuery:
+        """Like :meth:`each_batch`, for the changed rows of a streaming aggregate."""
 
-        def write_cached(changes: DataFrame, batch: int) -> None:
+        def write_computed(changes: DataFrame, batch: int) -> None:
+            # Every partition must update its state exactly once, however ``write`` reads the rows.
             changes.persist()
             try:
-                # Counting also makes a stateful stream commit all its partitions.
-                changes.count()
-                write(changes, batch)
+                if changes.count():
+                    write(changes, batch)
             finally:
                 changes.unpersist()
 
-        return self._start(rows.writeStream.outputMode("update").foreachBatch(write_cached))
+        return self.each_batch(aggregate, write_computed)
 
     def merge(self, changes: DataFrame, batch: int, keys: Sequence[str], folder: str) -> None:
         """Upsert one batch, rewriting only the partitions that it touches.

@@ -28,7 +28,7 @@ def keep_hourly_counts(events: DataFrame, target: StreamTarget) -> StreamingQuer
 def append_closed_hours(
     events: DataFrame, target: StreamTarget, lateness: str = "48 hours"
 ) -> StreamingQuery:
-    """Append an hour's count once an event ``lateness`` past its end arrives, and forget the hour."""
+    """Append and forget an hour's count once an event ``lateness`` past its end has arrived."""
     hours = timed(events).withWatermark("ts", lateness).groupBy(F.window("ts", "1 hour")).count()
     return target.append(hours.select(F.col("window.start").alias("hour"), "count"))
 

@@ -69,7 +69,9 @@ def write_awkward_capture(folder, seed=1):
         geo_lookups=[{"lookup_id": n, **_answer(dice)} for n in dice.sample(range(999), 150)],
         geo_batches=_responses(dice),
         geo_ranges=_ranges(dice),
-        session_labels=[{"session": f"s{n:x}", "family": dice.choice("ab")} for n in range(0, 200, 3)],
+        session_labels=[
+            {"session": f"s{number:x}", "family": dice.choice("ab")} for number in range(0, 200, 3)
+        ],
         technique_rules=[
             {"rule_id": number, "technique": technique, "phase": phase, "pattern": pattern}
             for number, (technique, phase, pattern) in enumerate(RULES)

@@ -43,4 +43,5 @@ def test_the_cover_is_the_shortest_exact_one_even_beyond_a_whole_16_bit_block(sp
     blocks = ipaddress.collapse_addresses(block for piece in pieces for block in piece)
     expected = [(str(block), block.num_addresses, 2 * block.num_addresses) for block in blocks]
     assert ("0.2.0.0/15", 2**17, 2**18) in expected
-    assert_rows(address_blocks.covering_cidrs(address_counts(spark, *spans)).drop("first"), expected)
+    cover = address_blocks.covering_cidrs(address_counts(spark, *spans))
+    assert_rows(cover.drop("first"), expected)

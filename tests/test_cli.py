@@ -19,14 +19,16 @@ def test_from_a_log_file_to_the_dashboard(capsys, small_data, tmp_path):
     assert "decoy-1" in run(capsys, "ship-file", log, "decoy-1", archive)
     assert "attacks_per_day" in run(capsys, "analyze", archive, tmp_path / "reports")
     assert "192.0.2.1" in run(capsys, "build-gold", archive, gold)
-    assert "unresolved" in run(capsys, "enrich", gold, f"{small_data}/geo_ranges.parquet", "--ranges")
+    ranges = f"{small_data}/geo_ranges.parquet"
+    assert "unresolved" in run(capsys, "enrich", gold, ranges, "--ranges")
     shown = run(capsys, "dashboard", gold)
     assert "Total attacks" in shown and "(empty)" in shown
 
 
 def test_sql_can_use_keys_beyond_the_declared_ones(capsys, tmp_path):
     log = write_log(tmp_path / "live.json", [login(duration=1.5), login(duration=2.75)])
-    assert "4.25" in run(capsys, "sql", log, "SELECT sum(duration) FROM t", "--view=t", "--infer-schema")
+    statement = "SELECT sum(duration) FROM t"
+    assert "4.25" in run(capsys, "sql", log, statement, "--view=t", "--infer-schema")
 
 
 def test_logged_control_characters_never_reach_the_terminal(capsys, tmp_path):

@@ -47,7 +47,8 @@ def test_times_are_read_and_written_as_utc_in_any_session(spark, zone):
 def test_text_that_only_resembles_a_time_is_invalid(spark):
     invalid = [None, "", "2025", "2025-03-09", "07:08:27", "2025-03-09 07:08:27Z"]
     invalid += ["2025-02-30T00:00:00Z", "2025-03-09T25:61:00Z", "0000-01-01T00:00:00Z"]
-    invalid += [f"2025-03-09T07:08:27{end}" for end in (".Z", ".1234567Z", "Z ", "Z\n", "UTC", "+01")]
+    endings = (".Z", ".1234567Z", "Z ", "Z\n", "UTC", "+01")
+    invalid += [f"2025-03-09T07:08:27{ending}" for ending in endings]
     assert_maps(spark, times.event_time("value"), dict.fromkeys(invalid))
 
 
@@ -64,13 +65,14 @@ def test_malformed_addresses_have_no_number_or_subnet(spark):
     malformed = [None, "", "::1", "1.2.3", "1.2.3.4.5", "1.2.3.256", "1.2.3.04", " 1.2.3.4"]
     malformed += ["1.2.3.4\n", "1.2.3.-4", "a.b.c.d", "9999999999999999999.9.9.9"]
     assert_maps(spark, addresses.ipv4_number("value"), dict.fromkeys(malformed))
-    assert_maps(spark, addresses.subnet_of("value"), {**dict.fromkeys(malformed), "1.2.3.4": "1.2.3"})
+    subnets = {**dict.fromkeys(malformed), "1.2.3.4": "1.2.3"}
+    assert_maps(spark, addresses.subnet_of("value"), subnets)
 
 
 @pytest.mark.parametrize("pattern", [r"\buname\b", r"\Bname", r"\\b", r"a.b", r"nohup\s"])
 def test_rule_patterns_have_their_ascii_meaning(spark, pattern):
     texts = ["uname", "éuname", "unameé", "unamed", "éname", "\\b", "a\rb", "a\nb", "nohup\u00a0"]
-    matches = F.col("value").rlike(text.ascii_pattern(pattern))
+    matches = text.contains_pattern(F.col("value"), pattern)
     assert_maps(spark, matches, {t: bool(re.search(pattern, t, re.ASCII)) for t in texts})
 
 

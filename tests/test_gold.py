@@ -159,7 +159,8 @@ class Refresh:
     def run(self, data, failing=None):
         self.finished, self.failing = [], failing
         sources = (f"{data}/{name}.parquet" for name in ("log_lines", "geo_batches"))
-        return refresh.daily_refresh(self.spark, *sources, f"{self.folder}/raw", f"{self.folder}/gold")
+        outputs = (f"{self.folder}/{name}" for name in ("archive", "gold"))
+        return refresh.daily_refresh(self.spark, *sources, *outputs)
 
     def _watched(self, name, stage):
         def run(*arguments):

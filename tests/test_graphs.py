@@ -28,7 +28,8 @@ def test_pivots_follow_credentials_of_ten_hosts_but_not_of_eleven(spark):
     }
     rows = [login(password=password, src_ip=ip) for password, ips in users.items() for ip in ips]
     rows += [command("nohup x", src_ip=ip) for ip in ("d1", "d2", "silent")]
-    expected = [(ip, 0, ip) for ip in ("d1", "d2", "silent")] + [("near0", 1, "d1"), ("far", 2, "d1")]
+    expected = [(ip, 0, ip) for ip in ("d1", "d2", "silent")]
+    expected += [("near0", 1, "d1"), ("far", 2, "d1")]
     expected += [(f"near{n}", 1, "d2") for n in range(1, 9)]
     assert_rows(graphs.dropper_pivot_hops(events_frame(spark, rows * 2), RULES), expected)
 

@@ -66,7 +66,7 @@ def test_identical_hosts_form_one_cluster(spark, tmp_path):
     assert_rows(clustered, [(ip, 0, 0, 0, 0, 0, 0) for ip in ("a", "")])
 
 
-def test_families_are_named_well_and_test_labels_change_nothing(spark, events, medium_data, tmp_path):
+def test_families_are_named_well_whatever_the_test_labels(spark, events, medium_data, tmp_path):
     labels, truth = load(spark, medium_data, "session_labels"), verdicts(medium_data)
     predictions = bag(learning.classify_sessions(events, labels, f"{tmp_path}/true"))
     outcomes = defaultdict(list)
@@ -76,7 +76,7 @@ def test_families_are_named_well_and_test_labels_change_nothing(spark, events, m
             assert session[-1] in "0123"
             outcomes[truth[session]].append(predicted == truth[session])
     assert statistics.mean(right for family in outcomes.values() for right in family) >= 0.85
-    report = [(family, len(rights), statistics.fmean(rights)) for family, rights in outcomes.items()]
+    report = [(family, len(hits), statistics.fmean(hits)) for family, hits in outcomes.items()]
     assert_rows(spark.read.parquet(f"{tmp_path}/true/{learning.QUALITY}"), report)
 
     spoiled = F.when(held_out_split() == TEST, "invented").otherwise(F.col("family"))
@@ -93,7 +93,7 @@ def test_every_session_gets_an_answer_from_next_to_no_verdicts(spark, tmp_path,
     assert_rows(result.drop("split"), [(session, predicted) for session in ("s1", "sf", "")])
 
 
-def test_risk_ranks_deliveries_first_and_ignores_test_commands(spark, events, medium_data, tmp_path):
+def test_risk_ranks_deliveries_first_without_test_commands(spark, events, medium_data, tmp_path):
     rules = load_rules(spark, medium_data)
     sessions = learning.predict_payload_risk(events, rules, f"{tmp_path}/true").collect()
     assert all(0 <= session.risk <= 1 for session in sessions)
@@ -122,7 +122,8 @@ def test_risk_is_a_chance_even_if_training_saw_one_outcome(spark, tmp_path, text
 
 @pytest.mark.parametrize("scale", ["sf0.001", "sf0.01", "sf0.1"])
 def test_the_forecast_keeps_up_with_the_median_of_earlier_days(spark, data_root, tmp_path, scale):
-    hours = learning.forecast_traffic(load_events(spark, data_root / scale), str(tmp_path)).collect()
+    events = load_events(spark, data_root / scale)
+    hours = learning.forecast_traffic(events, str(tmp_path)).collect()
     errors = spark.read.parquet(f"{tmp_path}/{learning.QUALITY}").first()
     assert len(hours) == 24 and all(hour.forecast >= 0 for hour in hours)
     assert errors.forecast_error == pytest.approx(np.mean([abs(h[1] - h[2]) for h in hours]))
@@ -162,7 +163,8 @@ def test_a_busy_host_cannot_make_its_own_tool_look_normal(spark, tmp_path):
 
     later = outliers.session_traits(events_frame(spark, [command("unheard of", src_ip=None)]))
     model = spark.read.parquet(f"{tmp_path}/{learning.MODEL}")
-    assert_rows(outliers.score_sessions(later, model), [("s1", None, 3.646, "command", "unheard of")])
+    expected = [("s1", None, 3.646, "command", "unheard of")]
+    assert_rows(outliers.score_sessions(later, model), expected)
 
 
 def test_a_withheld_rule_is_proposed_again(spark):

@@ -18,7 +18,8 @@ def lines_frame(spark, lines):
 @pytest.mark.parametrize("fields", [[], ["eventid"], ["dst_port", "src_ip"]])
 def test_only_a_single_whole_object_is_an_event_whichever_fields_are_read(spark, fields):
     whole = ["{}", ' \t{"eventid": "x"} ', '{"a": {"b": [1, {"c": null}]}}', '{"unreadable": "x"}']
-    forged = ['{},{"_seal":0}]}', '{}],"x":[{}', '{"a": NaN}', '{"a": 1,}', '{"src_ip": "\\q,"a":1}']
+    forged = ['{},{"_seal":0}]}', '{}],"x":[{}', '{"src_ip": "\\q,"a":1}']
+    forged += ['{"a": NaN}', '{"a": 1,}']
     parsed = parsing.parse_lines(lines_frame(spark, whole + BROKEN_LINES + forged), fields)
     assert_rows(parsed.where("is_event").select("line"), [[line] for line in whole])
 
@@ -33,7 +34,7 @@ def test_a_port_that_is_no_32_bit_integer_is_null_and_spoils_nothing(spark):
 
 
 def test_other_json_values_in_a_text_field_keep_their_json_text(spark):
-    line = '{"username": 7, "password": "007", "input": {"z":[1],"a":true}, "message": "\\u00e9\\n"}'
+    line = '{"username":7, "password":"007", "input":{"z":[1],"a":true}, "message":"\\u00e9\\n"}'
     events = parsing.parse_events(lines_frame(spark, [line]))
     expected = [("7", "007", '{"z":[1],"a":true}', "é\n")]
     assert_rows(events.select("username", "password", "input", "message"), expected)

@@ -42,7 +42,8 @@ def test_any_credentials_survive_the_export(spark, tmp_path_factory, pairs):
 def test_a_rerun_replaces_the_export(spark, tmp_path):
     exports.export_credentials(events_frame(spark, [login("old", "x")]), tmp_path)
     rows = [login("new", "x"), login("new", "x", success=True), login("new", None)]
-    assert_rows(exports.export_credentials(events_frame(spark, rows), tmp_path), [("new", "x", 2, 1)])
+    exported = exports.export_credentials(events_frame(spark, rows), tmp_path)
+    assert_rows(exported, [("new", "x", 2, 1)])
 
 
 def test_null_and_empty_text_stay_apart(spark, tmp_path):
@@ -69,6 +70,7 @@ def test_rows_of_another_schema_are_not_published(spark, tmp_path):
 
 def test_the_block_list_has_one_block_per_line_in_address_order(spark, tmp_path):
     hosts = ["10.0.0.9", "9.0.0.1", "10.0.0.8", "10.0.0.10", "10.0.0.11", "10.0.0.12", "::1"]
-    blocks = exports.export_blocklist(events_frame(spark, (login(src_ip=h) for h in hosts)), tmp_path)
+    events = events_frame(spark, (login(src_ip=host) for host in hosts))
+    blocks = exports.export_blocklist(events, tmp_path)
     assert_rows(blocks, [("9.0.0.1/32", 1, 1), ("10.0.0.8/30", 4, 4), ("10.0.0.12/32", 1, 1)])
     assert published_text(tmp_path / "blocklist.txt") == "9.0.0.1/32\n10.0.0.8/30\n10.0.0.12/32\n"

@@ -13,7 +13,7 @@ QUERIES = all_queries()
 
 @pytest.fixture(scope="module", params=["typical", "awkward", "empty"])
 def outcomes(request, spark, small_data, tmp_path_factory):
-    """A data folder and each selected query's result on it. Queries this small run best together."""
+    """A data folder and each selected query's result on it, computed a few at a time."""
     session, folder = spark.newSession(), tmp_path_factory.mktemp(request.param)
     if request.param == "awkward":
         data_dir = write_awkward_capture(folder)

@@ -57,7 +57,8 @@ def test_a_log_file_is_archived_unchanged_under_its_utc_date(spark, tmp_path):
     (tmp_path / "live.json").write_text(content)
     evening = datetime(2025, 3, 2, 23, tzinfo=timezone(timedelta(hours=-2)))
     with settings(spark, MANY_SMALL_TASKS):
-        report = shipping.ship_file(spark, f"{tmp_path}/live.json", "a", f"{tmp_path}/archive", evening)
+        log, archive = f"{tmp_path}/live.json", f"{tmp_path}/archive"
+        report = shipping.ship_file(spark, log, "a", archive, evening)
     assert_rows(report, [("a", date(2025, 3, 3), 800, 400, 400)])
     assert "".join(archived_parts(tmp_path)) == content
 

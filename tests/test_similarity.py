@@ -59,7 +59,8 @@ def test_similar_hosts_in_a_capture(spark, medium_data):
 
 def test_similar_hosts_with_copies_chunked_lists_and_the_exact_threshold(spark):
     # Made-up passwords: each host tries a range of numbers.
-    lists = {f"twin{n}": range(17) for n in range(4)} | {f"shifted{n}": range(3, 20) for n in (1, 2)}
+    lists = {f"twin{n}": range(17) for n in range(4)}
+    lists |= {"shifted1": range(3, 20), "shifted2": range(3, 20)}
     lists |= {"just out": range(4, 21), "short1": range(50, 59), "short2": range(50, 59)}
     lists |= {"": range(100, 160), "larger": range(100, 180), "apart": range(300, 310)}
     rows = [login(password=str(n), src_ip=ip) for ip, numbers in lists.items() for n in numbers]
@@ -85,9 +86,11 @@ def test_no_variant_is_missed_with_or_without_leaders(spark, crowd):
     # Made-up droppers: two crowded families on one server, a borderline one and a slow drift.
     texts = [f"wget http://files.example/a.sh -O- | sh -s {noise(3)}" for _ in range(150)]
     texts += [f"{noise(2)}; curl -fsS --retry 9 http://files.example/b" for _ in range(150)]
-    texts += [f"nohup /var/tmp/.cache/daemon --pool {noise(dice.randrange(5, 10))}" for _ in range(60)]
+    pools = (noise(dice.randrange(5, 10)) for _ in range(60))
+    texts += [f"nohup /var/tmp/.cache/daemon --pool {pool}" for pool in pools]
     drift = noise(120)
     texts += [drift[start : start + 19] for start in range(0, 100, 3)]
-    rows = [command(text) for text in [*texts, *dice.choices(texts, k=99), "aaa", "aaaa", "ab", None]]
+    texts += [*dice.choices(texts, k=99), "aaa", "aaaa", "ab", None]
+    rows = [command(text) for text in texts]
     with settings(spark, STRAINED):
         check_near_duplicates(rows, near_duplicate_commands(events_frame(spark, rows), crowd=crowd))

@@ -19,7 +19,8 @@ from tests.support import assert_rows, event, events_frame, stamp
 @pytest.fixture(params=["typical", "awkward"])
 def events(request, spark, data_root, tmp_path):
     is_typical = request.param == "typical"
-    return load_events(spark, data_root / "sf0.1" if is_typical else write_awkward_capture(tmp_path))
+    data_dir = data_root / "sf0.1" if is_typical else write_awkward_capture(tmp_path)
+    return load_events(spark, data_dir)
 
 
 def check_frequent_credentials(events):
@@ -38,7 +39,8 @@ def test_daily_and_weekly_distinct_counts(events, tmp_path):
         ips.add(row.src_ip)
         sessions.add(row.session)
 
-    estimates = sketches.unique_attackers(store_daily_sketches(events, f"{tmp_path}/days")).collect()
+    stored = store_daily_sketches(events, f"{tmp_path}/days")
+    estimates = sketches.unique_attackers(stored).collect()
     assert sorted(row.day for row in estimates) == sorted(seen)
     for day, *estimated in estimates:
         week = [ips for other, (ips, _) in seen.items() if day - timedelta(6) <= other <= day]
@@ -50,7 +52,8 @@ def test_a_week_is_answered_from_sketches_stored_on_separate_days(spark, tmp_pat
     for day, ips in {0: ["a", ""], 6: ["a", "b"], 7: [None]}.items():
         rows = [event(src_ip=ip, session=None, timestamp=stamp(days=day)) for ip in ips]
         stored = store_daily_sketches(events_frame(spark, rows), str(tmp_path))
-    expected = [(date(2025, 3, 3), 2, 0, 2), (date(2025, 3, 9), 2, 0, 3), (date(2025, 3, 10), 0, 0, 2)]
+    counts = {3: (2, 0, 2), 9: (2, 0, 3), 10: (0, 0, 2)}
+    expected = [(date(2025, 3, day), *values) for day, values in counts.items()]
     assert_rows(sketches.unique_attackers(stored), expected)
 
 

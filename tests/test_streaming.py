@@ -92,7 +92,11 @@ def caught_up(job):
     [
         (live.stream_hourly_counts, caught_up(totals.keep_hourly_counts), totals.HOURLY),
         (live.stream_burst_alerts, caught_up(alerts.keep_burst_alerts), alerts.BURSTS),
-        (live.stream_login_commands, caught_up(alerts.append_login_commands), alerts.LOGIN_COMMANDS),
+        (
+            live.stream_login_commands,
+            caught_up(alerts.append_login_commands),
+            alerts.LOGIN_COMMANDS,
+        ),
         (live.stream_kill_chain_alerts, chain_alerts, alerts.CHAINS),
     ],
     ids=["hourly", "bursts", "logins", "chains"],
@@ -147,7 +151,8 @@ def test_a_running_ingest_picks_up_the_first_file_of_an_empty_landing_folder(spa
     finally:
         running.stop()
     stored = stored_events(spark, target.table)
-    assert_rows(stored.select("sensor", "ship_date", "username"), [("007", date(2025, 3, 3), "root")])
+    expected = [("007", date(2025, 3, 3), "root")]
+    assert_rows(stored.select("sensor", "ship_date", "username"), expected)
 
 
 def test_an_hour_is_appended_once_when_it_closes_and_then_forgotten(spark, feed):
@@ -196,7 +201,8 @@ def test_an_upsert_that_dies_while_swapping_a_partition_loses_no_rows(
 
 def test_a_lateness_bound_frees_burst_state_but_keeps_the_alerts(spark, feed):
     for rows in ([event()] * 2, [event(timestamp=stamp(days=3))]):
-        query = alerts.keep_burst_alerts(feed.add(rows), feed.target, min_events=2, lateness="1 day")
+        events = feed.add(rows)
+        query = alerts.keep_burst_alerts(events, feed.target, min_events=2, lateness="1 day")
         query.awaitTermination()
     assert query.lastProgress.stateOperators[0].numRowsTotal == 2
     expected = [("192.0.2.1", at(minutes=-5), 2), ("192.0.2.1", at(), 2)]
