@@ -7,6 +7,7 @@ import sys
 from collections.abc import Mapping, Sequence
 from typing import Literal, get_args, get_origin
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -26,7 +27,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
     logging.getLogger("decoylens").setLevel(logging.INFO)
     try:
         _show(command(build_session(master), **options), rows)
-    except DecoylensError as error:
+    except (DecoylensError, AnalysisException) as error:
         print(f"decoylens: {error}", file=sys.stderr)
         return 1
     return 0

@@ -4,6 +4,7 @@
 file, glob or folder, and ``data_dir`` is a folder with all input tables.
 """
 
+from datetime import date
 from typing import Literal
 
 from pyspark.sql import DataFrame, SparkSession
@@ -25,9 +26,9 @@ from decoylens.plans.dashboard import Dashboard
 from decoylens.plans.refresh import daily_refresh
 from decoylens.queries.catalog import all_queries
 from decoylens.queries.common import load_locations, load_rules, stream_events
-from decoylens.schemas import INPUT_TABLES
 from decoylens.sources import raw_logs, tables
 from decoylens.sources.published import GOLD_STATS
+from decoylens.sources.tables import read_input
 from decoylens.streaming import alerts, ingest, totals
 from decoylens.streaming.target import StreamTarget, await_all
 
@@ -76,7 +77,7 @@ def enrich(spark: SparkSession, gold: str, source: str, ranges: bool = False) ->
 
 def validate(spark: SparkSession, events: str, gold: str) -> DataFrame:
     """Check the gold tables against the events that they were built from."""
-    return validation.validate_gold(_read(spark, events, "ssh_events"), gold)
+    return validation.validate_gold(read_input(spark, events, "ssh_events"), gold)
 
 
 def dashboard(spark: SparkSession, gold: str, output: str | None = None) -> Reports:
@@ -92,13 +93,23 @@ def refresh(spark: SparkSession, lines: str, responses: str, archive: str, gold:
 
 def load(spark: SparkSession, lines: str, root: str) -> Reports:
     """Load new shipped lines into a typed table, setting broken ones aside."""
-    event_table.load_lines(_read(spark, lines, "log_lines"), root)
+    event_table.load_lines(read_input(spark, lines, "log_lines"), root)
     return {"quarantined": event_table.quarantined_lines(spark, root).groupBy("sensor").count()}
 
 
 def merge_events(spark: SparkSession, lines: str, events: str) -> DataFrame:
     """Insert the shipped events that an event table doesn't hold yet."""
-    return event_table.merge_lines(_read(spark, lines, "log_lines"), events)
+    return event_table.merge_lines(read_input(spark, lines, "log_lines"), events)
+
+
+def merge_archive(
+    spark: SparkSession, archive: str, events: str, since: str | None = None
+) -> DataFrame:
+    """Fill an event table from the archive, or only from what was shipped --since a date."""
+    lines = raw_logs.read_archive(spark, archive)
+    if since:
+        lines = lines.where(lines.ship_date >= date.fromisoformat(since))
+    return event_table.merge_lines(lines, events)
 
 
 def compact(spark: SparkSession, events: str, target: str) -> DataFrame:
@@ -109,16 +120,16 @@ def compact(spark: SparkSession, events: str, target: str) -> DataFrame:
 def update_totals(spark: SparkSession, events: str, lines: str, table: str) -> DataFrame:
     """Add new shipping dates to the per-address totals, which start from the events."""
     address_totals = incremental.AddressTotals(spark, table)
-    address_totals.start(_read(spark, events, "ssh_events"))
-    address_totals.apply(_read(spark, lines, "log_lines"))
+    address_totals.start(read_input(spark, events, "ssh_events"))
+    address_totals.apply(read_input(spark, lines, "log_lines"))
     return address_totals.read().groupBy("change").count()
 
 
 def update_locations(spark: SparkSession, lookups: str, responses: str, table: str) -> DataFrame:
     """Upsert saved responses into the location cache, which starts from the lookups."""
     cache = enrichment.LocationCache(spark, table)
-    cache.start(_read(spark, lookups, "geo_lookups"))
-    cache.upsert(_read(spark, responses, "geo_batches"))
+    cache.start(read_input(spark, lookups, "geo_lookups"))
+    cache.upsert(read_input(spark, responses, "geo_batches"))
     return cache.read().groupBy("change").count()
 
 
@@ -127,7 +138,7 @@ def hourly(
 ) -> None:
     """Publish the hourly table, or correct only its dates with late events."""
     job = incremental.publish_hourly if action == "publish" else incremental.backfill_hourly
-    job(_read(spark, events, "ssh_events"), table)
+    job(read_input(spark, events, "ssh_events"), table)
 
 
 def export(
@@ -135,7 +146,7 @@ def export(
 ) -> DataFrame:
     """Export all tried credentials as CSV, or the guessing hosts as CIDR blocks."""
     job = exports.export_credentials if what == "credentials" else exports.export_blocklist
-    return job(_read(spark, events, "ssh_events"), folder)
+    return job(read_input(spark, events, "ssh_events"), folder)
 
 
 def train(
@@ -201,7 +212,3 @@ def query(spark: SparkSession, name: str, data_dir: str, output: str | None = No
         raise ConfigurationError(f"There is no query named {name}; see 'query --help'.")
     answer = queries[name](spark, data_dir)
     return tables.save_table(answer, output, name) if output else answer
-
-
-def _read(spark: SparkSession, path: str, like: str) -> DataFrame:
-    return tables.read_table(spark, path, INPUT_TABLES[like])

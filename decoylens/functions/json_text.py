@@ -2,70 +2,67 @@
 
 Spark's parsers stop after the first value and ignore what follows, so two lines glued together
 would pass as the first one. Here the text is parsed as the first element of an array whose second
-element is a hash of the text. The hash comes back in that place only if the text is one whole
+element holds a hash of the text. That seal comes back in its place only if the text is one whole
 value, and it takes a single parse to find out.
+
+Variants serve only to tell kinds and numbers apart. Spark decodes their text in the JVM's default
+character set, which garbles it on machines without a UTF-8 locale.
 """
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, StructType
+from pyspark.sql.types import ArrayType, MapType, StructType
 
 from decoylens.functions.columns import ColumnOrName, as_column
 from decoylens.schemas import STRING, columns, joined
 
+JsonShape = StructType | MapType | ArrayType
+
 _STRICT = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
     "columnNameOfCorruptRecord": "unreadable",
 }
 
+# The kinds of JSON value by their first character; anything else starts a number.
+_KINDS = {'"': "string", "{": "object", "[": "array", "t": "boolean", "f": "boolean", "n": "null"}
+
 
 def is_blank(line: ColumnOrName = "line") -> Column:
     """Whether a line is empty or only spaces and tabs."""
     return as_column(line).rlike(r"\A[ \t]*\z")
 
 
-def parse_sealed_object(text: ColumnOrName, schema: StructType) -> Column:
-    """Parse text for the keys of ``schema``; hand the result to :func:`unseal_object`."""
-    sealed = F.concat(F.lit('{"items":['), text, F.lit(',{"_seal":'), _seal(text), F.lit("}]}"))
-    items = ArrayType(joined(schema, columns(_seal=STRING)))
-    return F.from_json(sealed, columns(items=items, unreadable=STRING), _STRICT)
+def parse_sealed(text: ColumnOrName, shape: JsonShape) -> Column:
+    """Parse text as an object or array; hand the result to :func:`unseal`."""
+    opening, closing = ("[", "]") if isinstance(shape, ArrayType) else ('{"_seal":', "}")
+    if isinstance(shape, StructType):
+        shape = joined(shape, columns(_seal=STRING))
+    sealed = F.concat(
+        F.lit('{"items":['), text, F.lit("," + opening), _seal(text), F.lit(closing + "]}")
+    )
+    return F.from_json(sealed, columns(items=ArrayType(shape), unreadable=STRING), _STRICT)
 
 
-def unseal_object(parsed: ColumnOrName, text: ColumnOrName) -> Column:
-    """The struct of keys, or null unless the text was exactly one JSON object."""
+def unseal(parsed: ColumnOrName, text: ColumnOrName, shape: JsonShape) -> Column:
+    """The parsed value, or null unless the text was exactly one JSON value of that shape."""
     parsed = as_column(parsed)
-    whole = parsed["unreadable"].isNull() & (F.get(parsed["items"], 1)["_seal"] == _seal(text))
-    return F.when(whole, F.get(parsed["items"], 0))
-
-
-def parse_sealed_value(text: ColumnOrName) -> Column:
-    """Parse text of unknown shape; hand the result to :func:`unseal_value`."""
-    return F.try_parse_json(F.concat(F.lit("["), text, F.lit(","), _seal(text), F.lit("]")))
-
-
-def unseal_value(parsed: ColumnOrName, text: ColumnOrName, data_type: str) -> Column:
-    """The value as ``data_type``, or null unless the text was exactly one value of that shape."""
-    whole = F.try_variant_get(parsed, "$[1]", "string") == _seal(text)
-    return F.when(whole, F.try_variant_get(parsed, "$[0]", data_type))
+    seal = F.get(parsed["items"], 1)
+    seal = F.get(seal, 0) if isinstance(shape, ArrayType) else seal["_seal"]
+    is_whole = parsed["unreadable"].isNull() & (seal.cast("string") == _seal(text))
+    return F.when(is_whole, F.get(parsed["items"], 0))
 
 
 def json_kind(value: ColumnOrName) -> Column:
     """A variant's kind: string, number, boolean, array, object or null."""
-    spark_type = F.schema_of_variant(value)
-    return (
-        F.when(spark_type == "STRING", "string")
-        .when(spark_type.isNull() | (spark_type == "VOID"), "null")
-        .when(spark_type == "BOOLEAN", "boolean")
-        .when(spark_type.startswith("ARRAY"), "array")
-        .when(spark_type.startswith("OBJECT"), "object")
-        .otherwise("number")
-    )
+    kinds = F.create_map(*(F.lit(part) for entry in _KINDS.items() for part in entry))
+    return F.coalesce(kinds[F.substring(F.to_json(value), 1, 1)], F.lit("number"))
 
 
 def json_integer(value: ColumnOrName) -> Column:
     """A variant as a 32-bit integer; null for quoted numbers, fractions and everything else."""
-    return F.when(F.schema_of_variant(value) == "BIGINT", as_column(value).try_cast("int"))
+    integer = as_column(value).try_cast("int")
+    return F.when(integer.isNotNull() & (F.schema_of_variant(value) == "BIGINT"), integer)
 
 
 def json_number(value: ColumnOrName) -> Column:

@@ -116,13 +116,13 @@ def _shapes(events: DataFrame, rules: Sequence[Rule]) -> DataFrame:
 
 
 def _usual_neighbours(events: DataFrame) -> DataFrame:
-    """The programs most often run next to each shape, within a session and ten-minute period."""
+    """The programs most often run next to each shape, within a session and clock minute."""
     typed = (
         timed(commands(events, "input", "session"))
         .select("session", "ts", digest(command_shape()).alias("id"), _program("input").alias("by"))
         .distinct()
     )
-    in_order = Window.partitionBy("session", period_start("ts", 10 * MINUTE)).orderBy("ts", "id")
+    in_order = Window.partitionBy("session", period_start("ts", MINUTE)).orderBy("ts", "id")
     neighbours = F.array(
         F.concat_ws(" ", F.lit("after"), F.lag("by").over(in_order)),
         F.concat_ws(" ", F.lit("before"), F.lead("by").over(in_order)),

@@ -1,12 +1,14 @@
 """Password guessing: what is tried, how fast, and how it spreads between hosts."""
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from decoylens.functions.addresses import subnet_of
-from decoylens.functions.columns import computed_once
+from decoylens.functions.columns import computed_once, total
 from decoylens.functions.event_types import LOGIN_FAILED, LOGIN_SUCCESS, is_success
-from decoylens.functions.times import DAY, MINUTE, micros_between, shifted, utc_hour
+from decoylens.functions.times import DAY, MINUTE, micros_between, shifted, utc_date, utc_hour
 from decoylens.operators.events import CREDENTIAL, having, logins, timed
 from decoylens.operators.hosts import by_address
 from decoylens.operators.rankings import row_count
@@ -152,3 +154,20 @@ def credential_spread(events: DataFrame, min_ips: int = 3) -> DataFrame:
         .groupBy(*origins.columns)
         .agg(F.count_if(micros_between("first_seen", "ts") < DAY).alias("ips_first_day"))
     )
+
+
+def blocklist_backtest(events: DataFrame, keep_days: Sequence[int] = (1, 7, 30)) -> DataFrame:
+    """How many logins a daily block list would have stopped, by how long it keeps an address.
+
+    An address is blocked on a date if it tried to log in within ``keep_days`` dates before.
+    """
+    days = timed(logins(events, "src_ip")).groupBy("src_ip", utc_date().alias("day")).count()
+    absence = F.date_diff("day", F.lag("day").over(Window.partitionBy("src_ip").orderBy("day")))
+    stopped = total(F.when(F.col("absence") <= F.col("keep_days"), F.col("count")))
+    return (
+        days.withColumn("absence", absence)
+        .withColumn("keep_days", F.explode(F.lit(list(keep_days))))
+        .groupBy("day", "keep_days")
+        .agg(F.sum("count").alias("logins"), stopped.alias("stopped"))
+        .withColumn("share", F.col("stopped") / F.col("logins"))
+    )

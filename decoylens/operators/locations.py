@@ -4,15 +4,18 @@ A *location table* has one row per ``ip`` with the six location fields. They are
 last answer was a success, so a later failure undoes an earlier success.
 """
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
 from decoylens.functions import json_text
 from decoylens.functions.columns import computed_once
 from decoylens.functions.times import HOUR, period_start, utc_date, utc_hour
 from decoylens.operators.events import having, timed
-from decoylens.operators.skew import lookup_join, measured, running
-from decoylens.schemas import LOCATION_FIELDS
+from decoylens.operators.parsing import with_json
+from decoylens.operators.rankings import rank_order
+from decoylens.operators.skew import counted_off, lookup_join, measured, running
+from decoylens.schemas import LOCATION_FIELDS, STRING, VARIANT, columns
 from decoylens.workspace import materialize
 
 # The service's status for a good answer, and its JSON key for each of our text columns.
@@ -34,22 +37,41 @@ def current_locations(lookups: DataFrame) -> DataFrame:
 
 def response_locations(responses: DataFrame) -> DataFrame:
     """The location table given by saved response bodies, each a JSON array of answers."""
-
-    def value(key: str, data_type: str) -> Column:
-        return F.try_variant_get("answer", f"$.{key}", data_type)
-
+    keys = columns(**dict.fromkeys(_TEXT_KEYS.values(), STRING), lat=VARIANT, lon=VARIANT)
+    elements = F.arrays_zip("texts", F.from_json("body", ArrayType(VARIANT)).alias("values"))
+    answer = F.col("answer")
     answers = (
-        _with_answers(responses)
-        .select("fetched_at", "request_id", F.posexplode("answers").alias("position", "answer"))
-        .withColumns({name: value(key, "string") for name, key in _TEXT_KEYS.items()})
-        .withColumns({key: json_text.json_number(value(key, "variant")) for key in ("lat", "lon")})
+        having(_with_elements(responses), "texts")
+        .select("fetched_at", "request_id", F.posexplode(elements).alias("position", "element"))
+        .where(json_text.json_kind("element.values") == "object")
+        .withColumn("answer", computed_once(F.from_json("element.texts", keys)))
+        .withColumns({name: answer[key] for name, key in _TEXT_KEYS.items()})
+        .withColumns({key: json_text.json_number(answer[key]) for key in ("lat", "lon")})
     )
     return _last_answers(having(answers, "ip"), "request_id", "position")
 
 
 def unreadable_responses(responses: DataFrame) -> DataFrame:
     """The saved responses whose body is not one complete JSON array."""
-    return _with_answers(responses).where(F.isnull("answers")).select(*responses.columns)
+    return _with_elements(responses).where(F.isnull("texts")).select(*responses.columns)
+
+
+def lookup_requests(ips: DataFrame, locations: DataFrame, batch_size: int = 100) -> DataFrame:
+    """The requests that would resolve every address in ``ip, count`` without a successful answer.
+
+    Each ``body`` is a JSON array of up to ``batch_size`` addresses. The service is rate-limited,
+    so all requests but the last are full, and the busiest addresses are in the lowest ``request``.
+    """
+    unresolved = ips.join(locations.where(F.col("succeeded")), "ip", "left_anti")
+    return (
+        counted_off(unresolved, "place", *rank_order("count", ["ip"]))
+        .groupBy(F.ceil(F.col("place") / batch_size).alias("request"))
+        .agg(
+            F.count("*").alias("ips"),
+            F.sum("count").alias("events"),
+            F.to_json(F.sort_array(F.collect_list(F.struct("place", "ip")))["ip"]).alias("body"),
+        )
+    )
 
 
 def enrich(ips: DataFrame, locations: DataFrame) -> DataFrame:
@@ -122,10 +144,8 @@ def _successes(lookups: DataFrame) -> DataFrame:
     return lookups.where(F.col("status") == SUCCESS)
 
 
-def _with_answers(responses: DataFrame) -> DataFrame:
-    parsed = responses.withColumn("parsed", computed_once(json_text.parse_sealed_value("body")))
-    answers = json_text.unseal_value("parsed", "body", "array<variant>")
-    return parsed.withColumn("answers", computed_once(answers))
+def _with_elements(responses: DataFrame) -> DataFrame:
+    return with_json(responses, "texts", "body", ArrayType(STRING))
 
 
 def _last_answers(answers: DataFrame, *ties: str) -> DataFrame:

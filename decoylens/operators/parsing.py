@@ -4,32 +4,41 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import VariantType
+from pyspark.sql.types import MapType
 
 from decoylens.functions import json_text
 from decoylens.functions.columns import computed_once
 from decoylens.functions.event_types import is_login
-from decoylens.schemas import EVENT, INT, LOGGED_FIELDS, STRING, columns
+from decoylens.schemas import EVENT, INT, LOGGED_FIELDS, STRING, VARIANT, columns
+
+
+def with_json(rows: DataFrame, name: str, text: str, shape: json_text.JsonShape) -> DataFrame:
+    """Add the column ``text`` parsed as ``name``; null unless it is one value of that shape."""
+    return (
+        rows.withColumn("_parsed", computed_once(json_text.parse_sealed(text, shape)))
+        .withColumn(name, computed_once(json_text.unseal("_parsed", text, shape)))
+        .drop("_parsed")
+    )
 
 
 def parse_lines(lines: DataFrame, fields: Sequence[str] = LOGGED_FIELDS) -> DataFrame:
     """Add ``is_event`` and the logged ``fields`` to every ``line``, batch or stream.
 
     A line is an event if it is exactly one JSON object; other lines get null fields. A bad port
-    is null and spoils nothing else. Naming only the fields needed saves decoding the others.
+    is null and spoils nothing else. Naming only the fields needed saves decoding the others, and
+    a key outside the event schema is read as text.
     """
-    integers = {name for name in fields if EVENT[name].dataType == INT}
-    schema = columns(**{name: VariantType() if name in integers else STRING for name in fields})
+    integers = {field.name for field in EVENT if field.dataType == INT}
+    schema = columns(**{name: VARIANT if name in integers else STRING for name in fields})
     event = F.col("_event")
     values = {
         name: json_text.json_integer(event[name]) if name in integers else event[name]
         for name in fields
     }
     return (
-        lines.withColumn("_parsed", computed_once(json_text.parse_sealed_object("line", schema)))
-        .withColumn("_event", json_text.unseal_object("_parsed", "line"))
+        with_json(lines, "_event", "line", schema)
         .withColumns({"is_event": event.isNotNull(), **values})
-        .drop("_parsed", "_event")
+        .drop("_event")
     )
 
 
@@ -54,17 +63,20 @@ def count_lines(lines: DataFrame, *by: str) -> DataFrame:
 def schema_profile(lines: DataFrame) -> DataFrame:
     """Per event type and top-level key: the events that have it (``n``) and that fill it."""
     return (
-        _top_level_values(lines)
+        with_json(lines, "keys", "line", MapType(STRING, STRING))
+        .withColumn("eventid", F.col("keys")["eventid"])
+        .select("eventid", F.explode("keys").alias("field", "value"))
         .groupBy("eventid", "field")
-        .agg(F.count("*").alias("n"), F.count_if(F.col("kind") != "null").alias("filled"))
+        .agg(F.count("*").alias("n"), F.count("value").alias("filled"))
     )
 
 
 def infer_schema(lines: DataFrame) -> DataFrame:
     """Every top-level key by JSON kind, when it was first shipped and whether its kind varies."""
     per_sensor = (
-        _top_level_values(lines)
-        .groupBy("field", "kind", "sensor")
+        with_json(lines, "keys", "line", MapType(STRING, VARIANT))
+        .select("sensor", "shipped_at", F.explode("keys").alias("field", "value"))
+        .groupBy("field", json_text.json_kind("value").alias("kind"), "sensor")
         .agg(F.count("*").alias("events"), F.min("shipped_at").alias("first_shipped"))
     )
     kinds = F.count_if(F.col("kind") != "null").over(Window.partitionBy("field"))
@@ -77,14 +89,3 @@ def infer_schema(lines: DataFrame) -> DataFrame:
         )
         .withColumn("mixed", kinds > 1)
     )
-
-
-def _top_level_values(lines: DataFrame) -> DataFrame:
-    keys = json_text.unseal_value("_parsed", "line", "map<string, variant>")
-    return (
-        lines.withColumn("_parsed", computed_once(json_text.parse_sealed_value("line")))
-        .withColumn("_keys", computed_once(keys))
-        .withColumn("eventid", F.try_element_at("_keys", F.lit("eventid")).cast("string"))
-        .select("*", F.explode("_keys").alias("field", "_value"))
-        .withColumn("kind", json_text.json_kind("_value"))
-    )

@@ -1,4 +1,4 @@
-"""What attackers type: replayed scripts, their building blocks, one-offs and download servers."""
+"""What attackers type and bring: scripts, their building blocks, one-offs, servers and files."""
 
 from fractions import Fraction
 from math import ceil
@@ -7,8 +7,9 @@ from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from decoylens.functions.event_types import FILE_UPLOAD, is_type
 from decoylens.functions.text import command_shape, download_servers, set_fingerprint
-from decoylens.operators.events import commands, timed, with_time
+from decoylens.operators.events import commands, having, timed, with_time
 from decoylens.operators.hosts import first_and_last_seen, reach
 from decoylens.operators.skew import lookup_join, measured, running
 from decoylens.workspace import materialize
@@ -51,21 +52,17 @@ def frequent_command_sets(events: DataFrame, min_share: Fraction = Fraction(5, 1
     min_count = ceil(min_share * items.select("session").distinct().count())
     common = items.groupBy("item").count().where(F.col("count") >= min_count)
     texts = typed.select("input").distinct().select(item, "input")
-    texts = materialize(texts.join(common, "item", "left_semi"), "common-commands")
+    texts = materialize(texts.join(common, "item").drop("count"), "common-commands")
     baskets = materialize(
         lookup_join(items, texts.select("item"), ["item"])
         .groupBy("session")
-        .agg(F.collect_list("item").alias("items"))
-        .where(F.size("items") > 1)
-        .select("items"),
+        .agg(F.collect_list("item").alias("items")),
         "baskets",
     )
-    # FP-growth rounds its support up to a count; aim between two counts to be safe from rounding.
+    # FP-growth turns its support back into a count; aiming between two counts keeps that exact.
     support = max(min_count - 0.5, 0) / max(baskets.count(), min_count, 1)
     found = FPGrowth(itemsCol="items", minSupport=support).fit(baskets).freqItemsets
-    members = found.where((F.size("items") > 1) & (F.col("freq") >= min_count)).withColumn(
-        "item", F.explode("items")
-    )
+    members = found.where(F.size("items") > 1).withColumn("item", F.explode("items"))
     return (
         lookup_join(members, texts, ["item"])
         .groupBy("items", F.col("freq").alias("sessions"))
@@ -100,6 +97,21 @@ def rare_shapes(events: DataFrame, max_ips: int = 3) -> DataFrame:
     )
 
 
+def uploaded_files(events: DataFrame) -> DataFrame:
+    """Per uploaded file, known by its ``shasum``: volume, reach, lifetime and the names it took."""
+    return (
+        with_time(having(events.where(is_type(FILE_UPLOAD)), "shasum"))
+        .groupBy("shasum")
+        .agg(
+            F.count("*").alias("uploads"),
+            *reach(),
+            *first_and_last_seen(),
+            F.count_distinct("filename").alias("filenames"),
+            F.min("filename").alias("example"),
+        )
+    )
+
+
 def server_mentions(events: DataFrame) -> DataFrame:
     """Each command once for every distinct download ``server`` that it names."""
     with_links = commands(events).where(F.col("input").contains("://"))

@@ -7,9 +7,9 @@ from decoylens.functions.addresses import is_ipv4
 from decoylens.functions.columns import total
 from decoylens.functions.event_types import is_command, is_login
 from decoylens.functions.json_text import is_blank
-from decoylens.functions.text import digest
+from decoylens.functions.text import credential_text, digest
 from decoylens.functions.times import HOUR, micros_between, period_start, utc_date
-from decoylens.operators.events import timed, with_time
+from decoylens.operators.events import having, timed, with_time
 from decoylens.operators.skew import lookup_join, measured
 from decoylens.schemas import EVENT_IDENTITY
 
@@ -112,3 +112,25 @@ def sensor_outages(events: DataFrame, max_silence: int = 6 * HOUR) -> DataFrame:
         F.coalesce("resumed", fleet_last).alias("silent_until"),
         F.isnull("resumed").alias("ongoing"),
     ).where(micros_between("silent_from", "silent_until") > max_silence)
+
+
+def sensor_yield(events: DataFrame) -> DataFrame:
+    """Per sensor: the addresses, credentials and commands it saw, and those that no other did.
+
+    The ``exclusive`` ones are what switching the sensor off would have lost.
+    """
+    has_pair = is_login() & F.isnotnull("username") & F.isnotnull("password")
+    sightings = events.select(
+        "sensor",
+        F.col("src_ip").alias("addresses"),
+        F.when(has_pair, credential_text()).alias("credentials"),
+        F.when(is_command(), F.col("input")).alias("commands"),
+    ).unpivot("sensor", None, "kind", "value")
+    witnesses = F.count("*").over(Window.partitionBy("kind", "value"))
+    return (
+        having(sightings, "value")
+        .distinct()
+        .withColumn("witnesses", witnesses)
+        .groupBy("sensor", "kind")
+        .agg(F.count("*").alias("seen"), F.count_if(F.col("witnesses") == 1).alias("exclusive"))
+    )

@@ -6,7 +6,6 @@ aggregates each partition before it shuffles. Joins and windows don't, and go th
 
 import re
 from collections.abc import Callable, Mapping, Sequence
-from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -21,18 +20,24 @@ DEFAULT_ROWS_PER_TASK = 1_000_000
 # Bounds the list of hot keys. A key that misses it has less than 1/10,000 of the rows.
 MAX_HOT_KEYS = 10_000
 
+# An increasing id holds a row's place in its partition in these low bits, and the partition above.
+_ROW_ID_BITS = 33
+
 
 def rows_per_task(spark: SparkSession) -> int:
     """How many rows of one key a join task takes before the key is split."""
     return int(spark.conf.get(ROWS_PER_TASK_SETTING, str(DEFAULT_ROWS_PER_TASK)))
 
 
-def fits_broadcast(stored: DataFrame) -> bool:
-    """Whether the files behind a frame are within the session's broadcast threshold."""
-    spark, files = stored.sparkSession, stored.inputFiles()
-    limit = _bytes(spark.conf.get("spark.sql.autoBroadcastJoinThreshold"))
-    sizes = (filesystem.file_size(spark, file) for file in files)
-    return bool(files) and all(so_far <= limit for so_far in accumulate(sizes))
+def fits_broadcast(table: DataFrame) -> bool:
+    """Whether a frame comes from files that are together within the broadcast threshold."""
+    limit = _bytes(table.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold"))
+    size = 0
+    for file_size in filesystem.input_sizes(table):
+        size += file_size
+        if size > limit:
+            return False
+    return size > 0
 
 
 def measured(table: DataFrame, label: str) -> DataFrame:
@@ -85,6 +90,16 @@ def numbered(rows: DataFrame, name: str, *order: Column | str) -> DataFrame:
     return materialize(rows.orderBy(*order).withColumn(name, F.monotonically_increasing_id()), name)
 
 
+def counted_off(rows: DataFrame, name: str, *order: Column | str) -> DataFrame:
+    """Like :func:`numbered`, but 1, 2, 3 without gaps: each partition adds the sizes before it."""
+    stored = numbered(rows, name, *order).withColumn("_part", F.shiftright(name, _ROW_ID_BITS))
+    before = F.sum("count").over(Window.orderBy("_part")) - F.col("count")
+    offsets = stored.groupBy("_part").count().select("_part", before.alias("_before"))
+    place = F.col("_before") + F.col(name) % 2**_ROW_ID_BITS + 1
+    # One row per partition.
+    return stored.join(F.broadcast(offsets), "_part").select(*rows.columns, place.alias(name))
+
+
 def running(
     rows: DataFrame,
     keys: Sequence[str],

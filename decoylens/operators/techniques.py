@@ -36,6 +36,18 @@ class Rule(NamedTuple):
     pattern: str
 
 
+# A starting point for sites without a rule table: system discovery, shell checks, and a loader
+# that hides in a dot-folder, poses as a daemon and detaches.
+DEFAULT_RULES = (
+    Rule("T1082", RECON, r"\b(uname|lscpu|lspci|nproc)\b"),
+    Rule("T1082", RECON, r"/proc/(version|cpuinfo|uptime)|/etc/os-release"),
+    Rule("T1497", SANDBOX, r"SHELL_(TEST|BEHAVIOR)|chmod \+x filter\b"),
+    Rule("T1564.001", PAYLOAD, r"/\.[A-Za-z0-9_][^/\s]*/"),
+    Rule("T1036", PAYLOAD, r"(\./|/tmp/)(\S*/)?xinetd\b"),
+    Rule("T1059", PAYLOAD, r"\bnohup\s"),
+)
+
+
 def collect_rules(table: DataFrame) -> list[Rule]:
     """The rules of a table with the columns ``technique, phase, pattern``."""
     rows = table.select(*Rule._fields).take(MAX_RULES + 1)

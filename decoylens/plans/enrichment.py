@@ -22,7 +22,7 @@ def enrich_gold(spark: SparkSession, gold: str, responses: str) -> dict[str, Dat
     Three reports are saved under ``reports`` and returned: the placed and unresolved addresses,
     the countries with most events and the responses that could not be read.
     """
-    ips, saved = _published_ips(spark, gold), tables.read_table(spark, responses, _RESPONSES)
+    ips, saved = _published_ips(spark, gold), tables.read_input(spark, responses, "geo_batches")
     located = locations.enrich(ips, locations.response_locations(saved))
     return _publish(ips, located, gold, unreadable_responses=locations.unreadable_responses(saved))
 
@@ -30,7 +30,7 @@ def enrich_gold(spark: SparkSession, gold: str, responses: str) -> dict[str, Dat
 def enrich_gold_offline(spark: SparkSession, gold: str, ranges: str) -> dict[str, DataFrame]:
     """Like :func:`enrich_gold`, but from a Parquet range database, which needs no service."""
     ips = _published_ips(spark, gold)
-    database = tables.read_table(spark, ranges, INPUT_TABLES["geo_ranges"])
+    database = tables.read_input(spark, ranges, "geo_ranges")
     return _publish(ips, locate_in_ranges(ips, database).drop("range_id"), gold)
 
 

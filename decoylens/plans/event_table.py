@@ -57,8 +57,8 @@ def quarantined_lines(spark: SparkSession, root: str) -> DataFrame:
 
 
 def store_events(events: DataFrame, table: str) -> None:
-    """Create or replace an event table."""
-    tables.replace_table(_as_stored(events), table, "event_date")
+    """Start a new event table with these rows, copies included."""
+    tables.create_table(_as_stored(events), table, "event_date")
 
 
 def stored_events(spark: SparkSession, table: str) -> DataFrame:
@@ -78,15 +78,16 @@ def insert_missing(incoming: DataFrame, table: str) -> None:
 
 
 def merge_lines(lines: DataFrame, table: str) -> DataFrame:
-    """Insert the new events among shipped lines; count old and new rows per sensor and date."""
+    """Insert the new events among shipped or archived lines; count rows per sensor and date."""
     spark, keys = lines.sparkSession, ["sensor", "ship_date"]
 
     def row_counts(name: str) -> DataFrame:
         return stored_events(spark, table).groupBy(*keys).agg(F.count("*").alias(name))
 
     before = materialize(row_counts("existing"), "row-counts")
-    incoming = parse_events(lines).withColumn("ship_date", utc_date("shipped_at"))
-    insert_missing(materialize(_as_stored(incoming), "incoming"), table)
+    if "ship_date" not in lines.columns:
+        lines = lines.withColumn("ship_date", utc_date("shipped_at"))
+    insert_missing(materialize(_as_stored(parse_events(lines)), "incoming"), table)
     return (
         row_counts("total")
         .join(before, keys, "left")
@@ -103,7 +104,7 @@ def compact(spark: SparkSession, source: str, target: str) -> DataFrame:
     """
     if filesystem.overlap(spark, source, target):
         raise ConfigurationError(f"Compact {source} into a separate location, not {target}.")
-    events = tables.read_table(spark, source, INPUT_TABLES["ssh_events"])
+    events = tables.read_input(spark, source, "ssh_events")
     distinct = with_date(collapse_copies(events))
     tables.replace_partitions(distinct, target, "event_date")
     return (

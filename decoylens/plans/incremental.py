@@ -1,6 +1,6 @@
 """Aggregates that are kept current by applying what is new, instead of being rebuilt."""
 
-from datetime import date
+from datetime import UTC, date, datetime, time
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -52,7 +52,9 @@ class AddressTotals:
         dates = sorted(row.ship_date for row in pending.collect())
         if not dates:
             return dates
-        shipped = latest_per_day(lines.where(ship_date.isin(dates)))
+        # The plain comparison lets the scan skip older shipments unread.
+        is_recent = F.col("shipped_at") >= datetime.combine(dates[0], time(), UTC)
+        shipped = latest_per_day(lines.where(is_recent & ship_date.isin(dates)))
         added = address_totals(parse_events(shipped, ["src_ip", "timestamp"]))
         totals = (
             self._store.read("totals", _TOTALS)
@@ -84,8 +86,8 @@ class AddressTotals:
 
 
 def publish_hourly(events: DataFrame, table: str) -> None:
-    """Create or replace the hourly table, in folders by event date."""
-    tables.replace_table(_dated_hours(events), table, "event_date")
+    """Publish the hours of the dates in ``events``, in folders by event date."""
+    tables.replace_partitions(_dated_hours(events), table, "event_date")
 
 
 def backfill_hourly(events: DataFrame, table: str) -> None:

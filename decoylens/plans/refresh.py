@@ -74,6 +74,6 @@ def traffic_by_country(spark: SparkSession, gold: str) -> DataFrame:
 
 def _input_fingerprint(spark: SparkSession, *locations: str) -> int | None:
     """A hash of the input files' names, sizes and ages. No file is opened for it."""
-    with tables.required("Input", " or ".join(locations)):
-        files = spark.read.load(list(locations), "binaryFile", recursiveFileLookup=True)
+    paths = [tables.require(spark, "Table", location) for location in locations]
+    files = spark.read.load(paths, "binaryFile", recursiveFileLookup=True)
     return files.agg(F.bit_xor(F.xxhash64("path", "length", "modificationTime"))).first()[0]

@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from decoylens.operators.parsing import count_lines
 from decoylens.operators.shipments import latest_per_day
-from decoylens.schemas import INPUT_TABLES
 from decoylens.sources import raw_logs, tables
 
 
@@ -17,7 +16,7 @@ def ship_logs(spark: SparkSession, source: str, archive: str) -> DataFrame:
     A sensor has one archived file per UTC date. Its latest shipment of that date replaces the file
     whole; other sensors and dates stay as they are.
     """
-    lines = tables.read_table(spark, source, INPUT_TABLES["log_lines"])
+    lines = tables.read_input(spark, source, "log_lines")
     raw_logs.write_archive(latest_per_day(lines), archive)
     return describe_archive(spark, archive)
 

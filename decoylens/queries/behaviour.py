@@ -3,8 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from decoylens.operators import scripts, sessions, similar_commands, sketches, techniques
+from decoylens.operators.parsing import parse_events
 from decoylens.queries.common import load_rules
-from decoylens.sources.tables import load_events, save_table
+from decoylens.sources.tables import load, load_events, save_table
 from decoylens.workspace import scratch_path
 
 
@@ -63,3 +64,9 @@ def near_duplicate_commands(spark: SparkSession, data_dir: str) -> DataFrame:
 def payload_servers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The download servers named in commands. None is ever contacted or resolved."""
     return scripts.payload_servers(load_events(spark, data_dir))
+
+
+def uploaded_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The files uploaded to sensors, by checksum. Only the raw lines carry those keys."""
+    fields = ["eventid", "timestamp", "src_ip", "session", "shasum", "filename"]
+    return scripts.uploaded_files(parse_events(load(spark, data_dir, "log_lines"), fields))

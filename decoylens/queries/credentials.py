@@ -18,6 +18,11 @@ def blocklist_cidrs(spark: SparkSession, data_dir: str) -> DataFrame:
     return exports.export_blocklist(load_events(spark, data_dir), scratch_path(spark, "exports"))
 
 
+def blocklist_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per day, the logins stopped by blocking those who guessed in the last 1, 7 or 30 days."""
+    return guessing.blocklist_backtest(load_events(spark, data_dir))
+
+
 def approx_top_credentials(spark: SparkSession, data_dir: str) -> DataFrame:
     """The pairs that make 0.2% of all logins or more, found in fixed memory."""
     return sketches.frequent_credentials(load_events(spark, data_dir))

@@ -67,6 +67,11 @@ def sensor_outages(spark: SparkSession, data_dir: str) -> DataFrame:
     return shipments.sensor_outages(load_events(spark, data_dir))
 
 
+def sensor_yield(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each sensor saw that no other did, to decide which are worth their cost."""
+    return shipments.sensor_yield(load_events(spark, data_dir))
+
+
 def schema_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """The keys that each event type has and fills in the raw log."""
     return parsing.schema_profile(load(spark, data_dir, "log_lines"))

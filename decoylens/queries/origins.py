@@ -9,6 +9,11 @@ from decoylens.sources.tables import load, load_events, save_table
 from decoylens.workspace import scratch_path
 
 
+def lookup_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The batches of 100 unresolved addresses to send to the lookup service, busiest first."""
+    return locations.lookup_requests(_ips(spark, data_dir), load_locations(spark, data_dir))
+
+
 def response_locations(spark: SparkSession, data_dir: str) -> DataFrame:
     """The saved lookup responses flattened to each address's last answer."""
     return locations.response_locations(load(spark, data_dir, "geo_batches"))

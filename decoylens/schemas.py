@@ -12,10 +12,12 @@ from pyspark.sql.types import (
     StructField,
     StructType,
     TimestampType,
+    VariantType,
 )
 
 STRING, INT, LONG, DOUBLE = StringType(), IntegerType(), LongType(), DoubleType()
-BINARY, BOOLEAN, DATE, TIMESTAMP = BinaryType(), BooleanType(), DateType(), TimestampType()
+DATE, TIMESTAMP = DateType(), TimestampType()
+BINARY, BOOLEAN, VARIANT = BinaryType(), BooleanType(), VariantType()
 
 
 def columns(**types: DataType) -> StructType:

@@ -16,6 +16,8 @@ SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+_PARTITIONS = "spark.sql.shuffle.partitions"
+
 
 def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
@@ -24,4 +26,9 @@ def build_session(
     builder = SparkSession.builder.appName("decoylens").config(map={**SETTINGS, **(settings or {})})
     if master:
         builder = builder.master(master)
-    return builder.getOrCreate()
+    spark = builder.getOrCreate()
+    context = spark.sparkContext
+    if context.master.startswith("local") and spark.conf.get(_PARTITIONS, None) is None:
+        # A stream keeps one state store per partition, and 200 of them swamp a single machine.
+        spark.conf.set(_PARTITIONS, context.defaultParallelism)
+    return spark

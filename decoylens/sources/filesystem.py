@@ -2,10 +2,11 @@
 
 import json
 import uuid
+from collections.abc import Iterator
 from typing import Any
 
 from py4j.java_gateway import JavaObject
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def join(folder: str, *names: str) -> str:
@@ -37,10 +38,12 @@ def overlap(spark: SparkSession, first: str, second: str) -> bool:
     return one.startswith(other) or other.startswith(one)
 
 
-def file_size(spark: SparkSession, uri: str) -> int:
-    """The bytes in a file named as in ``DataFrame.inputFiles``."""
-    system, path = _resolve(spark, spark._jvm.java.net.URI(uri))
-    return system.getFileStatus(path).getLen()
+def input_sizes(rows: DataFrame) -> Iterator[int]:
+    """The bytes in each file that a frame reads, fetched one by one since there may be millions."""
+    spark = rows.sparkSession
+    for uri in rows._jdf.inputFiles():
+        system, path = _resolve(spark, spark._jvm.java.net.URI(uri))
+        yield system.getFileStatus(path).getLen()
 
 
 def make_folder(spark: SparkSession, location: str) -> None:

@@ -10,7 +10,7 @@ from pyspark.sql.types import StructType
 from decoylens.errors import PublishedTableError
 from decoylens.schemas import LOCATION, LONG, STRING, TIMESTAMP, columns, joined
 from decoylens.sources import filesystem
-from decoylens.sources.tables import required
+from decoylens.sources.tables import require
 
 # RFC 4180: a header, doubled quotes and nothing trimmed. An empty field is null, "" is empty text.
 _CSV_DIALECT = {
@@ -85,8 +85,8 @@ class CsvTable:
             # This defaults to NUL, which would then vanish from quoted fields.
             "charToEscapeQuoteEscaping": '"',
         }
-        with required(self.name, self.path(folder)):
-            return spark.read.options(**defaults | options).csv(self.path(folder), schema=schema)
+        path = require(spark, self.name, self.path(folder))
+        return spark.read.options(**defaults | options).csv(path, schema=schema)
 
 
 @dataclass(frozen=True)
@@ -107,8 +107,8 @@ class JsonRecord:
 
     def read(self, spark: SparkSession, folder: str) -> DataFrame:
         """The published record, whether it is written on one line or indented."""
-        with required(self.name, self.path(folder)):
-            return spark.read.json(self.path(folder), self.schema, multiLine=True, mode="FAILFAST")
+        path = require(spark, self.name, self.path(folder))
+        return spark.read.json(path, self.schema, multiLine=True, mode="FAILFAST")
 
 
 def _check_schema(name: str, found: StructType, promised: StructType) -> None:

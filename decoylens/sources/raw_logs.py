@@ -10,7 +10,7 @@ from decoylens.functions.json_text import is_blank
 from decoylens.functions.times import utc_date
 from decoylens.schemas import DATE, EVENT, LONG, STRING, columns
 from decoylens.sources import filesystem
-from decoylens.sources.tables import empty, required
+from decoylens.sources.tables import empty, require
 
 _ARCHIVE = columns(value=STRING, ship_date=DATE, sensor=STRING)
 _LANDING = columns(value=STRING, sensor=STRING, shipment=LONG)
@@ -18,8 +18,7 @@ _LANDING = columns(value=STRING, sensor=STRING, shipment=LONG)
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
     """Every ``line`` of a file, a glob or all files below a folder, compressed or not."""
-    with required("Raw log", path):
-        return spark.read.text(path, recursiveFileLookup=True).toDF("line")
+    return spark.read.text(require(spark, "Raw log", path), recursiveFileLookup=True).toDF("line")
 
 
 def read_inferred(spark: SparkSession, path: str) -> DataFrame:
@@ -42,8 +41,7 @@ def read_shipment(spark: SparkSession, path: str, sensor: str, shipped_at: datet
 
     Each split of the file numbers its own lines and adds the lines of the splits before it.
     """
-    with required("Raw log", path):
-        text = spark.read.text(path)
+    text = spark.read.text(require(spark, "Raw log", path), lineSep="\n")
     if len(text.inputFiles()) > 1:
         raise ConfigurationError(f"A shipment is one file, but {path} holds several.")
     lines = text.select(
@@ -109,7 +107,7 @@ def stream_landing(spark: SparkSession, path: str, max_files: int | None = None)
     reader = spark.readStream.schema(_LANDING).option("basePath", path)
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
-    return _named(reader.text(path))
+    return _named(reader.text(require(spark, "Landing folder", path)))
 
 
 def _named(text: DataFrame) -> DataFrame:

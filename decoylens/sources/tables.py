@@ -1,29 +1,23 @@
 """Parquet tables: the stored inputs and the results that jobs keep."""
 
-from collections.abc import Iterator, Mapping
-from contextlib import contextmanager
+from collections.abc import Mapping
 from functools import partial
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from decoylens.errors import MissingInputError
+from decoylens.errors import ConfigurationError, MissingInputError
 from decoylens.schemas import INPUT_TABLES
 from decoylens.sources import filesystem
 from decoylens.workspace import run_together
 
 
-@contextmanager
-def required(what: str, path: str) -> Iterator[None]:
-    """Turn Spark's missing-path error into one that says which input is missing."""
-    try:
-        yield
-    except AnalysisException as error:
-        if error.getCondition() != "PATH_NOT_FOUND":
-            raise
-        raise MissingInputError(f"{what} not found: {path}") from None
+def require(spark: SparkSession, what: str, path: str) -> str:
+    """Return a location or glob, after failing with a plain message if nothing is there."""
+    if not filesystem.has_match(spark, path):
+        raise MissingInputError(f"{what} not found: {path}")
+    return path
 
 
 def input_path(data_dir: str, name: str) -> str:
@@ -41,10 +35,22 @@ def load_events(spark: SparkSession, data_dir: str) -> DataFrame:
     return load(spark, data_dir, "ssh_events")
 
 
+def read_input(spark: SparkSession, path: str, name: str) -> DataFrame:
+    """An input table at a location that someone typed in.
+
+    Its columns are checked, since the wrong table would otherwise read as rows of nulls.
+    """
+    rows = read_table(spark, path, INPUT_TABLES[name])
+    if any(filesystem.input_sizes(rows)):
+        stored = spark.read.parquet(path).columns
+        if absent := [column for column in rows.columns if column not in stored]:
+            raise ConfigurationError(f"{path} is no {name} table: it lacks {', '.join(absent)}")
+    return rows
+
+
 def read_table(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """A Parquet file or folder. With a declared schema, a table without rows reads too."""
-    with required("Table", path):
-        return spark.read.schema(schema).parquet(path)
+    return spark.read.schema(schema).parquet(require(spark, "Table", path))
 
 
 def read_or_empty(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
@@ -70,8 +76,7 @@ def stream_table(
     reader = spark.readStream.schema(schema)
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
-    with required("Table", path):
-        return reader.parquet(path)
+    return reader.parquet(require(spark, "Table", path))
 
 
 def partitions_touched(stored: DataFrame, rows: DataFrame, partition: str) -> DataFrame:
@@ -95,10 +100,9 @@ def save_tables(
     return dict(zip(results, run_together(spark, saves)))
 
 
-def replace_table(rows: DataFrame, path: str, *folders: str) -> None:
-    """Replace a whole table that is partitioned by the ``folders`` columns."""
-    writer = _partitioned(rows, *folders).option("partitionOverwriteMode", "static")
-    writer.mode("overwrite").parquet(path)
+def create_table(rows: DataFrame, path: str, *folders: str) -> None:
+    """Write a new table, partitioned by the ``folders`` columns; fail if ``path`` is taken."""
+    _partitioned(rows, *folders).parquet(path)
 
 
 def replace_partitions(rows: DataFrame, path: str, *folders: str) -> None:

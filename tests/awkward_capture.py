@@ -56,6 +56,10 @@ ODD_OBJECTS = [
     '{"eventid": "cowrie.login.failed", "username": true, "password": 1234, "dst_port": "80"}',
     '{"eventid": "cowrie.command.input", "input": ["ls",1], "dst_port": 80.5, "size": "1"}',
     '{"e\\u0076entid": "x", "src_ip": "\\u0031.2.3.4", "dst_port": 2147483648, "size": 1e3}',
+    '{"eventid": "é🐟", "größe": false, "dst_port": {"é": 1, "è": 2}}',
+    '{"eventid": "cowrie.session.file_upload", "shasum": "ab", "filename": "crond"}',
+    '{"eventid": "cowrie.session.file_upload", "shasum": "ab", "src_ip": "192.0.2.8"}',
+    '{"eventid": "cowrie.session.file_upload", "shasum": null, "filename": ""}',
 ]
 
 
@@ -145,7 +149,7 @@ def _lines(dice, loaded):
                 {key: row.get(key) for key in LOGGED_FIELDS if row.get(key) is not None}
                 for row in dice.choices(pool, k=dice.randrange(5, 40))
             ]
-            lines = logged + dice.sample(BROKEN_LINES, 5) + dice.sample(ODD_OBJECTS, 2)
+            lines = logged + dice.sample(BROKEN_LINES, 5) + dice.sample(ODD_OBJECTS, 3)
             rows += shipment(dice.sample(lines, len(lines)), sensor, at(hours=hours))
     return rows + shipment(["", " "], "quiet", at(days=10))
 
@@ -179,7 +183,8 @@ def _responses(dice):
     def body():
         answers = [{keys.get(k, k): v for k, v in _answer(dice).items()} for _ in range(8)]
         answers[0] |= {"lat": dice.choice(["1.5", 7, True]), "query": f"10.0.{dice.randrange(3)}.1"}
-        return json.dumps([*answers, 1, None, "text", [], {"status": "success"}], default=str)
+        others = [1, None, '{"query": "quoted"}', [], {"status": "success"}]
+        return json.dumps(answers + others, default=str)
 
     bodies = [None, "", "[]", "slow down", '{"status": "fail"}', body()[:-5], body() + body()]
     return [

@@ -10,6 +10,15 @@ from decoylens import build_session
 
 pytest.register_assert_rewrite("tests.support")
 
+JAVA_OPTIONS = [
+    # Many cluster machines have no UTF-8 locale, and no result may depend on one.
+    "-Dfile.encoding=US-ASCII",
+    # Jobs this small end before the optimising compiler pays off.
+    "-XX:TieredStopAtLevel=1",
+    "-XX:ReservedCodeCacheSize=512m",
+    "-XX:+UseParallelGC",
+]
+
 
 @pytest.fixture(scope="session")
 def spark():
@@ -18,6 +27,7 @@ def spark():
     time.tzset()
     settings = {
         "spark.driver.memory": "6g",
+        "spark.driver.extraJavaOptions": " ".join(JAVA_OPTIONS),
         "spark.sql.shuffle.partitions": "8",
         "spark.ui.showConsoleProgress": "false",
     }

@@ -25,6 +25,39 @@ def test_from_a_log_file_to_the_dashboard(capsys, small_data, tmp_path):
     assert "Total attacks" in shown and "(empty)" in shown
 
 
+def test_from_an_archived_log_to_an_investigation(capsys, tmp_path):
+    log = write_log(tmp_path / "live.json", [command("uname; echo SHELL_TEST; nohup x")] * 2)
+    archive, data = tmp_path / "archive", tmp_path / "data"
+    run(capsys, "ship-file", log, "decoy-1", archive)
+    run(capsys, "merge-archive", archive, data / "ssh_events.parquet", "--since=2025-01-01")
+    assert "s1" in run(capsys, "query", "kill_chain_sessions", data)
+
+
+@pytest.mark.parametrize(
+    "line",
+    [
+        "ship-logs {lines} {out}",
+        "load {lines} {out}",
+        "merge-events {lines} {out}",
+        "compact {events} {out}",
+        "update-totals {events} {lines} {out}",
+        "update-locations {data}/geo_lookups.parquet {data}/geo_batches.parquet {out}",
+        "refresh {lines} {data}/geo_batches.parquet {out}/archive {out}/gold",
+        "hourly backfill {events} {out}",
+        "export blocklist {events} {out}",
+        "train forecast {data} {out}",
+        "stream hourly {data} {out}",
+        "stream-chains {data} {out}",
+    ],
+    ids=lambda line: line.split()[0],
+)
+def test_a_job_writes_where_it_is_told(capsys, small_data, tmp_path, line):
+    lines, events = (f"{small_data}/{name}.parquet" for name in ("log_lines", "ssh_events"))
+    places = {"data": small_data, "lines": lines, "events": events, "out": tmp_path / "out"}
+    run(capsys, *(word.format(**places) for word in line.split()))
+    assert list(places["out"].rglob("part-*"))
+
+
 def test_sql_can_use_keys_beyond_the_declared_ones(capsys, tmp_path):
     log = write_log(tmp_path / "live.json", [login(duration=1.5), login(duration=2.75)])
     statement = "SELECT sum(duration) FROM t"

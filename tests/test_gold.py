@@ -5,7 +5,7 @@ import shutil
 
 import pytest
 
-from decoylens.errors import MissingInputError, PublishedTableError
+from decoylens.errors import ConfigurationError, MissingInputError, PublishedTableError
 from decoylens.plans import enrichment, gold, refresh, validation
 from decoylens.plans.dashboard import Dashboard
 from decoylens.sources.published import GOLD_IPS_GEO, GOLD_STATS
@@ -146,6 +146,12 @@ def test_enrichment_refuses_an_address_table_with_source_column_names(spark, bui
         enrichment.enrich_gold(spark, folder, f"{write_data_folder(tmp_path)}/geo_batches.parquet")
 
 
+def test_enrichment_refuses_the_wrong_table_instead_of_emptying_the_map(spark, built, tmp_path):
+    folder, data = copy_of(built, tmp_path), write_data_folder(tmp_path)
+    with pytest.raises(ConfigurationError, match="is no geo_batches table: it lacks request_id"):
+        enrichment.enrich_gold(spark, folder, f"{data}/geo_ranges.parquet")
+
+
 class Refresh:
     """Runs the daily job in a folder and records its stages, one of which can be made to fail."""
 

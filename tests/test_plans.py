@@ -30,7 +30,7 @@ def test_a_ranking_reads_only_its_rows_and_columns_and_sorts_nothing_whole(plan)
 
 def test_lines_and_times_are_parsed_once_although_they_are_filtered_on(plan):
     assert plan(ingestion.shipped_events).count("from_json(") == 1
-    assert plan(ingestion.schema_profile).count("parseJson(") == 1
+    assert plan(ingestion.schema_profile).count("from_json(") == 1
     assert plan(traffic.events_per_hour).count("as timestamp)") == 1
 
 
@@ -61,10 +61,11 @@ def test_a_popular_script_is_cut_short_before_its_window_is_shuffled(plan):
 
 def test_dates_that_did_not_arrive_are_never_opened(spark, tmp_path):
     held = [event(), event(timestamp=None), event(timestamp=stamp(days=1))]
-    event_table.store_events(events_frame(spark, held), str(tmp_path))
-    (tmp_path / "event_date=2025-03-04" / "unreadable.parquet").write_text("not Parquet")
+    table = tmp_path / "events"
+    event_table.store_events(events_frame(spark, held), str(table))
+    (table / "event_date=2025-03-04" / "unreadable.parquet").write_text("not Parquet")
 
-    stored = event_table.stored_events(spark, str(tmp_path))
+    stored = event_table.stored_events(spark, str(table))
     arriving = with_date(events_frame(spark, held[:2]))
     touched = tables.partitions_touched(stored, arriving, "event_date")
     assert_rows(touched.select("timestamp"), [(stamp(),), (None,)])

@@ -24,7 +24,7 @@ def ship(spark, folder, rows):
 
 def archived_parts(folder, day="2025-03-03", sensor="a"):
     parts = sorted((folder / "archive" / f"ship_date={day}" / f"sensor={sensor}").glob("part-*"))
-    return [part.read_text("utf-8") for part in parts]
+    return [part.read_bytes().decode() for part in parts]
 
 
 def test_a_large_shipment_is_split_over_tasks_yet_keeps_every_line_in_order(spark, tmp_path):
@@ -53,7 +53,7 @@ def test_a_later_shipment_replaces_only_its_own_sensor_and_date(spark, tmp_path)
 
 
 def test_a_log_file_is_archived_unchanged_under_its_utc_date(spark, tmp_path):
-    content = "".join(f'{{"eventid": "cowrie.login.failed", "n": {n}}}\n\n' for n in range(400))
+    content = "".join(f'{{"eventid": "cowrie.login.failed", "n": {n}}}\r\n\n' for n in range(400))
     (tmp_path / "live.json").write_text(content)
     evening = datetime(2025, 3, 2, 23, tzinfo=timezone(timedelta(hours=-2)))
     with settings(spark, MANY_SMALL_TASKS):

@@ -60,6 +60,12 @@ def test_only_stored_tables_within_the_threshold_are_broadcast(spark, rows, thre
         assert not skew.fits_broadcast(rows)
 
 
+def test_rows_are_counted_off_across_partitions(spark, rows):
+    with settings(spark, SHUFFLED_JOINS):
+        places = skew.counted_off(rows, "place", F.desc("id"))
+        assert bag(places, "id", "place") == bag(rows.select("id", 3_000 - F.col("id")))
+
+
 def test_running_folds_equal_a_window_over_the_whole_key(spark):
     dice = random.Random(4)
     values = [

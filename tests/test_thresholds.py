@@ -90,6 +90,18 @@ def test_a_return_to_an_earlier_country_starts_a_new_period(spark):
     )
 
 
+def test_lookup_requests_are_full_and_start_with_the_busiest_unresolved_address(spark):
+    hosts = ["known"] * 5 + ["failed"] * 3 + ["b", "a", 'c"']
+    lookups = [
+        {"lookup_id": 1, "ip": "known", "status": "success", "fetched_at": at()},
+        {"lookup_id": 2, "ip": "failed", "status": "fail", "fetched_at": at()},
+    ]
+    ips = rankings.events_per_ip(events_frame(spark, (event(src_ip=host) for host in hosts)))
+    known = locations.current_locations(frame(spark, "geo_lookups", lookups))
+    expected = [(1, 2, 4, '["failed","a"]'), (2, 2, 2, r'["b","c\""]')]
+    assert_rows(locations.lookup_requests(ips, known, batch_size=2), expected)
+
+
 def test_a_kill_chain_needs_its_phases_in_order_within_one_session(spark):
     scripts_by_session = {
         "ordered": ["nohup x", "PROBE_OK", "uname", "id", "PROBE_OK", "nohup x", "nohup x"],
@@ -108,6 +120,15 @@ def test_a_kill_chain_needs_its_phases_in_order_within_one_session(spark):
     assert_rows(techniques.kill_chains(steps), [ordered, ("at once", at(), at(), at())])
 
 
+def test_the_default_rules_tell_a_hidden_loader_from_harmless_look_alikes(spark):
+    loader = "cd /tmp; nohup ./.42/xinetd &"
+    rows = map(command, [loader, "/usr/./bin/uname", "echo SHELL_TEST", "chmod +x run.sh"])
+    tagged = techniques.tag_commands(events_frame(spark, rows), techniques.DEFAULT_RULES)
+    expected = [("/usr/./bin/uname", "T1082"), ("echo SHELL_TEST", "T1497")]
+    expected += [(loader, technique) for technique in ("T1564.001", "T1036", "T1059")]
+    assert_rows(tagged.select("input", "technique"), expected)
+
+
 def test_an_oversized_rule_table_is_refused(spark):
     table = spark.range(techniques.MAX_RULES + 1).selectExpr(
         "'T1' AS technique", "'recon' AS phase", "string(id) AS pattern"
