@@ -26,7 +26,7 @@ from decoylens.plans.dashboard import Dashboard
 from decoylens.plans.refresh import daily_refresh
 from decoylens.queries.catalog import all_queries
 from decoylens.queries.common import load_locations, load_rules, stream_events
-from decoylens.sources import raw_logs, tables
+from decoylens.sources import filesystem, raw_logs, tables
 from decoylens.sources.published import GOLD_STATS
 from decoylens.sources.tables import read_input
 from decoylens.streaming import alerts, ingest, totals
@@ -154,7 +154,7 @@ def train(
     model: Literal["clusters", "families", "risk", "forecast", "outliers"],
     data_dir: str,
     folder: str,
-) -> DataFrame:
+) -> Reports:
     """Train a model and keep it in a folder with its quality report and its predictions."""
     events = tables.load_events(spark, data_dir)
     jobs = {
@@ -166,7 +166,29 @@ def train(
         "forecast": lambda: learning.forecast_traffic(events, folder),
         "outliers": lambda: learning.score_unusual_sessions(events, folder),
     }
-    return tables.save_table(jobs[model](), folder, "predictions")
+    reports = {"predictions": tables.save_table(jobs[model](), folder, "predictions")}
+    quality = filesystem.join(folder, learning.QUALITY)
+    if filesystem.exists(spark, quality):
+        reports[learning.QUALITY] = spark.read.parquet(quality)
+    return reports
+
+
+def score(
+    spark: SparkSession,
+    model: Literal["clusters", "families", "risk", "outliers"],
+    folder: str,
+    events: str,
+    output: str,
+) -> DataFrame:
+    """Apply the model kept in a folder to later events, and save the result."""
+    jobs = {
+        "clusters": learning.cluster_later_hosts,
+        "families": learning.classify_later_sessions,
+        "risk": learning.predict_later_risk,
+        "outliers": learning.score_later_sessions,
+    }
+    scored = jobs[model](read_input(spark, events, "ssh_events"), folder)
+    return tables.save_table(scored, output, model)
 
 
 def stream_logs(spark: SparkSession, landing: str, folder: str, every: str | None = None) -> None:

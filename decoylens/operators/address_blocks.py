@@ -30,18 +30,20 @@ def locate_in_ranges(ips: DataFrame, ranges: DataFrame) -> DataFrame:
     """
     width = F.col("ip_end").cast("decimal(20, 0)") - F.col("ip_start")
     ranked = numbered(ranges, "rank", width, "range_id")
+    # Other addresses get scattered negative numbers: they match nothing and pile up nowhere.
+    number = F.coalesce(ipv4_number("ip"), F.xxhash64("ip").bitwiseOR(-(2**63)))
     probes = (
-        ips.withColumn("number", computed_once(ipv4_number("ip")))
+        ips.withColumn("number", computed_once(number))
         .withColumn("host_bits", F.explode(_block_sizes()))
         .withColumn("first", block_start("number", "host_bits"))
     )
     best = (
-        probes.join(_best_range_per_block(ranked), ["host_bits", "first"])
-        .groupBy("ip")
+        probes.join(_best_range_per_block(ranked), ["host_bits", "first"], "left")
+        .groupBy(*ips.columns)
         .agg(F.min("rank").alias("rank"))
     )
-    found = lookup_join(best, ranked, ["rank"]).select("ip", "range_id", *LOCATION_FIELDS)
-    return ips.join(found, "ip", "left")
+    located = lookup_join(best, ranked, ["rank"], "left")
+    return located.select(*ips.columns, "range_id", *LOCATION_FIELDS)
 
 
 def subnet_clusters(ips: DataFrame, min_ips: int = 3) -> DataFrame:

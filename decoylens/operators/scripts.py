@@ -21,10 +21,11 @@ def playbooks(events: DataFrame, min_sessions: int = 2) -> DataFrame:
     Sessions are compared by a fingerprint of their numbered commands. A list is built only for
     the one session that is reported for each playbook, so an endless session is never collected.
     """
-    typed = timed(commands(events, "input", "session")).select("session", "ts", "input").distinct()
-    numbered = running(typed.withColumn("step", F.lit(1)), ["session"], {"step": F.sum}, ["input"])
+    typed = timed(commands(events, "input", "session")).select("session", "ts", "input")
+    steps = typed.distinct().withColumn("step", F.lit(1))
     examples = (
-        numbered.groupBy("session")
+        running(steps, ["session"], {"step": F.sum}, ties=["input"])
+        .groupBy("session")
         .agg(set_fingerprint(F.concat_ws(" ", "step", "input")).alias("playbook"))
         .groupBy("playbook")
         .agg(F.min("session").alias("session"), F.count("*").alias("sessions"))
@@ -34,6 +35,7 @@ def playbooks(events: DataFrame, min_sessions: int = 2) -> DataFrame:
     in_order = F.sort_array(F.collect_list(F.struct("ts", "input")))
     return (
         lookup_join(typed, measured(examples, "playbooks"), ["session"])
+        .distinct()
         .groupBy(F.col("session").alias("example_session"), "sessions")
         .agg(in_order["input"].alias("commands"))
         .select("example_session", "commands", "sessions")

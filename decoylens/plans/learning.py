@@ -6,6 +6,7 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame
 
 from decoylens.models import forecast, host_clusters, outliers, payload_risk, session_families
+from decoylens.models.training import session_features
 from decoylens.operators.techniques import Rule
 from decoylens.operators.timeline import events_per_hour
 from decoylens.sources import filesystem, tables
@@ -53,13 +54,38 @@ def score_unusual_sessions(events: DataFrame, folder: str) -> DataFrame:
     return outliers.score_sessions(traits, surprise)
 
 
-def load_model(folder: str) -> PipelineModel:
-    """The classifier or risk model kept in ``folder``, for scoring later sessions."""
-    return PipelineModel.load(filesystem.join(folder, MODEL))
+def cluster_later_hosts(events: DataFrame, folder: str) -> DataFrame:
+    """Assign hosts to the clusters that :func:`cluster_hosts` kept."""
+    centres = events.sparkSession.read.parquet(_model_path(events, folder))
+    return host_clusters.assign_clusters(host_clusters.host_profiles(events), centres)
+
+
+def classify_later_sessions(events: DataFrame, folder: str) -> DataFrame:
+    """``session, predicted`` from the model that :func:`classify_sessions` kept."""
+    model = PipelineModel.load(_model_path(events, folder))
+    return session_families.predict(session_features(events), model).select("session", "predicted")
+
+
+def predict_later_risk(events: DataFrame, folder: str) -> DataFrame:
+    """``session, risk`` from the model that :func:`predict_payload_risk` kept."""
+    model = PipelineModel.load(_model_path(events, folder))
+    sessions = payload_risk.opened_sessions(events, rules=[])
+    return payload_risk.predict(sessions, model).select("session", "risk")
+
+
+def score_later_sessions(events: DataFrame, folder: str) -> DataFrame:
+    """Sessions' surprise by the table that :func:`score_unusual_sessions` kept."""
+    surprise = events.sparkSession.read.parquet(_model_path(events, folder))
+    return outliers.score_sessions(outliers.session_traits(events), surprise)
+
+
+def _model_path(events: DataFrame, folder: str) -> str:
+    return tables.require(events.sparkSession, "Model", filesystem.join(folder, MODEL))
 
 
 def _kept(model: PipelineModel | None, folder: str) -> PipelineModel | None:
     if model is None:
         return None
-    model.write().overwrite().save(filesystem.join(folder, MODEL))
-    return load_model(folder)
+    path = filesystem.join(folder, MODEL)
+    model.write().overwrite().save(path)
+    return PipelineModel.load(path)

@@ -2,7 +2,7 @@ WITH tries AS (
     SELECT src_ip, CAST(ts AS DATE) AS day
     FROM login_events
     WHERE src_ip IS NOT NULL AND ts IS NOT NULL
-), judged AS (
+), marked AS (
     SELECT
         *,
         EXISTS (
@@ -17,5 +17,5 @@ SELECT
     count(*) AS logins,
     count(*) FILTER (is_blocked) AS stopped,
     stopped / logins AS share
-FROM judged
+FROM marked
 GROUP BY day, keep_days

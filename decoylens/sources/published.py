@@ -1,5 +1,6 @@
 """The CSV and JSON files that consumers read, each with the schema that it promises."""
 
+import logging
 import uuid
 from dataclasses import dataclass
 
@@ -12,6 +13,8 @@ from decoylens.schemas import LOCATION, LONG, STRING, TIMESTAMP, columns, joined
 from decoylens.sources import filesystem
 from decoylens.sources.tables import require
 
+log = logging.getLogger(__name__)
+
 # RFC 4180: a header, doubled quotes and nothing trimmed. An empty field is null, "" is empty text.
 _CSV_DIALECT = {
     "header": "true",
@@ -45,6 +48,7 @@ class CsvTable:
         _check_schema(self.name, rows.schema, self.schema)
         writer = rows.orderBy(*self._order()).write.options(**_CSV_DIALECT)
         writer.mode("overwrite").csv(self.path(folder))
+        log.info("Published %s", self.path(folder))
 
     def read(self, spark: SparkSession, folder: str) -> DataFrame:
         """The published rows. A wrong header or a value of the wrong type fails the scan."""
@@ -104,6 +108,7 @@ class JsonRecord:
         """Publish a one-row frame as one JSON object, null fields included."""
         _check_schema(self.name, record.schema, self.schema)
         record.write.mode("overwrite").json(self.path(folder), ignoreNullFields=False)
+        log.info("Published %s", self.path(folder))
 
     def read(self, spark: SparkSession, folder: str) -> DataFrame:
         """The published record, whether it is written on one line or indented."""

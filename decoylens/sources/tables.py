@@ -1,5 +1,6 @@
 """Parquet tables: the stored inputs and the results that jobs keep."""
 
+import logging
 from collections.abc import Mapping
 from functools import partial
 
@@ -12,6 +13,8 @@ from decoylens.schemas import INPUT_TABLES
 from decoylens.sources import filesystem
 from decoylens.workspace import run_together
 
+log = logging.getLogger(__name__)
+
 
 def require(spark: SparkSession, what: str, path: str) -> str:
     """Return a location or glob, after failing with a plain message if nothing is there."""
@@ -62,7 +65,8 @@ def read_or_empty(spark: SparkSession, path: str, schema: StructType) -> DataFra
 
 def empty(spark: SparkSession, schema: StructType) -> DataFrame:
     """A table without rows."""
-    return spark.range(0).select(*(F.lit(None).cast(f.dataType).alias(f.name) for f in schema))
+    nulls = (F.lit(None).cast(field.dataType).alias(field.name) for field in schema)
+    return spark.range(1).select(*nulls).limit(0)
 
 
 def stream_table(
@@ -89,6 +93,7 @@ def save_table(rows: DataFrame, folder: str, name: str) -> DataFrame:
     """Store a result under a name, replacing the old one, and return it as stored."""
     path = filesystem.join(folder, name)
     rows.write.mode("overwrite").parquet(path)
+    log.info("Saved %s", path)
     return read_table(rows.sparkSession, path, rows.schema)
 
 

@@ -1,4 +1,4 @@
-"""Models are judged on data that they never saw, and nothing held out may influence them."""
+"""Models are measured on data that they never saw, and nothing held out may influence them."""
 
 import re
 import statistics
@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from decoylens.functions.event_types import is_command
-from decoylens.models import command_families, host_clusters, outliers, payload_risk
+from decoylens.models import command_families, host_clusters
 from decoylens.models.training import TEST, held_out_split
 from decoylens.operators.techniques import Rule
 from decoylens.plans import learning
@@ -44,7 +44,7 @@ def area_under_curve(positives, negatives):
     return (np.sign(np.subtract.outer(positives, negatives)).mean() + 1) / 2
 
 
-def test_host_clusters_are_tight_and_their_centres_place_later_hosts(spark, events, tmp_path):
+def test_host_clusters_are_tight_and_their_centres_place_later_hosts(events, tmp_path):
     hosts = learning.cluster_hosts(events, str(tmp_path)).collect()
     points = np.log1p([[host[name] for name in host_clusters.COUNTS] for host in hosts])
     numbers, own = np.unique([host.cluster for host in hosts], return_inverse=True)
@@ -55,9 +55,7 @@ def test_host_clusters_are_tight_and_their_centres_place_later_hosts(spark, even
     assert distances.min(axis=1).sum() <= 0.3 * ((points - points.mean(axis=0)) ** 2).sum()
 
     twin = events.where(F.col("src_ip") == hosts[0].ip).withColumn("src_ip", F.lit("later"))
-    centres = spark.read.parquet(f"{tmp_path}/{learning.MODEL}")
-    placed = host_clusters.assign_clusters(host_clusters.host_profiles(twin), centres)
-    assert_rows(placed, [("later", *hosts[0][1:])])
+    assert_rows(learning.cluster_later_hosts(twin, str(tmp_path)), [("later", *hosts[0][1:])])
 
 
 def test_identical_hosts_form_one_cluster(spark, tmp_path):
@@ -78,6 +76,8 @@ def test_families_are_named_well_whatever_the_test_labels(spark, events, medium_
     assert statistics.mean(right for family in outcomes.values() for right in family) >= 0.85
     report = [(family, len(hits), statistics.fmean(hits)) for family, hits in outcomes.items()]
     assert_rows(spark.read.parquet(f"{tmp_path}/true/{learning.QUALITY}"), report)
+    later = learning.classify_later_sessions(events, f"{tmp_path}/true")
+    assert_rows(later, [(session, predicted) for session, _, predicted in predictions])
 
     spoiled = F.when(held_out_split() == TEST, "invented").otherwise(F.col("family"))
     labels = labels.withColumn("family", spoiled).repartition(3)
@@ -107,9 +107,8 @@ def test_risk_ranks_deliveries_first_without_test_commands(spark, events, medium
     silenced = events.where(~is_command().eqNullSafe(True) | (held_out_split() != TEST))
     retrained = learning.predict_payload_risk(silenced, rules, f"{tmp_path}/silenced")
     assert bag(retrained, "session", "risk") == risks
-    at_login = payload_risk.opened_sessions(events.where(~is_command()), rules)
-    rescored = payload_risk.predict(at_login, learning.load_model(f"{tmp_path}/true"))
-    assert bag(rescored, "session", "risk") == risks
+    at_login = learning.predict_later_risk(events.where(~is_command()), f"{tmp_path}/true")
+    assert bag(at_login) == risks
 
 
 @pytest.mark.parametrize("text", ["id", "nohup x"])
@@ -161,10 +160,9 @@ def test_a_busy_host_cannot_make_its_own_tool_look_normal(spark, tmp_path):
     one_in_eight = 2.646  # standard deviations: the square root of 7
     assert_rows(busy, [(one_in_eight, "command", "probe 0")] * 50)
 
-    later = outliers.session_traits(events_frame(spark, [command("unheard of", src_ip=None)]))
-    model = spark.read.parquet(f"{tmp_path}/{learning.MODEL}")
+    later = events_frame(spark, [command("unheard of", src_ip=None)])
     expected = [("s1", None, 3.646, "command", "unheard of")]
-    assert_rows(outliers.score_sessions(later, model), expected)
+    assert_rows(learning.score_later_sessions(later, str(tmp_path)), expected)
 
 
 def test_a_withheld_rule_is_proposed_again(spark):
