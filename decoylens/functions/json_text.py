@@ -24,9 +24,6 @@ _STRICT = {
     "columnNameOfCorruptRecord": "unreadable",
 }
 
-# The kinds of JSON value by their first character; anything else starts a number.
-_KINDS = {'"': "string", "{": "object", "[": "array", "t": "boolean", "f": "boolean", "n": "null"}
-
 
 def is_blank(line: ColumnOrName = "line") -> Column:
     """Whether a line is empty or only spaces and tabs."""
@@ -55,8 +52,17 @@ def unseal(parsed: ColumnOrName, text: ColumnOrName, shape: JsonShape) -> Column
 
 def json_kind(value: ColumnOrName) -> Column:
     """A variant's kind: string, number, boolean, array, object or null."""
-    kinds = F.create_map(*(F.lit(part) for entry in _KINDS.items() for part in entry))
-    return F.coalesce(kinds[F.substring(F.to_json(value), 1, 1)], F.lit("number"))
+    value = as_column(value)
+    spark_type = F.schema_of_variant(value)
+    # Containers go first, so that their keys are never decoded just to name a type.
+    return (
+        F.when(value.try_cast("array<variant>").isNotNull(), "array")
+        .when(value.try_cast("struct<>").isNotNull(), "object")
+        .when(spark_type == "STRING", "string")
+        .when(spark_type == "VOID", "null")
+        .when(spark_type == "BOOLEAN", "boolean")
+        .otherwise("number")
+    )
 
 
 def json_integer(value: ColumnOrName) -> Column:

@@ -9,13 +9,15 @@ from pyspark.sql.types import MapType
 from decoylens.functions import json_text
 from decoylens.functions.columns import computed_once
 from decoylens.functions.event_types import is_login
+from decoylens.operators.skew import spread
 from decoylens.schemas import EVENT, INT, LOGGED_FIELDS, STRING, VARIANT, columns
 
 
 def with_json(rows: DataFrame, name: str, text: str, shape: json_text.JsonShape) -> DataFrame:
     """Add the column ``text`` parsed as ``name``; null unless it is one value of that shape."""
     return (
-        rows.withColumn("_parsed", computed_once(json_text.parse_sealed(text, shape)))
+        spread(rows)
+        .withColumn("_parsed", computed_once(json_text.parse_sealed(text, shape)))
         .withColumn(name, computed_once(json_text.unseal("_parsed", text, shape)))
         .drop("_parsed")
     )

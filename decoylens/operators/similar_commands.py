@@ -17,7 +17,7 @@ from decoylens.functions.columns import computed_once
 from decoylens.functions.text import trigrams
 from decoylens.operators.events import commands
 from decoylens.operators.rankings import rank_order
-from decoylens.operators.skew import lookup_join, numbered, pairing_join
+from decoylens.operators.skew import lookup_join, numbered, pairing_join, spread
 from decoylens.workspace import materialize
 
 # Leaders are tried for as long as each attempt leaves at most this share of the work.
@@ -60,7 +60,8 @@ def near_duplicate_commands(
 def _trigram_sets(texts: DataFrame) -> DataFrame:
     """``rank, size, grams``: the trigrams that a text shares with any other, commonest first."""
     grams = (
-        texts.select("rank", computed_once(trigrams("input")).alias("all"))
+        spread(texts)
+        .select("rank", computed_once(trigrams("input")).alias("all"))
         .withColumn("size", F.size("all"))
         .select("rank", "size", F.explode("all").alias("letters"))
     )

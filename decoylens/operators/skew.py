@@ -20,6 +20,8 @@ DEFAULT_ROWS_PER_TASK = 1_000_000
 # Bounds the list of hot keys. A key that misses it has less than 1/10,000 of the rows.
 MAX_HOT_KEYS = 10_000
 
+_SPREAD_TASKS = 16
+
 # An increasing id holds a row's place in its partition in these low bits, and the partition above.
 _ROW_ID_BITS = 33
 
@@ -45,6 +47,16 @@ def measured(table: DataFrame, label: str) -> DataFrame:
     return table if fits_broadcast(table) else materialize(table, label)
 
 
+def spread(rows: DataFrame) -> DataFrame:
+    """Share out small input, which one task would read alone, ahead of costly work on each row.
+
+    Input of any real size is read by many tasks already and is left unshuffled.
+    """
+    if rows.isStreaming or not fits_broadcast(rows):
+        return rows
+    return rows.repartition(min(rows.sparkSession.sparkContext.defaultParallelism, _SPREAD_TASKS))
+
+
 def lookup_join(
     rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner"
 ) -> DataFrame:

@@ -5,7 +5,7 @@ import uuid
 from collections.abc import Iterator
 from typing import Any
 
-from py4j.java_gateway import JavaObject
+from py4j.java_gateway import JavaClass, JavaObject
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -42,7 +42,7 @@ def input_sizes(rows: DataFrame) -> Iterator[int]:
     """The bytes in each file that a frame reads, fetched one by one since there may be millions."""
     spark = rows.sparkSession
     for uri in rows._jdf.inputFiles():
-        system, path = _resolve(spark, spark._jvm.java.net.URI(uri))
+        system, path = _resolve(spark, _java_class(spark, "java.net.URI")(uri))
         yield system.getFileStatus(path).getLen()
 
 
@@ -91,5 +91,10 @@ def _qualified(spark: SparkSession, location: str) -> str:
 
 
 def _resolve(spark: SparkSession, location: str | JavaObject) -> tuple[JavaObject, JavaObject]:
-    path = spark._jvm.org.apache.hadoop.fs.Path(location)
-    return path.getFileSystem(spark._jsc.hadoopConfiguration()), path
+    path = _java_class(spark, "org.apache.hadoop.fs.Path")(location)
+    # Unlike the context's configuration, this one has the credentials set on the session.
+    return path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()), path
+
+
+def _java_class(spark: SparkSession, name: str) -> JavaClass:
+    return getattr(spark._jvm, name)
