@@ -209,7 +209,9 @@ def stream(
     jobs = {
         "distinct": lambda: ingest.deduplicate_events(events, target),
         "hourly": lambda: totals.keep_hourly_counts(events, target),
-        "closed-hours": lambda: totals.append_closed_hours(events, target),
+        "closed-hours": lambda: totals.append_closed_hours(
+            stream_events(spark, data_dir, max_files=None), target
+        ),
         "countries": lambda: totals.keep_country_totals(
             events, load_locations(spark, data_dir), target
         ),

@@ -110,7 +110,7 @@ def local_hour_profile(events: DataFrame, locations: DataFrame, offsets: DataFra
         .groupBy(F.col("src_ip").alias("ip"), "slot")
         .count()
     )
-    hosts = placed(locations).select("ip", "country").join(shifts, "country")
+    hosts = lookup_join(placed(locations).select("ip", "country"), shifts, ["country"])
     local_hour = (F.pmod(F.col("slot") + F.col("by"), F.lit(DAY)) / HOUR).cast("int")
     return (
         slots.join(hosts, "ip")

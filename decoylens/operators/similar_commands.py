@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from decoylens.functions.columns import computed_once
+from decoylens.functions.similarity import jaccard
 from decoylens.functions.text import trigrams
 from decoylens.operators.events import commands
 from decoylens.operators.rankings import rank_order
@@ -23,9 +24,6 @@ from decoylens.workspace import materialize
 # Leaders are tried for as long as each attempt leaves at most this share of the work.
 _WORTHWHILE = 0.9
 
-# Keeps a couple that is exactly at the threshold from being filtered out by rounding.
-_SLACK = 1e-9
-
 _ENTRY = ("rank", "size", "rest")
 _PARTNER = {name: f"partner_{name}" for name in _ENTRY}
 
@@ -79,7 +77,7 @@ def _rarest_trigrams(sets: DataFrame, threshold: float) -> DataFrame:
     return (
         sets.select("rank", "size", F.posexplode("grams").alias("commoner", "gram"))
         .withColumn("rest", F.col("commoner") + 1)
-        .where(F.col("rest") >= F.col("size") * (threshold - _SLACK))
+        .where(F.col("rest") / F.col("size") >= threshold)
         .select("gram", *_ENTRY)
     )
 
@@ -107,11 +105,9 @@ def _matches_with_leaders(
 
 def _best_matches(meetings: DataFrame, sets: DataFrame, threshold: float) -> DataFrame:
     """Of the partners met under some trigram, each text's best-ranked one that is truly similar."""
-    sizes, shared = F.col("size") + F.col("partner_size"), F.col("shared")
-    needed = sizes * (threshold / (1 + threshold) - _SLACK)
     couples = (
         meetings.where(F.col("partner_rank") < F.col("rank"))
-        .where(F.least("rest", "partner_rest") >= needed)
+        .where(jaccard(F.least("rest", "partner_rest"), "size", "partner_size") >= threshold)
         .select("rank", "partner_rank")
         .distinct()
     )
@@ -120,7 +116,7 @@ def _best_matches(meetings: DataFrame, sets: DataFrame, threshold: float) -> Dat
         lookup_join(couples, partners, ["partner_rank"])
         .join(sets, "rank")
         .withColumn("shared", computed_once(F.size(F.array_intersect("grams", "partner_grams"))))
-        .withColumn("similarity", shared / (sizes - shared))
+        .withColumn("similarity", jaccard("shared", "size", "partner_size"))
         .where(F.col("similarity") >= threshold)
         .groupBy("rank")
         .agg(

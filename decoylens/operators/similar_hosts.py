@@ -1,7 +1,8 @@
 """Hosts that work through nearly the same credential list.
 
-Hosts with identical lists are compared once, as one list. MinHash bands propose couples of lists,
-and each proposal is then measured exactly.
+Hosts with identical lists are compared once, as one list. A list with too many credentials that
+nobody else tried can resemble none, which rules out the crowds that only share a popular core.
+Among the rest, MinHash bands propose couples, and each proposal is then measured exactly.
 """
 
 from math import ceil, log
@@ -9,6 +10,7 @@ from math import ceil, log
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from decoylens.functions.similarity import jaccard
 from decoylens.functions.text import credential_text, set_fingerprint
 from decoylens.operators.guessing import tried_credentials
 from decoylens.operators.skew import lookup_join, pairing_join
@@ -17,6 +19,9 @@ from decoylens.workspace import materialize
 # Six hashes per band propose one in 20,000 couples with a similarity of 0.1.
 HASHES_PER_BAND = 6
 
+# A list is named after its lowest host. ``public`` of its items were also tried by another host.
+_LIST = ("list", "size", "public", "parts")
+
 
 def similar_wordlist_hosts(
     events: DataFrame,
@@ -33,18 +38,17 @@ def similar_wordlist_hosts(
     """
     tried = tried_credentials(events).select("ip", credential_text().alias("item"))
     tried = materialize(tried, "tried")
-    hosts = tried.groupBy("ip").agg(set_fingerprint(F.col("item")).alias("set"))
-    hosts = materialize(hosts.where(F.col("set.size") >= min_size), "hosts")
-    lists = materialize(hosts.groupBy("set").agg(F.min("ip").alias("list")), "lists")
-    chunks = materialize(_chunks(tried, lists, chunk_size), "chunks")
+    hosts = materialize(_host_sets(tried).where(F.col("size") >= min_size), "hosts")
+    lists = hosts.groupBy("set", "size", "public").agg(F.min("ip").alias("list"))
+    lists = materialize(lists, "lists")
 
-    in_one_band = threshold**HASHES_PER_BAND
-    bands = ceil(log(miss_rate) / log(1 - in_one_band)) if in_one_band < 1 else 1
-    alike = _measure(_proposals(chunks, bands, threshold), chunks)
+    hopeful = lists.where(F.col("public") / F.col("size") >= threshold)
+    chunks = materialize(_chunks(tried, hopeful, chunk_size), "chunks")
+    alike = _measure(_proposals(chunks, threshold, miss_rate), chunks)
     identical = lists.select("list", "list", F.lit(1.0))
     couples = materialize(alike.where(F.col("similarity") >= threshold).union(identical), "couples")
 
-    members = lookup_join(hosts, lists, ["set"]).select("list", "ip")
+    members = lookup_join(hosts.select("set", "ip"), lists, ["set"]).select("list", "ip")
     with_first = lookup_join(_side(members, "a"), couples, ["list_a"])
     return (
         pairing_join(with_first, _side(members, "b"), ["list_b"])
@@ -57,35 +61,55 @@ def similar_wordlist_hosts(
     )
 
 
+def _host_sets(tried: DataFrame) -> DataFrame:
+    private = (
+        tried.groupBy("item")
+        .agg(F.count("*").alias("hosts"), F.min("ip").alias("ip"))
+        .where(F.col("hosts") == 1)
+        .groupBy("ip")
+        .count()
+    )
+    public = F.col("set.size") - F.zeroifnull("count")
+    return (
+        tried.groupBy("ip")
+        .agg(set_fingerprint(F.col("item")).alias("set"))
+        .join(private, "ip", "left")
+        .select("ip", "set", "set.size", public.alias("public"))
+    )
+
+
 def _chunks(tried: DataFrame, lists: DataFrame, chunk_size: int) -> DataFrame:
     """Cut each list by item hash into a power of two of parts, so any two lists' parts line up."""
-    parts = F.pow(2, F.ceil(F.log2(F.ceil(F.col("set.size") / chunk_size)))).cast("long")
-    sized = lists.select("list", "set.size", parts.alias("parts"))
+    parts = F.pow(2, F.ceil(F.log2(F.ceil(F.col("size") / chunk_size)))).cast("long")
+    sized = lists.withColumn("parts", parts).select(*_LIST)
     return (
         lookup_join(tried.withColumnRenamed("ip", "list"), sized, ["list"])
-        .groupBy(*sized.columns, F.pmod(F.xxhash64("item"), "parts").alias("part"))
+        .groupBy(*_LIST, F.pmod(F.xxhash64("item"), "parts").alias("part"))
         .agg(F.collect_list("item").alias("items"))
     )
 
 
-def _proposals(chunks: DataFrame, bands: int, threshold: float) -> DataFrame:
-    """The couples of lists that agree in a whole band and are close enough in size."""
-    described = ["list", "size", "parts"]
+def _proposals(chunks: DataFrame, threshold: float, miss_rate: float) -> DataFrame:
+    """The couples of lists, smaller first, that agree in a whole band and could overlap enough."""
+    in_one_band = threshold**HASHES_PER_BAND
+    bands = ceil(log(miss_rate) / log(1 - in_one_band)) if in_one_band < 1 else 1
     minima = [F.min(F.xxhash64("hash", "band", F.lit(row))) for row in range(HASHES_PER_BAND)]
     buckets = materialize(
         chunks.withColumn("item", F.explode("items"))
-        .select(*described, F.xxhash64("item").alias("hash"))
+        .select(*_LIST, F.xxhash64("item").alias("hash"))
         .withColumn("band", F.explode(F.sequence(F.lit(1), F.lit(bands))))
-        .groupBy(*described, "band")
+        .groupBy(*_LIST, "band")
         .agg(F.xxhash64(*minima).alias("bucket"))
         .drop("band"),
         "buckets",
     )
-    first, second = (_side(buckets, side, shared="bucket") for side in "ab")
-    best_possible = F.least("size_a", "size_b") / F.greatest("size_a", "size_b")
+    # The smaller list of a couple does no better than against one of its own size.
+    smaller = buckets.where(jaccard("public", "size", "size") >= threshold)
+    size_a, size_b = F.col("size_a"), F.col("size_b")
     return (
-        pairing_join(first, second, ["bucket"])
-        .where((F.col("list_a") < F.col("list_b")) & (best_possible >= threshold))
+        pairing_join(_side(smaller, "a", "bucket"), _side(buckets, "b", "bucket"), ["bucket"])
+        .where((size_a < size_b) | ((size_a == size_b) & (F.col("list_a") < F.col("list_b"))))
+        .where(jaccard(F.least("public_a", "public_b"), size_a, size_b) >= threshold)
         .drop("bucket")
         .distinct()
     )
@@ -99,13 +123,14 @@ def _measure(couples: DataFrame, chunks: DataFrame) -> DataFrame:
         items = _side(chunks.select("list", "part", "items"), side)
         aligned = aligned.withColumn(f"part_{side}", F.col("part") % F.col(f"parts_{side}"))
         aligned = aligned.join(items, [f"list_{side}", f"part_{side}"])
-    shared = F.sum(F.size(F.array_intersect("items_a", "items_b")))
+    overlap = F.sum(F.size(F.array_intersect("items_a", "items_b")))
     return (
         aligned.groupBy("list_a", "list_b", "size_a", "size_b")
-        .agg((shared / (F.col("size_a") + F.col("size_b") - shared)).alias("similarity"))
+        .agg(jaccard(overlap, "size_a", "size_b").alias("similarity"))
         .select("list_a", "list_b", "similarity")
     )
 
 
-def _side(rows: DataFrame, side: str, shared: str | None = None) -> DataFrame:
-    return rows.toDF(*(name if name == shared else f"{name}_{side}" for name in rows.columns))
+def _side(rows: DataFrame, side: str, key: str | None = None) -> DataFrame:
+    """Mark every column but the join ``key`` as belonging to one side of a couple."""
+    return rows.toDF(*(name if name == key else f"{name}_{side}" for name in rows.columns))

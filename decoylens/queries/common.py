@@ -26,9 +26,10 @@ def load_rules(spark: SparkSession, data_dir: str) -> list[Rule]:
     return collect_rules(load(spark, data_dir, "technique_rules"))
 
 
-def stream_events(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The event table as a stream."""
-    return stream_table(spark, input_path(data_dir, "ssh_events"), INPUT_TABLES["ssh_events"])
+def stream_events(spark: SparkSession, data_dir: str, max_files: int | None = 10_000) -> DataFrame:
+    """The event table as a stream; a long backlog is worked off ``max_files`` at a time."""
+    path = input_path(data_dir, "ssh_events")
+    return stream_table(spark, path, INPUT_TABLES["ssh_events"], max_files)
 
 
 def dated_log_files(spark: SparkSession, data_dir: str) -> str:

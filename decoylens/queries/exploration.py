@@ -10,13 +10,11 @@ from decoylens.sources import raw_logs, tables
 from decoylens.sources.tables import load_events
 from decoylens.workspace import scratch_path
 
-VIEW = "decoy_events"
-
 
 def analyze_logs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Top addresses, top credentials and events per day over all dated log files."""
     logs, output = dated_log_files(spark, data_dir), scratch_path(spark, "reports")
-    return stacked(exploration.analyze_logs(spark, logs, output, VIEW), "report")
+    return stacked(exploration.analyze_logs(spark, logs, output, view="logged_events"), "report")
 
 
 def inferred_events(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -31,7 +29,8 @@ def daily_log_events(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sql_over_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """The most-tried credentials, asked in SQL over the event view."""
-    return exploration.run_sql(load_events(spark, data_dir), exploration.TOP_CREDENTIALS_SQL, VIEW)
+    loaded = load_events(spark, data_dir)
+    return exploration.run_sql(loaded, exploration.TOP_CREDENTIALS_SQL, view="loaded_events")
 
 
 def login_attempts(spark: SparkSession, data_dir: str) -> DataFrame:

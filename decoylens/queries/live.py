@@ -41,8 +41,8 @@ def stream_closed_hours(spark: SparkSession, data_dir: str) -> DataFrame:
 
     The stored backlog is taken as one batch, so the order of its files makes no event late.
     """
-    target = _target(spark)
-    totals.append_closed_hours(stream_events(spark, data_dir), target).awaitTermination()
+    target, events = _target(spark), stream_events(spark, data_dir, max_files=None)
+    totals.append_closed_hours(events, target).awaitTermination()
     return target.read(spark, totals.HOURLY)
 
 

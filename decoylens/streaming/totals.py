@@ -28,7 +28,10 @@ def keep_hourly_counts(events: DataFrame, target: StreamTarget) -> StreamingQuer
 def append_closed_hours(
     events: DataFrame, target: StreamTarget, lateness: str = "48 hours"
 ) -> StreamingQuery:
-    """Append and forget an hour's count once an event ``lateness`` past its end has arrived."""
+    """Append and forget an hour's count once an event ``lateness`` past its end has arrived.
+
+    Events must arrive roughly in order. Spark's watermark starts at 1970, so older ones are late.
+    """
     hours = timed(events).withWatermark("ts", lateness).groupBy(F.window("ts", "1 hour")).count()
     return target.append(hours.select(F.col("window.start").alias("hour"), "count"))
 

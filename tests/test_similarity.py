@@ -63,6 +63,8 @@ def test_similar_hosts_with_copies_chunked_lists_and_the_exact_threshold(spark):
     lists |= {"shifted1": range(3, 20), "shifted2": range(3, 20)}
     lists |= {"just out": range(4, 21), "short1": range(50, 59), "short2": range(50, 59)}
     lists |= {"": range(100, 160), "larger": range(100, 180), "apart": range(300, 310)}
+    lists |= {"core": range(400, 414), "core and more": range(400, 420)}
+    lists |= {"left": range(500, 517), "right": range(503, 520)}
     rows = [login(password=str(n), src_ip=ip) for ip, numbers in lists.items() for n in numbers]
     rows += rows[:9] + [login(password=None, src_ip="short1"), login(src_ip=None)]
     rows += [login("a,", f"{n}", src_ip="split") for n in range(10)]
