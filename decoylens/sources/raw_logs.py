@@ -10,7 +10,7 @@ from decoylens.functions.json_text import is_blank
 from decoylens.functions.times import utc_date
 from decoylens.schemas import DATE, EVENT, LONG, STRING, columns
 from decoylens.sources import filesystem
-from decoylens.sources.tables import empty, require
+from decoylens.sources.tables import appending, empty, require
 
 _ARCHIVE = columns(value=STRING, ship_date=DATE, sensor=STRING)
 _LANDING = columns(value=STRING, sensor=STRING, shipment=LONG)
@@ -92,14 +92,12 @@ def read_archive(spark: SparkSession, path: str) -> DataFrame:
 
 def land_shipments(lines: DataFrame, path: str) -> None:
     """Add each shipment to a landing folder as new files that never change afterwards."""
-    (
+    files = (
         lines.withColumn("shipment", F.unix_micros("shipped_at"))
         .orderBy("sensor", "shipment", "line_no")
         .select("line", "sensor", "shipment")
-        .write.partitionBy("sensor", "shipment")
-        .mode("append")
-        .text(path)
     )
+    appending(files.write.partitionBy("sensor", "shipment")).text(path)
 
 
 def stream_landing(spark: SparkSession, path: str, max_files: int | None = None) -> DataFrame:

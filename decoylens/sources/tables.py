@@ -1,6 +1,7 @@
 """Parquet tables: the stored inputs and the results that jobs keep."""
 
 import logging
+import secrets
 from collections.abc import Mapping
 from functools import partial
 
@@ -118,7 +119,17 @@ def replace_partitions(rows: DataFrame, path: str, *folders: str) -> None:
 
 def append_rows(rows: DataFrame, path: str, *folders: str) -> None:
     """Add rows to a table that is partitioned by the ``folders`` columns."""
-    _partitioned(rows, *folders).mode("append").parquet(path)
+    appending(_partitioned(rows, *folders)).parquet(path)
+
+
+def appending(writer: DataFrameWriter) -> DataFrameWriter:
+    """Make a writer append its own files and no others.
+
+    Hadoop's committer publishes every finished task of an attempt number, and by default that
+    includes those which a killed run left behind. A number of its own keeps a rerun from doubling.
+    """
+    attempt = secrets.randbits(31)
+    return writer.mode("append").option("mapreduce.job.application.attempt.id", attempt)
 
 
 def _partitioned(rows: DataFrame, *folders: str) -> DataFrameWriter:

@@ -75,13 +75,19 @@ def keep_kill_chain_alerts(
 
 
 def append_login_commands(
-    events: DataFrame, target: StreamTarget, within: int = 10 * MINUTE, lateness: str | None = None
+    events: DataFrame,
+    target: StreamTarget,
+    within: int = 10 * MINUTE,
+    lanes: int = 4,
+    lateness: str | None = None,
 ) -> StreamingQuery:
     """Append each successful login with each command of its session up to ``within`` µs later.
 
     The join is also keyed on periods of that length, so a long session spreads over many keys and
-    a command meets only nearby logins. By default both sides wait for partners for ever; give
-    ``lateness`` to drop older periods from the state.
+    a command meets only nearby logins. A flood within one period is split over ``lanes``, each
+    with a copy of the logins. Neither setting may change for an existing checkpoint.
+
+    By default both sides wait for partners for ever; give ``lateness`` to drop older periods.
     """
     events = having(events, "session")
     own_period = period_start("ts", within)
@@ -95,10 +101,13 @@ def append_login_commands(
     typed = timed(commands(events)).select(
         "session", own_period.alias("period"), F.col("ts").alias("command_ts"), "input"
     )
+    lane = F.pmod(F.hash("command_ts", F.spark_partition_id()), F.lit(lanes))
+    typed = typed.withColumn("lane", lane)
+    openings = openings.withColumn("lane", F.explode(F.sequence(F.lit(0), F.lit(lanes - 1))))
     if lateness:
         openings, typed = (side.withWatermark("period", lateness) for side in (openings, typed))
     pairs = (
-        openings.join(typed, ["session", "period"])
+        openings.join(typed, ["session", "period", "lane"])
         .where(micros_between("login_ts", "command_ts").between(0, within))
         .select(*LOGIN_COMMANDS.names, utc_date("login_ts").alias("day"))
     )

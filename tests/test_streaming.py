@@ -46,7 +46,9 @@ class Feed:
     def add(self, rows):
         """Land a file and return the stream, ready for a fresh start from the checkpoint."""
         name = f"{len(list(self.folder.iterdir()))}.parquet"
-        pq.write_table(arrow_table("ssh_events", rows), self.folder / name)
+        # A running stream skips hidden files, so it never sees this one half written.
+        pq.write_table(arrow_table("ssh_events", rows), self.folder / f".{name}")
+        (self.folder / f".{name}").rename(self.folder / name)
         return tables.stream_table(self.spark, str(self.folder), INPUT_TABLES["ssh_events"])
 
 
@@ -181,6 +183,19 @@ def test_a_chain_alert_appears_when_complete_and_moves_with_late_commands(spark,
     assert_rows(arrive((1, "uname")), [("s1", at(days=1), at(days=2), at(days=3))])
 
 
+def test_running_chain_streams_alert_without_a_restart(spark, feed, tmp_path):
+    target = StreamTarget.under(str(tmp_path), every="1 second")
+    streams = alerts.keep_kill_chain_alerts(feed.add([]), CHAIN_RULES, target)
+    try:
+        feed.add([command("uname; PROBE_OK; nohup x")])
+        for stream in streams:
+            stream.processAllAvailable()
+    finally:
+        for stream in streams:
+            stream.stop()
+    assert_rows(target.read(spark, alerts.CHAINS), [("s1", at(), at(), at())])
+
+
 def test_an_upsert_that_dies_while_swapping_a_partition_loses_no_rows(
     spark, feed, tmp_path, monkeypatch
 ):
@@ -215,6 +230,6 @@ def test_a_lateness_bound_frees_join_state_but_keeps_the_pairs(spark, feed):
     for rows in ([early], [login(success=True)], later):
         query = alerts.append_login_commands(feed.add(rows), feed.target, lateness="1 day")
         query.awaitTermination()
-    # Only the later command and the two periods of the later login are left.
-    assert query.lastProgress.stateOperators[0].numRowsTotal == 3
+    # Only the later command is left, and the later login in two periods of four lanes.
+    assert query.lastProgress.stateOperators[0].numRowsTotal == 1 + 2 * 4
     assert_rows(feed.target.read(spark, alerts.LOGIN_COMMANDS).select("input"), [("id",)])

@@ -1,6 +1,7 @@
 """Stored tables stay right when jobs are repeated, reordered or stopped half-way."""
 
 import json
+import shutil
 from datetime import date
 
 import pytest
@@ -52,6 +53,17 @@ def test_a_merge_that_got_half_way_is_completed_by_running_it_again(spark, tmp_p
         assert_rows(report, [unchanged, ("a", date(2025, 3, 4), existing, 3 - existing, 3)])
 
 
+def test_finished_tasks_of_a_killed_merge_are_not_published_by_its_rerun(spark, tmp_path):
+    table, incoming = f"{tmp_path}/events", events_frame(spark, [login()])
+    event_table.store_events(events_frame(spark, [event()]), table)
+    # This is where a task leaves its files until the whole job commits.
+    event_table.store_events(incoming, f"{tmp_path}/task")
+    shutil.copytree(f"{tmp_path}/task", f"{table}/_temporary/0/task_1_0001_m_000000")
+
+    event_table.insert_missing(incoming, table)
+    assert_rows(event_table.stored_events(spark, table).select("username"), [(None,), ("root",)])
+
+
 def test_compaction_keeps_the_first_copy_and_has_nothing_to_do_a_second_time(spark, tmp_path):
     rows = [login(ship_date=date(2025, 3, 9)), login(), login(sensor="b"), event(timestamp="soon")]
     event_table.store_events(events_frame(spark, rows), f"{tmp_path}/raw")
