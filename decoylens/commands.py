@@ -4,7 +4,7 @@
 file, glob or folder, and ``data_dir`` is a folder with all input tables.
 """
 
-from datetime import date
+from datetime import UTC, date, datetime
 from typing import Literal
 
 from pyspark.sql import DataFrame, SparkSession
@@ -133,12 +133,15 @@ def update_locations(spark: SparkSession, lookups: str, responses: str, table: s
     return cache.read().groupBy("change").count()
 
 
-def hourly(
-    spark: SparkSession, action: Literal["publish", "backfill"], events: str, table: str
-) -> None:
-    """Publish the hourly table, or correct only its dates with late events."""
-    job = incremental.publish_hourly if action == "publish" else incremental.backfill_hourly
-    job(read_input(spark, events, "ssh_events"), table)
+def publish_hourly(spark: SparkSession, events: str, table: str) -> None:
+    """Publish events per hour in folders by event date."""
+    incremental.publish_hourly(read_input(spark, events, "ssh_events"), table)
+
+
+def backfill_hourly(spark: SparkSession, events: str, table: str, since: str | None = None) -> None:
+    """Correct the hourly table's dates with late events, or with ones shipped --since a date."""
+    shipped_since = date.fromisoformat(since) if since else None
+    incremental.backfill_hourly(read_input(spark, events, "ssh_events"), table, shipped_since)
 
 
 def export(
@@ -191,6 +194,11 @@ def score(
     return tables.save_table(scored, output, model)
 
 
+def land(spark: SparkSession, log: str, sensor: str, landing: str) -> None:
+    """Add one sensor's log file to a landing folder as a new shipment, for stream-logs."""
+    raw_logs.land_shipments(raw_logs.read_shipment(spark, log, sensor, datetime.now(UTC)), landing)
+
+
 def stream_logs(spark: SparkSession, landing: str, folder: str, every: str | None = None) -> None:
     """Parse each new file of a landing folder once; --every "1 minute" keeps it running."""
     target = StreamTarget.under(folder, every)

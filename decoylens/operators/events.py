@@ -18,8 +18,9 @@ def with_time(events: DataFrame) -> DataFrame:
 
 
 def with_date(events: DataFrame) -> DataFrame:
-    """Add ``ts`` and its UTC ``event_date``, by which event tables are stored."""
-    return with_time(events).withColumn("event_date", utc_date("ts"))
+    """Add ``ts`` and its UTC ``event_date``, by which event tables are stored, where lacking."""
+    events = with_time(events)
+    return events if "event_date" in events.columns else events.withColumn("event_date", utc_date())
 
 
 def timed(events: DataFrame) -> DataFrame:

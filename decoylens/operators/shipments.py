@@ -14,14 +14,15 @@ from decoylens.operators.skew import lookup_join, measured
 from decoylens.schemas import EVENT_IDENTITY
 
 
-def latest_per_day(lines: DataFrame) -> DataFrame:
-    """The lines of each sensor's last shipment of each UTC date, which supersedes earlier ones."""
-    latest = (
-        lines.groupBy("sensor", utc_date("shipped_at"))
-        .agg(F.max("shipped_at").alias("shipped_at"))
-        .select("sensor", "shipped_at")
-    )
-    return lookup_join(lines, measured(latest, "shipments"), latest.columns, "left_semi")
+def latest_shipments(lines: DataFrame) -> DataFrame:
+    """``sensor, ship_date, shipped_at`` of each sensor's last shipment of each UTC date."""
+    days = lines.groupBy("sensor", utc_date("shipped_at").alias("ship_date"))
+    return days.agg(F.max("shipped_at").alias("shipped_at"))
+
+
+def lines_of(lines: DataFrame, shipments: DataFrame) -> DataFrame:
+    """The lines that belong to one of these shipments."""
+    return lookup_join(lines, measured(shipments, "shipments"), ["sensor", "shipped_at"], "semi")
 
 
 def reshipped_lines(lines: DataFrame) -> DataFrame:

@@ -8,18 +8,20 @@ from pyspark.sql import functions as F
 from decoylens.functions.columns import total
 from decoylens.functions.times import utc_date
 from decoylens.operators import sketches
+from decoylens.operators.events import with_date
 from decoylens.operators.hosts import address_totals
 from decoylens.operators.parsing import parse_events
-from decoylens.operators.shipments import latest_per_day
+from decoylens.operators.shipments import latest_shipments, lines_of
 from decoylens.operators.timeline import hourly_arrivals
 from decoylens.schemas import BINARY, DATE, LONG, STRING, TIMESTAMP, columns
 from decoylens.sources import tables
 from decoylens.sources.snapshots import Snapshots
+from decoylens.workspace import materialize
 
 _TOTALS = columns(
     ip=STRING, count=LONG, first_seen=TIMESTAMP, last_seen=TIMESTAMP, starting_count=LONG
 )
-_APPLIED = columns(ship_date=DATE)
+_APPLIED = columns(sensor=STRING, ship_date=DATE, shipped_at=TIMESTAMP)
 _HOURLY = columns(hour=TIMESTAMP, first_count=LONG, late=LONG, count=LONG, event_date=DATE)
 _SKETCHES = columns(ip_sketch=BINARY, session_sketch=BINARY, day=DATE)
 
@@ -42,19 +44,20 @@ class AddressTotals:
             self._store.commit({"totals": totals, "applied": no_dates})
 
     def apply(self, lines: DataFrame) -> list[date]:
-        """Add the shipping dates in ``lines`` that are not applied yet, and return them.
+        """Add each sensor's last shipment of each date not applied yet; return those dates.
 
-        Pass a date only once it is over: later shipments of an applied date are not counted.
+        A sensor may come late for a date. Once its shipment is applied, though, a second one of
+        the same date is not, so pass a date only when it is over.
         """
-        ship_date = utc_date("shipped_at")
-        applied = self.applied_dates()
-        pending = lines.select(ship_date.alias("ship_date")).subtract(applied)
-        dates = sorted(row.ship_date for row in pending.collect())
+        applied = self.applied()
+        pending = latest_shipments(lines).join(applied, ["sensor", "ship_date"], "anti")
+        pending = materialize(pending, "pending")
+        dates = sorted(row.ship_date for row in pending.select("ship_date").distinct().collect())
         if not dates:
             return dates
         # The plain comparison lets the scan skip older shipments unread.
         is_recent = F.col("shipped_at") >= datetime.combine(dates[0], time(), UTC)
-        shipped = latest_per_day(lines.where(is_recent & ship_date.isin(dates)))
+        shipped = lines_of(lines.where(is_recent), pending)
         added = address_totals(parse_events(shipped, ["src_ip", "timestamp"]))
         totals = (
             self._store.read("totals", _TOTALS)
@@ -70,8 +73,8 @@ class AddressTotals:
         self._store.commit({"totals": totals, "applied": applied.union(pending)})
         return dates
 
-    def applied_dates(self) -> DataFrame:
-        """The shipping dates that the totals include."""
+    def applied(self) -> DataFrame:
+        """The shipments that the totals include, one per sensor and date."""
         return self._store.read("applied", _APPLIED)
 
     def read(self) -> DataFrame:
@@ -90,12 +93,17 @@ def publish_hourly(events: DataFrame, table: str) -> None:
     tables.replace_partitions(_dated_hours(events), table, "event_date")
 
 
-def backfill_hourly(events: DataFrame, table: str) -> None:
+def backfill_hourly(events: DataFrame, table: str, shipped_since: date | None = None) -> None:
     """Rewrite the dates that have late events, and only those.
 
-    ``events`` holds all events of the dates to consider, late or not. Counting a date afresh,
-    rather than adding to it, makes a repeated or interrupted correction harmless.
+    With ``shipped_since``, dates that have gained nothing since that shipping date are left alone.
+    Counting a date afresh from ``events``, rather than adding to it, makes a repeated or
+    interrupted correction harmless.
     """
+    if shipped_since:
+        events = with_date(events)
+        recent = events.where(F.col("ship_date") >= shipped_since)
+        events = tables.partitions_touched(events, recent, "event_date")
     late_that_day = F.sum("late").over(Window.partitionBy("event_date"))
     hours = _dated_hours(events).withColumn("stale", late_that_day > 0)
     tables.replace_partitions(hours.where(F.col("stale")).drop("stale"), table, "event_date")

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from decoylens.operators.parsing import count_lines
-from decoylens.operators.shipments import latest_per_day
+from decoylens.operators.shipments import latest_shipments, lines_of
 from decoylens.sources import raw_logs, tables
 
 
@@ -17,7 +17,7 @@ def ship_logs(spark: SparkSession, source: str, archive: str) -> DataFrame:
     whole; other sensors and dates stay as they are.
     """
     lines = tables.read_input(spark, source, "log_lines")
-    raw_logs.write_archive(latest_per_day(lines), archive)
+    raw_logs.write_archive(lines_of(lines, latest_shipments(lines)), archive)
     return describe_archive(spark, archive)
 
 

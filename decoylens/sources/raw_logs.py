@@ -101,7 +101,10 @@ def land_shipments(lines: DataFrame, path: str) -> None:
 
 
 def stream_landing(spark: SparkSession, path: str, max_files: int | None = None) -> DataFrame:
-    """The lines of a landing folder as a stream: ``line, sensor, shipment``."""
+    """The lines of a landing folder as a stream: ``line, sensor, shipment``.
+
+    Files lie in ``sensor=<name>/shipment=<shipping time in microseconds since 1970>/``.
+    """
     reader = spark.readStream.schema(_LANDING).option("basePath", path)
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)

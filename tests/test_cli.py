@@ -3,7 +3,7 @@
 import pytest
 
 from decoylens.cli import main
-from tests.support import command, login, write_log
+from tests.support import assert_rows, command, login, write_log
 
 pytestmark = pytest.mark.usefixtures("spark")
 
@@ -33,6 +33,19 @@ def test_from_an_archived_log_to_an_investigation(capsys, tmp_path):
     assert "s1" in run(capsys, "query", "kill_chain_sessions", data)
 
 
+def test_a_landed_file_is_streamed_into_the_event_table(spark, capsys, tmp_path):
+    log = write_log(tmp_path / "live.json", [login(), "junk"])
+    run(capsys, "land", log, "decoy-1", tmp_path / "landing")
+    run(capsys, "stream-logs", tmp_path / "landing", tmp_path / "feed")
+    assert_rows(spark.read.parquet(f"{tmp_path}/feed/table").select("sensor"), [("decoy-1",)])
+
+
+def test_a_trained_model_scores_other_events(capsys, small_data, medium_data, tmp_path):
+    run(capsys, "train", "clusters", small_data, tmp_path)
+    later = f"{medium_data}/ssh_events.parquet"
+    assert "cluster" in run(capsys, "score", "clusters", tmp_path, later, tmp_path / "scored")
+
+
 @pytest.mark.parametrize(
     "line",
     [
@@ -43,7 +56,8 @@ def test_from_an_archived_log_to_an_investigation(capsys, tmp_path):
         "update-totals {events} {lines} {out}",
         "update-locations {data}/geo_lookups.parquet {data}/geo_batches.parquet {out}",
         "refresh {lines} {data}/geo_batches.parquet {out}/archive {out}/gold",
-        "hourly backfill {events} {out}",
+        "publish-hourly {events} {out}",
+        "backfill-hourly {events} {out} --since=2025-03-10",
         "export blocklist {events} {out}",
         "train forecast {data} {out}",
         "stream hourly {data} {out}",

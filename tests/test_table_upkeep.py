@@ -108,6 +108,8 @@ def test_address_totals_count_each_date_once_in_any_order(spark, tmp_path, monke
         totals.apply(week)
     assert totals.apply(week) == [date(2025, 3, 10)]
     assert totals.apply(week) == []
+    straggler = shipment([event(src_ip="straggler")], sensor="b", shipped_at=at(days=7))
+    assert totals.apply(frame(spark, "log_lines", monday + straggler)) == [date(2025, 3, 10)]
     totals.start(events_frame(spark, []))
 
     assert_rows(
@@ -116,6 +118,7 @@ def test_address_totals_count_each_date_once_in_any_order(spark, tmp_path, monke
             ("old", 1, at(), at(), "unchanged"),
             ("both", 2, at(), at(days=7), "updated"),
             ("new", 2, None, None, "inserted"),
+            ("straggler", 1, at(), at(), "inserted"),
         ],
     )
 
@@ -131,6 +134,13 @@ def test_a_backfill_rewrites_only_dates_with_late_events(spark, tmp_path):
         assert_rows(hours, [(at(), 1, 1, 2), (at(hours=5), 0, 1, 1), (at(days=1), 1, 0, 1)])
     assert {path.parent.name for path in before & data_files(tmp_path)} == {"event_date=2025-03-04"}
 
+    before = data_files(tmp_path)
+    later = [event(timestamp=stamp(days=1), ship_date=date(2025, 3, 6))]
+    events = events_frame(spark, on_time + late + later)
+    incremental.backfill_hourly(events, str(tmp_path), shipped_since=date(2025, 3, 6))
+    assert {path.parent.name for path in before & data_files(tmp_path)} == {"event_date=2025-03-03"}
+    assert (at(days=1), 1, 1, 2) in incremental.read_hourly(spark, str(tmp_path)).collect()
+
 
 def test_the_location_cache_keeps_newer_answers_and_quarantines_a_body_once(spark, tmp_path):
     known = {"fetched_at": at(hours=1), "status": "success", "country": "Old"}
