@@ -94,9 +94,10 @@ def top_attackers(events: DataFrame, lookups: DataFrame, n: int = 20) -> DataFra
 
     They are found first, and those ``n`` rows filter the scans that need distinct counts.
     """
-    busiest = F.broadcast(top(events_per_ip(events), ["ip"], n).select("ip"))
-    theirs = by_address(events).join(busiest, "ip", "left_semi")
-    activity = theirs.groupBy("ip").agg(
+    position = F.row_number().over(Window.orderBy(*rank_order("count", ["ip"]))).alias("position")
+    busiest = F.broadcast(top(events_per_ip(events), ["ip"], n).select(position, "ip"))
+    theirs = by_address(events).join(busiest, "ip")
+    activity = theirs.groupBy("position", "ip").agg(
         F.count("*").alias("events"),
         F.count_if(is_login()).alias("logins"),
         F.count_if(is_command()).alias("commands"),
@@ -111,9 +112,8 @@ def top_attackers(events: DataFrame, lookups: DataFrame, n: int = 20) -> DataFra
         .agg(most_frequent("username", "count").alias("top_username"))
     )
     hosting = current_locations(lookups.join(busiest, "ip", "left_semi"))
-    position = F.row_number().over(Window.orderBy(*rank_order("events", ["ip"])))
     return (
         activity.join(usernames, "ip", "left")
         .join(hosting, "ip", "left")
-        .select(position.alias("position"), *activity.columns, "top_username", "country", "isp")
+        .select(*activity.columns, "top_username", "country", "isp")
     )
