@@ -18,7 +18,7 @@ from decoylens.operators.events import CREDENTIAL, having
 from decoylens.operators.guessing import tried_credentials
 from decoylens.operators.hosts import by_address
 from decoylens.operators.scripts import server_mentions
-from decoylens.operators.skew import lookup_join, measured
+from decoylens.operators.skew import lookup_join, measured, repeated_lookups
 from decoylens.operators.techniques import Rule, droppers
 from decoylens.workspace import materialize
 
@@ -86,17 +86,19 @@ def dropper_pivot_hops(events: DataFrame, rules: Sequence[Rule], max_ips: int =
     memberships = circles.select(F.explode("members").alias("ip"), "members")
     start = droppers(events, rules).withColumns({"hops": F.lit(0), "nearest_dropper": F.col("ip")})
     layers = [materialize(start, "layer")]
-    while not layers[-1].isEmpty():
-        reached = lookup_join(memberships, layers[-1], ["ip"]).select(
-            F.explode("members").alias("ip"), F.lit(len(layers)).alias("hops"), "nearest_dropper"
-        )
-        # Links run both ways, so a neighbour that was reached before lies in the last two layers.
-        nearest = (
-            reduce(DataFrame.unionByName, layers[-2:], reached)
-            .groupBy("ip")
-            .agg(F.min("hops").alias("hops"), F.min("nearest_dropper").alias("nearest_dropper"))
-        )
-        layers.append(materialize(nearest.where(F.col("hops") == len(layers)), "layer"))
+    with repeated_lookups(memberships, ["ip"]) as circles_of:
+        while not layers[-1].isEmpty():
+            hops = len(layers)
+            reached = circles_of(layers[-1]).select(
+                F.explode("members").alias("ip"), F.lit(hops).alias("hops"), "nearest_dropper"
+            )
+            # Links run both ways, so a neighbour that was reached before is in the last two layers.
+            nearest = (
+                reduce(DataFrame.unionByName, layers[-2:], reached)
+                .groupBy("ip")
+                .agg(F.min("hops").alias("hops"), F.min("nearest_dropper").alias("nearest_dropper"))
+            )
+            layers.append(materialize(nearest.where(F.col("hops") == hops), "layer"))
     return reduce(DataFrame.unionByName, layers)
 
 
@@ -114,27 +116,17 @@ def suspicion_scores(
     seed_count = hosts.where(F.col("is_seed")).count()
     start = F.when(F.col("is_seed"), 1 / max(seed_count, 1)).otherwise(0.0)
 
+    kept = hosts.withColumn("score", (1 - damping) * start)
+    per_pair = F.avg(F.col("score") / F.col("all_pairs")).alias("per_pair")
+    share = (damping * F.col("per_pair") * F.col("pairs")).alias("score")
+    carried = [F.max(name).alias(name) for name in ("all_pairs", "is_seed")]
+
     scores = hosts.withColumn("score", start)
-    for _ in range(iterations if seed_count else 0):
-        passed_on = (
-            lookup_join(ties, scores, ["ip"])
-            .groupBy("users")
-            .agg(F.avg(F.col("score") / F.col("all_pairs")).alias("per_pair"))
-        )
-        received = lookup_join(ties, passed_on, ["users"]).select(
-            "ip", (damping * F.col("per_pair") * F.col("pairs")).alias("score")
-        )
-        kept = hosts.withColumn("score", (1 - damping) * start)
-        scores = materialize(
-            kept.unionByName(received, allowMissingColumns=True)
-            .groupBy("ip")
-            .agg(
-                F.max("all_pairs").alias("all_pairs"),
-                F.max("is_seed").alias("is_seed"),
-                F.sum("score").alias("score"),
-            ),
-            "scores",
-        )
+    with repeated_lookups(ties, ["ip"]) as by_host, repeated_lookups(ties, ["users"]) as by_users:
+        for _ in range(iterations if seed_count else 0):
+            received = by_users(by_host(scores).groupBy("users").agg(per_pair)).select("ip", share)
+            parts = kept.unionByName(received, allowMissingColumns=True).groupBy("ip")
+            scores = materialize(parts.agg(*carried, F.sum("score").alias("score")), "scores")
     return scores.select("ip", "score")
 
 

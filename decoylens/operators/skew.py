@@ -5,7 +5,8 @@ aggregates each partition before it shuffles. Joins and windows don't, and go th
 """
 
 import re
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -78,8 +79,8 @@ def salted_join(
     A hot key of ``rows`` is cut into parts that each fit a task and meet their own copy of the
     key's rows in ``other``. Ordinary keys are not copied.
     """
-    work = rows.groupBy(_key_hash(rows, keys)).agg(F.count("*").alias("work"))
-    return _join_in_parts(rows, other, keys, how, work)
+    salting = _Salting(rows, keys)
+    return salting.join(salting.split(), other, how)
 
 
 def pairing_join(rows: DataFrame, other: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -91,7 +92,33 @@ def pairing_join(rows: DataFrame, other: DataFrame, keys: Sequence[str]) -> Data
     sides = rows.select(key, F.lit(True).alias("own")).union(other.select(key, F.lit(False)))
     partners = F.least(F.count_if(~F.col("own")), F.lit(rows_per_task(rows.sparkSession)))
     work = sides.groupBy("_key").agg((F.count_if("own") * (partners + 1)).alias("work"))
-    return _join_in_parts(rows, other, keys, "inner", work)
+    salting = _Salting(rows, keys, work)
+    return salting.join(salting.split(), other)
+
+
+@contextmanager
+def repeated_lookups(
+    rows: DataFrame, keys: Sequence[str]
+) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """A function that does :func:`lookup_join` for the same stored rows in every iteration.
+
+    The rows are salted, shuffled and sorted the first time that a table is too large to broadcast,
+    and never again. That copy is only cached, so a lost part is rebuilt from the stored rows.
+    """
+    salting = _Salting(rows, keys)
+    salting.hot_keys.persist()
+    split = salting.split().repartition(*salting.on).sortWithinPartitions(*salting.on).persist()
+
+    def join(table: DataFrame) -> DataFrame:
+        if fits_broadcast(table):
+            return rows.join(F.broadcast(table), list(keys))
+        return salting.join(split, table)
+
+    try:
+        yield join
+    finally:
+        split.unpersist()
+        salting.hot_keys.unpersist()
 
 
 def numbered(rows: DataFrame, name: str, *order: Column | str) -> DataFrame:
@@ -147,27 +174,37 @@ def _key_hash(rows: DataFrame, keys: Sequence[str]) -> Column:
     return F.xxhash64(*(F.col(key).cast(rows.schema[key].dataType) for key in keys)).alias("_key")
 
 
-def _join_in_parts(
-    rows: DataFrame, other: DataFrame, keys: Sequence[str], how: str, work: DataFrame
-) -> DataFrame:
-    tasks = F.ceil(F.col("work") / rows_per_task(rows.sparkSession))
-    hot_keys = (
-        work.select("_key", tasks.alias("_parts"))
-        .where(F.col("_parts") > 1)
-        .orderBy(F.desc("_parts"), "_key")
-        .limit(MAX_HOT_KEYS)
-    )
-    key, parts = _key_hash(rows, keys), F.coalesce("_parts", F.lit(1))
-
-    def salted(side: DataFrame, salt: Column) -> DataFrame:
-        sized = side.select("*", key).join(F.broadcast(hot_keys), "_key", "left")
-        return sized.withColumn("_salt", salt).drop("_key", "_parts")
-
-    # The input partition tells identical rows apart. Unlike a random number, it is the same when
-    # a lost task is run again.
-    split = salted(rows, F.pmod(F.xxhash64(F.spark_partition_id(), *rows.columns), parts))
-    copied = salted(other, F.explode(F.sequence(F.lit(0), parts - 1)))
-    return split.join(copied, [*keys, "_salt"], how).drop("_salt")
+class _Salting:
+    """The hot keys of some rows, and both sides of a join prepared accordingly."""
+
+    def __init__(self, rows: DataFrame, keys: Sequence[str], work: DataFrame | None = None) -> None:
+        self.on = [*keys, "_salt"]
+        self._rows, self._key = rows, _key_hash(rows, keys)
+        if work is None:
+            work = rows.groupBy(self._key).agg(F.count("*").alias("work"))
+        tasks = F.ceil(F.col("work") / rows_per_task(rows.sparkSession))
+        self.hot_keys = (
+            work.select("_key", tasks.alias("_parts"))
+            .where(F.col("_parts") > 1)
+            .orderBy(F.desc("_parts"), "_key")
+            .limit(MAX_HOT_KEYS)
+        )
+
+    def split(self) -> DataFrame:
+        """The rows, each in one part of its key."""
+        # The input partition tells identical rows apart. Unlike a random number, it is the same
+        # when a lost task is run again.
+        identity = F.xxhash64(F.spark_partition_id(), *self._rows.columns)
+        return self._salted(self._rows, F.pmod(identity, "_parts"))
+
+    def join(self, split: DataFrame, other: DataFrame, how: str = "inner") -> DataFrame:
+        """Join the split rows to a copy of ``other`` for each part."""
+        copies = self._salted(other, F.explode(F.sequence(F.lit(0), F.col("_parts") - 1)))
+        return split.join(copies, self.on, how).drop("_salt")
+
+    def _salted(self, side: DataFrame, salt: Column) -> DataFrame:
+        sized = side.select("*", self._key).join(F.broadcast(self.hot_keys), "_key", "left")
+        return sized.fillna({"_parts": 1}).withColumn("_salt", salt).drop("_key", "_parts")
 
 
 def _bytes(setting: str) -> int:

@@ -44,6 +44,21 @@ def test_a_salted_join_spreads_the_hot_key(spark, rows):
         assert largest_share(skew.salted_join(rows, table, ["key"])) < 1 / 8
 
 
+def test_repeated_lookups_shuffle_their_rows_once_and_leave_nothing_cached(spark, rows):
+    def cached():
+        return set(spark.sparkContext._jsc.getPersistentRDDs())
+
+    stored, before = materialize(rows), cached()
+    with settings(spark, SHUFFLED_JOINS), skew.repeated_lookups(stored, ["key"]) as look_up:
+        kept = []
+        for size in (10, 300):
+            table = spark.range(size).toDF("key")
+            assert bag(look_up(table)) == bag(rows.join(table, "key"))
+            kept.append(cached() - before)
+    assert kept[0] and kept[0] == kept[1]
+    assert cached() <= before
+
+
 def test_a_pairing_join_spreads_a_key_that_is_hot_only_in_its_output(spark):
     members = spark.range(200).withColumn("key", F.greatest(F.col("id"), F.lit(99)))
     others = members.withColumnRenamed("id", "other")
