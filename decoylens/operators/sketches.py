@@ -1,5 +1,6 @@
 """Estimates from small summaries that can be merged, for when exact answers cost too much."""
 
+from datetime import date
 from math import ceil
 
 from pyspark.sql import Column, DataFrame
@@ -45,6 +46,14 @@ def unique_attackers(sketches: DataFrame, days: int = 7) -> DataFrame:
     )
 
 
+def unique_between(sketches: DataFrame, first: date, last: date) -> DataFrame:
+    """One row: the distinct addresses and sessions of any range of days, both ends included."""
+    return sketches.where(F.col("day").between(first, last)).agg(
+        F.hll_sketch_estimate(F.hll_union_agg("ip_sketch")).alias("ips"),
+        F.hll_sketch_estimate(F.hll_union_agg("session_sketch")).alias("sessions"),
+    )
+
+
 def frequent_credentials(events: DataFrame, error: float = 0.001) -> DataFrame:
     """The pairs that make twice ``error`` of all logins or more, in one pass and fixed memory.
 

@@ -2,6 +2,7 @@
 
 from collections.abc import Mapping
 
+from pyspark import SparkContext
 from pyspark.sql import SparkSession
 
 SETTINGS = {
@@ -16,7 +17,13 @@ SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
-_PARTITIONS = "spark.sql.shuffle.partitions"
+# Stream state on a cluster outgrows the executors' heaps, so it is kept on their disks.
+_CLUSTER_DEFAULTS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
 
 
 def build_session(
@@ -27,8 +34,14 @@ def build_session(
     if master:
         builder = builder.master(master)
     spark = builder.getOrCreate()
-    context = spark.sparkContext
-    if context.master.startswith("local") and spark.conf.get(_PARTITIONS, None) is None:
-        # A stream keeps one state store per partition, and 200 of them swamp a single machine.
-        spark.conf.set(_PARTITIONS, context.defaultParallelism)
+    for key, value in _defaults_for(spark.sparkContext).items():
+        if spark.conf.get(key, None) is None:
+            spark.conf.set(key, value)
     return spark
+
+
+def _defaults_for(context: SparkContext) -> Mapping[str, str]:
+    if context.master.startswith("local"):
+        # A stream keeps one state store per partition, and 200 of them swamp a single machine.
+        return {"spark.sql.shuffle.partitions": str(context.defaultParallelism)}
+    return _CLUSTER_DEFAULTS

@@ -15,6 +15,7 @@ QUERIES = all_queries()
 def outcomes(request, spark, small_data, tmp_path_factory):
     """A data folder and each selected query's result on it, computed a few at a time."""
     session, folder = spark.newSession(), tmp_path_factory.mktemp(request.param)
+    session.conf.set("spark.sql.shuffle.partitions", "3")
     if request.param == "awkward":
         data_dir = write_awkward_capture(folder)
         for key, value in STRAINED.items():
@@ -28,7 +29,7 @@ def outcomes(request, spark, small_data, tmp_path_factory):
 
     tests = (item for item in request.session.items if item.module is request.module)
     selected = dict.fromkeys(item.callspec.params["name"] for item in tests)
-    pool = ThreadPoolExecutor(4)
+    pool = ThreadPoolExecutor(6)
     yield data_dir, {name: pool.submit(run, name) for name in selected}
     pool.shutdown(cancel_futures=True)
 

@@ -48,13 +48,15 @@ def test_daily_and_weekly_distinct_counts(events, tmp_path):
         assert estimated == pytest.approx(exact, rel=0.03)
 
 
-def test_a_week_is_answered_from_sketches_stored_on_separate_days(spark, tmp_path):
+def test_ranges_are_answered_from_sketches_stored_on_separate_days(spark, tmp_path):
     for day, ips in {0: ["a", ""], 6: ["a", "b"], 7: [None]}.items():
         rows = [event(src_ip=ip, session=None, timestamp=stamp(days=day)) for ip in ips]
         stored = store_daily_sketches(events_frame(spark, rows), str(tmp_path))
     counts = {3: (2, 0, 2), 9: (2, 0, 3), 10: (0, 0, 2)}
     expected = [(date(2025, 3, day), *values) for day, values in counts.items()]
     assert_rows(sketches.unique_attackers(stored), expected)
+    assert_rows(sketches.unique_between(stored, date(2025, 3, 3), date(2025, 3, 31)), [(3, 0)])
+    assert_rows(sketches.unique_between(stored, date(2025, 3, 4), date(2025, 3, 8)), [(0, 0)])
 
 
 def test_frequent_credentials(events):
