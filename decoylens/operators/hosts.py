@@ -11,6 +11,7 @@ from decoylens.functions.times import HOUR, micros_between, period_start, utc_ho
 from decoylens.operators.events import having, logins, timed, with_time
 from decoylens.operators.locations import current_locations
 from decoylens.operators.rankings import events_per_ip, rank_order, top
+from decoylens.workspace import materialize
 
 FINGERPRINT_KINDS = ("hassh", "ja4", "ja4h", "version")
 
@@ -55,20 +56,25 @@ def activity_span(events: DataFrame) -> DataFrame:
 def campaign_runs(events: DataFrame, max_pause: int = HOUR) -> DataFrame:
     """Split each address's activity wherever it pauses for over ``max_pause`` microseconds.
 
-    No such pause fits inside a period of that length, so events are first reduced to one stretch
-    per period and sensor. The window then grows with the calendar and the fleet, not the traffic.
+    No such pause fits inside a period of that length, so runs are found among the periods in which
+    an address was active. Its window then grows with the calendar, not with the traffic or fleet.
     """
-    stretches = (
+    per_sensor = materialize(
         timed(by_address(events))
-        .groupBy("ip", "sensor", period_start("ts", max_pause))
-        .agg(F.count("*").alias("events"), *first_and_last_seen())
+        .groupBy("ip", period_start("ts", max_pause).alias("period"), "sensor")
+        .agg(F.count("*").alias("events"), *first_and_last_seen()),
+        "host-periods",
+    )
+    in_order = Window.partitionBy("ip").orderBy("period")
+    carries_on = micros_between(F.lag("last_seen").over(in_order), "first_seen") <= max_pause
+    runs = (
+        per_sensor.groupBy("ip", "period")
+        .agg(F.min("first_seen").alias("first_seen"), F.max("last_seen").alias("last_seen"))
+        .withColumn("opens", F.when(carries_on, None).otherwise(F.col("first_seen")))
+        .select("ip", "period", F.max("opens").over(in_order).alias("run_start"))
     )
-    in_order = Window.partitionBy("ip").orderBy("first_seen", "sensor")
-    active_until = F.max("last_seen").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
-    carries_on = micros_between(active_until, "first_seen") <= max_pause
     return (
-        stretches.withColumn("opens", F.when(carries_on, None).otherwise(F.col("first_seen")))
-        .withColumn("run_start", F.max("opens").over(in_order))
+        per_sensor.join(runs, ["ip", "period"])
         .groupBy("ip", "run_start")
         .agg(
             F.max("last_seen").alias("run_end"),

@@ -2,12 +2,15 @@ WITH paused AS (
     SELECT
         src_ip,
         ts,
-        sensor,
         ts > lag(ts) OVER (PARTITION BY src_ip ORDER BY ts) + INTERVAL 60 MINUTE AS after_pause
-    FROM dated_events
-    WHERE ts IS NOT NULL AND src_ip IS NOT NULL
+    FROM (SELECT DISTINCT src_ip, ts FROM dated_events WHERE ts IS NOT NULL)
 ), numbered AS (
-    SELECT *, count(*) FILTER (after_pause) OVER (PARTITION BY src_ip ORDER BY ts) AS run
+    SELECT
+        src_ip,
+        ts,
+        sum(if(after_pause, 1, 0)) OVER (
+            PARTITION BY src_ip ORDER BY ts ROWS UNBOUNDED PRECEDING
+        ) AS run
     FROM paused
 )
 SELECT
@@ -16,5 +19,5 @@ SELECT
     max(ts) AS run_end,
     count(*) AS events,
     count(DISTINCT sensor) AS sensors
-FROM numbered
+FROM dated_events JOIN numbered USING (src_ip, ts)
 GROUP BY src_ip, run
