@@ -72,14 +72,20 @@ def lookup_join(
 
 
 def salted_join(
-    rows: DataFrame, other: DataFrame, keys: Sequence[str], how: str = "inner"
+    rows: DataFrame,
+    other: DataFrame,
+    keys: Sequence[str],
+    how: str = "inner",
+    counted: str | None = None,
 ) -> DataFrame:
     """An inner, left, semi or anti equi-join in which ``other`` has few rows per key.
 
     A hot key of ``rows`` is cut into parts that each fit a task and meet their own copy of the
-    key's rows in ``other``. Ordinary keys are not copied.
+    key's rows in ``other``. Ordinary keys are not copied. If ``other`` already tells how many of
+    ``rows`` each key has, naming that column as ``counted`` saves a pass over them.
     """
-    salting = _Salting(rows, keys)
+    work = other.select(_key_hash(rows, keys), F.col(counted).alias("work")) if counted else None
+    salting = _Salting(rows, keys, work)
     return salting.join(salting.split(), other, how)
 
 

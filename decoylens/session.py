@@ -1,6 +1,7 @@
 """A Spark session tuned for these jobs. Every job also gives the same rows on any other session."""
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark import SparkContext
 from pyspark.sql import SparkSession
@@ -40,6 +41,22 @@ def build_session(
     return spark
 
 
+@contextmanager
+def overridden(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Apply runtime settings inside a block, and put the earlier ones back afterwards."""
+    earlier = {key: spark.conf.get(key, None) for key in settings}
+    try:
+        for key, value in settings.items():
+            spark.conf.set(key, value)
+        yield
+    finally:
+        for key, value in earlier.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
+
+
 def _defaults_for(context: SparkContext) -> Mapping[str, str]:
     if context.master.startswith("local"):
         # A stream keeps one state store per partition, and 200 of them swamp a single machine.

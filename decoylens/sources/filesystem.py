@@ -34,7 +34,7 @@ def is_file(spark: SparkSession, location: str) -> bool:
 
 def overlap(spark: SparkSession, first: str, second: str) -> bool:
     """Whether two locations are the same or one lies inside the other."""
-    one, other = (join(_qualified(spark, location), "") for location in (first, second))
+    one, other = (join(qualified(spark, location), "") for location in (first, second))
     return one.startswith(other) or other.startswith(one)
 
 
@@ -61,6 +61,12 @@ def make_temporary_folder(spark: SparkSession, parent: str, prefix: str) -> str:
     return location
 
 
+def remove(spark: SparkSession, location: str) -> None:
+    """Delete a scratch or staging folder that this run has made."""
+    system, path = _resolve(spark, location)
+    system.delete(path, True)
+
+
 def write_marker(spark: SparkSession, location: str, content: dict[str, Any]) -> None:
     """Record progress in a tiny JSON file."""
     system, path = _resolve(spark, location)
@@ -85,7 +91,8 @@ def read_marker(spark: SparkSession, location: str) -> dict[str, Any]:
         stream.close()
 
 
-def _qualified(spark: SparkSession, location: str) -> str:
+def qualified(spark: SparkSession, location: str) -> str:
+    """A location with the scheme and folder that the session reads it under."""
     system, path = _resolve(spark, location)
     return system.makeQualified(path).toString()
 
