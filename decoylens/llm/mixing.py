@@ -66,14 +66,14 @@ def mix(docs: DataFrame, recipe: Recipe) -> DataFrame:
     cut_row = row.withField("text", head)
     if "n_chars" in docs.columns:
         cut_row = cut_row.withField("n_chars", F.length(head).cast(docs.schema["n_chars"].dataType))
-    last_epoch = F.when(F.col("draw") < F.col("cut_draw"), row).when(
-        F.col("draw") == F.col("cut_draw"), F.when(kept_words > 0, cut_row)
-    )
-    copies = F.array_append(F.array_repeat(row, F.col("epochs").cast("int")), last_epoch)
+    draw, cut, copy = F.col("draw"), F.col("cut_draw"), F.col("copy")
+    whole = F.array_repeat(F.lit("whole"), (F.col("epochs") + (draw < cut).cast("int")).cast("int"))
+    is_cut = (draw == cut) & (kept_words > 0)
+    copies = F.when(is_cut, F.array_append(whole, "cut")).otherwise(whole)
 
     rows = docs.where(whole_text().rlike(r"\S")).select(*_place(recipe), F.struct("*").alias("row"))
-    mixed = lookup_join(rows, cuts, ["group"]).select(F.explode(copies).alias("row"))
-    return mixed.where(row.isNotNull()).select("row.*")
+    mixed = lookup_join(rows, cuts, ["group"]).withColumn("copy", F.explode(copies))
+    return mixed.select(F.when(copy == "cut", cut_row).otherwise(row).alias("row")).select("row.*")
 
 
 def _place(recipe: Recipe) -> list[Column]:
