@@ -4,7 +4,8 @@ import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 from fractions import Fraction
-from itertools import accumulate, pairwise
+from functools import reduce
+from itertools import pairwise
 from typing import TypeVar
 
 import numpy as np
@@ -50,12 +51,8 @@ class Similarity:
     @property
     def min_agreement(self) -> int:
         """The fewest equal minima that a linked pair has, bar the miss rate."""
-        total, rate = self.minima, self.threshold
-        chances = (
-            math.comb(total, equal) * rate**equal * (1 - rate) ** (total - equal)
-            for equal in range(total)
-        )
-        return sum(at_most <= self.miss_rate for at_most in accumulate(chances))
+        chances = reduce(np.convolve, [[1 - self.threshold, self.threshold]] * self.minima)
+        return int(np.sum(np.cumsum(chances) <= self.miss_rate))
 
     def links(self, shared: Numbers, both_sizes: Numbers) -> Numbers:
         """Whether sets with this intersection and sum of sizes are linked, free of rounding."""
