@@ -36,14 +36,20 @@ def current_locations(lookups: DataFrame) -> DataFrame:
 
 
 def response_locations(responses: DataFrame) -> DataFrame:
-    """The location table given by saved response bodies, each a JSON array of answers."""
+    """The location table given by saved response bodies, each a JSON array of answers.
+
+    Elements that are no objects are skipped. Of a key that an answer repeats, the last counts.
+    """
     keys = columns(**dict.fromkeys(_TEXT_KEYS.values(), STRING), lat=VARIANT, lon=VARIANT)
-    elements = F.arrays_zip("texts", F.from_json("body", ArrayType(VARIANT)).alias("values"))
+    # A string that quotes an object reads like the object, but not once its escapes are blanked.
+    blanked = F.from_json(F.regexp_replace("body", r"\\.", "_"), ArrayType(STRING))
+    outlines = F.when(F.col("body").contains("\\"), blanked).otherwise(F.col("texts"))
+    elements = F.arrays_zip("texts", outlines.alias("outlines"))
     answer = F.col("answer")
     answers = (
         having(_with_elements(responses), "texts")
         .select("fetched_at", "request_id", F.posexplode(elements).alias("position", "element"))
-        .where(json_text.json_kind("element.values") == "object")
+        .where(F.col("element.outlines").rlike(r'\A\{\s*"'))
         .withColumn("answer", computed_once(F.from_json("element.texts", keys)))
         .withColumns({name: answer[key] for name, key in _TEXT_KEYS.items()})
         .withColumns({key: json_text.json_number(answer[key]) for key in ("lat", "lon")})
