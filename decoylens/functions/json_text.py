@@ -18,6 +18,8 @@ from decoylens.schemas import STRING, columns, joined
 
 JsonShape = StructType | MapType | ArrayType
 
+BYTE_ORDER_MARK = "\ufeff"
+
 _STRICT = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
@@ -30,6 +32,16 @@ def is_blank(line: ColumnOrName = "line") -> Column:
     return as_column(line).rlike(r"\A[ \t]*\z")
 
 
+def unmarked(line: ColumnOrName) -> Column:
+    """A line without leading byte-order marks.
+
+    File readers drop the mark only from a file's first line. Ignoring it on every line keeps a
+    line's meaning independent of where files happen to be cut.
+    """
+    line, mark = as_column(line), F.lit(BYTE_ORDER_MARK)
+    return F.when(line.startswith(mark), F.ltrim(line, mark)).otherwise(line)
+
+
 def parse_sealed(text: ColumnOrName, shape: JsonShape) -> Column:
     """Parse text as an object or array; hand the result to :func:`unseal`."""
     opening, closing = ("[", "]") if isinstance(shape, ArrayType) else ('{"_seal":', "}")

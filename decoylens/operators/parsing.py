@@ -7,13 +7,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import MapType
 
 from decoylens.functions import json_text
-from decoylens.functions.columns import computed_once
+from decoylens.functions.columns import ColumnOrName, computed_once
 from decoylens.functions.event_types import is_login
 from decoylens.operators.skew import spread
 from decoylens.schemas import EVENT, INT, LOGGED_FIELDS, STRING, VARIANT, columns
 
 
-def with_json(rows: DataFrame, name: str, text: str, shape: json_text.JsonShape) -> DataFrame:
+def with_json(
+    rows: DataFrame, name: str, text: ColumnOrName, shape: json_text.JsonShape
+) -> DataFrame:
     """Add the column ``text`` parsed as ``name``; null unless it is one value of that shape."""
     return (
         spread(rows)
@@ -26,9 +28,9 @@ def with_json(rows: DataFrame, name: str, text: str, shape: json_text.JsonShape)
 def parse_lines(lines: DataFrame, fields: Sequence[str] = LOGGED_FIELDS) -> DataFrame:
     """Add ``is_event`` and the logged ``fields`` to every ``line``, batch or stream.
 
-    A line is an event if it is exactly one JSON object; other lines get null fields. A bad port
-    is null and spoils nothing else. Naming only the fields needed saves decoding the others, and
-    a key outside the event schema is read as text.
+    A line is an event if it is exactly one JSON object, after any byte-order mark; other lines get
+    null fields. A bad port is null and spoils nothing else. Naming only the fields needed saves
+    decoding the others, and a key outside the event schema is read as text.
     """
     integers = {field.name for field in EVENT if field.dataType == INT}
     schema = columns(**{name: VARIANT if name in integers else STRING for name in fields})
@@ -38,7 +40,7 @@ def parse_lines(lines: DataFrame, fields: Sequence[str] = LOGGED_FIELDS) -> Data
         for name in fields
     }
     return (
-        with_json(lines, "_event", "line", schema)
+        _with_line_json(lines, "_event", schema)
         .withColumns({"is_event": event.isNotNull(), **values})
         .drop("_event")
     )
@@ -65,7 +67,7 @@ def count_lines(lines: DataFrame, *by: str) -> DataFrame:
 def schema_profile(lines: DataFrame) -> DataFrame:
     """Per event type and top-level key: the events that have it (``n``) and that fill it."""
     return (
-        with_json(lines, "keys", "line", MapType(STRING, STRING))
+        _with_line_json(lines, "keys", MapType(STRING, STRING))
         .withColumn("eventid", F.col("keys")["eventid"])
         .select("eventid", F.explode("keys").alias("field", "value"))
         .groupBy("eventid", "field")
@@ -76,7 +78,7 @@ def schema_profile(lines: DataFrame) -> DataFrame:
 def infer_schema(lines: DataFrame) -> DataFrame:
     """Every top-level key by JSON kind, when it was first shipped and whether its kind varies."""
     per_sensor = (
-        with_json(lines, "keys", "line", MapType(STRING, VARIANT))
+        _with_line_json(lines, "keys", MapType(STRING, VARIANT))
         .select("sensor", "shipped_at", F.explode("keys").alias("field", "value"))
         .groupBy("field", json_text.json_kind("value").alias("kind"), "sensor")
         .agg(F.count("*").alias("events"), F.min("shipped_at").alias("first_shipped"))
@@ -91,3 +93,7 @@ def infer_schema(lines: DataFrame) -> DataFrame:
         )
         .withColumn("mixed", kinds > 1)
     )
+
+
+def _with_line_json(lines: DataFrame, name: str, shape: json_text.JsonShape) -> DataFrame:
+    return with_json(lines, name, json_text.unmarked("line"), shape)

@@ -1,6 +1,6 @@
 -- Every shipped line with its logged fields and time, which are null unless it is one JSON object.
 SELECT
-    * EXCLUDE (event),
+    * EXCLUDE (bare, event),
     CAST(make_timestamp(epoch_us(shipped_at)) AS DATE) AS ship_date,
     event IS NOT NULL AS is_event,
     event ->> 'eventid' AS eventid,
@@ -27,6 +27,7 @@ SELECT
 FROM (
     SELECT
         * REPLACE (make_timestamp(epoch_us(shipped_at)) AS shipped_at),
-        CASE WHEN json_valid(line) AND regexp_matches(line, '^\s*\{') THEN line END AS event
+        ltrim(line, chr(65279)) AS bare,
+        CASE WHEN json_valid(bare) AND regexp_matches(bare, '^\s*\{') THEN bare END AS event
     FROM log_lines
 )

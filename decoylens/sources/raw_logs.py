@@ -6,11 +6,11 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from decoylens.errors import ConfigurationError
-from decoylens.functions.json_text import is_blank
+from decoylens.functions.json_text import BYTE_ORDER_MARK, is_blank, unmarked
 from decoylens.functions.times import utc_date
 from decoylens.schemas import DATE, EVENT, LONG, STRING, columns
 from decoylens.sources import filesystem
-from decoylens.sources.tables import appending, empty, require
+from decoylens.sources.tables import appending, empty, file_stream, require
 
 _ARCHIVE = columns(value=STRING, ship_date=DATE, sensor=STRING)
 _LANDING = columns(value=STRING, sensor=STRING, shipment=LONG)
@@ -33,7 +33,7 @@ def read_inferred(spark: SparkSession, path: str) -> DataFrame:
     exact = spark.newSession()
     exact.conf.set("spark.sql.caseSensitive", True)
     schema = exact.read.json(path, recursiveFileLookup=True).schema
-    return lines.select(F.inline(F.array(F.from_json("line", schema))))
+    return lines.select(F.inline(F.array(F.from_json(unmarked("line"), schema))))
 
 
 def read_shipment(spark: SparkSession, path: str, sensor: str, shipped_at: datetime) -> DataFrame:
@@ -90,6 +90,30 @@ def read_archive(spark: SparkSession, path: str) -> DataFrame:
     return _named(spark.read.schema(_ARCHIVE).text(path))
 
 
+def restore_archive(spark: SparkSession, path: str) -> DataFrame:
+    """Like :func:`read_archive`, but byte for byte, at the cost of a second scan.
+
+    The text reader drops a byte-order mark at the start of a part. A part whose lines then fall
+    short of its size gets the mark back.
+    """
+    if not filesystem.has_match(spark, filesystem.join(path, "ship_date=*")):
+        return read_archive(spark, path)
+    text = spark.read.schema(_ARCHIVE).text(path, lineSep="\n")
+    rows = text.select("*", "_metadata.*", F.monotonically_increasing_id().alias("row"))
+    unread = F.max("file_size") - F.sum(F.octet_length("value") + 1)
+    first_row = F.min(F.when(F.col("file_block_start") == 0, F.col("row")))
+    marked = (
+        rows.groupBy("file_path")
+        .agg(first_row.alias("row"), unread.alias("unread"))
+        .where(F.col("unread") == len(BYTE_ORDER_MARK.encode()))
+        .select("row", F.lit(BYTE_ORDER_MARK).alias("mark"))
+    )
+    # At most one row per part.
+    restored = rows.join(F.broadcast(marked), "row", "left")
+    line = F.concat_ws("", "mark", "value").alias("value")
+    return _named(restored.select(line, "ship_date", "sensor"))
+
+
 def land_shipments(lines: DataFrame, path: str) -> None:
     """Add each shipment to a landing folder as new files that never change afterwards."""
     files = (
@@ -105,9 +129,7 @@ def stream_landing(spark: SparkSession, path: str, max_files: int | None = None)
 
     Files lie in ``sensor=<name>/shipment=<shipping time in microseconds since 1970>/``.
     """
-    reader = spark.readStream.schema(_LANDING).option("basePath", path)
-    if max_files:
-        reader = reader.option("maxFilesPerTrigger", max_files)
+    reader = file_stream(spark, _LANDING, max_files).option("basePath", path)
     return _named(reader.text(require(spark, "Landing folder", path)))
 
 

@@ -7,6 +7,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
 from decoylens.errors import ConfigurationError, MissingInputError
@@ -78,10 +79,16 @@ def stream_table(
         # A stream watches a folder or a pattern, so a lone file is named by a pattern of one.
         folder, _, name = path.rpartition("/")
         path = filesystem.join(folder or ".", f"{{{name}}}")
-    reader = spark.readStream.schema(schema)
-    if max_files:
-        reader = reader.option("maxFilesPerTrigger", max_files)
-    return reader.parquet(require(spark, "Table", path))
+    return file_stream(spark, schema, max_files).parquet(require(spark, "Table", path))
+
+
+def file_stream(spark: SparkSession, schema: StructType, max_files: int | None) -> DataStreamReader:
+    """A reader that takes every new file, ``max_files`` to a batch, however old the file is.
+
+    By default Spark silently skips files a week older than the newest, such as a moved-in backlog.
+    """
+    reader = spark.readStream.schema(schema).option("maxFileAge", "36500d")
+    return reader.option("maxFilesPerTrigger", max_files) if max_files else reader
 
 
 def partitions_touched(stored: DataFrame, rows: DataFrame, partition: str) -> DataFrame:

@@ -8,6 +8,7 @@ import pytest
 
 from decoylens.errors import ConfigurationError
 from decoylens.plans import shipping
+from decoylens.sources import raw_logs
 from tests.support import arrow_table, assert_rows, at, login, settings, shipment
 
 MANY_SMALL_TASKS = {
@@ -63,6 +64,12 @@ def test_a_log_file_is_archived_unchanged_under_its_utc_date(spark, tmp_path):
     assert "".join(archived_parts(tmp_path)) == content
 
 
+def test_a_byte_order_mark_means_the_same_on_every_line_and_is_kept(spark, tmp_path):
+    lines = ["\ufeff{}", "\ufeff{}", "{}"]
+    assert_rows(ship(spark, tmp_path, shipment(lines)), [("a", date(2025, 3, 3), 3, 3, 0)])
+    assert_rows(raw_logs.restore_archive(spark, f"{tmp_path}/archive").select("line"), zip(lines))
+
+
 def test_several_files_are_not_one_shipment(spark, tmp_path):
     for name in ("one.json", "two.json"):
         (tmp_path / name).write_text("{}\n")
