@@ -40,16 +40,6 @@ def digest(text: ColumnOrName) -> Column:
     return F.unhex(F.sha2(text, 256))
 
 
-def set_fingerprint(member: Column) -> Column:
-    """Aggregate over distinct texts: a small value that is equal for groups with equal sets."""
-    hashed = digest(member)
-    return F.struct(
-        F.count("*").alias("size"),
-        F.bit_xor(F.xxhash64(F.lit(0), hashed)).alias("low"),
-        F.bit_xor(F.xxhash64(F.lit(1), hashed)).alias("high"),
-    )
-
-
 def credential_text() -> Column:
     """Username and password as one unambiguous text, a JSON array."""
     return F.to_json(F.array("username", "password"))

@@ -13,14 +13,14 @@ from pyspark.sql import functions as F
 
 from decoylens.functions.addresses import subnet_of
 from decoylens.functions.columns import computed_once
-from decoylens.functions.text import set_fingerprint
 from decoylens.operators.events import CREDENTIAL, having
 from decoylens.operators.guessing import tried_credentials
 from decoylens.operators.hosts import by_address
 from decoylens.operators.scripts import server_mentions
+from decoylens.operators.sets import set_fingerprints
 from decoylens.operators.skew import lookup_join, measured, repeated_lookups
 from decoylens.operators.techniques import Rule, droppers
-from decoylens.workspace import materialize
+from decoylens.workspace import materialize, release
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -31,8 +31,10 @@ def connected_components(links: DataFrame) -> DataFrame:
     """
     ends = F.greatest(*links.columns).alias("high"), F.least(*links.columns).alias("low")
     edges = links.select(*ends).where(F.col("high") != F.col("low"))
+    spent = ()
     while True:
         edges = materialize(edges.distinct(), "edges")
+        release(*spent)
         nodes = materialize(
             edges.select(F.explode(F.array("high", "low")).alias("node"), "low")
             .groupBy("node")
@@ -40,7 +42,9 @@ def connected_components(links: DataFrame) -> DataFrame:
             "nodes",
         )
         if nodes.where((F.col("component") < F.col("node")) & (F.col("degree") > 1)).isEmpty():
+            release(edges)
             return nodes.drop("degree")
+        spent = edges, nodes
         large_star = (
             lookup_join(edges, nodes.withColumnRenamed("node", "low"), ["low"])
             .select("high", F.col("component").alias("low"))
@@ -109,7 +113,7 @@ def suspicion_scores(
 
     Each iteration splits a host's score evenly among its credentials, and theirs among their hosts.
     """
-    ties = materialize(_merged_ties(events), "ties")
+    ties = _merged_ties(events)
     seeds = droppers(events, rules).withColumn("is_seed", F.lit(True))
     hosts = ties.groupBy("ip").agg(F.sum("pairs").alias("all_pairs")).join(seeds, "ip", "left")
     hosts = materialize(hosts, "hosts")
@@ -126,7 +130,10 @@ def suspicion_scores(
         for _ in range(iterations if seed_count else 0):
             received = by_users(by_host(scores).groupBy("users").agg(per_pair)).select("ip", share)
             parts = kept.unionByName(received, allowMissingColumns=True).groupBy("ip")
-            scores = materialize(parts.agg(*carried, F.sum("score").alias("score")), "scores")
+            summed = parts.agg(*carried, F.sum("score").alias("score"))
+            scores, spent = materialize(summed, "scores"), scores
+            release(spent)
+    release(ties)
     return scores.select("ip", "score")
 
 
@@ -137,9 +144,11 @@ def _merged_ties(events: DataFrame) -> DataFrame:
     host made become a single row.
     """
     tried = materialize(tried_credentials(events), "tried")
-    users = tried.groupBy(*CREDENTIAL).agg(set_fingerprint(F.col("ip")).alias("users"))
+    users = set_fingerprints(tried, CREDENTIAL, "ip").withColumnRenamed("set", "users")
     tied = lookup_join(tried, users, CREDENTIAL)
-    return tied.groupBy("ip", "users").agg(F.count("*").alias("pairs"))
+    ties = materialize(tied.groupBy("ip", "users").agg(F.count("*").alias("pairs")), "ties")
+    release(tried)
+    return ties
 
 
 def _with_lowest(pairs: DataFrame, group: str, member: str) -> DataFrame:

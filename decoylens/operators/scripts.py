@@ -4,15 +4,20 @@ from fractions import Fraction
 from math import ceil
 
 from pyspark.ml.fpm import FPGrowth
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from decoylens.functions.columns import computed_once
 from decoylens.functions.event_types import FILE_UPLOAD, is_type
-from decoylens.functions.text import command_shape, download_servers, set_fingerprint
+from decoylens.functions.text import command_shape, digest, download_servers
 from decoylens.operators.events import commands, having, timed, with_time
 from decoylens.operators.hosts import first_and_last_seen, reach
+from decoylens.operators.sets import set_fingerprints
 from decoylens.operators.skew import lookup_join, measured, running
-from decoylens.workspace import materialize
+from decoylens.workspace import materialize, release
+
+# How many command sets one row is expanded into before the rest goes to another task.
+_SETS_PER_ROW = 1_024
 
 
 def playbooks(events: DataFrame, min_sessions: int = 2) -> DataFrame:
@@ -23,14 +28,13 @@ def playbooks(events: DataFrame, min_sessions: int = 2) -> DataFrame:
     """
     typed = timed(commands(events, "input", "session")).select("session", "ts", "input")
     steps = typed.distinct().withColumn("step", F.lit(1))
+    steps = running(steps, ["session"], {"step": F.sum}, ties=["input"])
     examples = (
-        running(steps, ["session"], {"step": F.sum}, ties=["input"])
-        .groupBy("session")
-        .agg(set_fingerprint(F.concat_ws(" ", "step", "input")).alias("playbook"))
-        .groupBy("playbook")
+        set_fingerprints(steps, ["session"], F.concat_ws(" ", "step", "input"))
+        .groupBy("set")
         .agg(F.min("session").alias("session"), F.count("*").alias("sessions"))
         .where(F.col("sessions") >= min_sessions)
-        .drop("playbook")
+        .drop("set")
     )
     in_order = F.sort_array(F.collect_list(F.struct("ts", "input")))
     return (
@@ -46,30 +50,71 @@ def frequent_command_sets(events: DataFrame, min_share: Fraction = Fraction(5, 1
     """The sets of two or more commands that ``min_share`` of the typing sessions all contain.
 
     Commands that are rare on their own are dropped before sessions are collected for FP-growth.
-    A session then holds at most the mean number of commands per session over ``min_share``.
+    There are then at most the mean number of commands per session over ``min_share``. Those that
+    always run together are mined as one block, and the subsets of a long script are spelled out
+    afterwards, across tasks.
     """
     typed = commands(events, "input", "session")
-    item = F.sha2("input", 256).alias("item")
+    item = digest("input").alias("item")
     items = materialize(typed.select("session", item).distinct(), "session-commands")
     min_count = ceil(min_share * items.select("session").distinct().count())
     common = items.groupBy("item").count().where(F.col("count") >= min_count)
+    uses = lookup_join(items, materialize(common.select("item"), "common"), ["item"])
     texts = typed.select("input").distinct().select(item, "input")
-    texts = materialize(texts.join(common, "item").drop("count"), "common-commands")
+    blocks = set_fingerprints(uses, ["item"], "session").select("item", F.hex("set").alias("block"))
+    blocks = materialize(blocks.join(texts, "item"), "blocks")
     baskets = materialize(
-        lookup_join(items, texts.select("item"), ["item"])
+        lookup_join(items, blocks.select("item", "block"), ["item"])
         .groupBy("session")
-        .agg(F.collect_list("item").alias("items")),
+        .agg(F.collect_set("block").alias("items")),
         "baskets",
     )
+    release(items)
+
     # FP-growth turns its support back into a count; aiming between two counts keeps that exact.
     support = max(min_count - 0.5, 0) / max(baskets.count(), min_count, 1)
-    found = FPGrowth(itemsCol="items", minSupport=support).fit(baskets).freqItemsets
-    members = found.where(F.size("items") > 1).withColumn("item", F.explode("items"))
+    tasks = int(events.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    miner = FPGrowth(itemsCol="items", minSupport=support, numPartitions=tasks)
+    members = blocks.groupBy("block").agg(F.sort_array(F.collect_list("input")).alias("texts"))
+    texts_of = members.agg(F.map_from_entries(F.collect_list(F.struct("block", "texts"))))
+    return _spelled_out(miner.fit(baskets).freqItemsets, texts_of.scalar(), tasks)
+
+
+def _spelled_out(found: DataFrame, texts_of: Column, tasks: int) -> DataFrame:
+    """Every way to take a non-empty subset of each block of a frequent set of blocks.
+
+    The ways are numbered, with one digit per block whose bits choose among its commands.
+    """
+
+    def with_blocks(rows: DataFrame) -> DataFrame:
+        blocks = F.transform("items", lambda block: F.col("texts_of")[block])
+        return rows.withColumn("texts_of", texts_of).withColumn("blocks", blocks)
+
+    def subsets(texts: Column) -> Column:
+        return F.pow(2, F.size(texts)).cast("long") - 1
+
+    def choose(so_far: Column, texts: Column) -> Column:
+        bits = so_far.rest % subsets(texts) + 1
+        chosen = F.filter(texts, lambda _, place: F.getbit(bits, place) == 1)
+        rest = F.call_function("div", so_far.rest, subsets(texts))
+        return F.struct(rest.alias("rest"), F.concat(so_far.texts, chosen).alias("texts"))
+
+    ways = F.aggregate("blocks", F.lit(1).cast("long"), lambda ways, texts: ways * subsets(texts))
+    firsts = F.sequence(F.lit(0), F.col("ways") - 1, F.lit(_SETS_PER_ROW))
+    numbers = F.sequence("first", F.least(F.col("first") + _SETS_PER_ROW, "ways") - 1)
+    nothing = F.struct(F.col("number").alias("rest"), F.array().cast("array<string>").alias("texts"))
+    shares = (
+        with_blocks(found)
+        .select("items", "freq", ways.alias("ways"))
+        .withColumn("first", F.explode(firsts))
+        .repartition(tasks, "items", "first")
+    )
     return (
-        lookup_join(members, texts, ["item"])
-        .groupBy("items", F.col("freq").alias("sessions"))
-        .agg(F.sort_array(F.collect_list("input")).alias("commands"))
-        .select("commands", "sessions")
+        with_blocks(shares)
+        .withColumn("number", F.explode(numbers))
+        .withColumn("chosen", computed_once(F.aggregate("blocks", nothing, choose).texts))
+        .where(F.size("chosen") > 1)
+        .select(F.sort_array("chosen").alias("commands"), F.col("freq").alias("sessions"))
     )
 
 

@@ -1,15 +1,11 @@
 """Commands that are slight alterations of a more common one, by their sets of trigrams.
 
-Two texts can reach the threshold only if they share one of their rarest trigrams (Xiao et al.,
-2008), so only those are indexed. A dropper with a million variants still puts a million texts under
-one trigram. Such crowds are thinned out by comparing each text with just the crowd's leader; the
-texts that this leaves open are then checked against the whole index, so no variant is missed.
+MinHash bands put similar texts into the same buckets. A dropper with a million variants fills a
+bucket with a million texts, so members are not paired with each other. Each is compared with two
+representatives: the best-ranked text, and the shortest, which is nearest to what they all share.
+The work per text is thus fixed, and every reported similarity is measured exactly.
 """
 
-from collections.abc import Iterator
-from functools import reduce
-from math import inf
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -18,110 +14,62 @@ from decoylens.functions.similarity import jaccard
 from decoylens.functions.text import trigrams
 from decoylens.operators.events import commands
 from decoylens.operators.rankings import rank_order
-from decoylens.operators.skew import lookup_join, numbered, pairing_join, spread
-from decoylens.workspace import materialize
-
-# Leaders are tried for as long as each attempt leaves at most this share of the work.
-_WORTHWHILE = 0.9
+from decoylens.operators.sets import bands_needed, minhash_bands
+from decoylens.operators.skew import numbered, salted_join, spread
+from decoylens.workspace import materialize, release
 
-_ENTRY = ("rank", "size", "rest")
-_PARTNER = {name: f"partner_{name}" for name in _ENTRY}
+HASHES_PER_BAND = 5
 
 
 def near_duplicate_commands(
-    events: DataFrame, threshold: float = 0.7, crowd: int = 64
+    events: DataFrame, threshold: float = 0.7, miss_rate: float = 0.001
 ) -> DataFrame:
-    """``input, n, similar_to, similarity`` for every text that resembles a better-ranked one.
+    """``input, n, similar_to, similarity`` for the texts that resemble a better-ranked one.
 
-    Texts rank by their count ``n``, then by code point. Leaders are tried while the average open
-    text shares a trigram with more than ``crowd`` others; that affects only the cost, and which
-    of several similar texts is named.
+    Texts rank by their count ``n``, then by code point. Two texts right at the threshold share no
+    bucket with probability ``miss_rate``. A variant is also missed if in all its buckets both
+    representatives are unlike it.
     """
     counts = commands(events, "input").groupBy("input").agg(F.count("*").alias("n"))
     texts = numbered(counts, "rank", *rank_order("n", ["input"]))
-    sets = materialize(_trigram_sets(texts), "trigram-sets")
-    index = _rarest_trigrams(sets, threshold)
+    couples = _couples(texts, bands_needed(threshold, HASHES_PER_BAND, miss_rate))
 
-    found = list(_matches_with_leaders(index, sets, threshold, crowd))
-    still_open = reduce(lambda rows, matches: rows.join(matches, "rank", "anti"), found, index)
-    meetings = pairing_join(still_open, index.withColumnsRenamed(_PARTNER), ["gram"])
-    matches = reduce(DataFrame.unionByName, found, _best_matches(meetings, sets, threshold))
-
-    originals = texts.select("rank", "input").toDF("partner_rank", "similar_to")
+    partners = texts.select("rank", "input").toDF("partner", "similar_to")
+    shared = F.size(F.array_intersect("own", "other"))
+    best = F.min_by(F.struct("similar_to", "similarity"), "partner")
     return (
-        lookup_join(matches, originals, ["partner_rank"])
+        salted_join(spread(couples), partners, ["partner"])
         .join(texts, "rank")
-        .select("input", "n", "similar_to", "similarity")
+        .withColumn("own", computed_once(trigrams("input")))
+        .withColumn("other", computed_once(trigrams("similar_to")))
+        .withColumn("shared", computed_once(shared))
+        .withColumn("similarity", jaccard("shared", F.size("own"), F.size("other")))
+        .where(F.col("similarity") >= threshold)
+        .groupBy("input", "n")
+        .agg(best.alias("best"))
+        .select("input", "n", "best.*")
     )
 
 
-def _trigram_sets(texts: DataFrame) -> DataFrame:
-    """``rank, size, grams``: the trigrams that a text shares with any other, commonest first."""
+def _couples(texts: DataFrame, bands: int) -> DataFrame:
+    """``rank`` and a better ``partner``, for each text and each representative of its buckets."""
     grams = (
         spread(texts)
         .select("rank", computed_once(trigrams("input")).alias("all"))
         .withColumn("size", F.size("all"))
-        .select("rank", "size", F.explode("all").alias("letters"))
-    )
-    shared = grams.groupBy("letters").count().where(F.col("count") > 1)
-    vocabulary = numbered(shared, "gram", *rank_order("count", ["letters"]))
-    return (
-        lookup_join(grams, vocabulary, ["letters"])
-        .groupBy("rank", "size")
-        .agg(F.sort_array(F.collect_list("gram")).alias("grams"))
-    )
-
-
-def _rarest_trigrams(sets: DataFrame, threshold: float) -> DataFrame:
-    """``gram, rank, size, rest``, where ``rest`` counts this trigram and the commoner ones."""
-    return (
-        sets.select("rank", "size", F.posexplode("grams").alias("commoner", "gram"))
-        .withColumn("rest", F.col("commoner") + 1)
-        .where(F.col("rest") / F.col("size") >= threshold)
-        .select("gram", *_ENTRY)
-    )
-
-
-def _matches_with_leaders(
-    index: DataFrame, sets: DataFrame, threshold: float, crowd: int
-) -> Iterator[DataFrame]:
-    """Compare open texts with the best-ranked open text under each trigram, while that pays."""
-    waiting, work_before = index, inf
-    while True:
-        crowds = waiting.groupBy("gram").agg(
-            F.count("*").alias("texts"),
-            *(F.min_by(name, "rank").alias(alias) for name, alias in _PARTNER.items()),
-        )
-        entries, work = crowds.agg(F.sum("texts"), F.sum(F.pow("texts", 2))).first()
-        if not entries or work <= crowd * entries or work > _WORTHWHILE * work_before:
-            return
-        followers = lookup_join(waiting, materialize(crowds, "leaders"), ["gram"])
-        followers = followers.where(F.col("partner_rank") < F.col("rank"))
-        matches = _best_matches(followers, sets, threshold)
-        yield matches
-        unmatched = followers.select(*index.columns).join(matches, "rank", "anti")
-        waiting, work_before = materialize(unmatched, "open-texts"), work
-
-
-def _best_matches(meetings: DataFrame, sets: DataFrame, threshold: float) -> DataFrame:
-    """Of the partners met under some trigram, each text's best-ranked one that is truly similar."""
-    couples = (
-        meetings.where(F.col("partner_rank") < F.col("rank"))
-        .where(jaccard(F.least("rest", "partner_rest"), "size", "partner_size") >= threshold)
-        .select("rank", "partner_rank")
-        .distinct()
+        .select("rank", "size", F.explode("all").alias("gram"))
     )
-    partners = sets.withColumnsRenamed({**_PARTNER, "grams": "partner_grams"})
-    return materialize(
-        lookup_join(couples, partners, ["partner_rank"])
-        .join(sets, "rank")
-        .withColumn("shared", computed_once(F.size(F.array_intersect("grams", "partner_grams"))))
-        .withColumn("similarity", jaccard("shared", "size", "partner_size"))
-        .where(F.col("similarity") >= threshold)
-        .groupBy("rank")
-        .agg(
-            F.min("partner_rank").alias("partner_rank"),
-            F.min_by("similarity", "partner_rank").alias("similarity"),
-        ),
-        "matches",
+    buckets = minhash_bands(grams, ["rank", "size"], "gram", bands, HASHES_PER_BAND)
+    buckets = materialize(buckets.select("rank", "size", "bucket"), "buckets")
+    chosen = F.array(F.min("rank"), F.min_by("rank", F.struct("size", "rank")))
+    crowds = buckets.groupBy("bucket").agg(F.count("*").alias("texts"), chosen.alias("chosen"))
+    couples = materialize(
+        salted_join(buckets, crowds.where(F.col("texts") > 1), ["bucket"], counted="texts")
+        .select("rank", F.explode("chosen").alias("other"))
+        .where(F.col("rank") != F.col("other"))
+        .select(F.greatest("rank", "other").alias("rank"), F.least("rank", "other").alias("partner"))
+        .distinct(),
+        "couples",
     )
+    release(buckets)
+    return couples

@@ -2,23 +2,30 @@
 
 Hosts with identical lists are compared once, as one list. A list with too many credentials that
 nobody else tried can resemble none, which rules out the crowds that only share a popular core.
-Among the rest, MinHash bands propose couples, and each proposal is then measured exactly.
+Among the rest, MinHash bands propose couples. Those whose signatures also agree well enough are
+measured exactly, on integer ids of the credentials that more than one host tried.
 """
 
-from math import ceil, log
+from math import sqrt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from decoylens.functions.similarity import jaccard
-from decoylens.functions.text import credential_text, set_fingerprint
+from decoylens.functions.text import credential_text
 from decoylens.operators.guessing import tried_credentials
-from decoylens.operators.skew import lookup_join, pairing_join
-from decoylens.workspace import materialize
+from decoylens.operators.sets import bands_needed, minhash_bands, set_fingerprints
+from decoylens.operators.skew import lookup_join, pairing_join, salted_join
+from decoylens.workspace import materialize, release
 
 # Six hashes per band propose one in 20,000 couples with a similarity of 0.1.
 HASHES_PER_BAND = 6
 
+# A signature has one bit of each minimum in this many bands. A couple is measured unless these
+# differ in more bits than is usual at the threshold, by this many standard deviations.
+_SIGNED_BANDS = 64
+_SIGNATURE_SLACK = 5
+
 # A list is named after its lowest host. ``public`` of its items were also tried by another host.
 _LIST = ("list", "size", "public", "parts")
 
@@ -38,15 +45,22 @@ def similar_wordlist_hosts(
     """
     tried = tried_credentials(events).select("ip", credential_text().alias("item"))
     tried = materialize(tried, "tried")
-    hosts = materialize(_host_sets(tried).where(F.col("size") >= min_size), "hosts")
+    items = tried.groupBy("item").agg(F.count("*").alias("hosts"), F.min("ip").alias("ip"))
+    items = materialize(items.withColumn("id", F.monotonically_increasing_id()), "items")
+    hosts = materialize(_host_sets(tried, items).where(F.col("size") >= min_size), "hosts")
     lists = hosts.groupBy("set", "size", "public").agg(F.min("ip").alias("list"))
     lists = materialize(lists, "lists")
 
     hopeful = lists.where(F.col("public") / F.col("size") >= threshold)
-    chunks = materialize(_chunks(tried, hopeful, chunk_size), "chunks")
-    alike = _measure(_proposals(chunks, threshold, miss_rate), chunks)
+    parts = F.pow(2, F.ceil(F.log2(F.ceil(F.col("size") / chunk_size)))).cast("long")
+    sized = hopeful.withColumn("parts", parts).select(*_LIST)
+    entries = lookup_join(tried.withColumnRenamed("ip", "list"), sized, ["list"])
+    chunks = materialize(_chunks(entries, items), "chunks")
+    proposals = _proposals(entries, threshold, miss_rate)
+    alike = _measure(proposals, chunks)
     identical = lists.select("list", "list", F.lit(1.0))
     couples = materialize(alike.where(F.col("similarity") >= threshold).union(identical), "couples")
+    release(tried, items, chunks, proposals)
 
     members = lookup_join(hosts.select("set", "ip"), lists, ["set"]).select("list", "ip")
     with_first = lookup_join(_side(members, "a"), couples, ["list_a"])
@@ -61,68 +75,63 @@ def similar_wordlist_hosts(
     )
 
 
-def _host_sets(tried: DataFrame) -> DataFrame:
-    private = (
-        tried.groupBy("item")
-        .agg(F.count("*").alias("hosts"), F.min("ip").alias("ip"))
-        .where(F.col("hosts") == 1)
-        .groupBy("ip")
-        .count()
-    )
-    public = F.col("set.size") - F.zeroifnull("count")
+def _host_sets(tried: DataFrame, items: DataFrame) -> DataFrame:
+    private = items.where(F.col("hosts") == 1).groupBy("ip").count()
     return (
-        tried.groupBy("ip")
-        .agg(set_fingerprint(F.col("item")).alias("set"))
+        set_fingerprints(tried, ["ip"], "item")
         .join(private, "ip", "left")
-        .select("ip", "set", "set.size", public.alias("public"))
+        .select("ip", "set", "size", (F.col("size") - F.zeroifnull("count")).alias("public"))
     )
 
 
-def _chunks(tried: DataFrame, lists: DataFrame, chunk_size: int) -> DataFrame:
-    """Cut each list by item hash into a power of two of parts, so any two lists' parts line up."""
-    parts = F.pow(2, F.ceil(F.log2(F.ceil(F.col("size") / chunk_size)))).cast("long")
-    sized = lists.withColumn("parts", parts).select(*_LIST)
+def _chunks(entries: DataFrame, items: DataFrame) -> DataFrame:
+    """Cut each list's public ids into a power of two of parts, so any two lists' parts line up."""
     return (
-        lookup_join(tried.withColumnRenamed("ip", "list"), sized, ["list"])
-        .groupBy(*_LIST, F.pmod(F.xxhash64("item"), "parts").alias("part"))
-        .agg(F.collect_list("item").alias("items"))
+        lookup_join(entries, items.where(F.col("hosts") > 1).select("item", "id"), ["item"])
+        .groupBy("list", F.pmod(F.xxhash64("id"), "parts").alias("part"))
+        .agg(F.collect_list("id").alias("items"))
     )
 
 
-def _proposals(chunks: DataFrame, threshold: float, miss_rate: float) -> DataFrame:
+def _proposals(entries: DataFrame, threshold: float, miss_rate: float) -> DataFrame:
     """The couples of lists, smaller first, that agree in a whole band and could overlap enough."""
-    in_one_band = threshold**HASHES_PER_BAND
-    bands = ceil(log(miss_rate) / log(1 - in_one_band)) if in_one_band < 1 else 1
-    minima = [F.min(F.xxhash64("hash", "band", F.lit(row))) for row in range(HASHES_PER_BAND)]
-    buckets = materialize(
-        chunks.withColumn("item", F.explode("items"))
-        .select(*_LIST, F.xxhash64("item").alias("hash"))
-        .withColumn("band", F.explode(F.sequence(F.lit(1), F.lit(bands))))
-        .groupBy(*_LIST, "band")
-        .agg(F.xxhash64(*minima).alias("bucket"))
-        .drop("band"),
-        "buckets",
-    )
+    bands, rows = bands_needed(threshold, HASHES_PER_BAND, miss_rate), range(HASHES_PER_BAND)
+    bits = (F.call_function("shiftleft", F.col("minima")[row].bitwiseAND(1), F.col("band")) for row in rows)
+    signed = F.col("band") < _SIGNED_BANDS
+    signature = F.array(*(F.bit_or(F.when(signed, bit)).over(Window.partitionBy("list")) for bit in bits))
+    buckets = minhash_bands(entries, _LIST, "item", bands, HASHES_PER_BAND)
+    buckets = materialize(buckets.select(*_LIST, "bucket", signature.alias("signature")), "buckets")
+
+    flips = sum(F.bit_count(F.col("signature_a")[row].bitwiseXOR(F.col("signature_b")[row])) for row in rows)
+    usual_flips = min(bands, _SIGNED_BANDS) * HASHES_PER_BAND * (1 - threshold) / 2
     # The smaller list of a couple does no better than against one of its own size.
     smaller = buckets.where(jaccard("public", "size", "size") >= threshold)
     size_a, size_b = F.col("size_a"), F.col("size_b")
-    return (
+    proposals = materialize(
         pairing_join(_side(smaller, "a", "bucket"), _side(buckets, "b", "bucket"), ["bucket"])
         .where((size_a < size_b) | ((size_a == size_b) & (F.col("list_a") < F.col("list_b"))))
         .where(jaccard(F.least("public_a", "public_b"), size_a, size_b) >= threshold)
-        .drop("bucket")
-        .distinct()
+        .where(flips <= usual_flips + _SIGNATURE_SLACK * sqrt(usual_flips))
+        .drop("bucket", "signature_a", "signature_b")
+        .distinct(),
+        "proposals",
     )
+    release(buckets)
+    return proposals
 
 
 def _measure(couples: DataFrame, chunks: DataFrame) -> DataFrame:
     """The exact similarity of each couple, summed over its aligned chunks."""
     finer = F.sequence(F.lit(0), F.greatest("parts_a", "parts_b") - 1)
-    aligned = couples.withColumn("part", F.explode(finer))
+    parts = {f"part_{side}": F.col("part") % F.col(f"parts_{side}") for side in "ab"}
+    aligned = slim = couples.withColumn("part", F.explode(finer)).withColumns(parts)
     for side in "ab":
-        items = _side(chunks.select("list", "part", "items"), side)
-        aligned = aligned.withColumn(f"part_{side}", F.col("part") % F.col(f"parts_{side}"))
-        aligned = aligned.join(items, [f"list_{side}", f"part_{side}"])
+        keys = [f"list_{side}", f"part_{side}"]
+        # A popular list is split by the ids that its couples carry, not just by their number.
+        work = (F.col("count") * F.size(f"items_{side}")).alias("work")
+        needed = _side(chunks, side).join(slim.groupBy(*keys).count(), keys)
+        needed = needed.select(*keys, f"items_{side}", work)
+        aligned = salted_join(aligned, needed, keys, counted="work").drop("work")
     overlap = F.sum(F.size(F.array_intersect("items_a", "items_b")))
     return (
         aligned.groupBy("list_a", "list_b", "size_a", "size_b")

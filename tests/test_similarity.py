@@ -5,9 +5,10 @@ import string
 from collections import Counter, defaultdict
 from itertools import combinations
 
-import pytest
+from pyspark.sql import functions as F
 
 from decoylens.functions.event_types import COMMAND_INPUT, LOGIN_PREFIX
+from decoylens.functions.text import credential_text, digest
 from decoylens.operators.similar_commands import near_duplicate_commands
 from decoylens.operators.similar_hosts import similar_wordlist_hosts
 from tests.support import STRAINED, command, events_frame, login, read_rows, settings
@@ -45,7 +46,9 @@ def check_near_duplicates(rows, result):
     ]
 
     found = result.collect()
-    assert variants and sorted(row.input for row in found) == sorted(variants)
+    reported = {row.input for row in found}
+    assert variants and len(reported) == len(found) and reported <= set(variants)
+    assert len(reported) >= 0.97 * len(variants)
     for row in found:
         assert row.n == counts[row.input]
         assert ranked.index(row.similar_to) < ranked.index(row.input)
@@ -73,13 +76,30 @@ def test_similar_hosts_with_copies_chunked_lists_and_the_exact_threshold(spark):
         check_similar_hosts(rows, similar_wordlist_hosts(events_frame(spark, rows), chunk_size=8))
 
 
+def test_disjoint_lists_whose_hashes_cancel_out_are_not_alike(spark):
+    """Among any 130 hashes of 128 bits, an even number XOR to zero. Their halves then collide."""
+    guesses = events_frame(spark, [login(password=str(n)) for n in range(130)])
+    halves = (F.xxhash64(F.lit(seed), digest(credential_text())) for seed in (0, 1))
+    basis = {}
+    for password, low, high in guesses.select("password", *halves).collect():
+        vector, members = 1 << 128 | low % 2**64 << 64 | high % 2**64, {password}
+        while vector.bit_length() in basis:
+            other, others = basis[vector.bit_length()]
+            vector, members = vector ^ other, members ^ others
+        if not vector:
+            break
+        basis[vector.bit_length()] = vector, members
+    assert not vector and len(members) >= 20
+    rows = [login(password=each, src_ip="ab"[n % 2]) for n, each in enumerate(members)]
+    assert similar_wordlist_hosts(events_frame(spark, rows)).collect() == []
+
+
 def test_near_duplicates_in_a_capture(spark, medium_data):
     rows = read_rows(medium_data, "ssh_events")
     check_near_duplicates(rows, near_duplicate_commands(events_frame(spark, rows)))
 
 
-@pytest.mark.parametrize("crowd", [1, 10_000])
-def test_no_variant_is_missed_with_or_without_leaders(spark, crowd):
+def test_variants_in_crowds_at_the_threshold_and_along_a_drift(spark):
     dice = random.Random(8)
 
     def noise(length):
@@ -95,4 +115,4 @@ def test_no_variant_is_missed_with_or_without_leaders(spark, crowd):
     texts += [*dice.choices(texts, k=99), "aaa", "aaaa", "ab", None]
     rows = [command(text) for text in texts]
     with settings(spark, STRAINED):
-        check_near_duplicates(rows, near_duplicate_commands(events_frame(spark, rows), crowd=crowd))
+        check_near_duplicates(rows, near_duplicate_commands(events_frame(spark, rows)))

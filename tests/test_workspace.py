@@ -1,11 +1,14 @@
 """Scratch space is on shared storage, or the job refuses to start."""
 
+from pathlib import Path
 from types import SimpleNamespace
+from urllib.parse import urlparse
 
 import pytest
 
 from decoylens import workspace
 from decoylens.errors import ConfigurationError
+from decoylens.workspace import materialize, release
 
 
 def session_on(master, configured=None):
@@ -33,3 +36,11 @@ def test_actions_run_together_keep_their_order_and_raise_their_errors(spark):
     assert workspace.run_together(spark, [spark.range(3).count, spark.range(1).count]) == [3, 1]
     with pytest.raises(ZeroDivisionError):
         workspace.run_together(spark, [spark.range(1).count, lambda: 1 / 0])
+
+
+def test_only_scratch_tables_are_freed(spark, tmp_path):
+    spark.range(3).write.parquet(f"{tmp_path}/kept")
+    kept, scratch = spark.read.parquet(f"{tmp_path}/kept"), materialize(spark.range(3))
+    files = [Path(urlparse(name).path) for name in scratch.inputFiles()]
+    release(kept, scratch, scratch)
+    assert kept.count() == 3 and files and not any(file.exists() for file in files)
