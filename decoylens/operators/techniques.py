@@ -1,26 +1,20 @@
 """ATT&CK techniques and attack phases in commands, by a table of regular expressions."""
 
 from collections.abc import Sequence
-from functools import reduce
 from itertools import groupby
-from operator import or_
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from decoylens.errors import ConfigurationError
 from decoylens.functions.columns import computed_once
 from decoylens.functions.event_types import is_command
-from decoylens.functions.text import contains_pattern
+from decoylens.functions.text import contains_pattern, digest
 from decoylens.functions.times import MINUTE, period_start
 from decoylens.operators.events import commands, having, timed, with_time
 
 RECON, SANDBOX, PAYLOAD = PHASES = ("recon", "sandbox", "payload")
 
-# Rules become part of the query plan, so they are configuration, not data.
-MAX_RULES = 1_000
-
 # The texts that are tagged ahead and broadcast: at most 32 MiB together.
 _COMMON_TEXTS = 2_048
 _COMMON_TEXT_BYTES = 16 * 1024
@@ -49,11 +43,11 @@ DEFAULT_RULES = (
 
 
 def collect_rules(table: DataFrame) -> list[Rule]:
-    """The rules of a table with the columns ``technique, phase, pattern``."""
-    rows = table.select(*Rule._fields).take(MAX_RULES + 1)
-    if len(rows) > MAX_RULES:
-        raise ConfigurationError(f"A rule table may hold at most {MAX_RULES} rules.")
-    return [Rule(*row) for row in rows]
+    """All rules of a table with the columns ``technique, phase, pattern``.
+
+    Rules are configuration, not data: each pattern is compiled once, as part of the query plan.
+    """
+    return [Rule(*row) for row in table.select(*Rule._fields).collect()]
 
 
 def payload_rules(rules: Sequence[Rule]) -> list[Rule]:
@@ -65,7 +59,7 @@ def tags_of(text: Column, rules: Sequence[Rule]) -> Column:
     """The distinct pairs of technique and phase whose rules match a text."""
     tags = [
         F.when(
-            reduce(or_, (contains_pattern(text, rule.pattern) for rule in group)),
+            _any_of([contains_pattern(text, rule.pattern) for rule in group]),
             F.struct(F.lit(technique), F.lit(phase)),
         )
         for (technique, phase), group in groupby(sorted(rules), key=lambda rule: rule[:2])
@@ -80,15 +74,17 @@ def with_tags(events: DataFrame, rules: Sequence[Rule]) -> DataFrame:
     matched once and looked up; every other text is matched where it stands.
     """
     tags = tags_of(F.col("_text"), rules)
-    common = (
+    weighed = (
         commands(events)
         .where(F.octet_length("input") <= _COMMON_TEXT_BYTES)
         .groupBy(F.col("input").alias("_text"))
         .agg(F.sum(F.octet_length("input")).alias("bytes"))
-        .orderBy(F.desc("bytes"), "_text")
-        .limit(_COMMON_TEXTS)
-        .select("_text", tags.alias("_known"))
+        .select("_text", F.struct("bytes", digest("_text").alias("digest")).alias("weight"))
     )
+    # Only weights are ranked in one task; the texts stay where they are until they are chosen.
+    heaviest = weighed.select("weight").orderBy(F.desc("weight")).limit(_COMMON_TEXTS)
+    common = weighed.where(F.col("weight") >= heaviest.agg(F.min("weight")).scalar())
+    common = common.select("_text", tags.alias("_known"))
     return (
         events.withColumn("_text", F.when(is_command(), F.col("input")))
         .join(F.broadcast(common), "_text", "left")
@@ -170,6 +166,12 @@ def kill_chains(steps: DataFrame, segment: int = MINUTE) -> DataFrame:
     )
 
 
+def _any_of(conditions: Sequence[Column]) -> Column:
+    """A balanced OR, which stays shallow however many rules share a technique."""
+    half = len(conditions) // 2
+    return _any_of(conditions[:half]) | _any_of(conditions[half:]) if half else conditions[0]
+
+
 def _matching_commands(events: DataFrame, rules: Sequence[Rule]) -> DataFrame:
     return with_tags(commands(events, "input"), rules).where(is_tagged())
 

@@ -36,7 +36,8 @@ def test_lines_and_times_are_parsed_once_although_they_are_filtered_on(plan):
 
 def test_tagging_shuffles_only_the_distinct_texts(plan):
     text = plan(behaviour.tag_techniques)
-    assert re.findall(r"Exchange hashpartitioning\((\w+)#", text) == ["input"]
+    assert set(re.findall(r"Exchange hashpartitioning\((\w+)#", text)) == {"input"}
+    assert re.search(r"TakeOrderedAndProject.*output=\[weight#\d+\]", text)
 
 
 @pytest.mark.parametrize(

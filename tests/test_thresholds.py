@@ -4,7 +4,6 @@ from fractions import Fraction
 
 import pytest
 
-from decoylens.errors import ConfigurationError
 from decoylens.operators import (
     guessing,
     hosts,
@@ -129,14 +128,6 @@ def test_the_default_rules_tell_a_hidden_loader_from_harmless_look_alikes(spark)
     assert_rows(tagged.select("input", "technique"), expected)
 
 
-def test_an_oversized_rule_table_is_refused(spark):
-    table = spark.range(techniques.MAX_RULES + 1).selectExpr(
-        "'T1' AS technique", "'recon' AS phase", "string(id) AS pattern"
-    )
-    with pytest.raises(ConfigurationError):
-        techniques.collect_rules(table)
-
-
 def test_a_text_too_long_to_be_tagged_ahead_is_still_matched_to_its_end(spark):
     rows = [command("x" * 50_000 + " uname"), command("uname")]
     tagged = techniques.tag_commands(events_frame(spark, rows), [techniques.Rule(*RULES[0])])
