@@ -1,7 +1,7 @@
 """Commands that serve one purpose despite different wording, and the rules that this suggests.
 
-A command shape is described by its own words and by the programs that usually run just before and
-after it, since commands that fill the same place in a script tend to do the same job.
+A command shape is described by its own words and by all programs that run just before and after
+it, since commands that fill the same place in a script tend to do the same job.
 """
 
 from collections.abc import Sequence
@@ -17,71 +17,94 @@ from decoylens.functions.text import ascii_lower, command_shape, digest
 from decoylens.functions.times import MINUTE, period_start
 from decoylens.models.training import fit_k_means, in_stable_order
 from decoylens.operators.events import commands, timed
-from decoylens.operators.rankings import rank_order
+from decoylens.operators.skew import lookup_join
 from decoylens.operators.techniques import Rule, tags_of
-from decoylens.workspace import materialize
+from decoylens.workspace import materialize, release
 
-_NEIGHBOURS_PER_SHAPE = 8
-_FEATURE_SLOTS = 2**10
+# A program's name, without its folder, at the start of a command or after a shell operator.
+_PROGRAM = r"(?:\A|[;|&(`\n])\s*+(?:[^\s;|&(`]*/)?([A-Za-z_](?:[\w-]*\w)?)(?![\w=-])"
+_WORD = r"(?<!\w)[A-Za-z_]{2,}(?!\w)"
 
 
-def learn_families(events: DataFrame, rules: Sequence[Rule], families: int = 24) -> DataFrame:
-    """Per command ``shape``: an ``example``, its ``commands``, its ``tags`` and its ``family``.
+def learn_families(
+    events: DataFrame, rules: Sequence[Rule], families: int = 24, slots: int = 2**14
+) -> DataFrame:
+    """Per command ``shape``: an ``example``, its ``commands``, ``hosts``, ``tags`` and ``family``.
 
-    K-means alone often splits one family while lumping two others together. It is therefore asked
-    for twice as many clusters, and the closest of those are merged.
+    Words and neighbours are each hashed into ``slots`` features. K-means alone often splits one
+    family while lumping two others together. It is therefore asked for twice as many clusters, and
+    the closest of those are merged.
     """
-    shapes = materialize(
-        _shapes(events, rules).join(_usual_neighbours(events), "id", "left"), "shapes"
-    )
-    described = ["shape", "example", "commands", "tags"]
+    steps = materialize(_steps(events), "steps")
+    shapes = _shapes(events, rules).join(_neighbours(steps, slots), "id", "left")
+    shapes = materialize(shapes, "shapes")
+    release(steps)
+    described = ["shape", "example", "commands", "hosts", "tags"]
     size = shapes.count()
     if not size:
         return shapes.select(*described, F.lit(0).alias("family"))
-    points = _vectors(shapes).withColumn("weight", F.sqrt("commands"))
+    points = _vectors(shapes, slots).withColumn("weight", F.sqrt("commands"))
     model = fit_k_means(in_stable_order(points, size, "id"), 2 * families, iterations=10)
     family = F.get(F.lit(_merge_closest(model.clusterCenters(), families)), "prediction")
-    return model.transform(points).select(*described, family.alias("family"))
+    return materialize(model.transform(points).select(*described, family.alias("family")), "families")
 
 
-def propose_rules(shapes: DataFrame, min_support: float = 0.25) -> DataFrame:
-    """Suggest for each untagged shape the commonest technique of its family.
+def propose_rules(
+    shapes: DataFrame, word_support: float = 0.3, family_support: float = 0.7, min_hosts: int = 3
+) -> DataFrame:
+    """Suggest a technique and a pattern for the untagged shapes that ``min_hosts`` hosts ran.
 
-    ``support`` is the share of the family's shapes that rules already give that technique, and
-    ``proposed_pattern`` matches the shape's program. Both are a starting point for an analyst.
+    The evidence is one of the shape's words, or else its family. ``support`` is the share of all
+    shapes with that evidence that rules give the technique, each weighing the root of its commands.
+    The pattern matches the word, or the shape's first program. Typos share no word with a tagged
+    command, and a family vouches only for shapes with a twentieth of its commands.
     """
-    sizes = shapes.groupBy("family").agg(F.count("*").alias("size"))
-    usual = (
-        shapes.select("family", F.explode("tags").alias("tag"))
-        .groupBy("family", "tag")
-        .count()
-        .join(sizes, "family")
-        .groupBy("family")
-        .agg(
-            most_frequent("tag", "count").alias("tag"),
-            F.max(F.col("count") / F.col("size")).alias("support"),
-        )
-        .where(F.col("support") >= min_support)
+    words = F.regexp_extract_all(F.regexp_replace("shape", r"://[^/\s]*", " "), F.lit(_WORD), 0)
+    by_word = _supported(shapes.withColumn("word", F.explode(F.array_distinct(words))), "word")
+    by_family = (
+        _supported(shapes, "family")
+        .where((F.col("support") >= family_support) & (20 * F.col("commands") >= F.col("total")))
+        .withColumn("word", F.get(_programs("example"), 0))
+    )
+    proposal = F.struct(
+        F.col("tag.technique").alias("proposed_technique"),
+        F.col("tag.phase").alias("proposed_phase"),
+        F.concat(F.lit(r"\b"), "word", F.lit(r"\b")).alias("proposed_pattern"),
+        "support",
     )
-    program = _program("example")
-    applies = (F.size("tags") == 0) & F.isnotnull("tag") & (program != "")
-    proposal = {
-        "proposed_technique": F.col("tag.technique"),
-        "proposed_phase": F.col("tag.phase"),
-        "proposed_pattern": F.concat(F.lit(r"\b"), program, F.lit(r"\b")),
-        "support": F.col("support"),
-    }
-    # One row per family at most.
-    return shapes.join(F.broadcast(usual), "family", "left").select(
-        "family",
-        "shape",
-        "example",
-        "commands",
-        F.array_distinct("tags.technique").alias("techniques"),
-        *(F.when(applies, value).alias(name) for name, value in proposal.items()),
+    best = (
+        by_word.where(F.col("support") >= word_support)
+        .withColumn("is_word", F.lit(True))
+        .unionByName(by_family, allowMissingColumns=True)
+        .where((F.size("tags") == 0) & (F.col("hosts") >= min_hosts) & F.isnotnull("word"))
+        .groupBy("shape")
+        .agg(F.max_by(proposal, F.struct("is_word", "support", "word")).alias("proposal"))
+    )
+    techniques = F.array_distinct("tags.technique").alias("techniques")
+    return shapes.join(best, "shape", "left").select(
+        "family", "shape", "example", "commands", techniques, "proposal.*"
     )
 
 
+def _supported(shapes: DataFrame, evidence: str) -> DataFrame:
+    """Add the weightiest ``tag`` of the shapes with the same evidence, and their ``total`` commands."""
+    weight = F.sum(F.sqrt("commands"))
+    totals = shapes.groupBy(evidence).agg(weight.alias("all"), F.sum("commands").alias("total"))
+    usual = (
+        shapes.groupBy(evidence, "tags")
+        .agg(weight.alias("weight"))
+        .withColumn("tag", F.explode("tags"))
+        .groupBy(evidence, "tag")
+        .agg(F.sum("weight").alias("weight"))
+        .join(totals, evidence)
+        # Rounded, since the last digits of a sum depend on the order of tasks.
+        .withColumn("support", F.round(F.col("weight") / F.col("all"), 4))
+        .groupBy(evidence, "total")
+        .agg(most_frequent("tag", "support").alias("tag"), F.max("support").alias("support"))
+    )
+    return lookup_join(shapes, materialize(usual, "support"), [evidence])
+
+
 def _merge_closest(centres: list[np.ndarray], families: int) -> list[int]:
     """A family number for each of a few dozen centres, by average-linkage merging."""
     distance = np.array([np.linalg.norm(centres - centre, axis=1) for centre in centres])
@@ -94,16 +117,17 @@ def _merge_closest(centres: list[np.ndarray], families: int) -> list[int]:
     return [family_of[number] for number in range(len(centres))]
 
 
-def _program(command: str) -> Column:
-    """The name of the first program in a command, without its folder."""
-    return F.regexp_extract(command, r"\A\s*(?:\S*/)?(\w(?:[\w-]*\w)?)", 1)
+def _programs(command: Column | str) -> Column:
+    """The names of all programs in a command."""
+    return F.array_distinct(F.regexp_extract_all(command, F.lit(_PROGRAM), 1))
 
 
 def _shapes(events: DataFrame, rules: Sequence[Rule]) -> DataFrame:
     tags = F.sort_array(F.array_distinct(F.flatten(F.collect_set(tags_of(F.col("input"), rules)))))
+    typed = commands(events, "input")
+    hosts = typed.select("input", "src_ip").distinct().groupBy(command_shape().alias("shape"))
     return (
-        commands(events, "input")
-        .groupBy("input")
+        typed.groupBy("input")
         .count()
         .groupBy(command_shape().alias("shape"))
         .agg(
@@ -111,47 +135,56 @@ def _shapes(events: DataFrame, rules: Sequence[Rule]) -> DataFrame:
             F.sum("count").alias("commands"),
             tags.alias("tags"),
         )
+        .join(hosts.agg(F.count_distinct("src_ip").alias("hosts")), "shape")
         .withColumn("id", digest("shape"))
     )
 
 
-def _usual_neighbours(events: DataFrame) -> DataFrame:
-    """The programs most often run next to each shape, within a session and clock minute."""
-    typed = (
-        timed(commands(events, "input", "session"))
-        .select("session", "ts", digest(command_shape()).alias("id"), _program("input").alias("by"))
-        .distinct()
+def _steps(events: DataFrame) -> DataFrame:
+    """Each session's commands, as a ``step`` that sorts by time."""
+    typed = timed(commands(events, "input", "session")).withColumn("shape", command_shape())
+    step = F.struct("ts", digest("shape").alias("id"), _programs("shape").alias("programs"))
+    segment = period_start("ts", MINUTE).alias("segment")
+    return typed.select("session", segment, step.alias("step")).distinct()
+
+
+def _neighbours(steps: DataFrame, slots: int) -> DataFrame:
+    """Per shape, the slots of all programs run next to it, repeated by the log of how often.
+
+    No task sorts a whole session. It is cut into segments of time, and the step before a segment's
+    first one is the last of the segment before.
+    """
+    in_segment = F.lag("step").over(Window.partitionBy("session", "segment").orderBy("step"))
+    across = F.lag("last").over(Window.partitionBy("session").orderBy("segment"))
+    ends = steps.groupBy("session", "segment").agg(
+        F.min("step").alias("step"), F.max("step").alias("last")
     )
-    in_order = Window.partitionBy("session", period_start("ts", MINUTE)).orderBy("ts", "id")
-    neighbours = F.array(
-        F.concat_ws(" ", F.lit("after"), F.lag("by").over(in_order)),
-        F.concat_ws(" ", F.lit("before"), F.lead("by").over(in_order)),
+    pairs = steps.select("step", in_segment.alias("previous")).union(ends.select("step", across))
+    sides = (
+        F.struct(F.col(own)["id"].alias("id"), F.col(other)["programs"].alias("programs"))
+        for own, other in [("step", "previous"), ("previous", "step")]
     )
-    commonest = Window.partitionBy("id").orderBy(*rank_order("count", ["neighbour"]))
+    repeated = F.array_repeat("slot", F.log2(F.col("count") + 1).cast("int"))
     return (
-        typed.withColumn("neighbours", neighbours)
-        .select("id", F.explode("neighbours").alias("neighbour"))
-        .groupBy("id", "neighbour")
+        pairs.select(F.posexplode(F.array(*sides)).alias("side", "view"))
+        .select("view.id", "side", F.explode("view.programs").alias("program"))
+        .groupBy("id", F.pmod(F.hash("side", "program"), F.lit(slots)).alias("slot"))
         .count()
-        .withColumn("nth", F.row_number().over(commonest))
-        .where(F.col("nth") <= _NEIGHBOURS_PER_SHAPE)
         .groupBy("id")
-        .agg(F.collect_list("neighbour").alias("neighbours"))
+        .agg(F.flatten(F.collect_list(repeated)).alias("neighbours"))
     )
 
 
-def _vectors(shapes: DataFrame) -> DataFrame:
+def _vectors(shapes: DataFrame, slots: int) -> DataFrame:
     """Add ``features``, in which wording and neighbours weigh the same."""
     without_links = F.regexp_replace(ascii_lower("shape"), r"://\S*", "")
+    words = F.regexp_extract_all(without_links, F.lit("[a-z]+|[|&;>]"), 0)
     shapes = shapes.withColumns(
-        {
-            "words": F.regexp_extract_all(without_links, F.lit("[a-z]+|[|&;>]"), 0),
-            "neighbours": F.coalesce("neighbours", F.array()),
-        }
+        {"words": F.array_distinct(words), "neighbours": F.coalesce("neighbours", F.array())}
     )
     for name in ("words", "neighbours"):
         counts, unit = f"{name}_counts", f"{name}_unit"
-        hasher = HashingTF(inputCol=name, outputCol=counts, numFeatures=_FEATURE_SLOTS, binary=True)
+        hasher = HashingTF(inputCol=name, outputCol=counts, numFeatures=slots)
         shapes = Normalizer(inputCol=counts, outputCol=unit).transform(hasher.transform(shapes))
     assembler = VectorAssembler(inputCols=["words_unit", "neighbours_unit"], outputCol="features")
     return assembler.transform(shapes)

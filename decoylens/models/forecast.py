@@ -25,21 +25,18 @@ def forecast_last_day(
         F.unix_date(utc_date("hour")).alias("day"), hour_of_day("hour").alias("clock"), "count"
     )
     first, target = counts.agg(F.min("day"), F.max("day")).fillna(0).first()
-    grid = _every_hour(counts, first, target)
-    history = grid.where(F.col("day") < target)
-
     cut = max(target - backtest_days, (first + target + 1) // 2)
     errors = (
-        _pooled_medians(history.where(F.col("day") < cut), [0, *reaches])
-        .join(history.where(F.col("day") >= cut), "clock")
+        _pooled_medians(_tally(counts, first, cut), [0, *reaches])
+        .join(_tally(counts, cut, target), "clock")
         .groupBy("reach")
-        .agg(F.sum(F.abs(F.col("level") - F.col("count"))).alias("error"))
+        .agg(F.sum(F.col("hours") * F.abs(F.col("level") - F.col("count"))).alias("error"))
     )
     best = errors.orderBy("error", "reach").first()
     reach = best.reach if best else 0
 
     levels = (
-        _pooled_medians(history, sorted({0, reach}))
+        _pooled_medians(_tally(counts, first, target), sorted({0, reach}))
         .groupBy("clock")
         .agg(
             F.max_by("level", "reach").alias("forecast"),
@@ -48,7 +45,7 @@ def forecast_last_day(
     )
     start = F.timestamp_micros(F.col("clock").cast("long") * HOUR + target * DAY)
     return (
-        grid.where(F.col("day") == target)
+        _tally(counts, target, target + 1)
         .join(levels, "clock")
         .select(start.alias("hour"), F.col("count").alias("actual"), "forecast", "baseline")
     )
@@ -64,18 +61,27 @@ def forecast_errors(forecast: DataFrame) -> DataFrame:
     )
 
 
-def _every_hour(counts: DataFrame, first_day: int, last_day: int) -> DataFrame:
-    hours = counts.sparkSession.range(first_day * 24, (last_day + 1) * 24).select(
-        F.floor(F.col("id") / 24).alias("day"), F.pmod("id", F.lit(24)).alias("clock")
+def _tally(counts: DataFrame, first_day: int, stop_day: int) -> DataFrame:
+    """``clock, count, hours``: how often each hour of the day had each count in a range of days.
+
+    Empty hours are counted, not listed, so a stray timestamp in a far year costs nothing.
+    """
+    seen = counts.where((F.col("day") >= first_day) & (F.col("day") < stop_day))
+    clocks = counts.sparkSession.range(24, numPartitions=1).toDF("clock")
+    empty = (
+        clocks.unionByName(seen, allowMissingColumns=True)
+        .groupBy("clock")
+        .agg(F.lit(0).alias("count"), (stop_day - first_day - F.count("day")).alias("hours"))
     )
-    return hours.join(counts, ["day", "clock"], "left").fillna(0)
+    busy = seen.groupBy("clock", "count").agg(F.count("*").alias("hours"))
+    return busy.unionByName(empty.where(F.col("hours") > 0))
 
 
-def _pooled_medians(days: DataFrame, reaches: Sequence[int]) -> DataFrame:
+def _pooled_medians(tally: DataFrame, reaches: Sequence[int]) -> DataFrame:
     """``reach, clock, level``: the median count of the hours within ``reach`` of each hour."""
     return (
-        days.withColumn("reach", F.explode(F.lit(list(reaches))))
+        tally.withColumn("reach", F.explode(F.lit(list(reaches))))
         .withColumn("step", F.explode(F.sequence(-F.col("reach"), "reach")))
         .groupBy("reach", F.pmod(F.col("clock") + F.col("step"), F.lit(24)).alias("clock"))
-        .agg(F.median("count").alias("level"))
+        .agg(F.percentile("count", 0.5, F.col("hours")).alias("level"))
     )

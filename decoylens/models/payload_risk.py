@@ -4,7 +4,7 @@ from collections.abc import Sequence
 
 from pyspark.ml import PipelineModel
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import FeatureHasher
+from pyspark.ml.feature import FeatureHasher, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -22,7 +22,12 @@ EVIDENCE = ["hassh", "version", "src_ip", "subnet", "username", "password", "log
 RISK_DIGITS = 4
 UNKNOWN_RISK = 0.5
 
-_MAX_FEATURE_SLOTS = 2**18
+# Evidence is hashed into two blocks of fixed width, so that the endless addresses and passwords
+# never share a weight with the few client tools.
+_TOOL_FIELDS = ["hassh", "version"]
+_ORIGIN_FIELDS = ["src_ip", "subnet", "username", "password"]
+TOOL_SLOTS = 2**12
+ORIGIN_SLOTS = 2**18
 
 
 def opened_sessions(events: DataFrame, rules: Sequence[Rule]) -> DataFrame:
@@ -56,21 +61,29 @@ def opened_sessions(events: DataFrame, rules: Sequence[Rule]) -> DataFrame:
     )
 
 
-def train(sessions: DataFrame) -> PipelineModel | None:
-    """A logistic regression on the training sessions' hashed evidence, or nothing without any."""
+def train(
+    sessions: DataFrame, tool_slots: int = TOOL_SLOTS, origin_slots: int = ORIGIN_SLOTS
+) -> PipelineModel | None:
+    """A logistic regression on the training sessions' hashed evidence, or nothing without any.
+
+    The model has one weight per slot at every size of data; widen the blocks for a large fleet.
+    """
     examples = sessions.where(F.col("split") == TRAIN)
     size = examples.count()
     if not size:
         return None
-    slots = min(2 ** (len(EVIDENCE) * size).bit_length(), _MAX_FEATURE_SLOTS)
-    hasher = FeatureHasher(inputCols=EVIDENCE, outputCol="features", numFeatures=slots)
-    examples = hasher.transform(in_stable_order(examples, size, "session"))
+    encoders = [
+        FeatureHasher(inputCols=_TOOL_FIELDS, outputCol="tool", numFeatures=tool_slots),
+        FeatureHasher(inputCols=_ORIGIN_FIELDS, outputCol="origin", numFeatures=origin_slots),
+        VectorAssembler(inputCols=["log_failures", "tool", "origin"], outputCol="features"),
+    ]
+    examples = PipelineModel(encoders).transform(in_stable_order(examples, size, "session"))
     # A penalty of 1/size is a unit normal prior on each weight: rare values count for little.
     learner = LogisticRegression(
         family="binomial", regParam=1 / size, standardization=False, maxIter=30, tol=1e-4
     )
     regression = learner.fit(examples.withColumn("label", F.col("delivered").cast("double")))
-    return PipelineModel([hasher, regression])
+    return PipelineModel([*encoders, regression])
 
 
 def predict(sessions: DataFrame, model: PipelineModel | None) -> DataFrame:

@@ -188,3 +188,27 @@ def test_families_cover_every_command_and_proposals_match_their_example(spark, e
     assert proposals
     for shape in proposals:
         assert not shape.techniques and re.search(shape.proposed_pattern, shape.example, re.ASCII)
+
+
+def test_the_commands_of_a_withheld_rule_are_recovered_and_no_typo_is_a_payload(spark, data_root):
+    data = str(data_root / "sf0.1")
+    rules = load_rules(spark, data)
+    (withheld,) = (rule for rule in rules if "/proc/" in rule.pattern)
+    rules.remove(withheld)
+    families = command_families.learn_families(load_events(spark, data), rules)
+    untagged = command_families.propose_rules(families).where(F.size("techniques") == 0).collect()
+
+    tally = Counter()
+    for shape in untagged:
+        wanted = bool(re.search(withheld.pattern, shape.example))
+        tally[wanted, shape.proposed_technique == withheld.technique] += shape.commands
+        if shape.proposed_phase == "payload":
+            assert re.search("://|/tmp/", shape.example)
+    assert tally[True, True] / (tally[True, True] + tally[False, True]) >= 0.8
+    assert tally[True, True] / (tally[True, True] + tally[True, False]) >= 0.9
+
+
+def test_a_stray_timestamp_in_a_far_year_makes_every_median_zero(spark, tmp_path):
+    rows = [event(), event(timestamp=stamp(days=1)), event(timestamp="9999-01-01T05:00:00Z")]
+    hours = learning.forecast_traffic(events_frame(spark, rows), str(tmp_path))
+    assert_rows(hours.select("actual", "forecast"), [(1, 0.0), *[(0, 0.0)] * 23])
