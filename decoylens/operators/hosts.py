@@ -31,11 +31,11 @@ def by_address(events: DataFrame) -> DataFrame:
     return having(events, "src_ip").withColumnRenamed("src_ip", "ip")
 
 
-def address_totals(events: DataFrame) -> DataFrame:
+def address_totals(events: DataFrame, *by: str) -> DataFrame:
     """``ip, count, first_seen, last_seen``: totals that can be added to those of other events."""
     return (
         with_time(by_address(events))
-        .groupBy("ip")
+        .groupBy(*by, "ip")
         .agg(F.count("*").alias("count"), *first_and_last_seen())
     )
 

@@ -12,15 +12,16 @@ from decoylens.operators.events import with_date
 from decoylens.operators.hosts import address_totals
 from decoylens.operators.parsing import parse_events
 from decoylens.operators.shipments import latest_shipments, lines_of
+from decoylens.operators.skew import lookup_join
 from decoylens.operators.timeline import hourly_arrivals
-from decoylens.schemas import BINARY, DATE, LONG, STRING, TIMESTAMP, columns
-from decoylens.sources import tables
+from decoylens.schemas import BINARY, DATE, LONG, STRING, TIMESTAMP, columns, joined
+from decoylens.sources import filesystem, tables
 from decoylens.sources.snapshots import Snapshots
-from decoylens.workspace import materialize
+from decoylens.workspace import materialize, release
 
-_TOTALS = columns(
-    ip=STRING, count=LONG, first_seen=TIMESTAMP, last_seen=TIMESTAMP, starting_count=LONG
-)
+_COUNTS = columns(ip=STRING, count=LONG, first_seen=TIMESTAMP, last_seen=TIMESTAMP)
+_TOTALS = joined(_COUNTS, columns(starting_count=LONG))
+_SHARES = joined(_TOTALS, columns(sensor=STRING, shipped_at=TIMESTAMP, version=LONG))
 _APPLIED = columns(sensor=STRING, ship_date=DATE, shipped_at=TIMESTAMP)
 _HOURLY = columns(hour=TIMESTAMP, first_count=LONG, late=LONG, count=LONG, event_date=DATE)
 _SKETCHES = columns(ip_sketch=BINARY, session_sketch=BINARY, day=DATE)
@@ -29,48 +30,51 @@ _SKETCHES = columns(ip_sketch=BINARY, session_sketch=BINARY, day=DATE)
 class AddressTotals:
     """Events per address, updated one or more shipping dates at a time.
 
-    The totals and the list of applied dates are committed together, so a date is counted exactly
-    once whenever a run stops and however often it is repeated.
+    The totals and the list of applied shipments are committed together, so a date is counted
+    exactly once whenever a run stops and however often it is repeated. Each shipment's share of
+    the totals is kept too, so that a later shipment of the same date can replace it.
     """
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         self._store = Snapshots(spark, path)
+        self._shares = filesystem.join(path, "shares")
 
     def start(self, events: DataFrame) -> None:
         """Store the totals of the events so far, unless the table already exists."""
         if self._store.version() < 0:
             totals = address_totals(events).withColumn("starting_count", F.col("count"))
             no_dates = tables.empty(events.sparkSession, _APPLIED)
-            self._store.commit({"totals": totals, "applied": no_dates})
+            self._store.commit({"totals": self._keep_shares(totals), "applied": no_dates})
 
     def apply(self, lines: DataFrame) -> list[date]:
-        """Add each sensor's last shipment of each date not applied yet; return those dates.
+        """Count each sensor's last shipment of each date; return the dates that this changed.
 
-        A sensor may come late for a date. Once its shipment is applied, though, a second one of
-        the same date is not, so pass a date only when it is over.
+        A sensor may come late for a date, or ship it again. A later shipment replaces the applied
+        one, and an earlier one is ignored. No older event is read either way.
         """
-        applied = self.applied()
-        pending = latest_shipments(lines).join(applied, ["sensor", "ship_date"], "anti")
-        pending = materialize(pending, "pending")
-        dates = sorted(row.ship_date for row in pending.select("ship_date").distinct().collect())
+        day, applied = ["sensor", "ship_date"], self.applied()
+        pending = materialize(
+            latest_shipments(lines)
+            .join(applied.withColumnRenamed("shipped_at", "replaces"), day, "left")
+            .where(F.isnull("replaces") | (F.col("replaces") < F.col("shipped_at"))),
+            "pending",
+        )
+        replacing = dict(pending.groupBy("ship_date").agg(F.count("replaces")).collect())
+        dates = sorted(replacing)
         if not dates:
             return dates
         # The plain comparison lets the scan skip older shipments unread.
         is_recent = F.col("shipped_at") >= datetime.combine(dates[0], time(), UTC)
-        shipped = lines_of(lines.where(is_recent), pending)
-        added = address_totals(parse_events(shipped, ["src_ip", "timestamp"]))
-        totals = (
-            self._store.read("totals", _TOTALS)
-            .unionByName(added, allowMissingColumns=True)
-            .groupBy("ip")
-            .agg(
-                F.sum("count").alias("count"),
-                F.min("first_seen").alias("first_seen"),
-                F.max("last_seen").alias("last_seen"),
-                total("starting_count").alias("starting_count"),
-            )
-        )
-        self._store.commit({"totals": totals, "applied": applied.union(pending)})
+        events = parse_events(lines_of(lines.where(is_recent), pending), ["src_ip", "timestamp"])
+        added = self._keep_shares(address_totals(events, "sensor", "shipped_at"))
+
+        staying, totals = applied.join(pending, day, "anti"), self._store.read("totals", _TOTALS)
+        if any(replacing.values()):
+            replaced = pending.select("sensor", F.col("replaces").alias("shipped_at"))
+            totals = self._without(totals, replaced, staying)
+        totals = _summed(totals.unionByName(added, allowMissingColumns=True))
+        self._store.commit({"totals": totals, "applied": staying.union(pending.drop("replaces"))})
+        release(pending)
         return dates
 
     def applied(self) -> DataFrame:
@@ -87,6 +91,18 @@ class AddressTotals:
         totals = self._store.read("totals", _TOTALS)
         return totals.withColumn("change", change).drop("starting_count")
 
+    def _keep_shares(self, shares: DataFrame) -> DataFrame:
+        """Store the shares of the coming commit, in place of any that a stopped run left."""
+        return tables.save_table(shares, self._shares, f"version={self._store.version() + 1}")
+
+    def _without(self, totals: DataFrame, replaced: DataFrame, staying: DataFrame) -> DataFrame:
+        """A first or last time cannot be subtracted, so the addresses concerned are summed anew."""
+        shares = tables.read_table(totals.sparkSession, self._shares, _SHARES)
+        concerned = materialize(lines_of(shares, replaced).select("ip").distinct(), "concerned")
+        theirs = lookup_join(shares, concerned, ["ip"], "semi")
+        remaining = theirs.where(F.col("version") == 0).unionByName(lines_of(theirs, staying))
+        return totals.join(concerned, "ip", "anti").unionByName(remaining.select(*_TOTALS.names))
+
 
 def publish_hourly(events: DataFrame, table: str) -> None:
     """Publish the hours of the dates in ``events``, in folders by event date."""
@@ -120,5 +136,14 @@ def store_daily_sketches(events: DataFrame, table: str) -> DataFrame:
     return tables.read_table(events.sparkSession, table, _SKETCHES)
 
 
+def _summed(shares: DataFrame) -> DataFrame:
+    return shares.groupBy("ip").agg(
+        F.sum("count").alias("count"),
+        F.min("first_seen").alias("first_seen"),
+        F.max("last_seen").alias("last_seen"),
+        total("starting_count").alias("starting_count"),
+    )
+
+
 def _dated_hours(events: DataFrame) -> DataFrame:
     return hourly_arrivals(events).withColumn("event_date", utc_date("hour"))
