@@ -1,6 +1,6 @@
 """What the sensors delivered: superseded and repeated shipments, defects and silences."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from decoylens.functions.addresses import is_ipv4
@@ -56,23 +56,18 @@ def collapse_copies(events: DataFrame) -> DataFrame:
     )
 
 
+def event_digest() -> Column:
+    """32 bytes that are equal exactly for copies of an event; null equals only null."""
+    return digest(F.to_json(F.array(*(F.col(name).cast("string") for name in EVENT_IDENTITY))))
+
+
 def missing_events(incoming: DataFrame, held: DataFrame) -> DataFrame:
-    """Each distinct incoming event that ``held`` lacks, once, with its first ``ship_date``.
+    """The distinct, stored ``incoming`` events whose ``digest`` is not among the ``held`` ones.
 
-    One aggregation over both sides does the work of a distinct and an anti-join, treats null as
-    equal to null and collapses floods of copies on either side before the shuffle.
+    The held digests are first cut down to those that arrive, so no held event is ever shuffled.
     """
-    new, old = (
-        side.select(*EVENT_IDENTITY, "ship_date", F.lit(is_held).alias("held"))
-        for side, is_held in ((incoming, False), (held, True))
-    )
-    return (
-        new.unionByName(old)
-        .groupBy(*EVENT_IDENTITY)
-        .agg(F.min("ship_date").alias("ship_date"), F.max("held").alias("held"))
-        .where(~F.col("held"))
-        .drop("held")
-    )
+    known = lookup_join(held, incoming.select("digest"), ["digest"], "semi").distinct()
+    return incoming.join(known, "digest", "anti")
 
 
 def quality_report(events: DataFrame) -> DataFrame:

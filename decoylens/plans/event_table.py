@@ -8,16 +8,17 @@ from decoylens.functions.json_text import is_blank
 from decoylens.functions.times import utc_date
 from decoylens.operators.events import with_date
 from decoylens.operators.parsing import parse_events, parse_lines
-from decoylens.operators.shipments import collapse_copies, missing_events
-from decoylens.schemas import DATE, EVENT, INPUT_TABLES, STRING, TIMESTAMP, columns, joined
+from decoylens.operators.shipments import collapse_copies, event_digest, missing_events
+from decoylens.schemas import BINARY, DATE, EVENT, INPUT_TABLES, STRING, TIMESTAMP, columns, joined
 from decoylens.sources import filesystem, tables
-from decoylens.workspace import materialize
+from decoylens.workspace import materialize, release
 
 LINE_KEY = ["sensor", "shipped_at", "line_no"]
 
 _TIMES = columns(ts=TIMESTAMP, event_date=DATE)
 _LOADED = joined(INPUT_TABLES["log_lines"], EVENT, _TIMES, columns(kind=STRING))
 _STORED = joined(INPUT_TABLES["ssh_events"], _TIMES)
+_DIGESTED = joined(_STORED, columns(digest=BINARY))
 
 _EVENTS, _QUARANTINE = "events", "quarantine"
 
@@ -66,34 +67,36 @@ def stored_events(spark: SparkSession, table: str) -> DataFrame:
     return tables.read_or_empty(spark, table, _STORED)
 
 
-def insert_missing(incoming: DataFrame, table: str) -> None:
-    """Append each distinct incoming event that the table lacks. ``incoming`` is read twice.
+def insert_missing(incoming: DataFrame, table: str) -> DataFrame:
+    """Append each distinct incoming event that the table lacks; return those as a scratch table.
 
-    Copies of an event share its date, so only the dates that arrive are compared. The table itself
-    is the record of what was inserted, so a stopped run is simply run again.
+    Copies of an event share its date, so only the digests of the dates that arrive are read. The
+    table itself is the record of what was inserted, so a stopped run is simply run again.
     """
-    stored = stored_events(incoming.sparkSession, table)
-    held = tables.partitions_touched(stored, with_date(incoming), "event_date")
-    tables.append_rows(_as_stored(missing_events(incoming, held)), table, "event_date")
+    arrived = materialize(_as_stored(collapse_copies(incoming)), "incoming")
+    if filesystem.exists(incoming.sparkSession, table):
+        new = materialize(missing_events(arrived, _held_digests(arrived, table)), "missing")
+        release(arrived)
+    else:
+        new = arrived
+    tables.append_rows(new.select(*_DIGESTED.names), table, "event_date")
+    return new
 
 
 def merge_lines(lines: DataFrame, table: str) -> DataFrame:
     """Insert the new events among shipped or archived lines; count rows per sensor and date."""
-    spark, keys = lines.sparkSession, ["sensor", "ship_date"]
+    keys = ["sensor", "ship_date"]
 
-    def row_counts(name: str) -> DataFrame:
-        return stored_events(spark, table).groupBy(*keys).agg(F.count("*").alias(name))
+    def row_counts(events: DataFrame, name: str) -> DataFrame:
+        return materialize(events.groupBy(*keys).agg(F.count("*").alias(name)), name)
 
-    before = materialize(row_counts("existing"), "row-counts")
+    existing = row_counts(stored_events(lines.sparkSession, table), "existing")
     if "ship_date" not in lines.columns:
         lines = lines.withColumn("ship_date", utc_date("shipped_at"))
-    insert_missing(materialize(_as_stored(parse_events(lines)), "incoming"), table)
-    return (
-        row_counts("total")
-        .join(before, keys, "left")
-        .fillna(0)
-        .select(*keys, "existing", (F.col("total") - F.col("existing")).alias("inserted"), "total")
-    )
+    new = insert_missing(parse_events(lines), table)
+    counts = existing.join(row_counts(new, "inserted"), keys, "full").fillna(0)
+    release(new)
+    return counts.withColumn("total", F.col("existing") + F.col("inserted"))
 
 
 def compact(spark: SparkSession, source: str, target: str) -> DataFrame:
@@ -119,4 +122,12 @@ def compact(spark: SparkSession, source: str, target: str) -> DataFrame:
 
 
 def _as_stored(events: DataFrame) -> DataFrame:
-    return with_date(events).select(*_STORED.names)
+    return with_date(events).select(*_STORED.names, event_digest().alias("digest"))
+
+
+def _held_digests(arrived: DataFrame, table: str) -> DataFrame:
+    stored = tables.read_table(arrived.sparkSession, table, _DIGESTED)
+    held = tables.partitions_touched(stored, arrived, "event_date")
+    # Other writers store no digest. Parquet's null counts let this scan skip the files that do.
+    computed = held.where(F.isnull("digest")).select(event_digest())
+    return held.where(F.isnotnull("digest")).select("digest").union(computed)

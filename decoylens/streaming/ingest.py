@@ -9,6 +9,7 @@ from decoylens.operators.events import with_date
 from decoylens.operators.parsing import parse_events
 from decoylens.plans.event_table import insert_missing
 from decoylens.streaming.target import StreamTarget
+from decoylens.workspace import release
 
 
 def ingest_lines(landed: DataFrame, target: StreamTarget) -> StreamingQuery:
@@ -22,6 +23,6 @@ def deduplicate_events(events: DataFrame, target: StreamTarget) -> StreamingQuer
     """Append each distinct event once, however late a copy of it comes.
 
     No watermark may forget an event, so Spark's own deduplication would keep a second copy of the
-    whole history as state. Here the table is the memory, and a batch reads only its own dates.
+    whole history as state. Here the table is the memory; a batch reads only its dates' digests.
     """
-    return target.each_batch(events, lambda batch, _: insert_missing(batch, target.table))
+    return target.each_batch(events, lambda batch, _: release(insert_missing(batch, target.table)))
