@@ -10,7 +10,9 @@ from typing import Literal
 from pyspark.sql import DataFrame, SparkSession
 
 from decoylens.errors import ConfigurationError
+from decoylens.operators.locations import response_locations
 from decoylens.operators.parsing import parse_events
+from decoylens.operators.techniques import DEFAULT_RULES
 from decoylens.plans import (
     enrichment,
     event_table,
@@ -23,14 +25,15 @@ from decoylens.plans import (
 )
 from decoylens.plans import gold as gold_layer
 from decoylens.plans.dashboard import Dashboard
+from decoylens.plans.purge import PRIVATE_NETWORKS, purge_networks
 from decoylens.plans.refresh import daily_refresh
 from decoylens.queries.catalog import all_queries
 from decoylens.queries.common import load_locations, load_rules, stream_events
+from decoylens.schemas import INPUT_TABLES
 from decoylens.sources import filesystem, raw_logs, tables
-from decoylens.sources.published import GOLD_STATS
 from decoylens.sources.tables import read_input
-from decoylens.streaming import alerts, ingest, totals
-from decoylens.streaming.target import StreamTarget, await_all
+from decoylens.streaming import alerts, closed_hours, ingest, totals
+from decoylens.streaming.target import StreamTarget
 
 Reports = dict[str, DataFrame]
 
@@ -63,10 +66,32 @@ def sql(
     return exploration.run_sql(parse_events(raw_logs.read_lines(spark, logs)), statement, view)
 
 
-def build_gold(spark: SparkSession, logs: str, gold: str) -> DataFrame:
-    """Publish the gold tables and headline figures of raw logs."""
-    gold_layer.build_gold(spark, logs, gold)
-    return GOLD_STATS.read(spark, gold)
+def build_gold(spark: SparkSession, logs: str, gold: str, responses: str | None = None) -> DataFrame:
+    """Release the gold layer of raw logs; with saved --responses, geolocated in the same release."""
+    locations = response_locations(read_input(spark, responses, "geo_batches")) if responses else None
+    return gold_layer.build_gold(spark, logs, gold, locations)
+
+
+def findings(spark: SparkSession, data_dir: str, gold: str) -> DataFrame:
+    """Add the dashboard's findings and top attackers to the gold layer."""
+    events, lookups = tables.load_events(spark, data_dir), tables.load(spark, data_dir, "geo_lookups")
+    gold_layer.publish_findings(events, lookups, load_rules(spark, data_dir), gold)
+    return Dashboard(spark, gold).findings()
+
+
+def purge(
+    spark: SparkSession, events: str, gold: str, networks: str = ",".join(PRIVATE_NETWORKS)
+) -> DataFrame:
+    """Erase the connections from your own comma-separated --networks from events and gold."""
+    return purge_networks(spark, events, gold, networks.split(","))
+
+
+def default_rules(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Start a data folder's technique rules with a built-in set; fail if it has some."""
+    rules = [(number, *rule) for number, rule in enumerate(DEFAULT_RULES, 1)]
+    table = spark.createDataFrame(rules, INPUT_TABLES["technique_rules"])
+    tables.create_table(table, tables.input_path(data_dir, "technique_rules"))
+    return table
 
 
 def enrich(spark: SparkSession, gold: str, source: str, ranges: bool = False) -> Reports:
@@ -217,8 +242,8 @@ def stream(
     jobs = {
         "distinct": lambda: ingest.deduplicate_events(events, target),
         "hourly": lambda: totals.keep_hourly_counts(events, target),
-        "closed-hours": lambda: totals.append_closed_hours(
-            stream_events(spark, data_dir, max_files=None), target
+        "closed-hours": lambda: closed_hours.append_closed_hours(
+            spark, tables.input_path(data_dir, "ssh_events"), target
         ),
         "countries": lambda: totals.keep_country_totals(
             events, load_locations(spark, data_dir), target
@@ -234,7 +259,7 @@ def stream_chains(
 ) -> None:
     """Keep a table of kill-chain alerts current; --every "1 minute" keeps it running."""
     events, rules = stream_events(spark, data_dir), load_rules(spark, data_dir)
-    await_all(*alerts.keep_kill_chain_alerts(events, rules, StreamTarget.under(folder, every)))
+    alerts.keep_kill_chain_alerts(events, rules, StreamTarget.under(folder, every)).awaitTermination()
 
 
 def query(spark: SparkSession, name: str, data_dir: str, output: str | None = None) -> DataFrame:

@@ -10,8 +10,10 @@ from decoylens.functions.display import command_label, count_label, password_lab
 from decoylens.operators import geography
 from decoylens.operators.rankings import rank_order
 from decoylens.sources.published import (
+    GOLD_ATTACKERS,
     GOLD_COMMANDS,
     GOLD_CREDENTIALS,
+    GOLD_FINDINGS,
     GOLD_HOURLY,
     GOLD_IPS_GEO,
     GOLD_STATS,
@@ -76,14 +78,26 @@ class Dashboard:
             "panel", position.alias("position"), "label", "detail", "n"
         )
 
+    def findings(self) -> DataFrame:
+        """The dropper highlight, the spike caption and the multi-country caption."""
+        published = GOLD_FINDINGS.read(self.spark, self.gold)
+        return published.withColumn("labels", F.from_json("labels", "array<string>"))
+
+    def attackers(self) -> DataFrame:
+        """The busiest hosts, what they did and where they are hosted."""
+        return GOLD_ATTACKERS.read(self.spark, self.gold)
+
     def views(self) -> dict[str, DataFrame]:
-        """Everything that the dashboard shows, by name."""
-        return {
+        """Everything that the dashboard shows, by name; the findings once they are published."""
+        views = {
             "tiles": self.tiles(),
             "map": self.map_points(),
             "timeline": self.timeline(),
             "panels": self.panels(),
         }
+        if GOLD_FINDINGS.exists(self.spark, self.gold):
+            views |= {"findings": self.findings(), "attackers": self.attackers()}
+        return views
 
     def _geo(self) -> DataFrame:
         return GOLD_IPS_GEO.read(self.spark, self.gold)

@@ -1,25 +1,32 @@
 """The gold layer: the few small tables that the dashboard and other consumers rely on."""
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Mapping, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from decoylens.operators import geography, rankings, timeline
+from decoylens.errors import PublishedTableError
+from decoylens.functions.columns import total
+from decoylens.operators import findings, geography, hosts, rankings, timeline
 from decoylens.operators.events import with_time
+from decoylens.operators.locations import current_locations
 from decoylens.operators.parsing import parse_events
+from decoylens.operators.techniques import Rule
 from decoylens.sources import raw_logs
 from decoylens.sources.published import (
+    GOLD_ATTACKERS,
     GOLD_COMMANDS,
     GOLD_CREDENTIALS,
+    GOLD_FINDINGS,
     GOLD_HOURLY,
     GOLD_IPS,
     GOLD_IPS_GEO,
     GOLD_STATS,
-    CsvTable,
-    JsonRecord,
+    Published,
+    staged,
 )
-from decoylens.workspace import materialize, run_together
+from decoylens.workspace import materialize, release, run_together
 
 # Rows in the published credential and command rankings.
 RANKING_ROWS = 25
@@ -28,23 +35,69 @@ _GOLD_FIELDS = ("eventid", "timestamp", "src_ip", "session", "username", "passwo
 
 EVENT_TABLES = (GOLD_IPS, GOLD_CREDENTIALS, GOLD_COMMANDS, GOLD_HOURLY, GOLD_STATS)
 
+# The column in which each table counts the events that it covers.
+_EVENT_COUNTS = {
+    GOLD_IPS: "count",
+    GOLD_CREDENTIALS: "tries",
+    GOLD_COMMANDS: "n",
+    GOLD_HOURLY: "count",
+    GOLD_STATS: "total_events",
+    GOLD_IPS_GEO: "count",
+}
 
-def build_gold(spark: SparkSession, logs: str, gold: str) -> None:
-    """Parse the JSON-lines files under ``logs`` once and replace the gold layer in ``gold``."""
+
+def build_gold(
+    spark: SparkSession, logs: str, gold: str, locations: DataFrame | None = None
+) -> DataFrame:
+    """Parse the JSON-lines files under ``logs`` once, and :func:`release_gold` from them."""
     parsed = parse_events(raw_logs.read_lines(spark, logs), _GOLD_FIELDS)
-    publish_gold(materialize(with_time(parsed).drop("timestamp"), "events"), gold)
+    events = materialize(with_time(parsed).drop("timestamp"), "events")
+    report = release_gold(events, gold, locations)
+    release(events)
+    return report
+
+
+def release_gold(events: DataFrame, gold: str, locations: DataFrame | None = None) -> DataFrame:
+    """Replace the whole gold layer at once; with ``locations``, the placed addresses too.
+
+    The new files are read back and checked before any reader can see them. Returns what that
+    found: each ``gold`` output with its ``rows`` and the ``events`` that they cover.
+    """
+    spark = events.sparkSession
+    wanted = EVENT_TABLES if locations is None else (*EVENT_TABLES, GOLD_IPS_GEO)
+    with staged(spark, gold, wanted) as staging:
+        _write(spark, _contents(events, wanted, locations), staging)
+        return _checked_figures(spark, staging, wanted)
 
 
 def publish_gold(
     events: DataFrame,
     gold: str,
-    wanted: Iterable[CsvTable | JsonRecord] = EVENT_TABLES,
+    wanted: Sequence[Published] = EVENT_TABLES,
     locations: DataFrame | None = None,
 ) -> None:
-    """Write the ``wanted`` gold tables side by side; ``GOLD_IPS_GEO`` needs ``locations``.
+    """Replace just the ``wanted`` gold tables, together; ``GOLD_IPS_GEO`` needs ``locations``."""
+    with staged(events.sparkSession, gold, wanted) as staging:
+        _write(events.sparkSession, _contents(events, wanted, locations), staging)
 
-    An event with a null key or an invalid time is left out of that table only.
-    """
+
+def publish_findings(
+    events: DataFrame, lookups: DataFrame, rules: Sequence[Rule], gold: str
+) -> None:
+    """Replace the dashboard's findings and its top attackers, together."""
+    found = findings.findings(events, current_locations(lookups), rules)
+    contents = {
+        GOLD_FINDINGS: found.withColumn("labels", F.to_json("labels")),
+        GOLD_ATTACKERS: hosts.top_attackers(events, lookups),
+    }
+    with staged(events.sparkSession, gold, contents) as staging:
+        _write(events.sparkSession, contents, staging)
+
+
+def _contents(
+    events: DataFrame, wanted: Iterable[Published], locations: DataFrame | None
+) -> dict[Published, DataFrame]:
+    """An event with a null key or an invalid time is left out of that table only."""
     content = {
         GOLD_IPS: rankings.events_per_ip,
         GOLD_CREDENTIALS: partial(rankings.top_credentials, n=RANKING_ROWS, drop_null_keys=True),
@@ -53,8 +106,25 @@ def publish_gold(
         GOLD_STATS: rankings.headline_stats,
         GOLD_IPS_GEO: partial(geography.placed_addresses, locations=locations),
     }
+    return {table: content[table](events).toDF(*table.schema.names) for table in wanted}
+
+
+def _write(spark: SparkSession, contents: Mapping[Published, DataFrame], folder: str) -> None:
+    run_together(spark, (partial(table.write, rows, folder) for table, rows in contents.items()))
+
+
+def _checked_figures(spark: SparkSession, folder: str, wanted: Iterable[Published]) -> DataFrame:
+    """Fail if a table's counts cannot be read, or cover more events than there are."""
 
-    def publish(table: CsvTable | JsonRecord) -> None:
-        table.write(content[table](events).toDF(*table.schema.names), gold)
+    def figures(table: Published) -> tuple[str, int, int]:
+        found = table.read(spark, folder).agg(F.count("*"), total(_EVENT_COUNTS[table]))
+        return table.name.removeprefix("gold_"), *found.collect()[0]
 
-    run_together(events.sparkSession, (partial(publish, table) for table in wanted))
+    report = run_together(spark, (partial(figures, table) for table in wanted))
+    covered = {name: events for name, _, events in report}
+    for name, events in covered.items():
+        if events > covered["stats"]:
+            raise PublishedTableError(f"gold_{name} covers {events} of {covered['stats']} events")
+    rows = F.array(*(F.struct(*map(F.lit, row)) for row in report))
+    typed = rows.cast("array<struct<gold: string, rows: long, events: long>>")
+    return spark.range(1, numPartitions=1).select(F.inline(typed))

@@ -7,9 +7,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from decoylens.operators.locations import current_locations
-from decoylens.operators.techniques import DEFAULT_RULES, Rule, collect_rules
+from decoylens.operators.techniques import Rule, collect_rules
 from decoylens.schemas import INPUT_TABLES
-from decoylens.sources import filesystem, raw_logs
+from decoylens.sources import raw_logs
 from decoylens.sources.tables import input_path, load, stream_table
 from decoylens.workspace import scratch_path
 
@@ -20,13 +20,11 @@ def load_locations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def load_rules(spark: SparkSession, data_dir: str) -> list[Rule]:
-    """The folder's technique rules, or the default ones if it has no such table."""
-    if not filesystem.exists(spark, input_path(data_dir, "technique_rules")):
-        return list(DEFAULT_RULES)
+    """The folder's technique rules."""
     return collect_rules(load(spark, data_dir, "technique_rules"))
 
 
-def stream_events(spark: SparkSession, data_dir: str, max_files: int | None = 10_000) -> DataFrame:
+def stream_events(spark: SparkSession, data_dir: str, max_files: int = 10_000) -> DataFrame:
     """The event table as a stream; a long backlog is worked off ``max_files`` at a time."""
     path = input_path(data_dir, "ssh_events")
     return stream_table(spark, path, INPUT_TABLES["ssh_events"], max_files)

@@ -7,9 +7,9 @@ from decoylens.plans.event_table import stored_events
 from decoylens.queries.common import load_locations, load_rules, stream_events
 from decoylens.schemas import EVENT_IDENTITY
 from decoylens.sources import raw_logs
-from decoylens.sources.tables import load
-from decoylens.streaming import alerts, ingest, totals
-from decoylens.streaming.target import StreamTarget, await_all
+from decoylens.sources.tables import input_path, load
+from decoylens.streaming import alerts, closed_hours, ingest, totals
+from decoylens.streaming.target import StreamTarget
 from decoylens.workspace import scratch_path
 
 
@@ -37,12 +37,9 @@ def stream_hourly_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_closed_hours(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The final count of each hour that ended 48 hours or more before the newest event.
-
-    The stored backlog is taken as one batch, so the order of its files makes no event late.
-    """
-    target, events = _target(spark), stream_events(spark, data_dir, max_files=None)
-    totals.append_closed_hours(events, target).awaitTermination()
+    """The final count of each hour that ended 48 hours or more before the newest event."""
+    target, events = _target(spark), input_path(data_dir, "ssh_events")
+    closed_hours.append_closed_hours(spark, events, target).awaitTermination()
     return target.read(spark, totals.HOURLY)
 
 
@@ -63,7 +60,7 @@ def stream_burst_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_kill_chain_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """An alert for each session that completes a kill chain, in whatever order it arrives."""
     target, rules = _target(spark), load_rules(spark, data_dir)
-    await_all(*alerts.keep_kill_chain_alerts(stream_events(spark, data_dir), rules, target))
+    alerts.keep_kill_chain_alerts(stream_events(spark, data_dir), rules, target).awaitTermination()
     return target.read(spark, alerts.CHAINS)
 
 

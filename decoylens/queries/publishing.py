@@ -6,10 +6,11 @@ from pyspark.sql import functions as F
 from decoylens.functions.times import hour_text, utc_date
 from decoylens.operators import geography
 from decoylens.operators.events import timed
+from decoylens.operators.locations import response_locations
 from decoylens.operators.parsing import parse_events
-from decoylens.plans import enrichment, gold, incremental, refresh, validation
+from decoylens.plans import enrichment, event_table, gold, incremental, purge, refresh, validation
 from decoylens.plans.dashboard import Dashboard
-from decoylens.queries.common import dated_log_files, load_locations, stacked
+from decoylens.queries.common import dated_log_files, load_locations, load_rules, stacked
 from decoylens.sources.published import (
     GOLD_COMMANDS,
     GOLD_CREDENTIALS,
@@ -17,8 +18,7 @@ from decoylens.sources.published import (
     GOLD_IPS,
     GOLD_IPS_GEO,
     GOLD_STATS,
-    CsvTable,
-    JsonRecord,
+    Published,
 )
 from decoylens.sources.tables import input_path, load, load_events
 from decoylens.workspace import scratch_path
@@ -37,6 +37,20 @@ def build_gold(spark: SparkSession, data_dir: str) -> DataFrame:
     return stacked(published, "gold")
 
 
+def release_gold(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Release all six gold outputs at once; give the rows and events in each, as read back."""
+    logs, folder = dated_log_files(spark, data_dir), scratch_path(spark, "gold")
+    locations = response_locations(load(spark, data_dir, "geo_batches"))
+    return gold.build_gold(spark, logs, folder, locations)
+
+
+def purge_own_traffic(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Erase connections from private networks from a stored copy of the events; count per date."""
+    table = scratch_path(spark, "events")
+    event_table.store_events(load_events(spark, data_dir), table)
+    return purge.purge_networks(spark, table, scratch_path(spark, "gold"))
+
+
 def build_gold_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the raw log's nine headline figures as JSON, and return them as read back."""
     folder = scratch_path(spark, "gold")
@@ -108,6 +122,14 @@ def dashboard_panels(spark: SparkSession, data_dir: str) -> DataFrame:
     return _dashboard(spark, data_dir, *needed).panels()
 
 
+def dashboard_findings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The leading dropper, the largest spike and the busiest multi-country network, as published."""
+    events, lookups = load_events(spark, data_dir), load(spark, data_dir, "geo_lookups")
+    folder = scratch_path(spark, "gold")
+    gold.publish_findings(events, lookups, load_rules(spark, data_dir), folder)
+    return Dashboard(spark, folder).findings()
+
+
 def dashboard_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
     """The dashboard's hourly series, read back from the published file as UTC."""
     return _dashboard(spark, data_dir, GOLD_HOURLY).timeline()
@@ -119,7 +141,7 @@ def dashboard_map(spark: SparkSession, data_dir: str) -> DataFrame:
     return geography.map_points(geo)
 
 
-def _dashboard(spark: SparkSession, data_dir: str, *needed: CsvTable | JsonRecord) -> Dashboard:
+def _dashboard(spark: SparkSession, data_dir: str, *needed: Published) -> Dashboard:
     folder = scratch_path(spark, "gold")
     gold.publish_gold(load_events(spark, data_dir), folder, needed, load_locations(spark, data_dir))
     return Dashboard(spark, folder)

@@ -32,6 +32,29 @@ def is_file(spark: SparkSession, location: str) -> bool:
     return system.isFile(path)
 
 
+def is_folder(spark: SparkSession, location: str) -> bool:
+    """Whether the location is a folder."""
+    system, path = _resolve(spark, location)
+    return system.isDirectory(path)
+
+
+def only_part(spark: SparkSession, folder: str) -> str:
+    """The one part that a single task wrote to a folder."""
+    system, path = _resolve(spark, folder)
+    names = (status.getPath().getName() for status in system.listStatus(path))
+    return join(folder, next(name for name in names if name.startswith("part-")))
+
+
+def put_in_place(spark: SparkSession, source: str, target: str) -> None:
+    """Give finished output its public name, in place of a file that has it."""
+    system, path = _resolve(spark, source)
+    option = _java_class(spark, "org.apache.hadoop.fs.Options$Rename")
+    options = spark.sparkContext._gateway.new_array(option, 1)
+    options[0] = option.OVERWRITE
+    renamed = _java_class(spark, "org.apache.hadoop.fs.Path")(target)
+    _java_class(spark, "org.apache.hadoop.fs.FileUtil").rename(system, path, renamed, options)
+
+
 def overlap(spark: SparkSession, first: str, second: str) -> bool:
     """Whether two locations are the same or one lies inside the other."""
     one, other = (join(qualified(spark, location), "") for location in (first, second))

@@ -2,14 +2,18 @@
 
 import logging
 import uuid
+from abc import ABC, abstractmethod
+from collections.abc import Collection, Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
+from typing import ClassVar
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from decoylens.errors import PublishedTableError
-from decoylens.schemas import LOCATION, LONG, STRING, TIMESTAMP, columns, joined
+from decoylens.schemas import DOUBLE, INT, LOCATION, LONG, STRING, TIMESTAMP, columns, joined
 from decoylens.sources import filesystem
 from decoylens.sources.tables import require
 
@@ -26,29 +30,76 @@ _CSV_DIALECT = {
     "timeZone": "UTC",
 }
 
+# Names the staged files that are taking the place of the published ones, while that goes on.
+_SWITCH = "_switch.json"
+
 
 @dataclass(frozen=True)
-class CsvTable:
-    """A table published as ``<name>.csv``: a folder of ordered parts, or one file.
+class Published(ABC):
+    """Rows that a folder offers under a fixed name and schema."""
 
-    Rows are unique in ``keys`` and sorted by them, after ``ranked_by`` descending if that is set.
-    """
+    FORMAT: ClassVar[str]
 
     name: str
     schema: StructType
-    keys: tuple[str, ...]
-    ranked_by: str | None = None
+
+    @abstractmethod
+    def write(self, rows: DataFrame, folder: str) -> None:
+        """Publish ``rows``, replacing earlier output; refuse any other columns or types."""
+
+    @abstractmethod
+    def read(self, spark: SparkSession, folder: str) -> DataFrame:
+        """The published rows."""
 
     def path(self, folder: str) -> str:
-        """Where ``folder`` keeps this table."""
-        return filesystem.join(folder, f"{self.name}.csv")
+        """Where ``folder`` keeps them."""
+        return filesystem.join(folder, f"{self.name}.{self.FORMAT}")
+
+    def exists(self, spark: SparkSession, folder: str) -> bool:
+        """Whether they have been published."""
+        return filesystem.exists(spark, self._current(spark, folder))
+
+    def _current(self, spark: SparkSession, folder: str) -> str:
+        """The path to read: during a switch, the staged one unless it is in place already."""
+        if staging := filesystem.read_marker(spark, filesystem.join(folder, _SWITCH)).get("from"):
+            staged = self.path(filesystem.join(folder, staging))
+            if filesystem.exists(spark, staged):
+                return staged
+        return self.path(folder)
+
+    def _save(self, spark: SparkSession, writer: DataFrameWriter, folder: str, single: bool) -> None:
+        path = self.path(folder)
+        if single and not filesystem.is_folder(spark, path):
+            parts = filesystem.join(folder, f"_parts-{uuid.uuid4().hex}")
+            writer.save(parts, self.FORMAT)
+            filesystem.put_in_place(spark, filesystem.only_part(spark, parts), path)
+            filesystem.remove(spark, parts)
+        else:
+            writer.save(path, self.FORMAT, mode="overwrite")
+        log.info("Wrote %s", path)
+
+
+@dataclass(frozen=True)
+class CsvTable(Published):
+    """A table published as ``<name>.csv``: one file if it is ``bounded``, else ordered parts.
+
+    Rows are unique in ``keys`` and sorted by them, after ``ranked_by`` descending if that is set.
+    """
+
+    FORMAT = "csv"
+
+    keys: tuple[str, ...]
+    ranked_by: str | None = None
+    bounded: bool = False
 
     def write(self, rows: DataFrame, folder: str) -> None:
-        """Publish ``rows``, replacing earlier output; refuse any other columns or types."""
+        """Publish ``rows`` in order, with a header in each file."""
         _check_schema(self.name, rows.schema, self.schema)
-        writer = rows.orderBy(*self._order()).write.options(**_CSV_DIALECT)
-        writer.mode("overwrite").csv(self.path(folder))
-        log.info("Published %s", self.path(folder))
+        if self.bounded:
+            rows = rows.repartition(1).sortWithinPartitions(*self._order())
+        else:
+            rows = rows.orderBy(*self._order())
+        self._save(rows.sparkSession, rows.write.options(**_CSV_DIALECT), folder, self.bounded)
 
     def read(self, spark: SparkSession, folder: str) -> DataFrame:
         """The published rows. A wrong header or a value of the wrong type fails the scan."""
@@ -89,33 +140,66 @@ class CsvTable:
             # This defaults to NUL, which would then vanish from quoted fields.
             "charToEscapeQuoteEscaping": '"',
         }
-        path = require(spark, self.name, self.path(folder))
+        path = require(spark, self.name, self._current(spark, folder))
         return spark.read.options(**defaults | options).csv(path, schema=schema)
 
 
 @dataclass(frozen=True)
-class JsonRecord:
-    """A single record published as ``<name>.json``: a folder with one part, or one file."""
-
-    name: str
-    schema: StructType
+class JsonRecord(Published):
+    """A single record published as the file ``<name>.json``."""
 
-    def path(self, folder: str) -> str:
-        """Where ``folder`` keeps this record."""
-        return filesystem.join(folder, f"{self.name}.json")
+    FORMAT = "json"
 
-    def write(self, record: DataFrame, folder: str) -> None:
+    def write(self, rows: DataFrame, folder: str) -> None:
         """Publish a one-row frame as one JSON object, null fields included."""
-        _check_schema(self.name, record.schema, self.schema)
-        record.write.mode("overwrite").json(self.path(folder), ignoreNullFields=False)
-        log.info("Published %s", self.path(folder))
+        _check_schema(self.name, rows.schema, self.schema)
+        writer = rows.coalesce(1).write.option("ignoreNullFields", False)
+        self._save(rows.sparkSession, writer, folder, single=True)
 
     def read(self, spark: SparkSession, folder: str) -> DataFrame:
         """The published record, whether it is written on one line or indented."""
-        path = require(spark, self.name, self.path(folder))
+        path = require(spark, self.name, self._current(spark, folder))
         return spark.read.json(path, self.schema, multiLine=True, mode="FAILFAST")
 
 
+@contextmanager
+def staged(spark: SparkSession, gold: str, tables: Collection[Published]) -> Iterator[str]:
+    """A folder in which to write and check gold tables, which then replace the old ones together.
+
+    Until the block ends, the old tables are untouched. From then on a marker sends readers to the
+    new ones, wherever they are. If a run stops while they are put in place, the next one goes on.
+    """
+    _finish_switch(spark, gold)
+    name = f"_staged-{uuid.uuid4().hex}"
+    staging = filesystem.join(gold, name)
+    try:
+        yield staging
+    except BaseException:
+        filesystem.remove(spark, staging)
+        raise
+    switch = {"from": name, "tables": [table.name for table in tables]}
+    filesystem.write_marker(spark, filesystem.join(gold, _SWITCH), switch)
+    _finish_switch(spark, gold)
+    filesystem.remove(spark, staging)
+
+
+def _finish_switch(spark: SparkSession, gold: str) -> None:
+    marker = filesystem.join(gold, _SWITCH)
+    if not (switch := filesystem.read_marker(spark, marker)):
+        return
+    staging = filesystem.join(gold, switch["from"])
+    for table in (table for table in GOLD_TABLES if table.name in switch["tables"]):
+        source, target = table.path(staging), table.path(gold)
+        if not filesystem.exists(spark, source):
+            continue
+        in_parts = (filesystem.is_folder(spark, path) for path in (source, target))
+        if filesystem.exists(spark, target) and any(in_parts):
+            table.write(table.read(spark, staging), gold)
+        else:
+            filesystem.put_in_place(spark, source, target)
+    filesystem.write_marker(spark, marker, {})
+
+
 def _check_schema(name: str, found: StructType, promised: StructType) -> None:
     if found.simpleString() != promised.simpleString():
         raise PublishedTableError(
@@ -129,11 +213,14 @@ GOLD_CREDENTIALS = CsvTable(
     columns(username=STRING, password=STRING, tries=LONG),
     keys=("username", "password"),
     ranked_by="tries",
+    bounded=True,
 )
 GOLD_COMMANDS = CsvTable(
-    "gold_commands", columns(input=STRING, n=LONG), keys=("input",), ranked_by="n"
+    "gold_commands", columns(input=STRING, n=LONG), keys=("input",), ranked_by="n", bounded=True
+)
+GOLD_HOURLY = CsvTable(
+    "gold_hourly", columns(hour=TIMESTAMP, count=LONG), keys=("hour",), bounded=True
 )
-GOLD_HOURLY = CsvTable("gold_hourly", columns(hour=TIMESTAMP, count=LONG), keys=("hour",))
 GOLD_IPS_GEO = CsvTable(
     "gold_ips_geo", joined(GOLD_IPS.schema, LOCATION), keys=("ip",), ranked_by="count"
 )
@@ -151,6 +238,40 @@ GOLD_STATS = JsonRecord(
         top_ip_count=LONG,
     ),
 )
+# A finding's labels are a JSON array.
+GOLD_FINDINGS = CsvTable(
+    "gold_findings",
+    columns(
+        finding=STRING,
+        subject=STRING,
+        n=LONG,
+        share=DOUBLE,
+        labels=STRING,
+        spike_start=TIMESTAMP,
+        spike_end=TIMESTAMP,
+    ),
+    keys=("finding",),
+    bounded=True,
+)
+GOLD_ATTACKERS = CsvTable(
+    "gold_attackers",
+    joined(
+        columns(position=INT, ip=STRING, events=LONG, logins=LONG, commands=LONG, sessions=LONG),
+        columns(sensors=LONG, top_username=STRING, country=STRING, isp=STRING),
+    ),
+    keys=("position",),
+    bounded=True,
+)
+GOLD_TABLES = (
+    GOLD_IPS,
+    GOLD_IPS_GEO,
+    GOLD_CREDENTIALS,
+    GOLD_COMMANDS,
+    GOLD_HOURLY,
+    GOLD_FINDINGS,
+    GOLD_ATTACKERS,
+    GOLD_STATS,
+)
 CREDENTIAL_EXPORT = CsvTable(
     "credentials",
     columns(username=STRING, password=STRING, tries=LONG, successes=LONG),

@@ -1,20 +1,25 @@
-"""Alerts on live traffic: flooding hosts, completed kill chains and what logins are used for."""
+"""Alerts on live traffic: flooding hosts, completed kill chains and what logins are used for.
+
+Every event counts, however late it is. None of these streams keeps state on the executors: a batch
+is combined with just the recorded rows that share its keys.
+"""
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from decoylens.functions.event_types import is_success
+from decoylens.functions.event_types import is_command, is_success
 from decoylens.functions.times import MINUTE, micros_between, period_start, shifted, utc_date
-from decoylens.operators.events import CREDENTIAL, commands, having, timed, with_date
+from decoylens.operators.events import CREDENTIAL, commands, having, timed
 from decoylens.operators.hosts import by_address
-from decoylens.operators.skew import salted_join
-from decoylens.operators.techniques import PHASES, Rule, attack_steps, kill_chains
-from decoylens.schemas import BOOLEAN, DATE, LONG, STRING, TIMESTAMP, columns
-from decoylens.sources import filesystem, tables
+from decoylens.operators.skew import pairing_join
+from decoylens.operators.techniques import Rule, attack_steps, kill_chains
+from decoylens.schemas import LONG, STRING, TIMESTAMP, columns
+from decoylens.streaming.ledger import Ledger
 from decoylens.streaming.target import StreamTarget
+from decoylens.workspace import materialize, release
 
 BURSTS = columns(ip=STRING, window_start=TIMESTAMP, events=LONG)
 CHAINS = columns(session=STRING, recon_ts=TIMESTAMP, sandbox_ts=TIMESTAMP, payload_ts=TIMESTAMP)
@@ -27,116 +32,84 @@ LOGIN_COMMANDS = columns(
     command_ts=TIMESTAMP,
     input=STRING,
 )
-_STEPS = columns(session=STRING, ts=TIMESTAMP, **dict.fromkeys(PHASES, BOOLEAN), event_date=DATE)
 
 
 def keep_burst_alerts(
-    events: DataFrame, target: StreamTarget, min_events: int = 20, lateness: str | None = None
+    events: DataFrame, target: StreamTarget, min_events: int = 20
 ) -> StreamingQuery:
-    """Upsert an alert per address and sliding ten-minute window with ``min_events`` or more.
+    """Upsert an alert per address and sliding ten-minute window with ``min_events`` or more."""
+    keys = ["ip", "window_start"]
 
-    By default every late event counts, so every window stays in the state. Give ``lateness``, such
-    as ``"8 days"``, to drop older windows and ignore events later than that.
-    """
-    arrivals = timed(by_address(events))
-    if lateness:
-        arrivals = arrivals.withWatermark("ts", lateness)
-    alerts = (
-        arrivals.groupBy("ip", F.window("ts", "10 minutes", "5 minutes"))
-        .agg(F.count("*").alias("events"))
-        .where(F.col("events") >= min_events)
-        .select("ip", F.col("window.start").alias("window_start"), "events")
-        .withColumn("day", utc_date("window_start"))
-    )
-    return target.upsert(alerts, ["ip", "window_start"], "day")
+    def window_counts(batch: DataFrame) -> DataFrame:
+        start = F.window("ts", "10 minutes", "5 minutes").start.alias("window_start")
+        counts = batch.groupBy("ip", start).agg(F.count("*").alias("events"))
+        return counts.withColumn("day", utc_date("window_start"))
+
+    def alert(arrived: DataFrame, earlier: DataFrame, batch: int) -> None:
+        totals = arrived.union(earlier).groupBy(*keys, "day").agg(F.sum("events").alias("events"))
+        _upsert(target, totals.where(F.col("events") >= min_events), batch, keys, "day")
+
+    arrivals = timed(by_address(events)).select("ip", "ts")
+    return target.each_with_history(arrivals, window_counts, keys, "day", alert)
 
 
 def keep_kill_chain_alerts(
-    events: DataFrame, rules: Sequence[Rule], target: StreamTarget
-) -> list[StreamingQuery]:
+    events: DataFrame, rules: Sequence[Rule], target: StreamTarget, buckets: int = 32
+) -> StreamingQuery:
     """Upsert an alert for each session with a whole kill chain, and revise it for late commands.
 
-    A late command can make any earlier step matter, and a session can have any number of them. One
-    stream therefore records the steps in a table beside the checkpoint. A second follows that table
-    with four values of state per session, which tell if a chain is possible and on which dates.
+    A late command can make any earlier step of its session matter. Steps and alerts are kept in
+    ``buckets`` folders by session hash, a number that may not change for an existing checkpoint.
     """
-    steps = StreamTarget.under(f"{target.checkpoint.rstrip('/')}-steps", target.every)
-    filesystem.make_folder(events.sparkSession, steps.table)
+    bucket = F.pmod(F.hash("session"), F.lit(buckets))
 
-    def record(typed: DataFrame, _: int) -> None:
-        # A repeated batch records its steps twice, which changes no chain.
-        tables.append_rows(with_date(attack_steps(typed, rules)), steps.table, "event_date")
+    def steps(typed: DataFrame) -> DataFrame:
+        return attack_steps(typed, rules).withColumn("bucket", bucket)
+
+    def revise(arrived: DataFrame, earlier: DataFrame, batch: int) -> None:
+        chains = kill_chains(arrived.union(earlier)).withColumn("bucket", bucket)
+        _upsert(target, chains, batch, ["session"], "bucket")
 
     needed = commands(events, "session", "input").select("eventid", "timestamp", "session", "input")
-    recorder = steps.each_batch(needed, record)
-    if not target.every:
-        recorder.awaitTermination()
-    return [recorder, _follow_steps(events.sparkSession, steps.table, target)]
+    return target.each_with_history(needed, steps, ["session"], "bucket", revise)
 
 
 def append_login_commands(
-    events: DataFrame,
-    target: StreamTarget,
-    within: int = 10 * MINUTE,
-    lanes: int = 4,
-    lateness: str | None = None,
+    events: DataFrame, target: StreamTarget, within: int = 10 * MINUTE
 ) -> StreamingQuery:
     """Append each successful login with each command of its session up to ``within`` µs later.
 
-    The join is also keyed on periods of that length, so a long session spreads over many keys and
-    a command meets only nearby logins. A flood within one period is split over ``lanes``, each
-    with a copy of the logins. Neither setting may change for an existing checkpoint.
-
-    By default both sides wait for partners for ever; give ``lateness`` to drop older periods.
+    The join is also keyed on periods of that length, which may not change for an existing
+    checkpoint. A command thus meets only nearby logins, and a flood within one period is split
+    over as many tasks as it needs. A pair is written by the batch that completes it.
     """
-    events = having(events, "session")
-    own_period = period_start("ts", within)
-    openings = timed(events.where(is_success())).select(
-        "session",
-        F.explode(F.array(own_period, shifted(own_period, within))).alias("period"),
-        F.col("ts").alias("login_ts"),
-        "src_ip",
-        *CREDENTIAL,
-    )
-    typed = timed(commands(events)).select(
-        "session", own_period.alias("period"), F.col("ts").alias("command_ts"), "input"
-    )
-    lane = F.pmod(F.hash("command_ts", F.spark_partition_id()), F.lit(lanes))
-    typed = typed.withColumn("lane", lane)
-    openings = openings.withColumn("lane", F.explode(F.sequence(F.lit(0), F.lit(lanes - 1))))
-    if lateness:
-        openings, typed = (side.withWatermark("period", lateness) for side in (openings, typed))
-    pairs = (
-        openings.join(typed, ["session", "period", "lane"])
-        .where(micros_between("login_ts", "command_ts").between(0, within))
-        .select(*LOGIN_COMMANDS.names, utc_date("login_ts").alias("day"))
-    )
-    return target.append(pairs, "day")
-
-
-def _follow_steps(spark: SparkSession, steps: str, target: StreamTarget) -> StreamingQuery:
-    suspects = (
-        tables.stream_table(spark, steps, _STEPS)
-        .withColumn("noticed_on", utc_date(F.current_timestamp()))
-        .groupBy("session")
-        .agg(
-            F.min("noticed_on").alias("noticed_on"),
-            F.min(F.when(F.col("recon"), F.col("ts"))).alias("first_recon"),
-            F.max("sandbox").alias("any_sandbox"),
-            F.max(F.when(F.col("payload"), F.col("ts"))).alias("last_payload"),
-        )
-        .where(F.col("any_sandbox") & (F.col("first_recon") <= F.col("last_payload")))
+    keys, opens = ["session", "period"], F.col("opens")
+
+    def in_periods(batch: DataFrame) -> DataFrame:
+        own = period_start("ts", within)
+        periods = F.when(opens, F.array(own, shifted(own, within))).otherwise(F.array(own))
+        return batch.withColumn("period", F.explode(periods)).withColumn("day", utc_date("period"))
+
+    def paired(typed: DataFrame, openings: DataFrame) -> DataFrame:
+        typed = typed.where(~opens).select(*keys, F.col("ts").alias("command_ts"), "input")
+        openings = openings.where(opens).withColumnRenamed("ts", "login_ts").drop("input")
+        pairs = pairing_join(typed, openings, keys)
+        in_time = micros_between("login_ts", "command_ts").between(0, within)
+        return pairs.where(in_time).select(*LOGIN_COMMANDS.names, "day")
+
+    def append(arrived: DataFrame, earlier: DataFrame, batch: int) -> None:
+        pairs = paired(arrived, arrived.union(earlier)).union(paired(earlier, arrived))
+        Ledger(target.table, "day").record(pairs, batch)
+
+    needed = timed(having(events, "session").where(is_success() | is_command())).select(
+        "session", "ts", is_success().alias("opens"), "src_ip", *CREDENTIAL, "input"
     )
+    return target.each_with_history(needed, in_periods, keys, "day", append)
+
 
-    def revise(changed: DataFrame, batch: int) -> None:
-        days = F.explode(F.sequence(utc_date("first_recon"), utc_date("last_payload")))
-        recorded = tables.read_table(changed.sparkSession, steps, _STEPS)
-        nearby = tables.partitions_touched(
-            recorded, changed.select(days.alias("event_date")), "event_date"
-        )
-        sessions = changed.select("session", "noticed_on")
-        theirs = salted_join(nearby, sessions, ["session"], "left_semi")
-        alerts = kill_chains(theirs).join(sessions, "session")
-        target.merge(alerts, batch, ["session"], "noticed_on")
-
-    return target.each_change(suspects, revise)
+def _upsert(
+    target: StreamTarget, alerts: DataFrame, batch: int, keys: Sequence[str], folder: str
+) -> None:
+    changes = materialize(alerts, "alerts")
+    target.merge(changes, batch, keys, folder)
+    release(changes)

@@ -9,11 +9,11 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
 from decoylens.sources import filesystem, tables
+from decoylens.streaming.ledger import Ledger
+from decoylens.workspace import materialize, release
 
 BatchWriter = Callable[[DataFrame, int], None]
 
-_POLL_SECONDS = 5
-
 
 @dataclass(frozen=True)
 class StreamTarget:
@@ -63,6 +63,28 @@ class StreamTarget:
 
         return self.each_batch(aggregate, write_computed)
 
+    def each_with_history(
+        self,
+        rows: DataFrame,
+        digest: Callable[[DataFrame], DataFrame],
+        keys: Sequence[str],
+        folder: str,
+        write: Callable[[DataFrame, DataFrame, int], None],
+    ) -> StreamingQuery:
+        """Keep what ``digest`` makes of each batch in a ledger beside the checkpoint.
+
+        ``write`` gets those rows, the earlier ones with the same ``keys``, and the batch's number.
+        """
+        ledger = Ledger(filesystem.join(self.checkpoint, "ledger"), folder)
+
+        def write_with_history(batch: DataFrame, number: int) -> None:
+            arrived = materialize(digest(batch), "batch")
+            write(arrived, ledger.earlier(arrived, keys, number), number)
+            ledger.record(arrived, number)
+            release(arrived)
+
+        return self.each_batch(rows, write_with_history)
+
     def merge(self, changes: DataFrame, batch: int, keys: Sequence[str], folder: str) -> None:
         """Upsert one batch, rewriting only the partitions that it touches.
 
@@ -85,13 +107,3 @@ class StreamTarget:
     def _start(self, writer: DataStreamWriter) -> StreamingQuery:
         trigger = {"processingTime": self.every} if self.every else {"availableNow": True}
         return writer.option("checkpointLocation", self.checkpoint).trigger(**trigger).start()
-
-
-def await_all(*queries: StreamingQuery) -> None:
-    """Wait until the streams have ended. If one fails, stop the others and raise its error."""
-    try:
-        while not all([query.awaitTermination(_POLL_SECONDS) for query in queries]):
-            continue
-    finally:
-        for query in queries:
-            query.stop()

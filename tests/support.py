@@ -2,7 +2,6 @@
 
 import json
 from collections import Counter
-from contextlib import contextmanager
 from datetime import date, datetime, timedelta
 from pathlib import Path
 
@@ -16,6 +15,7 @@ from decoylens.functions import event_types
 from decoylens.operators.skew import ROWS_PER_TASK_SETTING
 from decoylens.queries.catalog import plain_sql
 from decoylens.schemas import INPUT_TABLES
+from decoylens.session import overridden
 
 START = datetime(2025, 3, 3)
 
@@ -88,9 +88,10 @@ def write_log(path, lines):
     return str(path)
 
 
-def published_text(folder):
-    """The text of the parts that Spark wrote to a folder, in their order."""
-    return "".join(part.read_text("utf-8") for part in sorted(Path(folder).glob("part-*")))
+def published_text(path):
+    """The text of a published file, or of the parts in a folder in their order."""
+    parts = [Path(path)] if Path(path).is_file() else sorted(Path(path).glob("part-*"))
+    return "".join(part.read_text("utf-8") for part in parts)
 
 
 def read_rows(data_dir, name):
@@ -107,19 +108,9 @@ def assert_rows(rows, expected):
     assert bag(rows) == Counter(map(_hashable, expected))
 
 
-@contextmanager
 def settings(spark, values):
-    before = {key: spark.conf.get(key, None) for key in values}
-    for key, value in values.items():
-        spark.conf.set(key, value)
-    try:
-        yield
-    finally:
-        for key, value in before.items():
-            if value is None:
-                spark.conf.unset(key)
-            else:
-                spark.conf.set(key, value)
+    """A block in which the session has these settings."""
+    return overridden(spark, values)
 
 
 def duckdb_rows(data_dir, statement):

@@ -18,7 +18,8 @@ def test_from_a_log_file_to_the_dashboard(capsys, small_data, tmp_path):
     archive, gold = tmp_path / "archive", tmp_path / "gold"
     assert "decoy-1" in run(capsys, "ship-file", log, "decoy-1", archive)
     assert "attacks_per_day" in run(capsys, "analyze", archive, tmp_path / "reports")
-    assert "192.0.2.1" in run(capsys, "build-gold", archive, gold)
+    assert "credentials" in run(capsys, "build-gold", archive, gold)
+    assert "192.0.2.1" in (gold / "gold_stats.json").read_text()
     ranges = f"{small_data}/geo_ranges.parquet"
     assert "unresolved" in run(capsys, "enrich", gold, ranges, "--ranges")
     shown = run(capsys, "dashboard", gold)
@@ -30,6 +31,9 @@ def test_from_an_archived_log_to_an_investigation(capsys, tmp_path):
     archive, data = tmp_path / "archive", tmp_path / "data"
     run(capsys, "ship-file", log, "decoy-1", archive)
     run(capsys, "merge-archive", archive, data / "ssh_events.parquet", "--since=2025-01-01")
+    assert main(["query", "kill_chain_sessions", str(data)]) == 1
+    assert "technique_rules" in capsys.readouterr().err
+    run(capsys, "default-rules", data)
     assert "s1" in run(capsys, "query", "kill_chain_sessions", data)
 
 

@@ -6,15 +6,19 @@ import shutil
 import pytest
 
 from decoylens.errors import ConfigurationError, MissingInputError, PublishedTableError
+from decoylens.operators.techniques import Rule
 from decoylens.plans import enrichment, gold, refresh, validation
 from decoylens.plans.dashboard import Dashboard
-from decoylens.sources.published import GOLD_IPS_GEO, GOLD_STATS
+from decoylens.sources import filesystem
+from decoylens.sources.published import GOLD_COMMANDS, GOLD_IPS, GOLD_IPS_GEO, GOLD_STATS, JsonRecord
+from tests.awkward_capture import RULES
 from tests.support import (
     assert_rows,
     at,
     command,
     event,
     events_frame,
+    frame,
     login,
     published_text,
     shipment,
@@ -53,7 +57,8 @@ def built(spark, tmp_path_factory):
 def copy_of(built, tmp_path, **replaced):
     """A copy of a gold folder in which some tables are single files with the given text."""
     names = {f"{name}.csv": text for name, text in replaced.items()}
-    folder = shutil.copytree(built, tmp_path / "gold", ignore=shutil.ignore_patterns(*names))
+    with_checksums = shutil.ignore_patterns(*(f"*{name}*" for name in names))
+    folder = shutil.copytree(built, tmp_path / "gold", ignore=with_checksums)
     for name, text in names.items():
         (folder / name).write_text(text)
     return str(folder)
@@ -81,6 +86,59 @@ def test_the_files_are_ordered_have_headers_and_replace_earlier_output(built):
     }
 
 
+def test_the_bounded_outputs_are_plain_files(built):
+    files = {path.name for path in built.glob("gold_*") if path.is_file()}
+    assert files == {"gold_credentials.csv", "gold_commands.csv", "gold_hourly.csv", "gold_stats.json"}
+
+
+def test_readers_get_the_whole_old_or_new_release_after_a_stop(spark, built, tmp_path, monkeypatch):
+    folder, events = copy_of(built, tmp_path), events_frame(spark, [command("new", src_ip="new")])
+    put_in_place = filesystem.put_in_place
+
+    def stop(*_):
+        raise InterruptedError
+
+    def stop_before_the_last_file(session, source, target):
+        (stop if target == GOLD_STATS.path(folder) else put_in_place)(session, source, target)
+
+    def is_new():
+        tops = [(GOLD_IPS, "ip"), (GOLD_COMMANDS, "input"), (GOLD_STATS, "top_ip")]
+        return {table.read(spark, folder).first()[name] == "new" for table, name in tops}
+
+    for fault, expected in [
+        ((JsonRecord, "write", stop), False),
+        ((filesystem, "put_in_place", stop_before_the_last_file), True),
+    ]:
+        with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+            patch.setattr(*fault)
+            gold.release_gold(events, folder)
+        assert is_new() == {expected}
+    written = [(name, 1, 1) for name in ("ips", "commands", "hourly", "stats")]
+    assert_rows(gold.release_gold(events, folder), [*written, ("credentials", 0, 0)])
+    assert published_text(tmp_path / "gold" / "gold_ips.csv") == "ip,count\nnew,1\n"
+
+
+def test_findings_are_served_from_their_files(spark, tmp_path):
+    dropper = 'ls; nohup "a,b"\r\n\\ 🐟 '
+    rows = [command(text, session=s) for s in "12" for text in ("uname; PROBE_OK", dropper)]
+    rows += [command("nohup alone", session=s, src_ip="192.0.2.2") for s in "345"]
+    rows += [event(src_ip=None, timestamp=stamp(hours=hour)) for hour in (0, 5, 6)]
+    place = {"fetched_at": at(), "status": "success", "lat": 0.0, "lon": 0.0, "asn": "AS1"}
+    lookups = [{"lookup_id": n, "ip": f"192.0.2.{n}", "country": "?BA"[n], **place} for n in (1, 2)]
+    inputs = events_frame(spark, rows), frame(spark, "geo_lookups", lookups)
+    gold.publish_findings(*inputs, [Rule(*rule) for rule in RULES], str(tmp_path))
+    dashboard = Dashboard(spark, str(tmp_path))
+    assert_rows(
+        dashboard.findings(),
+        [
+            ("dropper", dropper, 2, None, ["T1059", "T1497"], None, None),
+            ("spike", "192.0.2.1", 4, 0.5, None, at(), at(hours=1)),
+            ("network", "AS1", 7, None, ["A", "B"], None, None),
+        ],
+    )
+    assert_rows(dashboard.attackers().select("position", "country"), [(1, "B"), (2, "A")])
+
+
 def test_unknown_figures_are_written_as_nulls(spark, tmp_path):
     bare = events_frame(spark, [event(src_ip=None, session=None, timestamp=None)])
     gold.publish_gold(bare, str(tmp_path), [GOLD_STATS])

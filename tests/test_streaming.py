@@ -1,7 +1,9 @@
 """Streams give the batch answer whatever the order, batching and restarts."""
 
+import os
 import random
-from datetime import date
+import time
+from datetime import date, datetime
 
 import pyarrow.parquet as pq
 import pytest
@@ -14,8 +16,9 @@ from decoylens.queries import live
 from decoylens.queries.common import load_locations
 from decoylens.schemas import EVENT_IDENTITY, INPUT_TABLES
 from decoylens.sources import raw_logs, tables
-from decoylens.streaming import alerts, ingest, totals
-from decoylens.streaming.target import StreamTarget, await_all
+from decoylens.streaming import alerts, closed_hours, ingest, totals
+from decoylens.streaming.ledger import Ledger
+from decoylens.streaming.target import StreamTarget
 from tests.awkward_capture import RULES, write_awkward_capture
 from tests.support import (
     arrow_table,
@@ -81,8 +84,13 @@ def forget_last_commit(folder):
         path.unlink()
 
 
+def backdate(paths, days):
+    for path in paths:
+        os.utime(path, (time.time() - days * 86_400,) * 2)
+
+
 def chain_alerts(events, target):
-    await_all(*alerts.keep_kill_chain_alerts(events, CHAIN_RULES, target))
+    alerts.keep_kill_chain_alerts(events, CHAIN_RULES, target).awaitTermination()
 
 
 def caught_up(job):
@@ -159,9 +167,10 @@ def test_a_running_ingest_picks_up_the_first_file_of_an_empty_landing_folder(spa
 
 def test_an_hour_is_appended_once_when_it_closes_and_then_forgotten(spark, feed):
     def arrive(*times):
-        query = totals.append_closed_hours(feed.add(event(timestamp=t) for t in times), feed.target)
-        query.awaitTermination()
-        return query.lastProgress.stateOperators[0].numRowsTotal
+        feed.add(event(timestamp=t) for t in times)
+        closed_hours.append_closed_hours(spark, str(feed.folder), feed.target).awaitTermination()
+        forget_last_commit(feed.folder.parent)
+        return closed_hours.open_hours(spark, feed.target).count()
 
     arrive(stamp(minutes=10), stamp(hours=1), "soon", stamp(hours=49, microseconds=-1))
     assert_rows(feed.target.read(spark, totals.HOURLY), [])
@@ -172,6 +181,58 @@ def test_an_hour_is_appended_once_when_it_closes_and_then_forgotten(spark, feed)
     assert open_hours == 3
 
 
+def test_hours_close_in_shipping_order_whatever_the_order_of_files(spark, feed):
+    feed.add([event(timestamp=stamp(days=9), ship_date=date(2025, 3, 12))])
+    backdate(feed.folder.iterdir(), days=1)
+    feed.add([event(), event(timestamp="1969-07-20T20:17:00Z")])
+    query = closed_hours.append_closed_hours(spark, str(feed.folder), feed.target, max_files=1)
+    query.awaitTermination()
+    assert query.lastProgress.batchId == 1
+    assert_rows(feed.target.read(spark, totals.HOURLY), [(datetime(1969, 7, 20, 20), 1), (at(), 1)])
+
+
+def test_an_event_file_that_is_a_month_old_when_it_lands_is_read(spark, feed):
+    totals.keep_hourly_counts(feed.add([event()]), feed.target).awaitTermination()
+    stream = feed.add([event()] * 2)
+    backdate([feed.folder / "1.parquet"], days=30)
+    totals.keep_hourly_counts(stream, feed.target).awaitTermination()
+    assert_rows(feed.target.read(spark, totals.HOURLY), [(at(), 3)])
+
+
+def test_a_log_file_that_is_a_month_old_when_it_lands_is_read(spark, tmp_path):
+    landing, target = tmp_path / "landing", StreamTarget.under(str(tmp_path))
+    for sensor in ("new", "old"):
+        raw_logs.land_shipments(frame(spark, "log_lines", shipment([login()], sensor)), str(landing))
+        backdate(landing.glob("sensor=old/*/part-*"), days=30)
+        ingest.ingest_lines(raw_logs.stream_landing(spark, str(landing)), target).awaitTermination()
+    assert_rows(stored_events(spark, target.table).select("sensor"), [("new",), ("old",)])
+
+
+@pytest.mark.parametrize(
+    "job",
+    [
+        alerts.keep_burst_alerts,
+        alerts.append_login_commands,
+        lambda events, target: alerts.keep_kill_chain_alerts(events, CHAIN_RULES, target, buckets=2),
+    ],
+    ids=["bursts", "logins", "chains"],
+)
+def test_a_batch_meets_only_its_own_history_and_no_state(feed, monkeypatch, job):
+    met, earlier = [], Ledger.earlier
+
+    def counted(*arguments):
+        rows = earlier(*arguments)
+        met.append(rows.count())
+        return rows
+
+    monkeypatch.setattr(Ledger, "earlier", counted)
+    others = [command("uname", src_ip=str(n), session=str(n)) for n in range(300)]
+    for rows in ([command("uname"), *others], [command("uname")]):
+        query = job(feed.add(rows), feed.target)
+        query.awaitTermination()
+    assert met[0] == 0 and 1 <= met[1] <= 2 and not query.lastProgress.stateOperators
+
+
 def test_a_chain_alert_appears_when_complete_and_moves_with_late_commands(spark, feed):
     def arrive(*steps):
         rows = [command(text, timestamp=stamp(days=day)) for day, text in steps]
@@ -183,16 +244,14 @@ def test_a_chain_alert_appears_when_complete_and_moves_with_late_commands(spark,
     assert_rows(arrive((1, "uname")), [("s1", at(days=1), at(days=2), at(days=3))])
 
 
-def test_running_chain_streams_alert_without_a_restart(spark, feed, tmp_path):
+def test_a_running_chain_stream_alerts_without_a_restart(spark, feed, tmp_path):
     target = StreamTarget.under(str(tmp_path), every="1 second")
-    streams = alerts.keep_kill_chain_alerts(feed.add([]), CHAIN_RULES, target)
+    stream = alerts.keep_kill_chain_alerts(feed.add([]), CHAIN_RULES, target)
     try:
         feed.add([command("uname; PROBE_OK; nohup x")])
-        for stream in streams:
-            stream.processAllAvailable()
+        stream.processAllAvailable()
     finally:
-        for stream in streams:
-            stream.stop()
+        stream.stop()
     assert_rows(target.read(spark, alerts.CHAINS), [("s1", at(), at(), at())])
 
 
@@ -212,24 +271,3 @@ def test_an_upsert_that_dies_while_swapping_a_partition_loses_no_rows(
         totals.keep_hourly_counts(stream, feed.target).awaitTermination()
     totals.keep_hourly_counts(stream, feed.target).awaitTermination()
     assert_rows(feed.target.read(spark, totals.HOURLY), [(at(), 1), (at(hours=1), 1)])
-
-
-def test_a_lateness_bound_frees_burst_state_but_keeps_the_alerts(spark, feed):
-    for rows in ([event()] * 2, [event(timestamp=stamp(days=3))]):
-        events = feed.add(rows)
-        query = alerts.keep_burst_alerts(events, feed.target, min_events=2, lateness="1 day")
-        query.awaitTermination()
-    assert query.lastProgress.stateOperators[0].numRowsTotal == 2
-    expected = [("192.0.2.1", at(minutes=-5), 2), ("192.0.2.1", at(), 2)]
-    assert_rows(feed.target.read(spark, alerts.BURSTS), expected)
-
-
-def test_a_lateness_bound_frees_join_state_but_keeps_the_pairs(spark, feed):
-    early = command("id", timestamp=stamp(minutes=10))
-    later = [command("w", timestamp=stamp(days=3)), login(success=True, timestamp=stamp(days=4))]
-    for rows in ([early], [login(success=True)], later):
-        query = alerts.append_login_commands(feed.add(rows), feed.target, lateness="1 day")
-        query.awaitTermination()
-    # Only the later command is left, and the later login in two periods of four lanes.
-    assert query.lastProgress.stateOperators[0].numRowsTotal == 1 + 2 * 4
-    assert_rows(feed.target.read(spark, alerts.LOGIN_COMMANDS).select("input"), [("id",)])

@@ -4,12 +4,13 @@ import json
 import shutil
 from datetime import date
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from decoylens.errors import ConfigurationError, MissingInputError
-from decoylens.plans import event_table, incremental
+from decoylens.plans import event_table, incremental, purge
 from decoylens.plans.enrichment import LocationCache
 from decoylens.schemas import LONG, columns
 from decoylens.sources import filesystem
@@ -123,6 +124,60 @@ def test_address_totals_count_each_date_once_in_any_order(spark, tmp_path, monke
     )
 
 
+def test_a_later_shipment_replaces_the_applied_one(spark, tmp_path):
+    totals = incremental.AddressTotals(spark, str(tmp_path))
+    totals.start(events_frame(spark, [event(src_ip="x")]))
+
+    def apply(hour, addresses, sensor="a"):
+        events = [event(src_ip=ip, timestamp=stamp(hours=hour)) for ip in addresses]
+        return totals.apply(frame(spark, "log_lines", shipment(events, sensor, at(hours=hour))))
+
+    apply(2, "z", sensor="b")
+    apply(1, "xz")
+    apply(20, "xxxy")
+    other = ("z", 1, at(hours=2), at(hours=2), "inserted")
+    evening = [("x", 4, at(), at(hours=20), "updated"), ("y", 1, *[at(hours=20)] * 2, "inserted")]
+    assert_rows(totals.read(), [other, *evening])
+    assert apply(21, "y") == [date(2025, 3, 3)] and apply(21, "y") == apply(20, "xxxy") == []
+    night = [("x", 1, at(), at(), "unchanged"), ("y", 1, *[at(hours=21)] * 2, "inserted")]
+    assert_rows(totals.read(), [other, *night])
+
+
+def test_events_that_another_tool_stored_are_not_inserted_again(spark, tmp_path):
+    table = tmp_path / "events"
+    events_frame(spark, [login()]).write.parquet(f"{table}/event_date=2025-03-03")
+    new = event_table.insert_missing(events_frame(spark, [login(), login("new")]), str(table))
+    assert_rows(new.select("username"), [("new",)])
+
+
+def test_a_stopped_purge_is_finished_and_leaves_no_trace(spark, tmp_path, monkeypatch):
+    # The operator's password is made up.
+    own = [
+        login(password="hunter2", src_ip="172.31.255.255", session="own"),
+        login(password="hunter2", src_ip=None, session="own", timestamp=None),
+    ]
+    others = [event(src_ip=ip, session="own") for ip in ("172.32.0.0", " 10.0.0.1", "::1")]
+    others += [event(src_ip=None, session="own", sensor="b", timestamp=stamp(days=1))]
+    table, gold = tmp_path / "events", tmp_path / "gold"
+    event_table.store_events(events_frame(spark, own + others), str(table))
+    before = data_files(table)
+
+    def die_after_removing_the_old_files(*_):
+        shutil.rmtree(table / "event_date=2025-03-03")
+        raise InterruptedError
+
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(purge.tables, "replace_partitions", die_after_removing_the_old_files)
+        purge.purge_networks(spark, str(table), str(gold))
+    report = purge.purge_networks(spark, str(table), str(gold))
+
+    assert_rows(report, [(date(2025, 3, 3), 3, 0, 0, 3), (date(2025, 3, 4), 1, 0, 0, 1)])
+    assert {path.parent.name for path in before & data_files(table)} == {"event_date=2025-03-04"}
+    for path in data_files(table):
+        assert "hunter2" not in pq.ParquetFile(table / path).read()["password"].to_pylist()
+    assert (gold / "gold_credentials.csv").read_text() == "username,password,tries\n"
+
+
 def test_a_backfill_rewrites_only_dates_with_late_events(spark, tmp_path):
     on_time = [event(), event(timestamp=stamp(days=1), ship_date=date(2025, 3, 4))]
     late = [event(timestamp=stamp(hours=hour), ship_date=date(2025, 3, 5)) for hour in (0, 5)]
