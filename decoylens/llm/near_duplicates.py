@@ -7,7 +7,8 @@ A bucket may hold a third of the corpus, so its pairs are never listed, and none
    two and joins most of any crowd.
 2. A bucket whose other members still lie in several components is cut into blocks of bounded size.
    Tasks take two blocks at a time and compare only members of different components. Blocks of the
-   bucket's largest component are never paired with each other.
+   bucket's largest component are never paired with each other, and a large bucket first loses the
+   members that have too many shingles of their own to be linked with anything.
 
 A comparison checks the signatures first and then confirms the link on the full sets.
 """
@@ -146,25 +147,19 @@ def _further_links(
     members: DataFrame, sets: DataFrame, similarity: Similarity, block_shingles: int
 ) -> DataFrame:
     """Links between components that share a bucket, and that its hub did not join."""
-    weight = F.col("weight")
-    open_buckets = (
-        members.groupBy("bucket", "root")
-        .agg(F.sum(F.col("n_shingles") + similarity.minima).alias("weight"))
-        .groupBy("bucket")
-        .agg(
-            F.max_by("root", weight).alias("largest"),
-            F.ceil(F.max(weight) / block_shingles).alias("inner"),
-            F.ceil((F.sum(weight) - F.max(weight)) / block_shingles).alias("outer"),
-        )
-        .where(F.col("outer") > 0)
-    )
-    # The outer blocks come first; the inner ones hold the largest component.
+    open_buckets = _open_buckets(members, similarity, block_shingles)
+    large = open_buckets.where(F.col("outer") > 1)
+    if not large.isEmpty():
+        members = store(_without_loners(members, large, sets, similarity), "members")
+        open_buckets = _open_buckets(members, similarity, block_shingles)
+
+    # The outer blocks are numbered first.
     draw, block, inner, outer = F.xxhash64("node"), F.col("block"), F.col("inner"), F.col("outer")
     inside = F.col("root") == F.col("largest")
     own_block = F.when(inside, outer + F.pmod(draw, inner)).otherwise(F.pmod(draw, outer))
     partners = F.sequence(F.lit(0), F.when(inside, outer).otherwise(outer + inner) - 1)
     tiles = (
-        lookup_join(members, store(open_buckets, "buckets"), ["bucket"])
+        lookup_join(members, open_buckets, ["bucket"])
         .withColumn("block", own_block)
         .withColumn("partner", F.explode(F.array_remove(partners, block)))
         .withColumns({"low": F.least(block, "partner"), "high": F.greatest(block, "partner")})
@@ -180,6 +175,45 @@ def _further_links(
     return grouped.applyInArrow(links, "node long, root long")
 
 
+def _open_buckets(members: DataFrame, similarity: Similarity, block_shingles: int) -> DataFrame:
+    """Buckets of several components: ``inner`` blocks for the ``largest``, ``outer`` for the rest."""
+    weight = F.col("weight")
+    buckets = (
+        members.groupBy("bucket", "root")
+        .agg(F.sum(F.col("n_shingles") + similarity.minima).alias("weight"))
+        .groupBy("bucket")
+        .agg(
+            F.max_by("root", weight).alias("largest"),
+            F.ceil(F.max(weight) / block_shingles).alias("inner"),
+            F.ceil((F.sum(weight) - F.max(weight)) / block_shingles).alias("outer"),
+        )
+    )
+    return store(buckets.where(F.col("outer") > 0), "buckets")
+
+
+def _without_loners(
+    members: DataFrame, large: DataFrame, sets: DataFrame, similarity: Similarity
+) -> DataFrame:
+    """Take from large buckets the members that even their shared shingles could not link.
+
+    These are mostly short texts around one piece of boilerplate, which collide by the million.
+    """
+    members = lookup_join(members, large.select("bucket", "outer"), ["bucket"], "left")
+    crowded = members.where(F.isnotnull("outer")).select("node").distinct()
+    private = (
+        sets.join(crowded, "node")
+        .select("node", F.explode("shingles").alias("shingle"))
+        .groupBy("shingle")
+        .agg(F.count("*").alias("owners"), F.min("node").alias("node"))
+        .where(F.col("owners") == 1)
+        .groupBy("node")
+        .count()
+    )
+    shared = F.col("n_shingles") - F.zeroifnull("count")
+    hopeful = F.isnull("outer") | similarity.links(shared, F.col("n_shingles") + shared)
+    return members.join(private, "node", "left").where(hopeful).drop("outer", "count")
+
+
 def _tile_links(
     tile: pa.Table, similarity: Similarity, min_agreement: int
 ) -> Iterator[tuple[int, int]]:

@@ -59,6 +59,7 @@ def test_a_crowd_at_the_threshold_and_odd_rows(spark, small_data):
     template, draw = prose("template", 110), random.Random(1)
     # Members are linked only through shared edits, which the hubs of their buckets mostly lack.
     crowd = [edited(template, *draw.sample(range(5, 105, 2), 2)) for _ in range(70)]
+    crowd += [f"{template} {prose(number, 10 + number)}" for number in range(20)]
     exact = prose("exact", 104).split()
     docs = [
         *(Doc(row["doc_id"], row["text"]) for row in read_rows(small_data, "documents")),
