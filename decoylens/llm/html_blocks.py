@@ -60,54 +60,77 @@ class _Element(NamedTuple):
     zone: int
     unseen: bool
     linked: bool
+    marked_by: int
 
 
 def page_blocks(page: str) -> list[Block]:
-    """The non-empty blocks of a page in order. Broken markup is read as far as it goes."""
-    reader, parts = _Reader(), _MARKUP.split(page)
-    reader.add_text(parts[0])
-    for closing, tag, attributes, text in zip(*(parts[first::5] for first in range(2, 6))):
-        if closing:
-            reader.close(tag.lower())
-        elif tag:
-            reader.open(tag.lower(), attributes)
-        if text:
-            reader.add_text(text)
-    reader.end_block()
-    return reader.blocks
+    """The non-empty blocks of a page in order. Broken markup is read as far as it goes.
+
+    A form or a misleading class name sometimes wraps a whole page. An element that has the page's
+    title and most of its text is therefore never taken for chrome.
+    """
+    parts = _MARKUP.split(page)
+    reader = _Reader(parts)
+    wrapper = reader.wrapper()
+    return (_Reader(parts, wrapper) if wrapper else reader).blocks
 
 
 class _Reader:
     """Keeps the open elements while a page's tags and texts pass by."""
 
-    def __init__(self) -> None:
+    def __init__(self, parts: list[str], wrapper: int = 0) -> None:
         self.blocks: list[Block] = []
-        self._open = [_Element("", "body", PLAIN, False, False)]
+        self._wrapper = wrapper
+        self._open = [_Element("", "body", PLAIN, False, False, 0)]
         self._depths: Counter[str] = Counter()
+        self._marked_by: list[int] = []
         self._pieces: list[str] = []
         self._link_characters = 0
 
-    def open(self, tag: str, attributes: str) -> None:
+        self._add_text(parts[0])
+        tags = zip(*(parts[first::5] for first in range(2, 6)))
+        for number, (closing, tag, attributes, text) in enumerate(tags, 1):
+            if closing:
+                self._close(tag.lower())
+            elif tag:
+                self._start(number, tag.lower(), attributes)
+            if text:
+                self._add_text(text)
+        self._end_block()
+
+    def wrapper(self) -> int:
+        """The number of the tag that made chrome of a title and of most of the text, or 0."""
+        sizes: Counter[int] = Counter()
+        for number, block in zip(self._marked_by, self.blocks):
+            sizes[number] += len(block.text)
+        titled = (number for number, block in zip(self._marked_by, self.blocks) if block.tag == "h1")
+        half = sizes.total() / 2
+        return next((number for number in titled if sizes[number] > half), 0)
+
+    def _start(self, number: int, tag: str, attributes: str) -> None:
         inline = tag in _INLINE
         if not inline:
             self._break()
             if self._depths["p"] and tag not in _VOID and not self._within_unseen_inline():
-                self.close("p")
+                self._close("p")
             if tag in _CLOSED_BY_SIBLING and self._open[-1].block_tag == tag:
-                self.close(tag)
+                self._close(tag)
         if tag in _VOID or (attributes.endswith("/") and (tag == "svg" or self._depths["svg"])):
             return
         parent = self._open[-1]
         names, hidden = _describe(attributes) if attributes else (frozenset(), False)
         zone = _zone(tag, names, parent.zone)
+        if number == self._wrapper:
+            zone = ARTICLE if tag == "article" else parent.zone
         unseen = parent.unseen or hidden or tag in _UNSEEN
         if inline:
             unseen, zone = unseen or zone == CHROME != parent.zone, parent.zone
         block_tag, linked = parent.block_tag if inline else tag, parent.linked or tag == "a"
-        self._open.append(_Element(tag, block_tag, zone, unseen, linked))
+        marked_by = (parent.marked_by or number) if zone == CHROME else 0
+        self._open.append(_Element(tag, block_tag, zone, unseen, linked, marked_by))
         self._depths[tag] += 1
 
-    def close(self, tag: str) -> None:
+    def _close(self, tag: str) -> None:
         if tag not in _INLINE:
             self._break()
         remaining = self._depths[tag] - 1
@@ -117,7 +140,7 @@ class _Reader:
                 return
             self._depths[self._open.pop().tag] -= 1
 
-    def add_text(self, text: str) -> None:
+    def _add_text(self, text: str) -> None:
         element = self._open[-1]
         if not element.unseen:
             if "&" in text:
@@ -125,17 +148,18 @@ class _Reader:
             self._pieces.append(text)
             self._link_characters += len(text.strip()) if element.linked else 0
 
-    def end_block(self) -> None:
+    def _end_block(self) -> None:
         if text := " ".join("".join(self._pieces).split()):
             element = self._open[-1]
             is_menu = element.zone < ARTICLE and self._link_characters > 0.7 * len(text)
             zone = CHROME if is_menu and element.block_tag != "h1" else element.zone
             self.blocks.append(Block(zone, element.block_tag, text))
+            self._marked_by.append(element.marked_by)
         self._pieces, self._link_characters = [], 0
 
     def _break(self) -> None:
         if self._pieces and not self._within_unseen_inline():
-            self.end_block()
+            self._end_block()
 
     def _within_unseen_inline(self) -> bool:
         return self._open[-1].unseen and bool(self._depths["svg"] or self._depths["select"])
@@ -158,6 +182,7 @@ def _zone(tag: str, names: frozenset[str], outer: int) -> int:
     if outer == CHROME or tag in _CHROME_TAGS or names & _CHROME_NAMES:
         return CHROME
     if tag == "article":
-        return ARTICLE
+        # By the HTML standard, an article within an article is a comment on it or related to it.
+        return CHROME if outer == ARTICLE else ARTICLE
     # Within the main text, a header holds the title and not the site's name.
     return CHROME if outer == PLAIN and (tag == "header" or names & _HEADER_NAMES) else outer

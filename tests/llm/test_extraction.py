@@ -39,9 +39,11 @@ def divs(*blocks):
         ("<p>a<svg><path/><text>no</text></svg>b<button>no</button>", ["ab"]),
         ("</div></b><p>cut off <a href='x", ["cut off"]),
         ("<p>&#" + "9" * 5000 + ";", ["�"]),
+        ("<form><nav>m</nav><h1>Title</h1><p>all in a form</form>", ["Title", "all in a form"]),
+        ("<article><p>post</p><article>reply</article></article>", ["post"]),
         ("<div>" * 5000 + "deep", ["deep"]),
     ],
-    ids=range(13),
+    ids=range(15),
 )
 def test_markup(page, texts):
     assert [block.text for block in page_blocks(page) if block.zone != CHROME] == texts
