@@ -5,6 +5,7 @@ import inspect
 import logging
 import sys
 from collections.abc import Mapping, Sequence
+from types import ModuleType
 from typing import Literal, get_args, get_origin
 
 from pyspark.errors import AnalysisException
@@ -19,9 +20,9 @@ from decoylens.session import build_session
 _SHOWN_WIDTH = 90
 
 
-def main(arguments: Sequence[str] | None = None) -> int:
-    """Run one command, print what it reports and return the exit code."""
-    options = vars(_parser().parse_args(arguments))
+def main(arguments: Sequence[str] | None = None, jobs: ModuleType = commands) -> int:
+    """Run one of a module's commands, print what it reports and return the exit code."""
+    options = vars(_parser(jobs).parse_args(arguments))
     command, master, rows = options.pop("run"), options.pop("master"), options.pop("rows")
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("decoylens").setLevel(logging.INFO)
@@ -33,12 +34,12 @@ def main(arguments: Sequence[str] | None = None) -> int:
     return 0
 
 
-def _parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser("decoylens", description="Jobs on decoy SSH server logs.")
+def _parser(jobs: ModuleType) -> argparse.ArgumentParser:
+    parser = argparse.ArgumentParser(jobs.__package__, description=_summary(jobs))
     parser.add_argument("--master", help="Spark master, unless spark-submit names one")
     parser.add_argument("--rows", type=int, default=100, help="rows to print of each result")
     choices = parser.add_subparsers(required=True, metavar="command")
-    for name, function in public_functions(commands).items():
+    for name, function in public_functions(jobs).items():
         command = choices.add_parser(
             name.replace("_", "-"),
             help=_summary(function),
@@ -61,7 +62,8 @@ def _add_argument(command: argparse.ArgumentParser, parameter: inspect.Parameter
     elif parameter.default is False:
         command.add_argument(flag, action="store_true")
     else:
-        command.add_argument(flag, default=parameter.default)
+        kind = str if parameter.default is None else type(parameter.default)
+        command.add_argument(flag, type=kind, default=parameter.default)
 
 
 def _summary(function: object) -> str:

@@ -1,4 +1,4 @@
-"""The jobs as the command line offers them: locations in, frames to print out.
+"""Jobs on decoy SSH server logs: locations in, frames to print out.
 
 ``lines`` and ``events`` are Parquet tables of shipped lines and of events, ``logs`` is a JSON-lines
 file, glob or folder, and ``data_dir`` is a folder with all input tables.
@@ -66,15 +66,19 @@ def sql(
     return exploration.run_sql(parse_events(raw_logs.read_lines(spark, logs)), statement, view)
 
 
-def build_gold(spark: SparkSession, logs: str, gold: str, responses: str | None = None) -> DataFrame:
-    """Release the gold layer of raw logs; with saved --responses, geolocated in the same release."""
-    locations = response_locations(read_input(spark, responses, "geo_batches")) if responses else None
+def build_gold(
+    spark: SparkSession, logs: str, gold: str, responses: str | None = None
+) -> DataFrame:
+    """Release the gold layer of raw logs; with saved --responses, the map's table too."""
+    if not responses:
+        return gold_layer.build_gold(spark, logs, gold)
+    locations = response_locations(read_input(spark, responses, "geo_batches"))
     return gold_layer.build_gold(spark, logs, gold, locations)
 
 
 def findings(spark: SparkSession, data_dir: str, gold: str) -> DataFrame:
     """Add the dashboard's findings and top attackers to the gold layer."""
-    events, lookups = tables.load_events(spark, data_dir), tables.load(spark, data_dir, "geo_lookups")
+    events, lookups = (tables.load(spark, data_dir, name) for name in ("ssh_events", "geo_lookups"))
     gold_layer.publish_findings(events, lookups, load_rules(spark, data_dir), gold)
     return Dashboard(spark, gold).findings()
 
@@ -259,7 +263,8 @@ def stream_chains(
 ) -> None:
     """Keep a table of kill-chain alerts current; --every "1 minute" keeps it running."""
     events, rules = stream_events(spark, data_dir), load_rules(spark, data_dir)
-    alerts.keep_kill_chain_alerts(events, rules, StreamTarget.under(folder, every)).awaitTermination()
+    target = StreamTarget.under(folder, every)
+    alerts.keep_kill_chain_alerts(events, rules, target).awaitTermination()
 
 
 def query(spark: SparkSession, name: str, data_dir: str, output: str | None = None) -> DataFrame:
