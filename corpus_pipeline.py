@@ -25,7 +25,7 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop every row that has ten consecutive words of a benchmark item, or all of a shorter one."""
+    """Drop the rows with ten consecutive words of a benchmark item, or all of a shorter one."""
     return decontamination.drop_contaminated(docs, corpus.load(spark, sf_dir, "benchmark"))
 
 
@@ -35,7 +35,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def assign_shards(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Give every row, repeats included, a ``virtual_slot``, a ``shard`` and a ``position`` in it."""
+    """Give every row, repeats included, a ``virtual_slot``, a ``shard`` and a ``position``."""
     return sharding.assign_shards(docs, scratch_path(spark, "slot-map"), SHARDS)
 
 

@@ -62,7 +62,7 @@ def row_key() -> list[Column]:
 
 
 def packed(docs: DataFrame) -> DataFrame:
-    """The key beside a struct ``row`` of all columns, where no working column can clash with them."""
+    """The key beside a struct ``row`` of all columns, where no working column clashes with them."""
     return docs.select(*row_key(), F.struct("*").alias("row"))
 
 

@@ -124,7 +124,7 @@ def _window_shingles(windows: DataFrame, matching: Matching) -> DataFrame:
 
 
 def _sightings(docs: DataFrame, shingles: DataFrame, matching: Matching) -> DataFrame:
-    """Every place where the corpus has a benchmark shingle, with the words that a window reaches."""
+    """Every place where the corpus has a benchmark shingle, with the words a window can reach."""
     # Only items shorter than a shingle add widths, so there are at most shingle_words of them.
     widths = shingles.select(F.collect_set("width")).first()[0] or [matching.shingle_words]
     reach = max(matching.window_words - matching.shingle_words, 0)

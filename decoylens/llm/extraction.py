@@ -107,7 +107,8 @@ def extract_main_text(pages: DataFrame, repetition: Repetition = Repetition()) -
         .groupBy("host", "phrase", "declared")
         .count()
         .join(hosts, "host")
-        .where((F.col("count") >= repetition.min_pages) & (F.col("count") / F.col("pages") >= share))
+        .where(F.col("count") >= repetition.min_pages)
+        .where(F.col("count") / F.col("pages") >= share)
     )
     schema = "page_id long, url string, text string, n_repeated_blocks long, n_marked_blocks long"
     return with_phrases(boilerplate).mapInArrow(partial(_strip, repetition), schema)
@@ -201,7 +202,8 @@ def _count(rule: Repetition, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.R
         tokens = _Tokens(batch, rule.phrase_tokens)
         starts = tokens.find(batch["phrases"])
         starts = starts[np.argsort(tokens.phrases[starts], kind="stable")]
-        starts = starts[arrays.changes(tokens.phrases[starts]) | arrays.changes(tokens.page[starts])]
+        is_new = arrays.changes(tokens.phrases[starts]) | arrays.changes(tokens.page[starts])
+        starts = starts[is_new]
         yield pa.record_batch(
             {
                 "host": batch["host"].take(tokens.page[starts]),

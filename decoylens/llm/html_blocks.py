@@ -3,6 +3,7 @@
 import html
 import re
 from collections import Counter
+from itertools import compress
 from typing import NamedTuple
 
 # How likely a block is to be main text, by the elements around it.
@@ -103,7 +104,7 @@ class _Reader:
         sizes: Counter[int] = Counter()
         for number, block in zip(self._marked_by, self.blocks):
             sizes[number] += len(block.text)
-        titled = (number for number, block in zip(self._marked_by, self.blocks) if block.tag == "h1")
+        titled = compress(self._marked_by, (block.tag == "h1" for block in self.blocks))
         half = sizes.total() / 2
         return next((number for number in titled if sizes[number] > half), 0)
 

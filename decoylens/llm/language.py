@@ -49,7 +49,7 @@ Tables = tuple[np.ndarray, np.ndarray]
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """Per language, the log probability of each n-gram slot and the scripts that it is written in."""
+    """Per language, the log probability of each n-gram slot and the scripts it is written in."""
 
     languages: list[str]
     weights: np.ndarray

@@ -190,5 +190,6 @@ def _verified(words: Column, candidates: Column, containment: float) -> Column:
         fields = (copy[name].alias(name) for name in ("license", "category", "containment"))
         return F.struct(*fields, (-copy.earliness).alias("first_word"))
 
-    copies = F.filter(F.transform(candidates, closest), lambda copy: copy.containment >= containment)
+    copies = F.transform(candidates, closest)
+    copies = F.filter(copies, lambda copy: copy.containment >= containment)
     return F.sort_array(F.transform(let(copies, unrivalled), as_match))

@@ -1,4 +1,4 @@
-"""Shingle sets and MinHash signatures of batches of texts, and the band settings for a threshold."""
+"""Shingle sets and MinHash signatures of texts, and the band settings for a threshold."""
 
 import math
 from collections.abc import Iterator

@@ -176,7 +176,7 @@ def _further_links(
 
 
 def _open_buckets(members: DataFrame, similarity: Similarity, block_shingles: int) -> DataFrame:
-    """Buckets of several components: ``inner`` blocks for the ``largest``, ``outer`` for the rest."""
+    """Buckets of several components: ``inner`` blocks for the ``largest``, ``outer`` for others."""
     weight = F.col("weight")
     buckets = (
         members.groupBy("bucket", "root")

@@ -114,7 +114,7 @@ def document_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def shard_assignment(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's shard, of 24 with near-equal bytes, and its place (``slot``) in that shard."""
+    """Each document's shard, of 24 with near-equal bytes, and its place (``slot``) there."""
     docs = load(spark, data_dir, "documents").select("doc_id", "text")
     return sharding.assign_shards(docs, scratch_path(spark, "slot-map"), SHARDS).select(
         "doc_id",

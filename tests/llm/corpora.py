@@ -1,11 +1,14 @@
 """Small corpora for the tests. All their texts are made up."""
 
 import random
+import re
 from string import ascii_lowercase, ascii_uppercase
 from typing import NamedTuple
 
 import pyarrow as pa
 
+from tests.support import read_rows
+
 # Extra columns named like the operators' results and working columns.
 CLASHING = "id_key row size words kept score start count group draw host shard position".split()
 
@@ -36,6 +39,14 @@ def ascii_lower(text):
     return (text or "").translate(_LOWER)
 
 
+def words_of(text):
+    return re.findall(r"\S+", text, re.ASCII)
+
+
+def typical_docs(data_dir):
+    return [Doc(*map(row.get, Doc._fields)) for row in read_rows(data_dir, "documents")]
+
+
 def odd_docs():
     """Nulls in every column, empty and very long texts, repeated rows and shared ids."""
     return [

@@ -3,7 +3,16 @@
 import re
 
 from decoylens.llm.decontamination import Matching, drop_contaminated, find_contamination
-from tests.llm.corpora import Doc, ascii_lower, benchmark_table, documents, edited, odd_docs, prose
+from tests.llm.corpora import (
+    Doc,
+    ascii_lower,
+    benchmark_table,
+    documents,
+    edited,
+    odd_docs,
+    prose,
+    typical_docs,
+)
 from tests.support import assert_rows, read_rows
 
 QUESTION = prose("question", 25)
@@ -44,7 +53,7 @@ def test_passages_short_items_and_odd_rows(spark, small_data):
         (None, "an item without any id"),
     ]
     docs = [
-        *(Doc(row["doc_id"], row["text"]) for row in read_rows(small_data, "documents")),
+        *typical_docs(small_data),
         *odd_docs(),
         *[Doc(501, f"{prose(1, 5)} {QUESTION}")] * 2,
         Doc(501, "the same id, but clean"),
@@ -72,4 +81,4 @@ def test_a_lower_containment_also_drops_altered_passages(spark):
 def test_empty_tables(spark):
     nothing, one = (spark.createDataFrame(benchmark_table(items)) for items in ([], [(1, "a")]))
     assert find_contamination(documents(spark, []), one).collect() == []
-    assert find_contamination(documents(spark, [Doc(1, "a")]), nothing).collect() == [(1, 1, [], [])]
+    assert_rows(find_contamination(documents(spark, [Doc(1, "a")]), nothing), [(1, 1, [], [])])

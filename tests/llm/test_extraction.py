@@ -1,4 +1,4 @@
-"""Main text survives, and what a host repeats or its markup rules out does not. Pages are made up."""
+"""Main text survives, and what a host repeats or its markup rules out goes. Pages are made up."""
 
 import pyarrow as pa
 import pytest
@@ -11,7 +11,8 @@ from tests.support import assert_rows
 
 def pages(spark, rows):
     types = {"page_id": pa.int64(), "url": pa.string(), "html": pa.string()}
-    columns = {name: pa.array([row[at] for row in rows], types[name]) for at, name in enumerate(types)}
+    values = zip(*rows) if rows else ((), (), ())
+    columns = {name: pa.array(column, types[name]) for name, column in zip(types, values)}
     return with_clashing(spark, columns)
 
 
@@ -32,7 +33,7 @@ def divs(*blocks):
         ("<head><title>t</title></head><p>1 < 2 > 0<br>next", ["1 < 2 > 0", "next"]),
         ('<p title="a > b">in</p><div hidden>no</div><i style="display: none">no</i>', ["in"]),
         ("<nav><li>m<li>n</nav><header>site</header><p>body</p><footer>f</footer>", ["body"]),
-        ("<article><header><h1>T</h1></header><aside>s</aside><form>f</form>x</article>", ["T", "x"]),
+        ("<article><header><h1>T</h1></header><aside>s</aside><form>f</form>x", ["T", "x"]),
         ('<p class="ad">buy<p>text<div id="userComments"><article>hi</article></div>', ["text"]),
         ('<body class="sidebar"><div class="has-sidebar reading"><p>text', ["text"]),
         ('<div><a href="/">Home</a> | <a href="/a">About</a></div><p>see <a>it</a>', ["see it"]),
@@ -65,7 +66,8 @@ def test_unmarked_boilerplate_goes_however_the_host_is_split(spark, part_bytes):
 
 
 def test_articles_copies_and_odd_rows(spark):
-    plea, quote, copy, long = prose("plea", 9), prose("quote", 9), prose("copy", 30), prose(0, 40_000)
+    plea, quote, copy = prose("plea", 9), prose("quote", 9), prose("copy", 30)
+    long = prose("long", 40_000)
     rows = [
         (None, None, None, ""),
         (20, "http://odd.example/", "", ""),

@@ -51,7 +51,8 @@ def test_held_out_accuracy(spark, medium_data):
 
 
 def test_mixed_text_is_cut_where_the_language_changes(spark, model):
-    parts = [(name, prose(1, size, SYLLABLES[name])) for name, size in [("bb", 30), ("cc", 1), ("aa", 9)]]
+    sizes = {"bb": 30, "cc": 1, "aa": 9}
+    parts = [(name, prose(1, size, SYLLABLES[name])) for name, size in sizes.items()]
     mixed, loanword = " ".join(text for _, text in parts), f"{parts[0][1]} kakitu {parts[0][1]}"
     docs = documents(spark, [Doc(1, mixed), Doc(2, loanword)])
     first, second = language.identify(docs, model).orderBy("doc_id").collect()

@@ -16,7 +16,8 @@ def test_the_bands_meet_the_miss_rate():
 def test_every_standard_notice_is_found_as_itself_and_odd_rows_have_none(spark):
     docs, expected = odd_docs(), [(doc.doc_id, [], None) for doc in odd_docs()]
     for number, notice in enumerate(standard_notices(spark).collect()):
-        docs.append(Doc(number, f"{prose(number, number % 9)}\n{notice.text}.\n{prose(0, number % 4)}"))
+        before, after = prose(number, number % 9), prose(0, number % 4)
+        docs.append(Doc(number, f"{before}\n{notice.text}.\n{after}"))
         expected.append((number, [notice.license], notice.category))
     docs += [
         Doc(None, f"Released under the MIT License. {prose(1, 5000)} ALL RIGHTS\nRESERVED"),

@@ -7,8 +7,7 @@ import pytest
 from decoylens.llm.mixing import Recipe, mix, plan_mix
 from decoylens.llm.prefix_sums import with_sums_before
 from decoylens.llm.queries import RECIPE
-from tests.llm.corpora import Doc, documents, odd_docs, prose
-from tests.llm.test_quality import words_of
+from tests.llm.corpora import Doc, documents, odd_docs, prose, words_of
 from tests.support import assert_rows, bag, settings
 
 MANY_RANGES = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
@@ -47,7 +46,8 @@ def test_budgets_are_met_on_odd_rows_in_any_order(spark):
     rows, taken = plan.collect(), Counter()
     for row in rows:
         taken[row.source] += row.taken
-        assert (row.source_size, row.target) == (sizes[row.source], pytest.approx(targets[row.source]))
+        assert row.source_size == sizes[row.source]
+        assert row.target == pytest.approx(targets[row.source])
         assert 0 <= row.taken <= 2 * row.size
     assert len(rows) == len(docs) and taken == {name: round(targets[name]) for name in sizes}
     with settings(spark, MANY_RANGES):

@@ -9,8 +9,8 @@ import pytest
 from decoylens.llm.components import star_components
 from decoylens.llm.minhash import Similarity
 from decoylens.llm.near_duplicates import near_duplicate_groups
-from tests.llm.corpora import Doc, ascii_lower, documents, edited, odd_docs, prose
-from tests.support import assert_rows, read_rows
+from tests.llm.corpora import Doc, ascii_lower, documents, edited, odd_docs, prose, typical_docs
+from tests.support import assert_rows
 
 
 def shingles_of(text):
@@ -62,7 +62,7 @@ def test_a_crowd_at_the_threshold_and_odd_rows(spark, small_data):
     crowd += [f"{template} {prose(number, 10 + number)}" for number in range(20)]
     exact = prose("exact", 104).split()
     docs = [
-        *(Doc(row["doc_id"], row["text"]) for row in read_rows(small_data, "documents")),
+        *typical_docs(small_data),
         *odd_docs(),
         *(Doc(1000 + number, text) for number, text in enumerate(crowd)),
         Doc(501, " ".join(exact)),

@@ -6,8 +6,7 @@ import pyarrow.parquet as pq
 
 import corpus_pipeline
 from decoylens.llm.corpus import store
-from tests.llm.corpora import Doc, benchmark_table, documents, edited, odd_docs, prose
-from tests.llm.test_quality import words_of
+from tests.llm.corpora import Doc, benchmark_table, documents, edited, odd_docs, prose, words_of
 
 LEAK = prose("leak", 12)
 
@@ -42,7 +41,8 @@ def test_each_stage_drops_just_its_own_cases(spark, tmp_path):
     before, after = (sum(len(words_of(row.text)) for row in rows) for rows in tables[3:5])
     assert mixed.keys() <= safe.keys() and max(mixed[number] for number in range(30)) == 2
     assert abs(after - 1.5 * before) <= 3
-    assert sharded == mixed and len({(row.shard, row.position) for row in tables[-1]}) == mixed.total()
+    assert sharded == mixed
+    assert len({(row.shard, row.position) for row in tables[-1]}) == mixed.total()
 
 
 def test_an_empty_corpus(spark, tmp_path):

@@ -4,16 +4,12 @@ import re
 from collections import Counter, defaultdict
 
 from decoylens.llm.quality import Limits, apply_quality_rules
-from tests.llm.corpora import Doc, documents, odd_docs, prose
-from tests.support import assert_rows, read_rows
+from tests.llm.corpora import Doc, documents, odd_docs, prose, typical_docs, words_of
+from tests.support import assert_rows
 
 LIMITS = Limits(line_documents=3, line_share=0.1)
 
 
-def words_of(text):
-    return re.findall(r"\S+", text, re.ASCII)
-
-
 def normal(line):
     return re.sub("[0-9]+", "0", " ".join(words_of(line)).lower())
 
@@ -29,7 +25,8 @@ def by_brute_force(docs):
         words, lines = words_of(text), text.split("\n")
         windows = [tuple(words[at : at + 8]) for at in range(len(words) - 7)]
         counts = Counter(windows)
-        repeats = {at + k for at, window in enumerate(windows) if counts[window] > 1 for k in range(8)}
+        starts = [at for at, window in enumerate(windows) if counts[window] > 1]
+        repeats = {start + offset for start in starts for offset in range(8)}
         worded = list(filter(words_of, lines))
         limit = max(LIMITS.line_documents, LIMITS.line_share * len(on_host[doc.source]))
         left = [line for line in lines if len(with_line[doc.source, normal(line)]) <= limit]
@@ -53,7 +50,7 @@ def by_brute_force(docs):
 def test_rules_on_their_boundaries_and_on_odd_rows(spark, small_data):
     footer, rare, refrain = prose("footer", 25), prose("rare", 5), prose("refrain", 15)
     docs = [
-        *(Doc(row["doc_id"], row["text"], row["source"]) for row in read_rows(small_data, "documents")),
+        *typical_docs(small_data),
         *odd_docs(),
         Doc(501, f"{prose(1, 15)}\n{footer} 2021\n{rare}", None),
         Doc(502, f"{prose(2, 14)}\n  {footer.upper()}\t7\r\n{rare}", None),

@@ -9,8 +9,8 @@ from hypothesis import strategies as st
 
 from decoylens.llm import suffixes
 from decoylens.llm.repeats import remove_repeats
-from tests.llm.corpora import Doc, documents, odd_docs, prose
-from tests.support import assert_rows, read_rows
+from tests.llm.corpora import Doc, documents, odd_docs, prose, typical_docs
+from tests.support import assert_rows
 
 
 def by_brute_force(docs, size):
@@ -53,7 +53,7 @@ def test_doubling_sorts_token_suffixes(tokens, depth):
 def test_copies_passages_and_odd_rows(spark, small_data):
     passage = prose("passage", 60).replace("é", "e").replace("ü", "u")
     docs = [
-        *(Doc(row["doc_id"], row["text"]) for row in read_rows(small_data, "documents")),
+        *typical_docs(small_data),
         *odd_docs(),
         Doc(502, f"{prose(1, 30)} {passage} {prose(2, 30)}"),
         Doc(501, passage),
