@@ -46,7 +46,8 @@ def learn_families(
     points = _vectors(shapes, slots).withColumn("weight", F.sqrt("commands"))
     model = fit_k_means(in_stable_order(points, size, "id"), 2 * families, iterations=10)
     family = F.get(F.lit(_merge_closest(model.clusterCenters(), families)), "prediction")
-    return materialize(model.transform(points).select(*described, family.alias("family")), "families")
+    assigned = model.transform(points).select(*described, family.alias("family"))
+    return materialize(assigned, "families")
 
 
 def propose_rules(
@@ -87,7 +88,7 @@ def propose_rules(
 
 
 def _supported(shapes: DataFrame, evidence: str) -> DataFrame:
-    """Add the weightiest ``tag`` of the shapes with the same evidence, and their ``total`` commands."""
+    """Add the weightiest ``tag`` and the ``total`` commands of the shapes with equal evidence."""
     weight = F.sum(F.sqrt("commands"))
     totals = shapes.groupBy(evidence).agg(weight.alias("all"), F.sum("commands").alias("total"))
     usual = (

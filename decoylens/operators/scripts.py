@@ -102,7 +102,7 @@ def _spelled_out(found: DataFrame, texts_of: Column, tasks: int) -> DataFrame:
     ways = F.aggregate("blocks", F.lit(1).cast("long"), lambda ways, texts: ways * subsets(texts))
     firsts = F.sequence(F.lit(0), F.col("ways") - 1, F.lit(_SETS_PER_ROW))
     numbers = F.sequence("first", F.least(F.col("first") + _SETS_PER_ROW, "ways") - 1)
-    nothing = F.struct(F.col("number").alias("rest"), F.array().cast("array<string>").alias("texts"))
+    nothing = F.struct("number", F.array()).cast("struct<rest: long, texts: array<string>>")
     shares = (
         with_blocks(found)
         .select("items", "freq", ways.alias("ways"))

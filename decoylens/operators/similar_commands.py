@@ -67,7 +67,8 @@ def _couples(texts: DataFrame, bands: int) -> DataFrame:
         salted_join(buckets, crowds.where(F.col("texts") > 1), ["bucket"], counted="texts")
         .select("rank", F.explode("chosen").alias("other"))
         .where(F.col("rank") != F.col("other"))
-        .select(F.greatest("rank", "other").alias("rank"), F.least("rank", "other").alias("partner"))
+        .select(F.greatest("rank", "other"), F.least("rank", "other"))
+        .toDF("rank", "partner")
         .distinct(),
         "couples",
     )

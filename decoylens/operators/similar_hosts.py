@@ -95,14 +95,12 @@ def _chunks(entries: DataFrame, items: DataFrame) -> DataFrame:
 
 def _proposals(entries: DataFrame, threshold: float, miss_rate: float) -> DataFrame:
     """The couples of lists, smaller first, that agree in a whole band and could overlap enough."""
-    bands, rows = bands_needed(threshold, HASHES_PER_BAND, miss_rate), range(HASHES_PER_BAND)
-    bits = (F.call_function("shiftleft", F.col("minima")[row].bitwiseAND(1), F.col("band")) for row in rows)
-    signed = F.col("band") < _SIGNED_BANDS
-    signature = F.array(*(F.bit_or(F.when(signed, bit)).over(Window.partitionBy("list")) for bit in bits))
+    bands = bands_needed(threshold, HASHES_PER_BAND, miss_rate)
     buckets = minhash_bands(entries, _LIST, "item", bands, HASHES_PER_BAND)
-    buckets = materialize(buckets.select(*_LIST, "bucket", signature.alias("signature")), "buckets")
+    buckets = materialize(buckets.select(*_LIST, "bucket", _signature()), "buckets")
 
-    flips = sum(F.bit_count(F.col("signature_a")[row].bitwiseXOR(F.col("signature_b")[row])) for row in rows)
+    own, other = F.col("signature_a"), F.col("signature_b")
+    flips = sum(F.bit_count(own[row].bitwiseXOR(other[row])) for row in range(HASHES_PER_BAND))
     usual_flips = min(bands, _SIGNED_BANDS) * HASHES_PER_BAND * (1 - threshold) / 2
     # The smaller list of a couple does no better than against one of its own size.
     smaller = buckets.where(jaccard("public", "size", "size") >= threshold)
@@ -120,6 +118,14 @@ def _proposals(entries: DataFrame, threshold: float, miss_rate: float) -> DataFr
     return proposals
 
 
+def _signature() -> Column:
+    """One number per hash of a band, whose bits are the low bits of that minimum in each band."""
+    band = F.when(F.col("band") < _SIGNED_BANDS, F.col("band"))
+    low_bits = (F.col("minima")[row].bitwiseAND(1) for row in range(HASHES_PER_BAND))
+    numbers = (F.bit_or(F.call_function("shiftleft", bit, band)) for bit in low_bits)
+    return F.array(*(each.over(Window.partitionBy("list")) for each in numbers)).alias("signature")
+
+
 def _measure(couples: DataFrame, chunks: DataFrame) -> DataFrame:
     """The exact similarity of each couple, summed over its aligned chunks."""
     finer = F.sequence(F.lit(0), F.greatest("parts_a", "parts_b") - 1)

@@ -67,7 +67,7 @@ def purge_networks(
 
     remaining = stored_events(spark, table)
     _republish(remaining, gold)
-    after = remaining.groupBy(F.col("event_date").alias("date")).agg(F.count("*").alias("rows_after"))
+    after = remaining.groupBy("event_date").count().toDF("date", "rows_after")
     report = counts.join(after, F.col("event_date").eqNullSafe(F.col("date")), "left")
     return report.drop("date").fillna(0)
 
@@ -76,7 +76,7 @@ def _in_networks(number: Column, networks: Sequence[str]) -> Column:
     try:
         blocks = [IPv4Network(network) for network in networks]
     except ValueError as error:
-        raise ConfigurationError(f"Networks must be IPv4 blocks like 10.0.0.0/8: {error}") from error
+        raise ConfigurationError(f"Networks must be like 10.0.0.0/8: {error}") from error
     inside = (number.between(int(block[0]), int(block[-1])) for block in blocks)
     return number.isNotNull() & reduce(or_, inside, F.lit(False))
 

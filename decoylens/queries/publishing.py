@@ -123,7 +123,7 @@ def dashboard_panels(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def dashboard_findings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The leading dropper, the largest spike and the busiest multi-country network, as published."""
+    """The leading dropper, the largest spike and the busiest multi-country network."""
     events, lookups = load_events(spark, data_dir), load(spark, data_dir, "geo_lookups")
     folder = scratch_path(spark, "gold")
     gold.publish_findings(events, lookups, load_rules(spark, data_dir), folder)

@@ -67,7 +67,9 @@ class Published(ABC):
                 return staged
         return self.path(folder)
 
-    def _save(self, spark: SparkSession, writer: DataFrameWriter, folder: str, single: bool) -> None:
+    def _save(
+        self, spark: SparkSession, writer: DataFrameWriter, folder: str, single: bool
+    ) -> None:
         path = self.path(folder)
         if single and not filesystem.is_folder(spark, path):
             parts = filesystem.join(folder, f"_parts-{uuid.uuid4().hex}")

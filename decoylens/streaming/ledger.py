@@ -34,5 +34,7 @@ class Ledger:
         """
         schema = joined(rows.schema, columns(batch=LONG))
         recorded = tables.read_or_empty(rows.sparkSession, self.path, schema)
-        nearby = tables.partitions_touched(recorded.where(F.col("batch") < batch), rows, self.folder)
-        return lookup_join(nearby, rows.select(*keys).distinct(), keys, "semi").select(*rows.columns)
+        nearby = tables.partitions_touched(recorded, rows, self.folder)
+        before = nearby.where(F.col("batch") < batch)
+        wanted = rows.select(*keys).distinct()
+        return lookup_join(before, wanted, keys, "semi").select(*rows.columns)

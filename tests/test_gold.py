@@ -10,7 +10,13 @@ from decoylens.operators.techniques import Rule
 from decoylens.plans import enrichment, gold, refresh, validation
 from decoylens.plans.dashboard import Dashboard
 from decoylens.sources import filesystem
-from decoylens.sources.published import GOLD_COMMANDS, GOLD_IPS, GOLD_IPS_GEO, GOLD_STATS, JsonRecord
+from decoylens.sources.published import (
+    GOLD_COMMANDS,
+    GOLD_IPS,
+    GOLD_IPS_GEO,
+    GOLD_STATS,
+    JsonRecord,
+)
 from tests.awkward_capture import RULES
 from tests.support import (
     assert_rows,
@@ -88,7 +94,8 @@ def test_the_files_are_ordered_have_headers_and_replace_earlier_output(built):
 
 def test_the_bounded_outputs_are_plain_files(built):
     files = {path.name for path in built.glob("gold_*") if path.is_file()}
-    assert files == {"gold_credentials.csv", "gold_commands.csv", "gold_hourly.csv", "gold_stats.json"}
+    tables = {"gold_credentials.csv", "gold_commands.csv", "gold_hourly.csv"}
+    assert files == {*tables, "gold_stats.json"}
 
 
 def test_readers_get_the_whole_old_or_new_release_after_a_stop(spark, built, tmp_path, monkeypatch):

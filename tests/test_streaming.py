@@ -202,7 +202,8 @@ def test_an_event_file_that_is_a_month_old_when_it_lands_is_read(spark, feed):
 def test_a_log_file_that_is_a_month_old_when_it_lands_is_read(spark, tmp_path):
     landing, target = tmp_path / "landing", StreamTarget.under(str(tmp_path))
     for sensor in ("new", "old"):
-        raw_logs.land_shipments(frame(spark, "log_lines", shipment([login()], sensor)), str(landing))
+        lines = frame(spark, "log_lines", shipment([login()], sensor))
+        raw_logs.land_shipments(lines, str(landing))
         backdate(landing.glob("sensor=old/*/part-*"), days=30)
         ingest.ingest_lines(raw_logs.stream_landing(spark, str(landing)), target).awaitTermination()
     assert_rows(stored_events(spark, target.table).select("sensor"), [("new",), ("old",)])
@@ -213,7 +214,7 @@ def test_a_log_file_that_is_a_month_old_when_it_lands_is_read(spark, tmp_path):
     [
         alerts.keep_burst_alerts,
         alerts.append_login_commands,
-        lambda events, target: alerts.keep_kill_chain_alerts(events, CHAIN_RULES, target, buckets=2),
+        lambda events, target: alerts.keep_kill_chain_alerts(events, CHAIN_RULES, target, 2),
     ],
     ids=["bursts", "logins", "chains"],
 )

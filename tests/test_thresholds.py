@@ -2,8 +2,6 @@
 
 from fractions import Fraction
 
-import pytest
-
 from decoylens.operators import (
     guessing,
     hosts,

@@ -188,7 +188,11 @@ def test_each_defect_is_counted_and_empty_text_is_none(check):
 def test_only_a_sensors_own_earlier_lines_are_reshipped(check):
     lines = shipment(["x", "x", " "]) + shipment(["x", "x", "x ", " "], shipped_at=at(hours=1))
     lines += shipment(["x"], "b", at(hours=2))
-    expected = [("a", at(), 2, 0, None), ("a", at(hours=1), 3, 2, at()), ("b", at(hours=2), 1, 0, None)]
+    expected = [
+        ("a", at(), 2, 0, None),
+        ("a", at(hours=1), 3, 2, at()),
+        ("b", at(hours=2), 1, 0, None),
+    ]
     check(ingestion.reshipped_lines, expected, log_lines=lines)
 
 
@@ -204,7 +208,8 @@ def test_what_only_one_sensor_saw(check):
 
 
 def test_null_values_are_present_but_not_filled(check):
-    lines = shipment([{"eventid": "e", "k": None}, {"k": "", "eventid": "e"}, {"K": {"in": 1}}, "[]"])
+    typed = [{"eventid": "e", "k": None}, {"k": "", "eventid": "e"}]
+    lines = shipment([*typed, {"K": {"in": 1}}, "[]"])
     expected = [("e", "eventid", 2, 2), ("e", "k", 2, 1), (None, "K", 1, 1)]
     check(ingestion.schema_profile, expected, log_lines=lines)
 
@@ -242,7 +247,8 @@ def test_breadth_counts_empty_but_not_null_passwords(check):
 
 def test_spraying_takes_five_usernames(check):
     rows = [login(name, "five", success=name == "a") for name in "aabcde"]
-    rows += [login(name, "four") for name in [*"abcdd", None]] + [login("e", "four", src_ip="other")]
+    rows += [login(name, "four") for name in [*"abcdd", None]]
+    rows += [login("e", "four", src_ip="other")]
     check(credentials.password_spraying, [("192.0.2.1", "five", 5, 6, 2)], rows)
 
 
@@ -276,7 +282,8 @@ def test_two_rules_of_a_technique_count_a_command_once(check):
 def test_the_last_of_1001_rules_is_applied(check):
     rules = rule_rows((f"T{number // 1000}", "recon", f"^tool{number}$") for number in range(1001))
     rows = [command("tool999"), command("tool1000"), command("tool1001")]
-    check(behaviour.technique_summary, [("T0", 1, 1, 1), ("T1", 1, 1, 1)], rows, technique_rules=rules)
+    expected = [("T0", 1, 1, 1), ("T1", 1, 1, 1)]
+    check(behaviour.technique_summary, expected, rows, technique_rules=rules)
 
 
 def test_a_session_takes_its_lowest_values_and_valid_times(check):
@@ -298,7 +305,7 @@ def test_a_funnel_stage_needs_all_the_stages_before_it(check):
 
 
 def test_a_shape_is_rare_with_three_hosts_but_not_four(check):
-    rows = [command(f"sleep {n}", src_ip=ip) for n, ip in [(9, "a"), (10, "b"), (9, "c"), (1, None)]]
+    rows = [command(f"sleep {n}", src_ip=ip) for n, ip in zip([9, 10, 9, 1], [*"abc", None])]
     rows += [command(f"kill {n}", src_ip=str(n)) for n in range(4)]
     check(behaviour.rare_command_shapes, [("sleep 0", 3, 3, 2, "sleep 10", at())], rows)
 
