@@ -8,14 +8,13 @@ from collections.abc import Sequence
 from itertools import combinations
 
 import numpy as np
-from pyspark.ml.feature import HashingTF, Normalizer, VectorAssembler
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from decoylens.functions.columns import most_frequent
+from decoylens.functions.columns import computed_once, most_frequent
 from decoylens.functions.text import ascii_lower, command_shape, digest
 from decoylens.functions.times import MINUTE, period_start
-from decoylens.models.training import fit_k_means, in_stable_order
+from decoylens.models.training import fit_k_means, in_stable_order, sparse_vector
 from decoylens.operators.events import commands, timed
 from decoylens.operators.skew import lookup_join
 from decoylens.operators.techniques import Rule, tags_of
@@ -150,7 +149,7 @@ def _steps(events: DataFrame) -> DataFrame:
 
 
 def _neighbours(steps: DataFrame, slots: int) -> DataFrame:
-    """Per shape, the slots of all programs run next to it, repeated by the log of how often.
+    """Per shape, the slots of all programs run next to it, weighted by the log of how often.
 
     No task sorts a whole session. It is cut into segments of time, and the step before a segment's
     first one is the last of the segment before.
@@ -165,14 +164,17 @@ def _neighbours(steps: DataFrame, slots: int) -> DataFrame:
         F.struct(F.col(own)["id"].alias("id"), F.col(other)["programs"].alias("programs"))
         for own, other in [("step", "previous"), ("previous", "step")]
     )
-    repeated = F.array_repeat("slot", F.log2(F.col("count") + 1).cast("int"))
+    weight = F.log1p("count").alias("weight")
     return (
         pairs.select(F.posexplode(F.array(*sides)).alias("side", "view"))
         .select("view.id", "side", F.explode("view.programs").alias("program"))
         .groupBy("id", F.pmod(F.hash("side", "program"), F.lit(slots)).alias("slot"))
         .count()
         .groupBy("id")
-        .agg(F.flatten(F.collect_list(repeated)).alias("neighbours"))
+        .agg(
+            F.sort_array(F.collect_list(F.struct("slot", weight))).alias("neighbours"),
+            F.sqrt(F.sum(weight * weight)).alias("norm"),
+        )
     )
 
 
@@ -180,12 +182,12 @@ def _vectors(shapes: DataFrame, slots: int) -> DataFrame:
     """Add ``features``, in which wording and neighbours weigh the same."""
     without_links = F.regexp_replace(ascii_lower("shape"), r"://\S*", "")
     words = F.regexp_extract_all(without_links, F.lit("[a-z]+|[|&;>]"), 0)
-    shapes = shapes.withColumns(
-        {"words": F.array_distinct(words), "neighbours": F.coalesce("neighbours", F.array())}
+    word_slots = F.transform(words, lambda word: slots + F.pmod(F.hash(word), F.lit(slots)))
+    shapes = shapes.withColumn("words", computed_once(F.sort_array(F.array_distinct(word_slots))))
+    neighbours = F.coalesce("neighbours", F.array())
+    values = F.concat(
+        F.transform(neighbours, lambda each: each.weight / F.col("norm")),
+        F.transform("words", lambda _: 1 / F.sqrt(F.size("words"))),
     )
-    for name in ("words", "neighbours"):
-        counts, unit = f"{name}_counts", f"{name}_unit"
-        hasher = HashingTF(inputCol=name, outputCol=counts, numFeatures=slots)
-        shapes = Normalizer(inputCol=counts, outputCol=unit).transform(hasher.transform(shapes))
-    assembler = VectorAssembler(inputCols=["words_unit", "neighbours_unit"], outputCol="features")
-    return assembler.transform(shapes)
+    indices = F.concat(neighbours["slot"], "words")
+    return shapes.withColumn("features", sparse_vector(2 * slots, indices, values))

@@ -4,7 +4,6 @@ from collections.abc import Sequence
 
 from pyspark.ml import PipelineModel
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import FeatureHasher, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -12,7 +11,7 @@ from pyspark.sql import functions as F
 from decoylens.functions import event_types as types
 from decoylens.functions.addresses import subnet_of
 from decoylens.functions.columns import any_true, total
-from decoylens.models.training import TEST, TRAIN, held_out_split, in_stable_order
+from decoylens.models.training import TEST, TRAIN, held_out_split, in_stable_order, sparse_vector
 from decoylens.operators.events import having
 from decoylens.operators.techniques import Rule, is_tagged, payload_rules, with_tags
 
@@ -26,8 +25,8 @@ UNKNOWN_RISK = 0.5
 # never share a weight with the few client tools.
 _TOOL_FIELDS = ["hassh", "version"]
 _ORIGIN_FIELDS = ["src_ip", "subnet", "username", "password"]
-TOOL_SLOTS = 2**12
-ORIGIN_SLOTS = 2**18
+_TOOL_SLOTS = 2**14
+SLOTS = 2**18
 
 
 def opened_sessions(events: DataFrame, rules: Sequence[Rule]) -> DataFrame:
@@ -61,29 +60,22 @@ def opened_sessions(events: DataFrame, rules: Sequence[Rule]) -> DataFrame:
     )
 
 
-def train(
-    sessions: DataFrame, tool_slots: int = TOOL_SLOTS, origin_slots: int = ORIGIN_SLOTS
-) -> PipelineModel | None:
+def train(sessions: DataFrame, slots: int = SLOTS) -> PipelineModel | None:
     """A logistic regression on the training sessions' hashed evidence, or nothing without any.
 
-    The model has one weight per slot at every size of data; widen the blocks for a large fleet.
+    The model has one weight per slot at every size of data; raise ``slots`` for a large fleet.
     """
     examples = sessions.where(F.col("split") == TRAIN)
     size = examples.count()
     if not size:
         return None
-    encoders = [
-        FeatureHasher(inputCols=_TOOL_FIELDS, outputCol="tool", numFeatures=tool_slots),
-        FeatureHasher(inputCols=_ORIGIN_FIELDS, outputCol="origin", numFeatures=origin_slots),
-        VectorAssembler(inputCols=["log_failures", "tool", "origin"], outputCol="features"),
-    ]
-    examples = PipelineModel(encoders).transform(in_stable_order(examples, size, "session"))
+    examples = _with_features(in_stable_order(examples, size, "session"), slots)
     # A penalty of 1/size is a unit normal prior on each weight: rare values count for little.
     learner = LogisticRegression(
         family="binomial", regParam=1 / size, standardization=False, maxIter=30, tol=1e-4
     )
     regression = learner.fit(examples.withColumn("label", F.col("delivered").cast("double")))
-    return PipelineModel([*encoders, regression])
+    return PipelineModel([regression])
 
 
 def predict(sessions: DataFrame, model: PipelineModel | None) -> DataFrame:
@@ -91,7 +83,8 @@ def predict(sessions: DataFrame, model: PipelineModel | None) -> DataFrame:
     if model is None:
         return sessions.withColumn("risk", F.lit(UNKNOWN_RISK))
     risk = F.round(vector_to_array(F.col("probability"))[1], RISK_DIGITS)
-    return model.transform(sessions).select(*sessions.columns, risk.alias("risk"))
+    scored = model.transform(_with_features(sessions, model.stages[-1].numFeatures))
+    return scored.select(*sessions.columns, risk.alias("risk"))
 
 
 def ranking_quality(predictions: DataFrame) -> DataFrame:
@@ -111,3 +104,16 @@ def ranking_quality(predictions: DataFrame) -> DataFrame:
         total("bad").alias("delivered"),
         F.try_divide(F.sum(F.col("bad") * F.col("outranked")), couples).alias("auc"),
     )
+
+
+def _with_features(sessions: DataFrame, slots: int) -> DataFrame:
+    """Slot 0 has the failures; the block of the tools and that of the origins follow."""
+
+    def hashed(names: Sequence[str], first: int, stop: int) -> list[Column]:
+        places = {name: F.pmod(F.hash(F.lit(name), name), F.lit(stop - first)) for name in names}
+        return [F.when(F.isnotnull(name), first + place) for name, place in places.items()]
+
+    used = hashed(_TOOL_FIELDS, 1, _TOOL_SLOTS) + hashed(_ORIGIN_FIELDS, _TOOL_SLOTS, slots)
+    indices = F.sort_array(F.array_distinct(F.array_compact(F.array(F.lit(0), *used))))
+    values = F.transform(indices, lambda at: F.when(at == 0, F.col("log_failures")).otherwise(1.0))
+    return sessions.withColumn("features", sparse_vector(slots, indices, values))

@@ -3,12 +3,14 @@
 from math import ceil
 
 from pyspark.ml.clustering import KMeans, KMeansModel
+from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from decoylens.functions import event_types as types
 from decoylens.functions.times import SECOND, micros_between
 from decoylens.operators.events import having, with_time
+from decoylens.schemas import columns
 
 SEED = 20_250_303
 
@@ -37,6 +39,17 @@ def in_stable_order(rows: DataFrame, size: int, *keys: str) -> DataFrame:
     return rows.repartition(partitions, *keys).sortWithinPartitions(*keys)
 
 
+def sparse_vector(size: int, indices: Column, values: Column) -> Column:
+    """An MLlib vector from ascending indices and their values.
+
+    MLlib's assembler would describe every one of the slots in the plan. JSON is the only way to
+    make the vector type from plain columns.
+    """
+    fields = {"type": F.lit(0), "size": F.lit(size), "indices": indices, "values": values}
+    vector = F.struct(*(value.alias(name) for name, value in fields.items())).alias("vector")
+    return F.from_json(F.to_json(F.struct(vector)), columns(vector=VectorUDT()))["vector"]
+
+
 def fit_k_means(points: DataFrame, clusters: int, iterations: int) -> KMeansModel:
     """Seeded k-means on the columns ``features`` and ``weight``."""
     # The block solver fails when there are fewer different points than clusters.

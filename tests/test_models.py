@@ -168,7 +168,7 @@ def test_a_busy_host_cannot_make_its_own_tool_look_normal(spark, tmp_path):
 def test_a_withheld_rule_is_proposed_again(spark):
     probes = ["uname -a", "lscpu", "nproc --all", "lspci"]
     rows = [
-        command(text, session=str(n), timestamp=stamp(seconds=step))
+        command(text, src_ip=str(n), session=str(n), timestamp=stamp(seconds=step))
         for n in range(40)
         for step, text in enumerate([probes[n % 4], "id", f"wget http://{'abcde'[n % 5]}.example"])
     ]
