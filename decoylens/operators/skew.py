@@ -35,12 +35,7 @@ def rows_per_task(spark: SparkSession) -> int:
 def fits_broadcast(table: DataFrame) -> bool:
     """Whether a frame comes from files that are together within the broadcast threshold."""
     limit = _bytes(table.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold"))
-    size = 0
-    for file_size in filesystem.input_sizes(table):
-        size += file_size
-        if size > limit:
-            return False
-    return size > 0
+    return 0 < filesystem.input_bytes(table) <= limit
 
 
 def measured(table: DataFrame, label: str) -> DataFrame:
@@ -200,7 +195,8 @@ class _Salting:
         """The rows, each in one part of its key."""
         # The input partition tells identical rows apart. Unlike a random number, it is the same
         # when a lost task is run again.
-        identity = F.xxhash64(F.spark_partition_id(), *self._rows.columns)
+        hashable = (name for name, kind in self._rows.dtypes if not re.search("map<|variant", kind))
+        identity = F.xxhash64(F.spark_partition_id(), *hashable)
         return self._salted(self._rows, F.pmod(identity, "_parts"))
 
     def join(self, split: DataFrame, other: DataFrame, how: str = "inner") -> DataFrame:

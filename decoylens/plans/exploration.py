@@ -9,7 +9,7 @@ from decoylens.functions.json_text import is_blank
 from decoylens.operators import rankings, timeline
 from decoylens.operators.parsing import parse_lines
 from decoylens.sources import raw_logs, tables
-from decoylens.workspace import materialize
+from decoylens.workspace import materialize, release
 
 DEFAULT_VIEW = "events"
 
@@ -49,7 +49,9 @@ def analyze_logs(
         "top_credentials": rankings.top_credentials(events),
         "attacks_per_day": timeline.events_per_day(events).orderBy("day"),
     }
-    return tables.save_tables(spark, reports, output)
+    saved = tables.save_tables(spark, reports, output)
+    release(events)
+    return saved
 
 
 def run_sql(

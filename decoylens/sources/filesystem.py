@@ -2,12 +2,13 @@
 
 import json
 import uuid
-from collections.abc import Iterator
 from typing import Any
 
 from py4j.java_gateway import JavaClass, JavaObject
 from pyspark.sql import DataFrame, SparkSession
 
+_FILE_SCAN = "LogicalRelation"
+
 
 def join(folder: str, *names: str) -> str:
     """A location below a local path or URI."""
@@ -61,12 +62,11 @@ def overlap(spark: SparkSession, first: str, second: str) -> bool:
     return one.startswith(other) or other.startswith(one)
 
 
-def input_sizes(rows: DataFrame) -> Iterator[int]:
-    """The bytes in each file that a frame reads, fetched one by one since there may be millions."""
-    spark = rows.sparkSession
-    for uri in rows._jdf.inputFiles():
-        system, path = _resolve(spark, _java_class(spark, "java.net.URI")(uri))
-        yield system.getFileStatus(path).getLen()
+def input_bytes(rows: DataFrame) -> int:
+    """The size of all files that a frame scans, as Spark noted it when it listed them."""
+    leaves = rows._jdf.queryExecution().analyzed().collectLeaves()
+    scans = (leaves.apply(number) for number in range(leaves.size()))
+    return sum(scan.relation().sizeInBytes() for scan in scans if scan.nodeName() == _FILE_SCAN)
 
 
 def make_folder(spark: SparkSession, location: str) -> None:
@@ -120,7 +120,7 @@ def qualified(spark: SparkSession, location: str) -> str:
     return system.makeQualified(path).toString()
 
 
-def _resolve(spark: SparkSession, location: str | JavaObject) -> tuple[JavaObject, JavaObject]:
+def _resolve(spark: SparkSession, location: str) -> tuple[JavaObject, JavaObject]:
     path = _java_class(spark, "org.apache.hadoop.fs.Path")(location)
     # Unlike the context's configuration, this one has the credentials set on the session.
     return path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()), path

@@ -46,7 +46,7 @@ def read_input(spark: SparkSession, path: str, name: str) -> DataFrame:
     Its columns are checked, since the wrong table would otherwise read as rows of nulls.
     """
     rows = read_table(spark, path, INPUT_TABLES[name])
-    if any(filesystem.input_sizes(rows)):
+    if filesystem.input_bytes(rows):
         stored = spark.read.parquet(path).columns
         if absent := [column for column in rows.columns if column not in stored]:
             raise ConfigurationError(f"{path} is no {name} table: it lacks {', '.join(absent)}")
