@@ -81,13 +81,19 @@ def let(value: Column, body: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), lambda bound: body(bound))[0]
 
 
-def probe(rows: DataFrame, index: DataFrame, on: Column | str, slice_rows: int) -> DataFrame:
+def probe(
+    rows: DataFrame,
+    index: DataFrame,
+    on: Column | str,
+    slice_rows: int,
+    keep: Callable[[DataFrame], DataFrame] = lambda matches: matches,
+) -> DataFrame:
     """Inner-join rows that are too many to shuffle to a stored index of a few numbers per row.
 
     The index is counted and broadcast in slices of about ``slice_rows``, each with its own pass
-    over the rows. Only the matches are stored.
+    over the rows. Only what ``keep`` takes from the matches is stored.
     """
     slices = max(1, math.ceil(index.count() / slice_rows))
     number = F.pmod(F.xxhash64(*index.columns), F.lit(slices))
     matches = (rows.join(F.broadcast(index.where(number == each)), on) for each in range(slices))
-    return reduce(DataFrame.union, (store(part, "matches") for part in matches))
+    return reduce(DataFrame.union, (store(keep(part), "matches") for part in matches))

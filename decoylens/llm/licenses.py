@@ -7,6 +7,7 @@ Jaccard similarity of at least a half. Even the shortest notice, a single shingl
 There are enough bands for that weakest case to collide, bar the miss rate, with one minimum a band.
 Segments that meet the same bound with two minima a band use two, which spares chance collisions.
 So a notice is retrieved if a copy keeps any five consecutive words of it, or all of a shorter one.
+Only the stretches that were retrieved leave the scan; no text is shuffled.
 """
 
 import math
@@ -14,8 +15,9 @@ import math
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from decoylens.functions.columns import computed_once
 from decoylens.llm import corpus
-from decoylens.llm.corpus import KEY, let, row_key, store
+from decoylens.llm.corpus import KEY, row_key, store
 from decoylens.llm.license_notices import CATEGORIES, standard_notices
 from decoylens.operators.skew import lookup_join
 
@@ -61,24 +63,11 @@ def scan_licenses(
         .withColumn("notice", F.monotonically_increasing_id())
     )
     notices = store(notices, "notices")
-    starts = (
-        _collisions(docs, notices, miss_rate, broadcast_rows)
-        .groupBy(*KEY, "notice")
-        .agg(F.collect_set(F.col("start") - F.col("offset")).alias("starts"))
-    )
-    candidates = (
-        lookup_join(starts, notices, ["notice"])
-        .groupBy(*KEY)
-        .agg(F.collect_list(F.struct("license", "category", "words", "starts")).alias("candidates"))
-    )
-    candidates = store(candidates, "candidates")
-
-    verified = let(_words(), lambda words: _verified(words, F.col("candidates"), containment))
-    matches = F.coalesce(F.when(F.col("candidates").isNotNull(), verified), F.array())
+    stretches = _retrieved_stretches(docs, notices, miss_rate, broadcast_rows)
     scanned = (
-        docs.select("doc_id", *row_key(), "text")
-        .join(candidates, KEY, "left")
-        .select("doc_id", matches.alias("matches"))
+        docs.select("doc_id", *row_key())
+        .join(_verified_matches(stretches, notices, containment), KEY, "left")
+        .select("doc_id", F.coalesce("matches", F.array()).alias("matches"))
     )
     ranked = F.transform(
         "matches.category",
@@ -96,15 +85,16 @@ def _words() -> Column:
     return corpus.words(F.lower(corpus.whole_text()), r"[\p{L}\p{N}]+")
 
 
-def _collisions(
+def _retrieved_stretches(
     docs: DataFrame, notices: DataFrame, miss_rate: float, broadcast_rows: int
 ) -> DataFrame:
-    """Windows (key, ``start``) and segments (``notice``, ``offset``) that agree on a band."""
+    """Where a window and a segment agree on a band: the words that its ``notice`` would span."""
     bands = max(bands_needed(1, 1, miss_rate), bands_needed(SEGMENT_SHINGLES, 2, miss_rate))
     segments = _banded(notices.select("notice", "words"), SEGMENT_SHINGLES, 1, bands)
     shingles = F.array_distinct(F.array_compact(F.array(*_shingle_names(SEGMENT_SHINGLES))))
     index = segments.select(
         "notice",
+        F.size("words").alias("length"),
         F.col("start").alias("offset"),
         F.col("first").alias("wanted_first"),
         F.when(F.size(shingles) == SEGMENT_SHINGLES, F.col("second")).alias("wanted_second"),
@@ -114,8 +104,16 @@ def _collisions(
     agree = (F.col("first") == F.col("wanted_first")) & (
         F.col("wanted_second").isNull() | (F.col("second") == F.col("wanted_second"))
     )
-    windows = windows.select(*KEY, "start", "first", "second")
-    return corpus.probe(windows, store(index, "bands"), agree, broadcast_rows)
+    # Room for where in its window the segment lay, and for words put into the notice.
+    slack = WINDOW_SHINGLES + F.shiftright("length", 2)
+    origin = F.greatest(F.col("start") - F.col("offset") - slack, F.lit(0))
+    stretch = F.array_join(F.slice("words", origin + 1, F.col("length") + 2 * slack), " ")
+
+    def distinct_stretches(collisions: DataFrame) -> DataFrame:
+        places = collisions.select(*KEY, "notice", origin.alias("origin"), stretch.alias("stretch"))
+        return places.distinct()
+
+    return corpus.probe(windows, store(index, "bands"), agree, broadcast_rows, distinct_stretches)
 
 
 def _shingle_names(count: int) -> list[str]:
@@ -149,47 +147,30 @@ def _shingles(words: Column) -> Column:
     return F.transform(starts, lambda at: F.concat_ws(" ", F.slice(words, at, SHINGLE_WORDS)))
 
 
-def _closest_copy(words: Column, notice: Column, wanted: Column) -> Column:
-    """Of the stretches around a notice's retrieved starts, the one with most of its shingles."""
-    # Room for where in its window the segment lay, and for words put into the notice.
-    slack = WINDOW_SHINGLES + F.shiftright(F.size(notice.words), 2)
-
-    def measured(first: Column, seen: Column) -> Column:
-        found = F.array_intersect(seen, wanted)
-        return F.struct(
-            (F.size(found) / F.size(wanted)).alias("containment"),
-            (1 - first - F.array_position(seen, F.get(found, 0))).alias("earliness"),
-            found.alias("found"),
-            notice.license.alias("license"),
-            notice.category.alias("category"),
-        )
-
-    def around(start: Column) -> Column:
-        first = F.greatest(start - slack, F.lit(0))
-        stretch = F.slice(words, first + 1, F.size(notice.words) + 2 * slack)
-        return let(let(stretch, _shingles), lambda seen: measured(first, seen))
-
-    return F.array_max(F.transform(notice.starts, around))
-
-
-def _verified(words: Column, candidates: Column, containment: float) -> Column:
-    """A document's matches, sorted by license."""
-
-    def closest(notice: Column) -> Column:
-        wanted = F.array_distinct(_shingles(notice.words))
-        return let(wanted, lambda wanted: _closest_copy(words, notice, wanted))
-
-    def explains(closer: Column, copy: Column) -> Column:
-        unexplained = F.array_except(copy.found, closer.found)
-        return (closer.containment > copy.containment) & (F.size(unexplained) == 0)
+def _verified_matches(stretches: DataFrame, notices: DataFrame, containment: float) -> DataFrame:
+    """Per document with any: its ``matches``, the closest copy of each notice, by license."""
+    wanted = F.array_distinct(_shingles(F.col("words"))).alias("wanted")
+    first_word = F.col("origin") + F.array_position("seen", F.get("found", 0)) - 1
+    copy = F.struct("license", "category", "containment", "first_word", "found")
+    copies = (
+        lookup_join(stretches, notices.select("notice", "license", "category", wanted), ["notice"])
+        .withColumn("words", computed_once(F.split("stretch", " ")))
+        .withColumn("seen", computed_once(_shingles(F.col("words"))))
+        .withColumn("found", computed_once(F.array_intersect("seen", "wanted")))
+        .withColumns({"containment": F.size("found") / F.size("wanted"), "first_word": first_word})
+        .where(F.col("containment") >= containment)
+        .groupBy(*KEY, "notice")
+        .agg(F.max_by(copy, F.struct("containment", -F.col("first_word"))).alias("copy"))
+        .groupBy(*KEY)
+        .agg(F.collect_list("copy").alias("copies"))
+    )
 
-    def unrivalled(copies: Column) -> Column:
-        return F.filter(copies, lambda copy: ~F.exists(copies, lambda rival: explains(rival, copy)))
+    def is_unrivalled(copy: Column) -> Column:
+        def explains(rival: Column) -> Column:
+            unexplained = F.array_except(copy.found, rival.found)
+            return (rival.containment > copy.containment) & (F.size(unexplained) == 0)
 
-    def as_match(copy: Column) -> Column:
-        fields = (copy[name].alias(name) for name in ("license", "category", "containment"))
-        return F.struct(*fields, (-copy.earliness).alias("first_word"))
+        return ~F.exists("copies", explains)
 
-    copies = F.transform(candidates, closest)
-    copies = F.filter(copies, lambda copy: copy.containment >= containment)
-    return F.sort_array(F.transform(let(copies, unrivalled), as_match))
+    matches = F.transform(F.filter("copies", is_unrivalled), lambda copy: copy.dropFields("found"))
+    return copies.select(*KEY, F.sort_array(matches).alias("matches"))
