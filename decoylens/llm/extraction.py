@@ -31,6 +31,9 @@ _HOST = r"^\s*(?:[A-Za-z][A-Za-z0-9+.-]*:)?//(?:[^/?#@]*@)?(\[[^\]]*\]|[^/?#:]*)
 
 _CHUNK_BYTES = 2 << 20
 
+# What a page takes besides its HTML, so that a flood of empty pages is split too.
+_ROW_BYTES = 100
+
 # With fewer pages than this, a part would nominate phrases that only one page has.
 _MIN_PART_PAGES = 32
 
@@ -115,7 +118,7 @@ def extract_main_text(pages: DataFrame, repetition: Repetition = Repetition()) -
 
 
 def _host_sizes(pages: DataFrame, part_bytes: int) -> DataFrame:
-    by_bytes = F.ceil(F.sum(F.octet_length("html")) / part_bytes)
+    by_bytes = F.ceil(F.sum(F.octet_length("html") + _ROW_BYTES) / part_bytes)
     parts = F.greatest(F.least(by_bytes, F.floor(F.count("*") / _MIN_PART_PAGES)), F.lit(1))
     return pages.groupBy("host").agg(F.count("*").alias("pages"), parts.alias("parts"))
 

@@ -125,7 +125,10 @@ class _Reader:
             zone = ARTICLE if tag == "article" else parent.zone
         unseen = parent.unseen or hidden or tag in _UNSEEN
         if inline:
-            unseen, zone = unseen or zone == CHROME != parent.zone, parent.zone
+            # In a listing, a class such as "comment" only colours the code.
+            in_listing = self._depths["pre"] or self._depths["code"]
+            unseen = unseen or (zone == CHROME != parent.zone and not in_listing)
+            zone = parent.zone
         block_tag, linked = parent.block_tag if inline else tag, parent.linked or tag == "a"
         marked_by = (parent.marked_by or number) if zone == CHROME else 0
         self._open.append(_Element(tag, block_tag, zone, unseen, linked, marked_by))

@@ -42,9 +42,10 @@ def divs(*blocks):
         ("<p>&#" + "9" * 5000 + ";", ["�"]),
         ("<form><nav>m</nav><h1>Title</h1><p>all in a form</form>", ["Title", "all in a form"]),
         ("<article><p>post</p><article>reply</article></article>", ["post"]),
+        ('<pre>x <i class="comment"># y</i></pre><i class="ad">buy</i>', ["x # y"]),
         ("<div>" * 5000 + "deep", ["deep"]),
     ],
-    ids=range(15),
+    ids=range(16),
 )
 def test_markup(page, texts):
     assert [block.text for block in page_blocks(page) if block.zone != CHROME] == texts
