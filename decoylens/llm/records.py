@@ -27,7 +27,7 @@ from urllib.parse import quote
 import numpy as np
 import pyarrow as pa
 from pyarrow import fs
-from pyspark import TaskContext
+from pyspark import Broadcast, TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -45,8 +45,8 @@ _HEADER_BYTES = struct.calcsize(_HEADER)
 # The customary offset for masking a CRC.
 _MASK_DELTA = 0xA282EAD8
 
-_ENCODING_BYTES = 24 << 20
-_READING_BYTES = 8 << 20
+_ENCODING_BYTES = 6 << 20
+_READING_BYTES = 4 << 20
 
 _WRITTEN = "doc_id long, file string, offset long, length long, start long, n_tokens long"
 
@@ -72,7 +72,8 @@ def write_token_records(docs: DataFrame, path: str, tokenizer: str, end_id: int)
         raise ConfigurationError(f"{path} already holds token records.")
     folder = _records_folder(spark, path)
     filesystem.make_folder(spark, folder)
-    write = partial(_write_file, folder, Path(tokenizer).read_text("utf-8"), end_id)
+    shared = spark.sparkContext.broadcast({"definition": Path(tokenizer).read_text("utf-8")})
+    write = partial(_write_file, folder, shared, end_id)
     text = F.make_valid_utf8(whole_text()).alias("text")
     written = (
         docs.select(F.col("doc_id").cast("long"), *row_key(), text)
@@ -146,15 +147,22 @@ def _storage(folder: str) -> fs.FileSystem:
     return fs.SubTreeFileSystem(base, system)
 
 
+def _worker_encoder(shared: Broadcast) -> Encoder:
+    """A worker keeps a broadcast value between tasks, and with it the words it has encoded."""
+    if "encoder" not in shared.value:
+        shared.value["encoder"] = Encoder(shared.value["definition"])
+    return shared.value["encoder"]
+
+
 def _write_file(
-    folder: str, definition: str, end_id: int, batches: Iterable[pa.RecordBatch]
+    folder: str, shared: Broadcast, end_id: int, batches: Iterable[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     name = f"part-{TaskContext.get().partitionId():08d}-{uuid.uuid4().hex}.rec"
     file, n_bytes, n_tokens = None, 0, 0
     with ExitStack() as closing:
         for batch in arrays.chunks(batches, "text", _ENCODING_BYTES):
             if file is None:
-                encoder = Encoder(definition)
+                encoder = _worker_encoder(shared)
                 width = 2 if max(encoder.largest_id, end_id) < 2**16 else 4
                 file = _storage(folder).open_output_stream(name, buffer_size=1 << 20)
                 closing.enter_context(file)

@@ -6,6 +6,7 @@ from itertools import chain, pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
 from decoylens.llm import arrays
@@ -15,6 +16,9 @@ _SPACE_LEADS = [0xC2, 0xE1, 0xE2, 0xE3]
 
 _WORDS_PER_CALL = 256
 
+# About a million words with their ids. Common words come early, so the first ones are kept.
+_REMEMBERED_BYTES = 48 << 20
+
 
 class Encoder:
     """Gives the ids that a ``tokenizers`` definition gives for whole texts, without special ids.
@@ -34,6 +38,8 @@ class Encoder:
         self._token_bytes = np.zeros(self.largest_id + 1, np.int64)
         self._token_bytes[list(vocabulary.values())] = list(map(len, vocabulary))
         self._starts_word = _word_starts(json.loads(definition))
+        self._known_words = pa.array([], pa.large_binary())
+        self._known_ids = pa.array([], pa.large_list(pa.uint32()))
 
     def encode(self, texts: pa.Array) -> list[np.ndarray]:
         """The ids of each text."""
@@ -62,6 +68,18 @@ class Encoder:
         ]
 
     def _word_ids(self, words: pa.Array) -> pa.Array:
+        """The ids of distinct words, of which only those not remembered are encoded."""
+        places = pc.index_in(self._known_words, words).fill_null(-1).to_numpy()
+        rows = np.full(len(words), -1)
+        rows[places[places >= 0]] = np.flatnonzero(places >= 0)
+        new = words.filter(rows < 0)
+        rows[rows < 0] = len(places) + np.arange(len(new))
+        ids = pa.concat_arrays([self._known_ids, self._encode_words(new)])
+        if self._known_words.nbytes + self._known_ids.nbytes < _REMEMBERED_BYTES:
+            self._known_words, self._known_ids = pa.concat_arrays([self._known_words, new]), ids
+        return ids.take(rows)
+
+    def _encode_words(self, words: pa.Array) -> pa.Array:
         """Encode many words per call, and tell their ids apart by the bytes that each covers."""
         data, offsets = arrays.joined(words)
         calls = pairwise([*offsets[:-1:_WORDS_PER_CALL], len(data)])
