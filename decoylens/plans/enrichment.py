@@ -8,7 +8,7 @@ from decoylens.operators.address_blocks import locate_in_ranges
 from decoylens.operators.rankings import row_count
 from decoylens.schemas import INPUT_TABLES, LOCATION, STRING, TIMESTAMP, columns, joined
 from decoylens.sources import filesystem, tables
-from decoylens.sources.published import GOLD_IPS, GOLD_IPS_GEO
+from decoylens.sources.published import GOLD_IPS, GOLD_IPS_GEO, staged
 from decoylens.sources.snapshots import Snapshots
 
 _ANSWER = joined(columns(fetched_at=TIMESTAMP), LOCATION)
@@ -43,7 +43,8 @@ def _publish(
     ips: DataFrame, located: DataFrame, gold: str, **reports: DataFrame
 ) -> dict[str, DataFrame]:
     spark = ips.sparkSession
-    GOLD_IPS_GEO.write(locations.placed(located), gold)
+    with staged(spark, gold, [GOLD_IPS_GEO]) as staging:
+        GOLD_IPS_GEO.write(locations.placed(located), staging)
     geo = GOLD_IPS_GEO.read(spark, gold)
     placed = geo.agg(F.count("*").alias("placed"))
     reports["placement"] = placed.withColumn("unresolved", row_count(ips) - F.col("placed"))

@@ -7,6 +7,7 @@ from operator import or_
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from decoylens.errors import ConfigurationError
 from decoylens.functions.addresses import ipv4_number
@@ -15,6 +16,7 @@ from decoylens.operators.events import having
 from decoylens.operators.skew import lookup_join
 from decoylens.plans import gold as gold_layer
 from decoylens.plans.event_table import stored_events
+from decoylens.schemas import joined
 from decoylens.sources import filesystem, tables
 from decoylens.sources.published import GOLD_ATTACKERS, GOLD_FINDINGS, GOLD_IPS_GEO
 from decoylens.workspace import materialize
@@ -40,9 +42,7 @@ def purge_networks(
     """
     in_networks = _in_networks(F.col("number"), networks)
     _finish_rewrite(spark, tables.require(spark, "Table", table))
-    events = stored_events(spark, table)
-    if not filesystem.has_match(spark, filesystem.join(table, "event_date=*")) and events.head():
-        raise ConfigurationError(f"{table} is not stored by event date; compact it first.")
+    events = _whole_rows(spark, table)
     marked = events.withColumn("number", computed_once(ipv4_number("src_ip")))
     marked = marked.withColumn("by_address", in_networks)
     own = having(marked.where("by_address"), "session").select("sensor", "session").distinct()
@@ -72,6 +72,20 @@ def purge_networks(
     return report.drop("date").fillna(0)
 
 
+def _whole_rows(spark: SparkSession, table: str) -> DataFrame:
+    """The table with any further columns that its files have, so that a rewrite loses none."""
+    events = stored_events(spark, table)
+    if not filesystem.input_bytes(events):
+        return events
+    if filesystem.exists(spark, filesystem.join(table, "_spark_metadata")):
+        raise ConfigurationError(f"{table} belongs to a stream; compact it first.")
+    if not filesystem.has_match(spark, filesystem.join(table, "event_date=*")):
+        raise ConfigurationError(f"{table} is not stored by event date; compact it first.")
+    found = spark.read.parquet(table, mergeSchema=True).schema
+    further = StructType([field for field in found if field.name not in events.columns])
+    return tables.read_table(spark, table, joined(events.schema, further))
+
+
 def _in_networks(number: Column, networks: Sequence[str]) -> Column:
     try:
         blocks = [IPv4Network(network) for network in networks]

@@ -1,5 +1,6 @@
 """The command line, on the session that the tests already have."""
 
+import pyarrow.parquet as pq
 import pytest
 
 from decoylens.cli import main
@@ -37,6 +38,15 @@ def test_from_an_archived_log_to_an_investigation(capsys, tmp_path):
     assert "s1" in run(capsys, "query", "kill_chain_sessions", data)
 
 
+def test_a_purge_withdraws_findings_and_keeps_further_columns(capsys, small_data, tmp_path):
+    events, gold = tmp_path / "events", tmp_path / "gold"
+    run(capsys, "compact", f"{small_data}/ssh_events.parquet", events)
+    assert "spike" in run(capsys, "findings", small_data, gold)
+    assert "by_session" in run(capsys, "purge", events, gold, "--networks=0.0.0.0/1,128.0.0.0/2")
+    assert (gold / "gold_findings.csv").read_text().count("\n") == 1
+    assert all("copies" in pq.read_schema(part).names for part in events.rglob("part-*"))
+
+
 def test_a_landed_file_is_streamed_into_the_event_table(spark, capsys, tmp_path):
     log = write_log(tmp_path / "live.json", [login(), "junk"])
     run(capsys, "land", log, "decoy-1", tmp_path / "landing")
