@@ -1,7 +1,7 @@
 """Connected components by alternating large-star and small-star steps.
 
 After Kiveris et al., "Connected Components in MapReduce and Beyond" (2014). Neither step adds
-edges, and long chains collapse in a number of rounds that grows with the logarithm of their length.
+edges, and even a long chain collapses after about log(length) of them.
 A node's neighbours are only ever aggregated, never gathered, so a huge component is no burden.
 """
 
