@@ -3,12 +3,16 @@
 from collections import Counter
 
 import pyarrow.parquet as pq
+import pytest
+from pyspark.sql import functions as F
 
 import corpus_pipeline
 from decoylens.llm.corpus import store
 from tests.llm.corpora import Doc, benchmark_table, documents, edited, odd_docs, prose, words_of
+from tests.support import settings
 
 LEAK = prose("leak", 12)
+WORDLESS = [9001, 9002, 9003, None]
 
 
 def corpus_folder(spark, folder, docs):
@@ -35,7 +39,7 @@ def test_each_stage_drops_just_its_own_cases(spark, tmp_path):
     given, identified, distinct, safe, mixed, sharded = (
         Counter(row.doc_id for row in rows) for rows in tables
     )
-    assert given - identified == Counter([100, 9001, 9002, 9003, None])
+    assert given - identified == Counter([100, *WORDLESS])
     assert identified - distinct == Counter([101, 102, 9007, 9007])
     assert distinct - safe == Counter([103])
     before, after = (sum(len(words_of(row.text)) for row in rows) for rows in tables[3:5])
@@ -45,6 +49,28 @@ def test_each_stage_drops_just_its_own_cases(spark, tmp_path):
     assert len({(row.shard, row.position) for row in tables[-1]}) == mixed.total()
 
 
+@pytest.mark.parametrize(
+    ("name", "dropped"),
+    [
+        ("language_id", WORDLESS),
+        ("near_dedup", [9007, 9007]),
+        ("decontamination", []),
+        ("mixing", WORDLESS),
+        ("sharding", []),
+    ],
+)
+def test_each_stage_alone_on_odd_rows_without_broadcasts(spark, tmp_path, name, dropped):
+    folder = corpus_folder(spark, tmp_path, odd_docs())
+    docs = spark.read.parquet(f"{folder}/documents.parquet")
+    docs = docs.withColumn("a.map", F.create_map(F.lit(1), "text"))
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        result = dict(corpus_pipeline.STAGES)[name](spark, docs, folder)
+        found = Counter(row.doc_id for row in result.collect())
+    expected = Counter(doc.doc_id for doc in odd_docs()) - Counter(dropped)
+    assert set(docs.dtypes) - set(result.dtypes) <= {("shard", "string"), ("position", "string")}
+    assert expected <= found <= (expected + expected if name == "mixing" else expected)
+
+
 def test_an_empty_corpus(spark, tmp_path):
     result = corpus_pipeline.run(spark, corpus_folder(spark, tmp_path, []))
     assert result.collect() == [] and {"doc_id", "text", "shard"} <= set(result.columns)
