@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from decoylens.operators.skew import lookup_join
 from decoylens.schemas import LONG, columns, joined
-from decoylens.sources import tables
+from decoylens.sources import filesystem, tables
 
 
 @dataclass(frozen=True)
@@ -30,11 +30,19 @@ class Ledger:
     def earlier(self, rows: DataFrame, keys: Sequence[str], batch: int) -> DataFrame:
         """What earlier batches recorded under the keys of these stored rows.
 
-        A key must always lie in the same folder. No other folder is opened.
+        A key must always lie in the same folder, which is never null. No other folder is listed.
         """
-        schema = joined(rows.schema, columns(batch=LONG))
-        recorded = tables.read_or_empty(rows.sparkSession, self.path, schema)
-        nearby = tables.partitions_touched(recorded, rows, self.folder)
-        before = nearby.where(F.col("batch") < batch)
+        spark = rows.sparkSession
+        folders = self._folders_of(rows) if filesystem.exists(spark, self.path) else []
+        if not folders:
+            return tables.empty(spark, rows.schema)
+        reader = spark.read.schema(joined(rows.schema, columns(batch=LONG)))
+        recorded = reader.option("basePath", self.path).parquet(*folders)
+        before = recorded.where(F.col("batch") < batch)
         wanted = rows.select(*keys).distinct()
         return lookup_join(before, wanted, keys, "semi").select(*rows.columns)
+
+    def _folders_of(self, rows: DataFrame) -> list[str]:
+        values = rows.select(F.col(self.folder).cast("string")).distinct().collect()
+        folders = (filesystem.join(self.path, f"{self.folder}={value}") for (value,) in values)
+        return [folder for folder in folders if filesystem.exists(rows.sparkSession, folder)]

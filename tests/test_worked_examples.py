@@ -340,7 +340,7 @@ def test_groups_chain_subnets_and_servers(check):
 
 
 def test_suspicion_flows_over_a_shared_credential(check):
-    # Both hosts get half of what goes round, and the dropper also gets the restarts.
+    # Both hosts get half of what circulates, and the dropper also gets the restarts.
     rows = [login(src_ip="dropper"), command("nohup x", src_ip="dropper"), login(src_ip="friend")]
     expected = [("dropper", 0.85 / 2 + 0.15), ("friend", 0.85 / 2), ("stranger", 0.0)]
     check(relations.host_suspicion_scores, expected, [*rows, login("other", src_ip="stranger")])
