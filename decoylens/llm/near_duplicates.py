@@ -22,7 +22,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from decoylens.llm import arrays, minhash
+from decoylens.llm import arrays, corpus, minhash
 from decoylens.llm.components import star_components
 from decoylens.llm.corpus import KEY, KEY_FIELDS, packed, row_key, store, whole_text
 from decoylens.llm.minhash import Similarity
@@ -119,18 +119,16 @@ def _bucket_members(nodes: DataFrame, similarity: Similarity) -> DataFrame:
 def _full_sets(
     texts: DataFrame, nodes: DataFrame, members: DataFrame, similarity: Similarity
 ) -> DataFrame:
-    """The signature and all shingles of each node that shares a bucket."""
+    """The signature and all shingles of each node that shares a bucket.
+
+    If those nodes are few enough to broadcast their keys, the other texts are not shuffled.
+    """
     sharing = members.select(F.explode(F.array("node", "hub")).alias("node")).distinct()
-    wanted = nodes.join(sharing, "node").select("node", "signature", "first.*").drop("doc_id")
-    return (
-        texts.join(wanted, KEY)
-        .dropDuplicates(KEY)
-        .select("node", "signature", "text")
-        .mapInArrow(
-            partial(_with_shingles, similarity),
-            "node long, signature array<int>, shingles array<long>",
-        )
-    )
+    wanted = store(nodes.join(sharing, "node").select("node", "first.*").drop("doc_id"), "wanted")
+    keys = F.broadcast(wanted) if wanted.count() <= corpus.BROADCAST_ROWS else wanted
+    chosen = texts.join(keys, KEY).dropDuplicates(KEY).select("node", "text")
+    schema = "node long, signature array<int>, shingles array<long>"
+    return chosen.mapInArrow(partial(_with_shingles, similarity), schema)
 
 
 def _hub_links(members: DataFrame, sets: DataFrame, similarity: Similarity) -> DataFrame:
@@ -264,6 +262,11 @@ def _with_shingles(
     similarity: Similarity, batches: Iterable[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     for batch in arrays.chunks(batches, "text", _CHUNK_BYTES):
-        sets = minhash.shingle_sets(batch["text"], similarity.shingle_words)
-        shingles = pa.array([each.view(np.int64) for each in sets], pa.list_(pa.int64()))
-        yield batch.drop_columns("text").append_column("shingles", shingles)
+        sets = list(minhash.shingle_sets(batch["text"], similarity.shingle_words))
+        yield pa.record_batch(
+            {
+                "node": batch["node"],
+                "signature": pa.array(list(minhash.signatures(sets, similarity.minima))),
+                "shingles": pa.array([each.view(np.int64) for each in sets], pa.list_(pa.int64())),
+            }
+        )
