@@ -2,7 +2,8 @@
 
 A record's id hashes to one of thousands of slots, for good. A small, versioned map says which shard
 owns each slot. When the corpus or the number of shards changes, the map is edited, and only the
-records of the slots that changed hands have to move.
+records of the slots that changed hands have to move. An id with so many rows that it crowds its slot
+has them numbered, and each further row hashes to a slot by its number.
 """
 
 import heapq
@@ -14,12 +15,17 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from decoylens.errors import ConfigurationError
-from decoylens.llm.corpus import KEY, literal_rows, row_key, whole_text
+from decoylens.llm.corpus import KEY, literal_rows, row_key, store, whole_text
+from decoylens.llm.prefix_sums import with_sums_before
 from decoylens.sources.tables import appending, create_table, read_or_empty
+from decoylens.workspace import release
 
 # What a record takes besides its text: a 64-bit id.
 RECORD_OVERHEAD = 8
 
+# A slot is crowded with this many rows above twice the mean, which distinct ids never give it.
+_CROWD_MARGIN = 64
+
 _ADDED = ["virtual_slot", "shard", "position"]
 _MAP_FIELDS = "version int, shards int, owners array<int>"
 
@@ -47,27 +53,32 @@ def assign_shards(
     A later run keeps the latest map, with its number of slots, while every shard is within
     ``tolerance`` of the mean size. Otherwise it moves a few slots and stores the next version.
 
-    A null text is empty, and a long one counts in full. Rows with one id, repeated or not, share a
-    slot and each get a position. Rows without an id are hashed by their text. Input columns named
-    like the three new ones are replaced. No rows give no rows, and a map that deals slots in turn.
+    A null text is empty, and a long one counts in full. Rows with one id, repeated or not, each get
+    a position; they share a slot unless they would crowd it. Rows without an id are hashed by their
+    text. Input columns named like the three new ones are replaced. No rows give no rows, and a map
+    that deals slots in turn.
     """
     if shards < 1 or slots < 1:
         raise ConfigurationError("There must be at least one shard and one slot.")
     spark = docs.sparkSession
     current = read_slot_map(spark, map_path)
     slots = len(current.owners) if current else slots
-    identity = F.coalesce(F.col("doc_id").cast("long"), F.xxhash64(whole_text()))
-    slot = F.pmod(F.xxhash64(identity), F.lit(slots)).cast("int").alias("virtual_slot")
+    identity = F.coalesce(F.col("doc_id").cast("long"), F.xxhash64(whole_text())).alias("identity")
+    rows = (
+        docs.drop(*_ADDED)
+        .select(identity, *row_key(), record_size().alias("size"), F.struct("*").alias("row"))
+        .withColumn("virtual_slot", _slot(slots, "identity"))
+    )
+    counts, sizes = _slot_totals(rows, slots)
+    most = 2 * sum(counts) / slots + _CROWD_MARGIN
+    if crowded := [slot for slot, count in enumerate(counts) if count > most]:
+        rows = _spread_crowds(rows, crowded, slots)
+        counts, sizes = _slot_totals(rows, slots)
 
-    counts, sizes = [0] * slots, [0] * slots
-    # At most one row per slot, whatever the size of the corpus.
-    for number, count, size in docs.groupBy(slot).agg(F.count("*"), F.sum(record_size())).collect():
-        counts[number], sizes[number] = count, size
     updated = rebalanced(current, sizes, shards, tolerance)
     if updated != current:
         appending(literal_rows(spark, [vars(updated)], _MAP_FIELDS).write).parquet(map_path)
 
-    rows = docs.drop(*_ADDED).select(slot, *row_key(), F.struct("*").alias("row"))
     in_slot = F.row_number().over(Window.partitionBy("virtual_slot").orderBy(*KEY)) - 1
     return (
         rows.withColumn("in_slot", in_slot)
@@ -127,6 +138,35 @@ def rebalanced(
     return SlotMap(current.version + 1 if current else 1, shards, owners)
 
 
+def _slot(slots: int, *hashed: str) -> Column:
+    return F.pmod(F.xxhash64(*hashed), F.lit(slots)).cast("int")
+
+
+def _slot_totals(rows: DataFrame, slots: int) -> tuple[list[int], list[int]]:
+    """The rows and the bytes in each slot."""
+    counts, sizes = [0] * slots, [0] * slots
+    # At most one row per slot, whatever the size of the corpus.
+    totals = rows.groupBy("virtual_slot").agg(F.count("*"), F.sum("size"))
+    for slot, count, size in totals.collect():
+        counts[slot], sizes[slot] = count, size
+    return counts, sizes
+
+
+def _spread_crowds(rows: DataFrame, crowded: Sequence[int], slots: int) -> DataFrame:
+    """Leave only the first row of each id in these slots, and hash the others by their number."""
+    in_crowd = F.col("virtual_slot").isin(list(crowded))
+    # The serial only tells equal rows apart, so the outcome doesn't depend on partitioning.
+    crowd = rows.where(in_crowd).withColumn("serial", F.monotonically_increasing_id())
+    crowd = store(crowd, "crowd")
+    numbered = with_sums_before(
+        crowd.withColumn("one", F.lit(1)), [*KEY, "serial"], {"copy": "one"}, within=["identity"]
+    )
+    release(crowd)
+    slot = F.when(F.col("copy") > 0, _slot(slots, "identity", "copy"))
+    moved = numbered.withColumn("virtual_slot", F.coalesce(slot, "virtual_slot"))
+    return rows.where(~in_crowd).union(store(moved.select(*rows.columns), "spread"))
+
+
 def _layout(spark: SparkSession, slot_map: SlotMap, counts: Sequence[int]) -> DataFrame:
     """For each slot that has rows, its shard and the position of its first row there."""
     filled, rows = [0] * slot_map.shards, []

@@ -5,6 +5,7 @@ from collections import Counter, defaultdict
 
 from decoylens.llm import sharding
 from tests.llm.corpora import Doc, documents, odd_docs
+from tests.support import bag
 
 
 def loads(slot_map, sizes):
@@ -43,6 +44,24 @@ def test_versions_are_stored_and_rows_follow_them(spark, tmp_path):
     assert sharding.read_slot_map(spark, path, version=1).shards == 4
 
 
+def test_ids_that_hold_most_rows_are_spread_alike_on_every_run(spark, tmp_path):
+    docs = [Doc(n, "x" * (n % 40)) for n in range(600)] + [Doc(7, "one row, repeated")] * 900
+    docs += [Doc(8, f"text {n}") for n in range(600)] + [Doc(None, None)] * 600
+    columns = "doc_id", "text", "virtual_slot", "shard", "position"
+    first, second = (
+        bag(sharding.assign_shards(rows, str(tmp_path / f"map-{run}"), 6), *columns)
+        for run, rows in enumerate([documents(spark, docs), documents(spark, docs).repartition(5)])
+    )
+    placed, sizes, positions = list(first.elements()), Counter(), defaultdict(list)
+    for _, text, _, shard, position in placed:
+        sizes[shard] += len(text or "") + sharding.RECORD_OVERHEAD
+        positions[shard].append(position)
+    assert first == second and Counter(row[:2] for row in placed) == Counter(d[:2] for d in docs)
+    assert max(Counter(row[2] for row in placed).values()) < 10
+    assert len(sizes) == 6 and max(sizes.values()) < 1.01 * min(sizes.values())
+    assert all(sorted(places) == list(range(len(places))) for places in positions.values())
+
+
 def test_odd_rows_each_get_a_place(spark, tmp_path):
     docs = documents(spark, odd_docs())
     assigned = sharding.assign_shards(docs, str(tmp_path / "map"), 3, slots=16)
