@@ -71,15 +71,24 @@ def headline_stats(events: DataFrame) -> DataFrame:
         with_time(events)
         .select("src_ip", "session", "ts", is_login().alias("login"), is_command().alias("command"))
         .groupingSets([["src_ip"], ["session"]], "src_ip", "session")
-        .agg(
-            (F.grouping("session") == 1).alias("per_ip"),
-            F.count("*").alias("events"),
-            F.count_if("login").alias("logins"),
-            F.count_if("command").alias("commands"),
-            F.min("ts").alias("first"),
-            F.max("ts").alias("last"),
-        )
+        .agg((F.grouping("session") == 1).alias("per_ip"), *activity_figures())
     )
+    return headline_of_groups(groups)
+
+
+def activity_figures() -> list[Column]:
+    """Aggregates of a group of events that have ``ts`` and the flags ``login`` and ``command``."""
+    return [
+        F.count("*").alias("events"),
+        F.count_if("login").alias("logins"),
+        F.count_if("command").alias("commands"),
+        F.min("ts").alias("first"),
+        F.max("ts").alias("last"),
+    ]
+
+
+def headline_of_groups(groups: DataFrame) -> DataFrame:
+    """The headline from the :func:`activity_figures` of each address (``per_ip``) and session."""
 
     def overall(name: str) -> Column:
         return total(F.when(F.col("per_ip"), F.col(name)))

@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 
 from decoylens.errors import PublishedTableError
 from decoylens.functions.columns import total
-from decoylens.operators import findings, geography, hosts, rankings, timeline
-from decoylens.operators.events import with_time
-from decoylens.operators.locations import current_locations
+from decoylens.operators import findings, geography, hosts, rankings, tallies, timeline
+from decoylens.operators.events import CREDENTIAL
+from decoylens.operators.locations import current_locations, enrich, placed
 from decoylens.operators.parsing import parse_events
 from decoylens.operators.techniques import Rule
 from decoylens.sources import raw_logs
@@ -26,6 +26,7 @@ from decoylens.sources.published import (
     Published,
     staged,
 )
+from decoylens.sources.summaries import summarise_by_date
 from decoylens.workspace import materialize, release, run_together
 
 # Rows in the published credential and command rankings.
@@ -50,11 +51,17 @@ def build_gold(
     spark: SparkSession, logs: str, gold: str, locations: DataFrame | None = None
 ) -> DataFrame:
     """Parse the JSON-lines files under ``logs`` once, and :func:`release_gold` from them."""
-    parsed = parse_events(raw_logs.read_lines(spark, logs), _GOLD_FIELDS)
-    events = materialize(with_time(parsed).drop("timestamp"), "events")
-    report = release_gold(events, gold, locations)
-    release(events)
-    return report
+    events = parse_events(raw_logs.read_lines(spark, logs), _GOLD_FIELDS)
+    return release_gold(events, gold, locations)
+
+
+def refresh_gold(spark: SparkSession, archive: str, gold: str) -> DataFrame:
+    """Like :func:`build_gold` on an archive, but parses only dates that changed since last time."""
+
+    def tally_by_date(lines: DataFrame) -> DataFrame:
+        return tallies.tally(parse_events(lines, _GOLD_FIELDS), "ship_date")
+
+    return _release_tallied(summarise_by_date(spark, archive, "tallies", tally_by_date), gold)
 
 
 def release_gold(events: DataFrame, gold: str, locations: DataFrame | None = None) -> DataFrame:
@@ -63,11 +70,10 @@ def release_gold(events: DataFrame, gold: str, locations: DataFrame | None = Non
     The new files are read back and checked before any reader can see them. Returns what that
     found: each ``gold`` output with its ``rows`` and the ``events`` that they cover.
     """
-    spark = events.sparkSession
-    wanted = EVENT_TABLES if locations is None else (*EVENT_TABLES, GOLD_IPS_GEO)
-    with staged(spark, gold, wanted) as staging:
-        _write(spark, _contents(events, wanted, locations), staging)
-        return _checked_figures(spark, staging, wanted)
+    tallied = materialize(tallies.tally(events), "tallies")
+    report = _release_tallied(tallied, gold, locations)
+    release(tallied)
+    return report
 
 
 def publish_gold(
@@ -94,6 +100,26 @@ def publish_findings(
         _write(events.sparkSession, contents, staging)
 
 
+def _release_tallied(
+    tallied: DataFrame, gold: str, locations: DataFrame | None = None
+) -> DataFrame:
+    spark = tallied.sparkSession
+    ips = tallies.counts(tallied, "src_ip").toDF(*GOLD_IPS.schema.names)
+    contents = {
+        GOLD_IPS: ips,
+        GOLD_CREDENTIALS: tallies.most_common(tallied, *CREDENTIAL, n=RANKING_ROWS),
+        GOLD_COMMANDS: tallies.most_common(tallied, "input", n=RANKING_ROWS),
+        GOLD_HOURLY: tallies.counts(tallied, "hour"),
+        GOLD_STATS: tallies.headline_stats(tallied),
+    }
+    if locations is not None:
+        contents[GOLD_IPS_GEO] = placed(enrich(ips, locations))
+    named = {table: rows.toDF(*table.schema.names) for table, rows in contents.items()}
+    with staged(spark, gold, named) as staging:
+        _write(spark, named, staging)
+        return _checked_figures(spark, staging, named)
+
+
 def _contents(
     events: DataFrame, wanted: Iterable[Published], locations: DataFrame | None
 ) -> dict[Published, DataFrame]:

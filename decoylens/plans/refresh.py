@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from decoylens.functions.columns import total
 from decoylens.operators.events import having
 from decoylens.plans.enrichment import enrich_gold
-from decoylens.plans.gold import build_gold
-from decoylens.plans.shipping import ship_logs
+from decoylens.plans.gold import refresh_gold
+from decoylens.plans.shipping import archive_logs
 from decoylens.plans.validation import check_schemas
 from decoylens.sources import filesystem, tables
 from decoylens.sources.published import GOLD_IPS_GEO, GOLD_STATS
@@ -29,8 +29,8 @@ def daily_refresh(
     its output.
     """
     stages = {
-        "archive": lambda: ship_logs(spark, lines, archive),
-        "gold": lambda: build_gold(spark, archive, gold),
+        "archive": lambda: archive_logs(spark, lines, archive),
+        "gold": lambda: refresh_gold(spark, archive, gold),
         "check": lambda: check_schemas(spark, gold),
         "enrich": lambda: enrich_gold(spark, gold, responses),
     }

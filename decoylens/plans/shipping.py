@@ -8,17 +8,23 @@ from pyspark.sql import functions as F
 from decoylens.operators.parsing import count_lines
 from decoylens.operators.shipments import latest_shipments, lines_of
 from decoylens.sources import raw_logs, tables
+from decoylens.sources.summaries import summarise_by_date
 
 
 def ship_logs(spark: SparkSession, source: str, archive: str) -> DataFrame:
-    """Archive a Parquet table of shipped lines and describe the archive.
+    """:func:`archive_logs`, then :func:`describe_archive`."""
+    archive_logs(spark, source, archive)
+    return describe_archive(spark, archive)
+
+
+def archive_logs(spark: SparkSession, source: str, archive: str) -> None:
+    """Archive a Parquet table of shipped lines.
 
     A sensor has one archived file per UTC date. Its latest shipment of that date replaces the file
     whole; other sensors and dates stay as they are.
     """
     lines = tables.read_input(spark, source, "log_lines")
     raw_logs.write_archive(lines_of(lines, latest_shipments(lines)), archive)
-    return describe_archive(spark, archive)
 
 
 def ship_file(
@@ -28,9 +34,13 @@ def ship_file(
     shipped_at = (shipped_at or datetime.now(UTC)).astimezone(UTC)
     raw_logs.write_archive(raw_logs.read_shipment(spark, log, sensor, shipped_at), archive)
     is_this_file = (F.col("sensor") == sensor) & (F.col("ship_date") == shipped_at.date())
-    return describe_archive(spark, archive).where(is_this_file)
+    return _count_per_file(raw_logs.read_archive(spark, archive).where(is_this_file))
 
 
 def describe_archive(spark: SparkSession, archive: str) -> DataFrame:
-    """The lines, events and logins that each archived file holds."""
-    return count_lines(raw_logs.read_archive(spark, archive), "sensor", "ship_date")
+    """The lines, events and logins that each archived file holds; only changed dates are read."""
+    return summarise_by_date(spark, archive, "line_counts", _count_per_file)
+
+
+def _count_per_file(lines: DataFrame) -> DataFrame:
+    return count_lines(lines, "sensor", "ship_date")

@@ -18,7 +18,7 @@ def ship_logs(spark: SparkSession, data_dir: str) -> DataFrame:
 def archive_content(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every line that the archive holds after shipping, broken ones included."""
     archive = scratch_path(spark, "archive")
-    shipping.ship_logs(spark, input_path(data_dir, "log_lines"), archive)
+    shipping.archive_logs(spark, input_path(data_dir, "log_lines"), archive)
     return raw_logs.restore_archive(spark, archive)
 
 

@@ -83,9 +83,14 @@ def write_archive(lines: DataFrame, path: str) -> None:
     )
 
 
+def has_shipments(spark: SparkSession, path: str) -> bool:
+    """Whether anything has been archived yet."""
+    return filesystem.has_match(spark, filesystem.join(path, "ship_date=*"))
+
+
 def read_archive(spark: SparkSession, path: str) -> DataFrame:
     """The archived lines as ``line, ship_date, sensor``; none before the first shipment."""
-    if not filesystem.has_match(spark, filesystem.join(path, "ship_date=*")):
+    if not has_shipments(spark, path):
         return _named(empty(spark, _ARCHIVE))
     return _named(spark.read.schema(_ARCHIVE).text(path))
 
@@ -96,7 +101,7 @@ def restore_archive(spark: SparkSession, path: str) -> DataFrame:
     The text reader drops a byte-order mark at the start of a part. A part whose lines then fall
     short of its size gets the mark back.
     """
-    if not filesystem.has_match(spark, filesystem.join(path, "ship_date=*")):
+    if not has_shipments(spark, path):
         return read_archive(spark, path)
     text = spark.read.schema(_ARCHIVE).text(path, lineSep="\n")
     rows = text.select("*", "_metadata.*", F.monotonically_increasing_id().alias("row"))

@@ -9,7 +9,7 @@ from decoylens.errors import ConfigurationError, MissingInputError, PublishedTab
 from decoylens.operators.techniques import Rule
 from decoylens.plans import enrichment, gold, refresh, validation
 from decoylens.plans.dashboard import Dashboard
-from decoylens.sources import filesystem
+from decoylens.sources import filesystem, raw_logs
 from decoylens.sources.published import (
     GOLD_COMMANDS,
     GOLD_IPS,
@@ -217,10 +217,23 @@ def test_enrichment_refuses_the_wrong_table_instead_of_emptying_the_map(spark, b
         enrichment.enrich_gold(spark, folder, f"{data}/geo_ranges.parquet")
 
 
+def test_gold_from_stored_tallies_equals_a_rebuild(spark, built, tmp_path):
+    archive = f"{tmp_path}/archive"
+    first = shipment(EVENTS[:1]) + shipment([command("superseded")], shipped_at=at(days=1))
+    # The second date is left without any event, and the third repeats keys of the first.
+    later = shipment(["junk"], shipped_at=at(days=1)) + shipment(EVENTS[1:], shipped_at=at(days=2))
+    for lines in (first, later):
+        raw_logs.write_archive(frame(spark, "log_lines", lines), archive)
+        gold.refresh_gold(spark, archive, f"{tmp_path}/gold")
+    for table in gold.EVENT_TABLES:
+        assert published_text(table.path(f"{tmp_path}/gold")) == published_text(table.path(built))
+    assert raw_logs.read_lines(spark, archive).count() == len(EVENTS) + 1
+
+
 class Refresh:
     """Runs the daily job in a folder and records its stages, one of which can be made to fail."""
 
-    STAGES = ["ship_logs", "build_gold", "check_schemas", "enrich_gold"]
+    STAGES = ["archive_logs", "refresh_gold", "check_schemas", "enrich_gold"]
 
     def __init__(self, spark, folder, monkeypatch):
         self.spark, self.folder, self.finished, self.failing = spark, folder, [], None

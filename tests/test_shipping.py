@@ -53,6 +53,17 @@ def test_a_later_shipment_replaces_only_its_own_sensor_and_date(spark, tmp_path)
         assert archived_parts(tmp_path) == ["short\n"]
 
 
+def test_only_the_dates_that_changed_are_counted_again(spark, tmp_path):
+    def stored_counts():
+        return set(tmp_path.glob("archive/_summaries/line_counts/ship_date=2025-03-03/part-*"))
+
+    ship(spark, tmp_path, shipment([login()]))
+    before = stored_counts()
+    report = ship(spark, tmp_path, shipment([{}, ""], sensor="", shipped_at=at(days=1)))
+    assert_rows(report, [("a", date(2025, 3, 3), 1, 1, 1), ("", date(2025, 3, 4), 2, 1, 0)])
+    assert before and stored_counts() == before
+
+
 def test_a_log_file_is_archived_unchanged_under_its_utc_date(spark, tmp_path):
     content = "".join(f'{{"eventid": "cowrie.login.failed", "n": {n}}}\r\n\n' for n in range(400))
     (tmp_path / "live.json").write_text(content)
