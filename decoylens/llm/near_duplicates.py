@@ -89,12 +89,14 @@ def _components(
     texts: DataFrame, nodes: DataFrame, similarity: Similarity, block_shingles: int
 ) -> DataFrame:
     members = _bucket_members(nodes, similarity)
-    sets = store(_full_sets(texts, nodes, members, similarity), "sets")
+    stored_sets = _full_sets(texts, nodes, members, similarity)
+    # Sets of near copies compress so well that the size of their files would invite a broadcast.
+    sets = stored_sets.hint("merge")
     around_hubs = star_components(_hub_links(members, sets, similarity))
     rooted = store(_with_root(members.drop("hub"), around_hubs), "members")
     further = _further_links(rooted, sets, similarity, block_shingles)
     components = star_components(around_hubs.union(further))
-    release(members, sets, around_hubs, rooted)
+    release(members, stored_sets, around_hubs, rooted)
     return components
 
 
@@ -128,12 +130,14 @@ def _full_sets(
     keys = F.broadcast(wanted) if wanted.count() <= corpus.BROADCAST_ROWS else wanted
     chosen = texts.join(keys, KEY).dropDuplicates(KEY).select("node", "text")
     schema = "node long, signature array<int>, shingles array<long>"
-    return chosen.mapInArrow(partial(_with_shingles, similarity), schema)
+    sets = store(chosen.mapInArrow(partial(_with_shingles, similarity), schema), "sets")
+    release(wanted)
+    return sets
 
 
 def _hub_links(members: DataFrame, sets: DataFrame, similarity: Similarity) -> DataFrame:
     hub_sets = sets.toDF("hub", "hub_signature", "hub_shingles")
-    pairs = lookup_join(members.select("node", "hub").distinct(), hub_sets, ["hub"])
+    pairs = salted_join(members.select("node", "hub").distinct(), hub_sets, ["hub"])
     equal = F.zip_with("signature", "hub_signature", lambda own, other: own == other)
     plausible = F.size(F.array_remove(equal, False)) >= similarity.min_agreement
     shared = F.size(F.array_intersect("shingles", "hub_shingles")).cast("long")
