@@ -275,6 +275,6 @@ def test_a_stopped_refresh_starts_over_when_its_input_has_changed(spark, tmp_pat
     data = write_data_folder(tmp_path / "in", log_lines=shipment(EVENTS))
     job = Refresh(spark, tmp_path, monkeypatch)
     with pytest.raises(InterruptedError):
-        job.run(data, failing="build_gold")
+        job.run(data, failing="refresh_gold")
     write_data_folder(data, log_lines=shipment([event()], shipped_at=at(days=1)))
     assert_rows(job.run(data), [(None, 2, 6)])
