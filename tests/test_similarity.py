@@ -11,7 +11,7 @@ from decoylens.functions.event_types import COMMAND_INPUT, LOGIN_PREFIX
 from decoylens.functions.text import credential_text, digest
 from decoylens.operators.similar_commands import near_duplicate_commands
 from decoylens.operators.similar_hosts import similar_wordlist_hosts
-from tests.support import STRAINED, command, events_frame, login, read_rows, settings
+from tests.support import STRAINED, bag, command, events_frame, login, read_rows, settings
 
 
 def jaccard(one, other):
@@ -39,16 +39,18 @@ def check_near_duplicates(rows, result):
     counts = Counter(row["input"] or "" for row in rows if row["eventid"] == COMMAND_INPUT)
     ranked = sorted((text for text in counts if len(text) >= 3), key=lambda t: (-counts[t], t))
     grams = {text: {text[i : i + 3] for i in range(len(text) - 2)} for text in ranked}
+    bits = {gram: 1 << place for place, gram in enumerate(set().union(*grams.values()))}
+    sets = [sum(map(bits.get, grams[text])) for text in ranked]
     variants = [
         text
-        for place, text in enumerate(ranked)
-        if any(jaccard(grams[text], grams[other]) >= 0.7 for other in ranked[:place])
+        for place, (text, own) in enumerate(zip(ranked, sets))
+        if any((own & each).bit_count() / (own | each).bit_count() >= 0.7 for each in sets[:place])
     ]
 
     found = result.collect()
     reported = {row.input for row in found}
     assert variants and len(reported) == len(found) and reported <= set(variants)
-    assert len(reported) >= 0.97 * len(variants)
+    assert len(reported) == len(variants)
     for row in found:
         assert row.n == counts[row.input]
         assert ranked.index(row.similar_to) < ranked.index(row.input)
@@ -116,3 +118,27 @@ def test_variants_in_crowds_at_the_threshold_and_along_a_drift(spark):
     rows = [command(text) for text in texts]
     with settings(spark, STRAINED):
         check_near_duplicates(rows, near_duplicate_commands(events_frame(spark, rows)))
+
+
+def crowd(size, digits):
+    # A made-up dropper, whose random token leaves most couples just below the threshold.
+    dropper = (
+        "cd /tmp || cd /var/run; wget -q http://files.example/bins/x86_64.sh -O .k; "
+        "chmod +x .k; nohup ./.k --token="
+    )
+    dice = random.Random(digits)
+    tokens = ("".join(dice.choices("0123456789abcdef", k=digits)) for _ in range(size))
+    return [command(dropper + token) for token in tokens]
+
+
+def test_variants_in_a_crowd_whose_representatives_are_unlike_them(spark):
+    rows = crowd(2_000, 26)
+    check_near_duplicates(rows, near_duplicate_commands(events_frame(spark, rows)))
+
+
+def test_the_size_of_blocks_alters_no_link(spark):
+    rows = crowd(400, 24)
+    events = events_frame(spark, rows)
+    in_small_blocks = near_duplicate_commands(events, block_trigrams=8_000)
+    check_near_duplicates(rows, in_small_blocks)
+    assert bag(in_small_blocks) == bag(near_duplicate_commands(events))
