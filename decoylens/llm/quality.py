@@ -18,8 +18,10 @@ class Limits:
 
     A text fails by itself with fewer than ``min_words`` words, or if over ``max_repeat_percent`` of
     them lie in ``repeat_words``-word windows that it has twice. A line is boilerplate if it is in
-    over ``line_documents`` documents of a host, and in over ``line_share`` of them. A document is
-    depleted if that leaves it fewer than ``min_words`` words, or under ``min_left`` of them.
+    over ``line_documents`` documents of a host, however large the host. Lines of at most
+    ``short_line_words`` words recur by chance, so they must also be in over ``line_share`` of its
+    documents. A document is depleted if that leaves it fewer than ``min_words`` words, or under
+    ``min_left`` of them.
     """
 
     min_words: int = 20
@@ -28,6 +30,7 @@ class Limits:
     line_documents: int = 10
     line_share: float = 0.005
     min_left: float = 0.3
+    short_line_words: int = 2
 
 
 def apply_quality_rules(
@@ -84,13 +87,14 @@ def _boilerplate(texts: DataFrame, limits: Limits) -> DataFrame:
 
     documents = F.count_distinct(F.xxhash64(*KEY))
     hosts = lines.where(F.col("number") == 0).groupBy("host").agg(documents.alias("on_host"))
+    is_long = F.col("size") > limits.short_line_words
     frequent = (
         lines.where(F.col("size") > 0)
         .groupBy("host", "line")
-        .agg(documents.alias("documents"))
+        .agg(documents.alias("documents"), F.max("size").alias("size"))
         .where(F.col("documents") > limits.line_documents)
         .join(hosts, "host")
-        .where(F.col("documents") > limits.line_share * F.col("on_host"))
+        .where(is_long | (F.col("documents") > limits.line_share * F.col("on_host")))
     )
     frequent = store(frequent.select("host", "line"), "frequent")
     removed = (

@@ -14,6 +14,11 @@ def normal(line):
     return re.sub("[0-9]+", "0", " ".join(words_of(line)).lower())
 
 
+def limit(line, on_host):
+    is_short = len(words_of(line)) <= LIMITS.short_line_words
+    return max(LIMITS.line_documents, LIMITS.line_share * on_host if is_short else 0)
+
+
 def by_brute_force(docs):
     on_host, with_line = defaultdict(set), defaultdict(set)
     for doc in docs:
@@ -28,8 +33,11 @@ def by_brute_force(docs):
         starts = [at for at, window in enumerate(windows) if counts[window] > 1]
         repeats = {start + offset for start in starts for offset in range(8)}
         worded = list(filter(words_of, lines))
-        limit = max(LIMITS.line_documents, LIMITS.line_share * len(on_host[doc.source]))
-        left = [line for line in lines if len(with_line[doc.source, normal(line)]) <= limit]
+        left = [
+            line
+            for line in lines
+            if len(with_line[doc.source, normal(line)]) <= limit(line, len(on_host[doc.source]))
+        ]
         n_left = len(words_of("\n".join(left)))
         failed = len(words) < 20 or 100 * len(repeats) > 30 * len(words)
         yield (
@@ -68,5 +76,18 @@ def test_rules_on_their_boundaries_and_on_odd_rows(spark, small_data):
     assert {row[0] for row in expected if row[7]} & set(range(501, 510)) == {501, 503, 505, 506}
 
 
+def test_a_group_gets_the_same_verdict_in_a_small_and_in_a_hot_source(spark):
+    passage, at_limit, notice = prose("passage", 30), prose("at limit", 30), prose("notice", 3)
+    group = [(passage, False, "")] * 11 + [(at_limit, True, at_limit)] * 10
+    group += [(f"{prose(n, 30)}\n{notice}", True, prose(n, 30)) for n in range(11)]
+    cases = [(source, *case) for source in ("small", "hot") for case in group]
+    for number in range(3_000):
+        text = prose(f"own{number}", 25) + ("\nPart one" if number < 11 else "")
+        cases.append(("hot", text + ("\nRead more" if number < 100 else ""), True, text))
+    docs = [Doc(number, text, source) for number, (source, text, *_) in enumerate(cases)]
+    found = apply_quality_rules(documents(spark, docs)).select("doc_id", "kept", "text")
+    assert_rows(found, [(number, *case[2:]) for number, case in enumerate(cases)])
+
+
 def test_no_documents(spark):
     assert apply_quality_rules(documents(spark, [])).collect() == []
