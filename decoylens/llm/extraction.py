@@ -8,6 +8,9 @@ A large host is split into parts, each with a suffix array of its own. A phrase
 of a host's pages has that share in at least one part. So the parts nominate phrases, the nominees
 are counted over the whole host, and the result is the same however the host was split.
 
+The template of one section or language may be on any small share of a host. So on pages that
+declare no article, all *runs* (longer substrings) are counted too, against a fixed number of pages.
+
 Repetition cannot reveal an advert or a comment that only one page has, so blocks that the markup
 declares as such are removed too.
 """
@@ -26,6 +29,7 @@ from pyspark.sql import functions as F
 from decoylens.llm import arrays, html_blocks, suffixes
 from decoylens.llm.corpus import store
 from decoylens.operators.skew import lookup_join
+from decoylens.workspace import release
 
 _HOST = r"^\s*(?:[A-Za-z][A-Za-z0-9+.-]*:)?//(?:[^/?#@]*@)?(\[[^\]]*\]|[^/?#:]*)"
 
@@ -51,6 +55,11 @@ class Repetition:
     of them. Inside ``<article>`` or ``<main>`` it must be on ``article_share`` of them. A block
     goes if such phrases cover over ``covered`` of its words. Hosts are split into parts of about
     ``part_bytes`` of HTML, which never alters the result.
+
+    Where no article is declared, a run of ``run_tokens`` tokens covers words too if it is on
+    ``run_pages`` different pages, however large the host. Only pages with as long a stretch of
+    their own count; the others are copies. Runs must cover a shorter block whole, so that a title
+    stays which merely begins like many others.
     """
 
     phrase_tokens: int = 6
@@ -59,6 +68,8 @@ class Repetition:
     article_share: float = 0.8
     covered: float = 0.6
     part_bytes: int = 2 << 20
+    run_tokens: int = 12
+    run_pages: int = 10
 
 
 def extract_main_text(pages: DataFrame, repetition: Repetition = Repetition()) -> DataFrame:
@@ -69,9 +80,10 @@ def extract_main_text(pages: DataFrame, repetition: Repetition = Repetition()) -
     and ``n_marked_blocks`` (removed only for their markup).
 
     Null or empty HTML gives an empty text; long and broken pages are read whole. A page whose URL
-    names no host is judged by its markup alone. Repeated rows count as pages. If repetition would
-    leave nothing of a page, it is a copy and not a template, so it keeps what its markup allows.
-    Null and shared ids pass through. Other columns are ignored; no rows give no rows.
+    names no host is judged by its markup alone. Repeated rows count as pages for phrases, and once
+    for runs. If repetition would leave nothing of a page, it is a copy and not a template, so it
+    keeps what phrases alone leave, or else what its markup allows. Null and shared ids pass
+    through. Other columns are ignored; no rows give no rows.
     """
     name = F.nullif(F.lower(F.regexp_extract("url", _HOST, 1)), F.lit(""))
     html = F.make_valid_utf8(F.coalesce(F.col("html").cast("string"), F.lit("")))
@@ -85,13 +97,13 @@ def extract_main_text(pages: DataFrame, repetition: Repetition = Repetition()) -
     hosts = store(_host_sizes(pages, repetition.part_bytes), "hosts")
     split_hosts = store(hosts.where(F.col("parts") > 1).select("host", "parts"), "split")
     part = F.pmod(F.xxhash64("page_id", "url", "stream"), "parts")
-    # All three passes read every column of this, so that they share one shuffle.
-    dealt = (
+    in_lanes = (
         lookup_join(streams, split_hosts, ["host"], "left")
         .fillna({"parts": 1})
         .withColumn("lane", F.xxhash64("host", part))
-        .repartition("lane")
     )
+    # All three passes read every column of this, so that they share one shuffle.
+    dealt = in_lanes.repartition("lane")
 
     def with_phrases(phrases: DataFrame) -> DataFrame:
         lists = phrases.groupBy("host").agg(F.collect_set("phrase").alias("phrases"))
@@ -114,7 +126,50 @@ def extract_main_text(pages: DataFrame, repetition: Repetition = Repetition()) -
         .where(F.col("count") / F.col("pages") >= share)
     )
     schema = "page_id long, url string, text string, n_repeated_blocks long, n_marked_blocks long"
-    return with_phrases(boilerplate).mapInArrow(partial(_strip, repetition), schema)
+    page = F.xxhash64("stream")
+    templates = _template_runs(in_lanes.withColumn("page", page), repetition)
+    # The pages of a template have equal lists, so the size of their files would invite a broadcast.
+    return (
+        with_phrases(boilerplate)
+        .join(templates.hint("merge"), "lane", "left")
+        .withColumn("runs", F.try_element_at("runs", page))
+        .mapInArrow(partial(_strip, repetition), schema)
+    )
+
+
+def _template_runs(pages: DataFrame, rule: Repetition) -> DataFrame:
+    """Per ``lane``, a map from each ``page`` to those of its ``runs`` that are boilerplate."""
+
+    def frequent(places: DataFrame) -> DataFrame:
+        counts = places.groupBy("run").agg(F.count_distinct("text").alias("texts"))
+        return store(counts.where(F.col("texts") >= rule.run_pages).select("run"), "frequent")
+
+    schema = "lane long, page long, text long, tokens long, start long, run long"
+    places = store(pages.mapInArrow(partial(_list_runs, rule), schema), "runs")
+    common = frequent(places)
+    shared = store(lookup_join(places, common, ["run"]).distinct(), "shared")
+    release(places, common)
+
+    size = rule.run_tokens
+    before, after = F.array_prepend("starts", -size), F.array_append("starts", F.col("tokens"))
+    own_stretches = F.zip_with(before, after, lambda earlier, later: later - earlier - size)
+    in_templates = frequent(
+        shared.groupBy("text", "tokens")
+        .agg(F.collect_set("start").alias("starts"), F.collect_set("run").alias("runs"))
+        .withColumn("starts", F.sort_array("starts"))
+        .where(F.array_max(own_stretches) >= size)
+        .select("text", F.explode("runs").alias("run"))
+    )
+    templates = (
+        lookup_join(shared, in_templates, ["run"])
+        .groupBy("lane", "page")
+        .agg(F.collect_set("run").alias("runs"))
+        .groupBy("lane")
+        .agg(F.map_from_entries(F.collect_list(F.struct("page", "runs"))).alias("runs"))
+    )
+    templates = store(templates, "templates")
+    release(shared, in_templates)
+    return templates
 
 
 def _host_sizes(pages: DataFrame, part_bytes: int) -> DataFrame:
@@ -173,6 +228,47 @@ class _Tokens:
         starts = np.flatnonzero(found)
         return starts[self.within_page(starts)]
 
+    def runs(self, size: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The positions of all unmarked tokens, where among those a run starts, and its hash."""
+        unmarked = np.flatnonzero(np.repeat(self.block_places == ord(_UNMARKED), self.block_sizes))
+        runs = arrays.gram_hashes(self.hashes[unmarked], size).view(np.int64)
+        page = self.page[unmarked]
+        starts = np.flatnonzero(page[: len(runs)] == page[size - 1 :])
+        return unmarked, starts, runs[starts]
+
+    def covered_by_runs(self, wanted: pa.Array, size: int) -> np.ndarray:
+        """Whether each token is in one of the runs, and not in a short block that they cut."""
+        unmarked, starts, runs = self.runs(size)
+        found = pc.is_in(runs, wanted.flatten().unique()).to_numpy(zero_copy_only=False)
+        covered = np.zeros(len(self.hashes), bool)
+        covered[unmarked[starts[found][:, None] + np.arange(size)]] = True
+        covered[self.block_starts] = True
+        whole = np.logical_and.reduceat(covered, self.block_starts)
+        return covered & np.repeat(whole | (self.block_sizes > size), self.block_sizes)
+
+
+def _list_runs(rule: Repetition, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """One row per run, with a hash of its page's unmarked ``text`` and the ``tokens`` of that."""
+    for batch in arrays.chunks(batches, "stream", _CHUNK_BYTES):
+        batch = batch.filter(pc.match_substring(batch["stream"], f"{_UNMARKED}<"))
+        tokens = _Tokens(batch, rule.phrase_tokens)
+        unmarked, starts, runs = tokens.runs(rule.run_tokens)
+        sizes = np.bincount(tokens.page[unmarked], minlength=len(batch))
+        page = tokens.page[unmarked[starts]]
+        starts = starts - arrays.offsets_of(sizes)[page]
+        texts = np.zeros(len(batch), np.uint64)
+        np.add.at(texts, page, arrays.scrambled((runs + starts).view(np.uint64)))
+        yield pa.record_batch(
+            {
+                "lane": batch["lane"].take(page),
+                "page": batch["page"].take(page),
+                "text": texts.view(np.int64)[page],
+                "tokens": sizes[page],
+                "start": starts,
+                "run": runs,
+            }
+        )
+
 
 def _nominate(rule: Repetition, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in arrays.whole_groups(arrays.chunks(batches, "stream", _CHUNK_BYTES), "lane"):
@@ -216,17 +312,24 @@ def _count(rule: Repetition, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.R
         )
 
 
+def _repeated_blocks(tokens: _Tokens, covered: np.ndarray, rule: Repetition) -> np.ndarray:
+    covered_tokens = np.add.reduceat(covered, tokens.block_starts, dtype=np.int64)
+    return covered_tokens - covered[tokens.block_starts] > rule.covered * (tokens.block_sizes - 1)
+
+
 def _strip(rule: Repetition, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in arrays.chunks(batches, "stream", _CHUNK_BYTES):
         tokens = _Tokens(batch, rule.phrase_tokens)
         covered = np.zeros(len(tokens.hashes), bool)
         covered[tokens.find(batch["phrases"])[:, None] + np.arange(rule.phrase_tokens)] = True
-        covered[tokens.block_starts] = False
-        covered_words = np.add.reduceat(covered, tokens.block_starts, dtype=np.int64)
-        repeated = covered_words > rule.covered * (tokens.block_sizes - 1)
+        by_phrases = _repeated_blocks(tokens, covered, rule)
+        covered |= tokens.covered_by_runs(batch["runs"], rule.run_tokens)
+        by_either = _repeated_blocks(tokens, covered, rule)
 
         page = tokens.page[tokens.block_starts]
         allowed = tokens.block_places != ord(_RULED_OUT)
+        has_own = np.bincount(page[allowed & ~by_either], minlength=len(batch)) > 0
+        repeated = np.where(has_own[page], by_either, by_phrases)
         is_copy = np.bincount(page[allowed & ~repeated], minlength=len(batch)) == 0
         kept = allowed & (~repeated | is_copy[page])
         verdicts = np.split(kept, np.searchsorted(page, np.arange(1, len(batch))))

@@ -5,7 +5,7 @@ import pytest
 
 from decoylens.llm.extraction import Repetition, extract_main_text
 from decoylens.llm.html_blocks import CHROME, page_blocks
-from tests.llm.corpora import prose, with_clashing
+from tests.llm.corpora import edited, prose, with_clashing
 from tests.support import assert_rows
 
 
@@ -54,18 +54,44 @@ def test_markup(page, texts):
 @pytest.mark.parametrize("part_bytes", [2**21, 1])
 def test_unmarked_boilerplate_goes_however_the_host_is_split(spark, part_bytes):
     menu, legal, at_share, below_share = (prose(name, 12) for name in "abcd")
+    short_at_share, short_below_share = prose("e", 7), prose("f", 7)
     rows = []
     for number in range(200):
         article = [prose(f"title{number}", 3), prose(number, 40)]
-        article += [below_share] if 60 <= number < 119 else []
-        extras = [at_share] if number < 60 else []
-        html = divs(menu, *article, *extras, f"{legal} {number}")
+        article[1:1] = [short_below_share] if 60 <= number < 119 else []
+        inset = [short_at_share] if number < 60 else []
+        extras = [at_share] if number < 60 else [below_share] if number < 119 else []
+        html = divs(menu, article[0], *inset, *article[1:], *extras, f"{legal} {number}")
         rows.append((number, f"https://Big.example:80/{number}", html, "\n".join(article)))
     own = prose("other host", 30)
     rows.append((900, "http://other.example/", divs(menu, own), f"{menu}\n{own}"))
     assert_texts(spark, rows, Repetition(part_bytes=part_bytes))
 
 
+@pytest.mark.parametrize("part_bytes", [2**21, 1])
+def test_four_unmarked_templates_go_and_copies_and_quotes_stay(spark, part_bytes):
+    notices = [prose(f"notice{section}", 15) for section in range(4)]
+    menus = [prose(f"menu{section}", 8).split() for section in range(4)]
+    at_count, below_count, quote, story = (prose(name, 60) for name in "abcd")
+    cases = []
+    for number in range(400):
+        article = [f"How to {prose(f'title{number}', 1)}", prose(number, 40)]
+        article += [below_count] if number < 9 else []
+        extras = [at_count] if 20 <= number < 30 else []
+        cases.append((divs(*menus[number % 4], *article, *extras, notices[number % 4]), article))
+    for number in range(12):
+        near_copy = [f"Seen {number} times", edited(story, 20 + number)]
+        declared = [prose(f"declared{number}", 40), quote]
+        cases.append((divs(*menus[0], *near_copy), near_copy))
+        cases.append((f"<article>{divs(*declared)}</article>", declared))
+        cases.append(cases[1])
+    rows = [
+        (number, f"http://sections.example/{number}", html, "\n".join(article))
+        for number, (html, article) in enumerate(cases)
+    ]
+    assert_texts(spark, rows, Repetition(part_bytes=part_bytes))
+
+
 def test_articles_copies_and_odd_rows(spark):
     plea, quote, copy = prose("plea", 9), prose("quote", 9), prose("copy", 30)
     long = prose("long", 40_000)
