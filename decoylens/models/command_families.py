@@ -56,15 +56,16 @@ def propose_rules(
 
     The evidence is one of the shape's words, or else its family. ``support`` is the share of all
     shapes with that evidence that rules give the technique, each weighing the root of its commands.
-    The pattern matches the word, or the shape's first program. Typos share no word with a tagged
-    command, and a family vouches only for shapes with a twentieth of its commands.
+    The pattern matches the word, or that program of the example which is most specific to the
+    family. Typos share no word with a tagged command, and a family vouches only for shapes with a
+    twentieth of its commands.
     """
     words = F.regexp_extract_all(F.regexp_replace("shape", r"://[^/\s]*", " "), F.lit(_WORD), 0)
     by_word = _supported(shapes.withColumn("word", F.explode(F.array_distinct(words))), "word")
     by_family = (
         _supported(shapes, "family")
         .where((F.col("support") >= family_support) & (20 * F.col("commands") >= F.col("total")))
-        .withColumn("word", F.get(_programs("example"), 0))
+        .join(_telling_programs(shapes), "shape")
     )
     proposal = F.struct(
         F.col("tag.technique").alias("proposed_technique"),
@@ -86,6 +87,25 @@ def propose_rules(
     )
 
 
+def _telling_programs(shapes: DataFrame) -> DataFrame:
+    """Per shape, as ``word``, the program with the largest share of its use in the shape's family.
+
+    Ties go to the rarer program, and then to the later one, since the earlier ones prepare for it.
+    """
+    programs = F.posexplode(_programs("example")).alias("place", "word")
+    uses = shapes.select("shape", "family", "commands", programs)
+    inside = uses.groupBy("word", "family").agg(F.sum(F.sqrt("commands")).alias("weight"))
+    overall = F.sum("weight").over(Window.partitionBy("word"))
+    # Rounded, since the last digits of a sum depend on the order of tasks.
+    merit = F.struct(F.round(F.col("weight") / overall, 4), -F.round(overall, 4))
+    merits = materialize(inside.select("word", "family", merit.alias("merit")), "programs")
+    return (
+        lookup_join(uses, merits, ["word", "family"])
+        .groupBy("shape")
+        .agg(F.max_by("word", F.struct("merit", "place")).alias("word"))
+    )
+
+
 def _supported(shapes: DataFrame, evidence: str) -> DataFrame:
     """Add the weightiest ``tag`` and the ``total`` commands of the shapes with equal evidence."""
     weight = F.sum(F.sqrt("commands"))

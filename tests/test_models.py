@@ -179,6 +179,21 @@ def test_a_withheld_rule_is_proposed_again(spark):
     assert_rows(proposals.select(*columns), [("lspci", "T1082", "recon", r"\blspci\b", 0.75)])
 
 
+@pytest.mark.parametrize("script", ["cd /tmp; {}", "{}; cd /tmp", "cd /tmp; {} | head; cd /"])
+def test_a_family_proposes_its_most_specific_program(spark, script):
+    # Made-up sessions, in which commands of two families change folder.
+    probes = [script.format(probe) for probe in ["uname -a", "lscpu", "nproc --all", "lspci"]]
+    tagged = [("T1082", "recon")]
+    rows = [(text, text, 9, 9, [] if "lspci" in text else tagged, 0) for text in probes]
+    rows.append((*[script.format("ls")] * 2, 900, 9, [], 1))
+    fields = "shape string, example string, commands long, hosts long"
+    tags = "tags array<struct<technique: string, phase: string>>"
+    families = spark.createDataFrame(rows, f"{fields}, {tags}, family int")
+    proposals = command_families.propose_rules(families).where("proposed_technique IS NOT NULL")
+    expected = [(probes[3], r"\blspci\b", 0.75)]
+    assert_rows(proposals.select("shape", "proposed_pattern", "support"), expected)
+
+
 def test_families_cover_every_command_and_proposals_match_their_example(spark, events, medium_data):
     families = command_families.learn_families(events, load_rules(spark, medium_data))
     shapes = command_families.propose_rules(families).collect()
