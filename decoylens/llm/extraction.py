@@ -13,11 +13,13 @@ declare no article, all *runs* (longer substrings) are counted too, against a fi
 
 Repetition cannot reveal an advert or a comment that only one page has, so blocks that the markup
 declares as such are removed too.
+
+Parsing is the costly step, so each page is parsed once and all passes read the stored streams.
 """
 
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
-from functools import partial
+from functools import partial, reduce
 from itertools import compress, pairwise
 
 import numpy as np
@@ -26,7 +28,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from decoylens.llm import arrays, html_blocks, suffixes
+from decoylens.llm import arrays, corpus, html_blocks, suffixes
 from decoylens.llm.corpus import store
 from decoylens.operators.skew import lookup_join
 from decoylens.workspace import release
@@ -41,10 +43,13 @@ _ROW_BYTES = 100
 # With fewer pages than this, a part would nominate phrases that only one page has.
 _MIN_PART_PAGES = 32
 
+# Parts are gathered in this many turns, so that disk never holds a second copy of all streams.
+_TURNS = 2
+
 # A block's place, as the first character of its line in a stream.
 _RULED_OUT, _UNMARKED, _DECLARED = "-", "?", "+"
 
-_PAGE = "page_id long, url string, host long"
+_PARSED = "page_id long, url string, host long, bytes long, stream string, unmarked boolean"
 
 
 @dataclass(frozen=True)
@@ -93,58 +98,87 @@ def extract_main_text(pages: DataFrame, repetition: Repetition = Repetition()) -
         F.xxhash64(F.coalesce(name, html)).alias("host"),
         html.alias("html"),
     )
-    streams = pages.mapInArrow(_to_streams, f"{_PAGE}, stream string")
-    hosts = store(_host_sizes(pages, repetition.part_bytes), "hosts")
+    page = F.xxhash64("page_id", "url", "host", "stream")
+    streams = store(pages.mapInArrow(_to_streams, _PARSED).withColumn("page", page), "streams")
+    hosts = store(_host_sizes(streams, repetition.part_bytes), "hosts")
     split_hosts = store(hosts.where(F.col("parts") > 1).select("host", "parts"), "split")
-    part = F.pmod(F.xxhash64("page_id", "url", "stream"), "parts")
-    in_lanes = (
-        lookup_join(streams, split_hosts, ["host"], "left")
-        .fillna({"parts": 1})
-        .withColumn("lane", F.xxhash64("host", part))
+    boilerplate = _boilerplate_phrases(streams, hosts, split_hosts, repetition)
+
+    unmarked = streams.where("unmarked")
+    # The pages of a template have equal lists, so the size of their files would invite a broadcast.
+    templates = _template_runs(unmarked.select("host", "page", "stream"), repetition).hint("merge")
+    with_runs = unmarked.join(templates, "page", "left").unionByName(
+        streams.where(~F.col("unmarked")), allowMissingColumns=True
     )
-    # All three passes read every column of this, so that they share one shuffle.
-    dealt = in_lanes.repartition("lane")
-
-    def with_phrases(phrases: DataFrame) -> DataFrame:
-        lists = phrases.groupBy("host").agg(F.collect_set("phrase").alias("phrases"))
-        every_part = F.explode(F.sequence(F.lit(0), F.col("parts") - 1))
-        lists = lists.join(hosts, "host").withColumn("part", every_part)
-        lists = lists.select(F.xxhash64("host", "part").alias("lane"), "phrases")
-        return dealt.join(lists, "lane", "left")
-
-    nominees = dealt.sortWithinPartitions("lane").mapInArrow(
-        partial(_nominate, repetition), "host long, phrase long"
+    schema = "page_id long, url string, text string, n_repeated_blocks long, n_marked_blocks long"
+    return (
+        _with_phrases(with_runs, boilerplate, split_hosts, "left")
+        .select("page_id", "url", "host", "stream", "phrases", "runs")
+        .mapInArrow(partial(_strip, repetition), schema)
     )
-    share = F.when(F.col("declared"), repetition.article_share).otherwise(repetition.share)
+
+
+def _with_parts(rows: DataFrame, split_hosts: DataFrame) -> DataFrame:
+    return lookup_join(rows, split_hosts, ["host"], "left").fillna({"parts": 1})
+
+
+def _in_lanes(pages: DataFrame, split_hosts: DataFrame) -> DataFrame:
+    """Add the ``lane``, which names one of the ``parts`` of a page's host."""
+    lane = F.xxhash64("host", F.pmod("page", "parts"))
+    return _with_parts(pages, split_hosts).withColumn("lane", lane)
+
+
+def _with_phrases(
+    pages: DataFrame, phrases: DataFrame, split_hosts: DataFrame, how: str
+) -> DataFrame:
+    """Join pages to the list of their host's ``phrases``: by broadcast, or else part by part."""
+    lists = phrases.groupBy("host").agg(F.collect_set("phrase").alias("phrases"))
+    if phrases.count() <= corpus.BROADCAST_ROWS:
+        return pages.join(F.broadcast(lists), "host", how)
+    every_part = F.explode(F.sequence(F.lit(0), F.col("parts") - 1))
+    lists = _with_parts(lists, split_hosts).withColumn("part", every_part)
+    lists = lists.select(F.xxhash64("host", "part").alias("lane"), "phrases")
+    return _in_lanes(pages, split_hosts).join(lists, "lane", how)
+
+
+def _boilerplate_phrases(
+    streams: DataFrame, hosts: DataFrame, split_hosts: DataFrame, rule: Repetition
+) -> DataFrame:
+    """Each ``host`` with each ``phrase`` that enough of its pages have."""
+    in_lanes = _in_lanes(streams, split_hosts).select("lane", "host", "parts", "stream")
+
+    def nominated(turn: int) -> DataFrame:
+        dealt = in_lanes.where(F.pmod("lane", _TURNS) == turn).repartition("lane")
+        nominees = dealt.sortWithinPartitions("lane").mapInArrow(
+            partial(_nominate, rule), "host long, phrase long"
+        )
+        return store(nominees.distinct(), "nominees")
+
+    nominees = [nominated(turn) for turn in range(_TURNS)]
+    share = F.when(F.col("declared"), rule.article_share).otherwise(rule.share)
     boilerplate = (
-        with_phrases(nominees)
-        .mapInArrow(partial(_count, repetition), "host long, phrase long, declared boolean")
+        _with_phrases(streams, reduce(DataFrame.union, nominees), split_hosts, "inner")
+        .select("host", "stream", "phrases")
+        .mapInArrow(partial(_count, rule), "host long, phrase long, declared boolean")
         .groupBy("host", "phrase", "declared")
         .count()
         .join(hosts, "host")
-        .where(F.col("count") >= repetition.min_pages)
+        .where(F.col("count") >= rule.min_pages)
         .where(F.col("count") / F.col("pages") >= share)
     )
-    schema = "page_id long, url string, text string, n_repeated_blocks long, n_marked_blocks long"
-    page = F.xxhash64("stream")
-    templates = _template_runs(in_lanes.withColumn("page", page), repetition)
-    # The pages of a template have equal lists, so the size of their files would invite a broadcast.
-    return (
-        with_phrases(boilerplate)
-        .join(templates.hint("merge"), "lane", "left")
-        .withColumn("runs", F.try_element_at("runs", page))
-        .mapInArrow(partial(_strip, repetition), schema)
-    )
+    boilerplate = store(boilerplate.select("host", "phrase"), "boilerplate")
+    release(*nominees)
+    return boilerplate
 
 
 def _template_runs(pages: DataFrame, rule: Repetition) -> DataFrame:
-    """Per ``lane``, a map from each ``page`` to those of its ``runs`` that are boilerplate."""
+    """Each ``page`` with those of its ``runs`` that are boilerplate."""
 
     def frequent(places: DataFrame) -> DataFrame:
         counts = places.groupBy("run").agg(F.count_distinct("text").alias("texts"))
         return store(counts.where(F.col("texts") >= rule.run_pages).select("run"), "frequent")
 
-    schema = "lane long, page long, text long, tokens long, start long, run long"
+    schema = "page long, text long, tokens long, start long, run long"
     places = store(pages.mapInArrow(partial(_list_runs, rule), schema), "runs")
     common = frequent(places)
     shared = store(lookup_join(places, common, ["run"]).distinct(), "shared")
@@ -160,38 +194,41 @@ def _template_runs(pages: DataFrame, rule: Repetition) -> DataFrame:
         .where(F.array_max(own_stretches) >= size)
         .select("text", F.explode("runs").alias("run"))
     )
-    templates = (
-        lookup_join(shared, in_templates, ["run"])
-        .groupBy("lane", "page")
-        .agg(F.collect_set("run").alias("runs"))
-        .groupBy("lane")
-        .agg(F.map_from_entries(F.collect_list(F.struct("page", "runs"))).alias("runs"))
-    )
-    templates = store(templates, "templates")
+    by_page = lookup_join(shared, in_templates, ["run"]).groupBy("page")
+    templates = store(by_page.agg(F.collect_set("run").alias("runs")), "templates")
     release(shared, in_templates)
     return templates
 
 
 def _host_sizes(pages: DataFrame, part_bytes: int) -> DataFrame:
-    by_bytes = F.ceil(F.sum(F.octet_length("html") + _ROW_BYTES) / part_bytes)
+    by_bytes = F.ceil(F.sum(F.col("bytes") + _ROW_BYTES) / part_bytes)
     parts = F.greatest(F.least(by_bytes, F.floor(F.count("*") / _MIN_PART_PAGES)), F.lit(1))
     return pages.groupBy("host").agg(F.count("*").alias("pages"), parts.alias("parts"))
 
 
 def _to_streams(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in arrays.chunks(batches, "html", _CHUNK_BYTES):
-        streams = pa.array(map(_stream, batch["html"].to_pylist()), pa.string())
-        yield batch.drop_columns("html").append_column("stream", streams)
+        streams, unmarked = zip(*map(_stream, batch["html"].to_pylist()))
+        yield (
+            batch.drop_columns("html")
+            .append_column("bytes", pc.binary_length(batch["html"]).cast(pa.int64()))
+            .append_column("stream", pa.array(streams, pa.string()))
+            .append_column("unmarked", pa.array(unmarked, pa.bool_()))
+        )
+
 
+def _stream(page: str) -> tuple[str, bool]:
+    """One line per block: its place and element as one token, then its words.
 
-def _stream(page: str) -> str:
-    """One line per block: its place and element as one token, then its words."""
+    Also returns whether the page declares no main text.
+    """
     blocks = html_blocks.page_blocks(page)
     best = max([html_blocks.PLAIN, *(block.zone for block in blocks)])
     place = _UNMARKED if best == html_blocks.PLAIN else _DECLARED
-    return "".join(
+    lines = [
         f"{place if zone == best else _RULED_OUT}<{tag}> {text}\n" for zone, tag, text in blocks
-    )
+    ]
+    return "".join(lines), place == _UNMARKED
 
 
 class _Tokens:
@@ -228,6 +265,12 @@ class _Tokens:
         starts = np.flatnonzero(found)
         return starts[self.within_page(starts)]
 
+    def covered(self, starts: np.ndarray) -> np.ndarray:
+        """Whether each token is in one of these phrases."""
+        covered = np.zeros(len(self.hashes), bool)
+        covered[starts[:, None] + np.arange(self.size)] = True
+        return covered
+
     def runs(self, size: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """The positions of all unmarked tokens, where among those a run starts, and its hash."""
         unmarked = np.flatnonzero(np.repeat(self.block_places == ord(_UNMARKED), self.block_sizes))
@@ -250,7 +293,6 @@ class _Tokens:
 def _list_runs(rule: Repetition, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """One row per run, with a hash of its page's unmarked ``text`` and the ``tokens`` of that."""
     for batch in arrays.chunks(batches, "stream", _CHUNK_BYTES):
-        batch = batch.filter(pc.match_substring(batch["stream"], f"{_UNMARKED}<"))
         tokens = _Tokens(batch, rule.phrase_tokens)
         unmarked, starts, runs = tokens.runs(rule.run_tokens)
         sizes = np.bincount(tokens.page[unmarked], minlength=len(batch))
@@ -260,7 +302,6 @@ def _list_runs(rule: Repetition, batches: Iterable[pa.RecordBatch]) -> Iterator[
         np.add.at(texts, page, arrays.scrambled((runs + starts).view(np.uint64)))
         yield pa.record_batch(
             {
-                "lane": batch["lane"].take(page),
                 "page": batch["page"].take(page),
                 "text": texts.view(np.int64)[page],
                 "tokens": sizes[page],
@@ -282,10 +323,18 @@ def _nominate(rule: Repetition, batches: Iterable[pa.RecordBatch]) -> Iterator[p
 
 
 def _frequent_phrases(part: pa.RecordBatch, rule: Repetition, min_pages: int) -> np.ndarray:
-    """Count the distinct pages in each interval of the suffix array that shares a phrase."""
+    """Count the distinct pages in each interval of the suffix array that shares a phrase.
+
+    Suffixes are not sorted if even the last bits of their phrase's hash occur too seldom.
+    """
     tokens = _Tokens(part, rule.phrase_tokens)
-    order, ranks = suffixes.doubling_sort(tokens.hashes, rule.phrase_tokens)
-    whole = tokens.within_page(order)
+    cells = tokens.phrases & (1 << len(tokens.phrases).bit_length()) - 1
+    fewest = max(min_pages, int(min(rule.share, rule.article_share) * len(part)))
+    hopeful = np.flatnonzero((np.bincount(cells) >= fewest)[cells])
+    reached = np.flatnonzero(tokens.covered(hopeful))
+    order, ranks = suffixes.doubling_sort(tokens.hashes[reached], rule.phrase_tokens)
+    order = reached[order]
+    whole = np.isin(order, hopeful) & tokens.within_page(order)
     order, opens = order[whole], arrays.changes(ranks[whole])
     new_page = opens | arrays.changes(tokens.page[order])
     pages = np.add.reduceat(new_page, np.flatnonzero(opens), dtype=np.int64)
@@ -297,7 +346,6 @@ def _frequent_phrases(part: pa.RecordBatch, rule: Repetition, min_pages: int) ->
 def _count(rule: Repetition, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """One row for each page and nominated phrase in it."""
     for batch in arrays.chunks(batches, "stream", _CHUNK_BYTES):
-        batch = batch.filter(batch["phrases"].is_valid())
         tokens = _Tokens(batch, rule.phrase_tokens)
         starts = tokens.find(batch["phrases"])
         starts = starts[np.argsort(tokens.phrases[starts], kind="stable")]
@@ -317,26 +365,36 @@ def _repeated_blocks(tokens: _Tokens, covered: np.ndarray, rule: Repetition) ->
     return covered_tokens - covered[tokens.block_starts] > rule.covered * (tokens.block_sizes - 1)
 
 
+def _boilerplate_blocks(batch: pa.RecordBatch, rule: Repetition) -> np.ndarray:
+    """Whether each block is covered by the ``phrases`` or ``runs`` that its page comes with."""
+    tokens = _Tokens(batch, rule.phrase_tokens)
+    covered = tokens.covered(tokens.find(batch["phrases"]))
+    by_phrases = _repeated_blocks(tokens, covered, rule)
+    covered |= tokens.covered_by_runs(batch["runs"], rule.run_tokens)
+    by_either = _repeated_blocks(tokens, covered, rule)
+
+    page = tokens.page[tokens.block_starts]
+    allowed = tokens.block_places != ord(_RULED_OUT)
+    has_own = np.bincount(page[allowed & ~by_either], minlength=len(batch)) > 0
+    return np.where(has_own[page], by_either, by_phrases)
+
+
 def _strip(rule: Repetition, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in arrays.chunks(batches, "stream", _CHUNK_BYTES):
-        tokens = _Tokens(batch, rule.phrase_tokens)
-        covered = np.zeros(len(tokens.hashes), bool)
-        covered[tokens.find(batch["phrases"])[:, None] + np.arange(rule.phrase_tokens)] = True
-        by_phrases = _repeated_blocks(tokens, covered, rule)
-        covered |= tokens.covered_by_runs(batch["runs"], rule.run_tokens)
-        by_either = _repeated_blocks(tokens, covered, rule)
-
-        page = tokens.page[tokens.block_starts]
-        allowed = tokens.block_places != ord(_RULED_OUT)
-        has_own = np.bincount(page[allowed & ~by_either], minlength=len(batch)) > 0
-        repeated = np.where(has_own[page], by_either, by_phrases)
+        blocks = [each.split(b"\n")[:-1] for each in batch["stream"].cast(pa.binary()).to_pylist()]
+        page = np.repeat(np.arange(len(batch)), [*map(len, blocks)])
+        allowed = np.array([line[0] for lines in blocks for line in lines]) != ord(_RULED_OUT)
+        listed = pc.or_(batch["phrases"].is_valid(), batch["runs"].is_valid())
+        repeated = np.zeros(len(page), bool)
+        repeated[np.asarray(listed)[page]] = _boilerplate_blocks(batch.filter(listed), rule)
+
         is_copy = np.bincount(page[allowed & ~repeated], minlength=len(batch)) == 0
         kept = allowed & (~repeated | is_copy[page])
         verdicts = np.split(kept, np.searchsorted(page, np.arange(1, len(batch))))
-        texts = (
-            "\n".join(line.partition(" ")[2] for line in compress(stream.split("\n"), keep))
-            for stream, keep in zip(batch["stream"].to_pylist(), verdicts)
-        )
+        texts = [
+            b"\n".join([line.partition(b" ")[2] for line in compress(lines, keep.tolist())])
+            for lines, keep in zip(blocks, verdicts)
+        ]
         yield pa.record_batch(
             {
                 "page_id": batch["page_id"],

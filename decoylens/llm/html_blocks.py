@@ -2,8 +2,7 @@
 
 import html
 import re
-from collections import Counter
-from itertools import compress
+from collections import Counter, defaultdict
 from typing import NamedTuple
 
 # How likely a block is to be main text, by the elements around it.
@@ -42,10 +41,15 @@ _MARKUP = re.compile(
     re.IGNORECASE | re.DOTALL | re.VERBOSE | re.ASCII,
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*+=\s*+("[^"]*+"|'[^']*+'|\S*+))?""")
+_TELLING = re.compile("class|id|role|hidden|style")
 _NAME_PART = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 _LONG_NUMBER = re.compile(r"&#0*([0-9]{8})[0-9]*")
 
+# Pages repeat their start tags, so this many short ones are remembered with what they open.
+_REMEMBERED_TAGS = 1 << 14
+_SHORT_TAG = 200
+
 
 class Block(NamedTuple):
     """A paragraph, heading, list item or the like, with white space collapsed."""
@@ -61,7 +65,9 @@ class _Element(NamedTuple):
     zone: int
     unseen: bool
     linked: bool
-    marked_by: int
+
+
+_opened: dict[tuple, _Element] = {}
 
 
 def page_blocks(page: str) -> list[Block]:
@@ -82,8 +88,9 @@ class _Reader:
     def __init__(self, parts: list[str], wrapper: int = 0) -> None:
         self.blocks: list[Block] = []
         self._wrapper = wrapper
-        self._open = [_Element("", "body", PLAIN, False, False, 0)]
-        self._depths: Counter[str] = Counter()
+        self._open = [_Element("", "body", PLAIN, False, False)]
+        self._open_marks = [0]
+        self._depths: defaultdict[str, int] = defaultdict(int)
         self._marked_by: list[int] = []
         self._pieces: list[str] = []
         self._link_characters = 0
@@ -101,48 +108,53 @@ class _Reader:
 
     def wrapper(self) -> int:
         """The number of the tag that made chrome of a title and of most of the text, or 0."""
+        marked = list(zip(self._marked_by, self.blocks))
+        titled = [number for number, block in marked if number and block.tag == "h1"]
+        if not titled:
+            return 0
         sizes: Counter[int] = Counter()
-        for number, block in zip(self._marked_by, self.blocks):
+        for number, block in marked:
             sizes[number] += len(block.text)
-        titled = compress(self._marked_by, (block.tag == "h1" for block in self.blocks))
         half = sizes.total() / 2
         return next((number for number in titled if sizes[number] > half), 0)
 
     def _start(self, number: int, tag: str, attributes: str) -> None:
-        inline = tag in _INLINE
-        if not inline:
-            self._break()
-            if self._depths["p"] and tag not in _VOID and not self._within_unseen_inline():
+        depths = self._depths
+        if tag not in _INLINE:
+            if self._pieces:
+                self._break()
+            if depths["p"] and tag not in _VOID and not self._within_unseen_inline():
                 self._close("p")
             if tag in _CLOSED_BY_SIBLING and self._open[-1].block_tag == tag:
                 self._close(tag)
-        if tag in _VOID or (attributes.endswith("/") and (tag == "svg" or self._depths["svg"])):
+        if tag in _VOID or (attributes.endswith("/") and (tag == "svg" or depths["svg"])):
             return
-        parent = self._open[-1]
-        names, hidden = _describe(attributes) if attributes else (frozenset(), False)
-        zone = _zone(tag, names, parent.zone)
-        if number == self._wrapper:
-            zone = ARTICLE if tag == "article" else parent.zone
-        unseen = parent.unseen or hidden or tag in _UNSEEN
-        if inline:
-            # In a listing, a class such as "comment" only colours the code.
-            in_listing = self._depths["pre"] or self._depths["code"]
-            unseen = unseen or (zone == CHROME != parent.zone and not in_listing)
-            zone = parent.zone
-        block_tag, linked = parent.block_tag if inline else tag, parent.linked or tag == "a"
-        marked_by = (parent.marked_by or number) if zone == CHROME else 0
-        self._open.append(_Element(tag, block_tag, zone, unseen, linked, marked_by))
-        self._depths[tag] += 1
+        if attributes and not _TELLING.search(attributes.lower()):
+            attributes = ""
+        in_listing = depths["pre"] + depths["code"] > 0
+        opening = self._open[-1], tag, attributes, in_listing, number == self._wrapper
+        if (element := _opened.get(opening)) is None:
+            element = _element(*opening)
+            if len(_opened) >= _REMEMBERED_TAGS:
+                _opened.clear()
+            if len(tag) + len(attributes) <= _SHORT_TAG:
+                _opened[opening] = element
+        self._open.append(element)
+        self._open_marks.append((self._open_marks[-1] or number) if element.zone == CHROME else 0)
+        depths[tag] += 1
 
     def _close(self, tag: str) -> None:
-        if tag not in _INLINE:
+        inline, depths, elements = tag in _INLINE, self._depths, self._open
+        if self._pieces and not inline:
             self._break()
-        remaining = self._depths[tag] - 1
-        while self._depths[tag] > remaining >= 0:
+        closed = None if depths[tag] else tag
+        while closed != tag:
             # A stray inline end tag closes no block.
-            if tag in _INLINE and self._open[-1].tag not in _INLINE and not self._open[-1].unseen:
+            if inline and elements[-1].tag not in _INLINE and not elements[-1].unseen:
                 return
-            self._depths[self._open.pop().tag] -= 1
+            closed = elements.pop().tag
+            self._open_marks.pop()
+            depths[closed] -= 1
 
     def _add_text(self, text: str) -> None:
         element = self._open[-1]
@@ -153,22 +165,44 @@ class _Reader:
             self._link_characters += len(text.strip()) if element.linked else 0
 
     def _end_block(self) -> None:
-        if text := " ".join("".join(self._pieces).split()):
+        text = "".join(self._pieces).strip()
+        # The plain space is the only white space that is printable.
+        if "  " in text or not text.isprintable():
+            text = " ".join(text.split())
+        if text:
             element = self._open[-1]
             is_menu = element.zone < ARTICLE and self._link_characters > 0.7 * len(text)
             zone = CHROME if is_menu and element.block_tag != "h1" else element.zone
             self.blocks.append(Block(zone, element.block_tag, text))
-            self._marked_by.append(element.marked_by)
+            self._marked_by.append(self._open_marks[-1])
         self._pieces, self._link_characters = [], 0
 
     def _break(self) -> None:
-        if self._pieces and not self._within_unseen_inline():
+        if not self._within_unseen_inline():
             self._end_block()
 
     def _within_unseen_inline(self) -> bool:
         return self._open[-1].unseen and bool(self._depths["svg"] or self._depths["select"])
 
 
+def _element(
+    parent: _Element, tag: str, attributes: str, in_listing: bool, is_wrapper: bool
+) -> _Element:
+    """The element that a start tag opens."""
+    inline = tag in _INLINE
+    names, hidden = _describe(attributes)
+    zone = _zone(tag, names, parent.zone)
+    if is_wrapper:
+        zone = ARTICLE if tag == "article" else parent.zone
+    unseen = parent.unseen or hidden or tag in _UNSEEN
+    if inline:
+        # In a listing, a class such as "comment" only colours the code.
+        unseen = unseen or (zone == CHROME != parent.zone and not in_listing)
+        zone = parent.zone
+    block_tag, linked = parent.block_tag if inline else tag, parent.linked or tag == "a"
+    return _Element(tag, block_tag, zone, unseen, linked)
+
+
 def _describe(attributes: str) -> tuple[frozenset[str], bool]:
     """The words of an element's class, id and role, and whether it is hidden."""
     values = {name.lower(): value.strip("\"'") for name, value in _ATTRIBUTE.findall(attributes)}

@@ -3,6 +3,7 @@
 import pyarrow as pa
 import pytest
 
+from decoylens.llm import corpus
 from decoylens.llm.extraction import Repetition, extract_main_text
 from decoylens.llm.html_blocks import CHROME, page_blocks
 from tests.llm.corpora import edited, prose, with_clashing
@@ -109,5 +110,25 @@ def test_articles_copies_and_odd_rows(spark):
     assert_texts(spark, rows)
 
 
+@pytest.mark.parametrize("broadcast_rows", [corpus.BROADCAST_ROWS, 0])
+def test_each_page_is_read_once(spark, monkeypatch, broadcast_rows):
+    monkeypatch.setattr(corpus, "BROADCAST_ROWS", broadcast_rows)
+    plea, rows = prose("plea", 8), []
+    for number in range(140):
+        own, element = prose(number, 30), "article" if number % 7 else "section"
+        html = f"<{element}>{divs(own, plea if number % 7 else prose('notice', 15))}</{element}>"
+        rows.append((number, f"http://once.example/{number}", html, own))
+    given, read = pages(spark, rows), spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            read.add(len(batch))
+            yield batch
+
+    found = extract_main_text(given.mapInArrow(counted, given.schema), Repetition(part_bytes=1))
+    assert_rows(found.select("page_id", "text"), [(row[0], row[3]) for row in rows])
+    assert read.value == len(rows)
+
+
 def test_no_pages(spark):
     assert_texts(spark, [])
