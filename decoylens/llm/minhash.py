@@ -16,8 +16,14 @@ from decoylens.llm import arrays
 
 Numbers = TypeVar("Numbers")
 
-# Shingles that are hashed at once, which keeps the table of their hashes in the processor's cache.
-_SHINGLES_AT_ONCE = 1024
+# Shingles that are hashed at once, which keeps them and their hashes in the processor's cache.
+_SHINGLES_AT_ONCE = 1 << 15
+
+# Sets that are compared with all others at once, which bounds the pairs held in memory.
+_SETS_AT_ONCE = 128
+
+# Listing one pair of sets takes about as long as this many steps of a matrix product.
+_PAIR_COST = 128
 
 
 @dataclass(frozen=True)
@@ -64,20 +70,80 @@ def shingle_sets(texts: pa.Array, shingle_words: int) -> Iterator[np.ndarray]:
     """Each text's distinct shingles as sorted 64-bit hashes; a shorter text is one shingle."""
     data, offsets = arrays.joined(pc.ascii_lower(texts))
     words, starts = arrays.word_hashes(data, offsets)
+    grams = arrays.gram_hashes(words, shingle_words)
     for first, stop in pairwise(np.searchsorted(starts, offsets).tolist()):
-        shingles = arrays.gram_hashes(words[first:stop], min(shingle_words, max(stop - first, 1)))
-        shingles.sort()
+        if stop - first >= shingle_words:
+            shingles = np.sort(grams[first : stop - shingle_words + 1])
+        else:
+            shingles = arrays.gram_hashes(words[first:stop], max(stop - first, 1))
         yield shingles[arrays.changes(shingles)]
 
 
 def signatures(sets: list[np.ndarray], minima: int) -> np.ndarray:
     """One row per set: its minimum under each of ``minima`` multiply-add hash functions."""
-    seeds = arrays.scrambled(np.arange(1, minima + 1, dtype=np.uint64))[:, None]
+    seeds = arrays.scrambled(np.arange(1, minima + 1, dtype=np.uint64))
     factors, terms = seeds.astype(np.uint32) | 1, (seeds >> 32).astype(np.uint32)
+    shingles = np.concatenate([np.empty(0, np.uint64), *sets]).astype(np.uint32)
+    owners = np.repeat(np.arange(len(sets)), [*map(len, sets)])
     lowest = np.full((len(sets), minima), 2**32 - 1, np.uint32)
-    for row, shingles in zip(lowest, sets):
-        for first in range(0, len(shingles), _SHINGLES_AT_ONCE):
-            hashes = factors * shingles[first : first + _SHINGLES_AT_ONCE].astype(np.uint32)
-            hashes += terms
-            np.minimum(row, hashes.min(axis=1), out=row)
+    for first in range(0, len(shingles), _SHINGLES_AT_ONCE):
+        stretch = slice(first, first + _SHINGLES_AT_ONCE)
+        starts = arrays.run_starts(owners[stretch])
+        hashes, found = shingles[stretch].copy(), np.empty((minima, len(starts)), np.uint32)
+        for factor, term, row in zip(factors, terms, found):
+            np.multiply(shingles[stretch], factor, out=hashes)
+            hashes += term
+            np.minimum.reduceat(hashes, starts, out=row)
+        rows = owners[first + starts]
+        lowest[rows] = np.minimum(lowest[rows], found.T)
     return lowest.view(np.int32)
+
+
+def band_hashes(minima: np.ndarray, band_rows: int) -> np.ndarray:
+    """One row per signature: a 64-bit hash of each band's number and minima."""
+    bands = minima.view(np.uint32).reshape(len(minima), -1, band_rows)
+    hashes = arrays.scrambled(np.arange(1, bands.shape[1] + 1, dtype=np.uint64))
+    for row in range(band_rows):
+        hashes = arrays.scrambled(hashes + bands[:, :, row])
+    return hashes
+
+
+def intersection_sizes(
+    left: list[np.ndarray], right: list[np.ndarray]
+) -> Iterator[tuple[slice, np.ndarray]]:
+    """For each stretch of the left sets, exactly how many shingles they share with each right one.
+
+    Shingles that many pairs share are counted by a matrix product, and the others pair by pair.
+    """
+    if not left or not right:
+        return
+    coded = pa.array(np.concatenate(left + right)).dictionary_encode()
+    known = len(coded.dictionary)
+    rows, columns = (np.repeat(np.arange(len(side)), [*map(len, side)]) for side in (left, right))
+    in_left, in_right = np.split(coded.indices.to_numpy().astype(np.intp), [len(rows)])
+    owners = np.bincount(in_right, minlength=known)
+    pairs = np.bincount(in_left, minlength=known) * owners
+    common = pairs * _PAIR_COST > len(left) * len(right)
+    rare = (pairs > 0) & ~common
+    # All shingles that are not common get place 0, which is cut off.
+    places = np.cumsum(common) * common
+
+    def table(sets: np.ndarray, shingles: np.ndarray, height: int) -> np.ndarray:
+        cells = np.zeros((height, places.max(initial=0) + 1), "f4" if known < 2**24 else "f8")
+        cells[sets, places[shingles]] = 1
+        return cells[:, 1:]
+
+    right_table = table(columns, in_right, len(right)).T
+    listed = np.flatnonzero(rare[in_right])
+    holders = columns[listed[np.argsort(in_right[listed])]]
+    starts = arrays.offsets_of(owners * rare)
+    for first in range(0, len(left), _SETS_AT_ONCE):
+        stop = min(first + _SETS_AT_ONCE, len(left))
+        own = slice(*np.searchsorted(rows, [first, stop]))
+        sets, shingles = rows[own] - first, in_left[own]
+        shared = (table(sets, shingles, stop - first) @ right_table).astype(np.int64)
+        sets, shingles = sets[rare[shingles]], shingles[rare[shingles]]
+        cells = np.repeat(sets * len(right), owners[shingles])
+        cells += holders[arrays.ranges(starts[shingles], owners[shingles])]
+        shared += np.bincount(cells, minlength=shared.size).reshape(shared.shape)
+        yield slice(first, stop), shared

@@ -6,16 +6,18 @@ A bucket may hold a third of the corpus, so its pairs are never listed, and none
 1. Every member is compared with the bucket's smallest node, its *hub*. That settles a bucket of
    two and joins most of any crowd.
 2. A bucket whose other members still lie in several components is cut into blocks of bounded size.
-   Tasks take two blocks at a time and compare only members of different components. Blocks of the
+   Tasks take two blocks at a time and link only members of different components. Blocks of the
    bucket's largest component are never paired with each other, and a large bucket first loses the
    members that have too many shingles of their own to be linked with anything.
 
-A comparison checks the signatures first and then confirms the link on the full sets.
+A comparison with a hub checks the signatures first. Every link is confirmed on the full sets.
+Signatures and sets travel as bytes, which Spark copies whole instead of number by number.
 """
 
 import hashlib
 from collections.abc import Iterable, Iterator
 from functools import partial
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -33,6 +35,10 @@ BLOCK_SHINGLES = 250_000
 
 _CHUNK_BYTES = 1 << 20
 
+# A node has one place in a bucket for each band. About this many are searched for company at once.
+_PLACES_AT_ONCE = 200_000
+_PLACE = ["bucket", "node", "n_shingles"]
+
 
 def near_duplicate_groups(
     docs: DataFrame, similarity: Similarity = Similarity(), block_shingles: int = BLOCK_SHINGLES
@@ -51,32 +57,48 @@ def near_duplicate_groups(
 
 
 def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
-    """One input row, with all its columns, of each of the :func:`near_duplicate_groups`."""
-    kept = _groups(docs, similarity, BLOCK_SHINGLES).where("kept")
-    return packed(docs).join(kept, KEY, "left_semi").dropDuplicates(KEY).select("row.*")
+    """One input row, with all its columns, of each of the :func:`near_duplicate_groups`.
+
+    If the duplicates are few enough to broadcast their keys, only repeated rows are shuffled.
+    """
+    verdicts = _groups(docs, similarity, BLOCK_SHINGLES).groupBy(*KEY)
+    verdicts = verdicts.agg(F.max("kept").alias("kept"), F.count("*").alias("rows"))
+    surplus = store(verdicts.where(~F.col("kept") | (F.col("rows") > 1)), "surplus")
+    rows = packed(docs).join(_broadcast_if_few(surplus.select(*KEY)), KEY, "left_anti")
+    repeated = surplus.where("kept").select(*KEY)
+    if not repeated.isEmpty():
+        repeats = packed(docs).join(_broadcast_if_few(repeated), KEY, "left_semi")
+        rows = rows.union(repeats.dropDuplicates(KEY))
+    return rows.select("row.*")
+
+
+def _broadcast_if_few(keys: DataFrame) -> DataFrame:
+    return F.broadcast(keys) if keys.count() <= corpus.BROADCAST_ROWS else keys
 
 
 def _groups(docs: DataFrame, similarity: Similarity, block_shingles: int) -> DataFrame:
     texts = docs.select(F.col("doc_id").cast("long"), *row_key(), whole_text().alias("text"))
-    schema = f"doc_id long, {KEY_FIELDS}, n_shingles long, digest binary, signature array<int>"
+    schema = f"doc_id long, {KEY_FIELDS}, n_shingles long, digest binary, buckets binary"
     sketches = store(texts.mapInArrow(partial(_sketch, similarity), schema), "sketches")
     itself = F.struct(*KEY, "doc_id")
     nodes = (
         sketches.where(F.col("n_shingles") > 0)
         .groupBy("digest", "n_shingles")
-        .agg(F.min(itself).alias("first"), F.first("signature").alias("signature"))
+        .agg(
+            F.min(itself).alias("first"),
+            F.first("buckets").alias("buckets"),
+            F.count("*").alias("copies"),
+        )
         .withColumn("node", F.monotonically_increasing_id())
     )
     nodes = store(nodes, "nodes")
 
     components = _components(texts, nodes, similarity, block_shingles)
-    rooted = store(_with_root(nodes.select("node", "digest", "first"), components), "rooted")
-    leaders = rooted.groupBy("root").agg(F.min("first").alias("leader"))
-    leaders = store(lookup_join(rooted, leaders, ["root"]).select("digest", "leader"), "leaders")
-    release(nodes, components, rooted)
+    leaders = _leaders(nodes, components)
+    release(nodes, components)
 
     leader = F.coalesce("leader", itself)
-    return lookup_join(sketches.drop("signature"), leaders, ["digest"], "left").select(
+    return salted_join(sketches.drop("buckets"), leaders, ["digest"], "left", "copies").select(
         "doc_id",
         *KEY,
         "n_shingles",
@@ -85,6 +107,22 @@ def _groups(docs: DataFrame, similarity: Similarity, block_shingles: int) -> Dat
     )
 
 
+def _leaders(nodes: DataFrame, components: DataFrame) -> DataFrame:
+    """The first document of its group, for the ``digest`` of each node with copies or links."""
+    linked = components.union(components.select(F.col("root").alias("node"), "root").distinct())
+    rooted = (
+        nodes.join(linked, "node", "left")
+        .where(F.isnotnull("root") | (F.col("copies") > 1))
+        .select("digest", "first", "copies", F.coalesce("root", "node").alias("root"))
+    )
+    rooted = store(rooted, "rooted")
+    firsts = rooted.groupBy("root").agg(F.min("first").alias("leader"))
+    leaders = lookup_join(rooted, firsts, ["root"]).select("digest", "copies", "leader")
+    leaders = store(leaders, "leaders")
+    release(rooted)
+    return leaders
+
+
 def _components(
     texts: DataFrame, nodes: DataFrame, similarity: Similarity, block_shingles: int
 ) -> DataFrame:
@@ -106,15 +144,18 @@ def _with_root(rows: DataFrame, components: DataFrame) -> DataFrame:
 
 def _bucket_members(nodes: DataFrame, similarity: Similarity) -> DataFrame:
     """One row for each bucket of a node in which it is not the hub."""
-    rows = similarity.band_rows
-    minima = F.slice("signature", F.col("band") * rows + 1, rows)
-    places = nodes.withColumn("band", F.explode(F.sequence(F.lit(0), F.lit(similarity.bands - 1))))
-    places = places.select("node", "n_shingles", "band", F.xxhash64("band", minima).alias("bucket"))
+    # Most buckets have one node. Weeding those out in parcels saves a row per node and band.
+    lots = nodes.count() * similarity.bands // _PLACES_AT_ONCE + 1
+    parcels = nodes.select("node", "n_shingles", "buckets").mapInArrow(
+        partial(_parcels, lots), "lot long, places binary"
+    )
+    schema = ", ".join(f"{name} long" for name in _PLACE)
+    places = store(parcels.groupBy("lot").applyInArrow(_shared_places, schema), "places")
     hubs = places.groupBy("bucket").agg(F.min("node").alias("hub"), F.count("*").alias("size"))
-    hubs = store(hubs.where(F.col("size") > 1), "hubs")
+    hubs = store(hubs, "hubs")
     members = salted_join(places, hubs, ["bucket"], counted="size").drop("size")
     members = store(members.where(F.col("node") != F.col("hub")), "members")
-    release(hubs)
+    release(places, hubs)
     return members
 
 
@@ -127,9 +168,8 @@ def _full_sets(
     """
     sharing = members.select(F.explode(F.array("node", "hub")).alias("node")).distinct()
     wanted = store(nodes.join(sharing, "node").select("node", "first.*").drop("doc_id"), "wanted")
-    keys = F.broadcast(wanted) if wanted.count() <= corpus.BROADCAST_ROWS else wanted
-    chosen = texts.join(keys, KEY).dropDuplicates(KEY).select("node", "text")
-    schema = "node long, signature array<int>, shingles array<long>"
+    chosen = texts.join(_broadcast_if_few(wanted), KEY).dropDuplicates(KEY).select("node", "text")
+    schema = "node long, signature binary, shingles binary"
     sets = store(chosen.mapInArrow(partial(_with_shingles, similarity), schema), "sets")
     release(wanted)
     return sets
@@ -138,11 +178,7 @@ def _full_sets(
 def _hub_links(members: DataFrame, sets: DataFrame, similarity: Similarity) -> DataFrame:
     hub_sets = sets.toDF("hub", "hub_signature", "hub_shingles")
     pairs = salted_join(members.select("node", "hub").distinct(), hub_sets, ["hub"])
-    equal = F.zip_with("signature", "hub_signature", lambda own, other: own == other)
-    plausible = F.size(F.array_remove(equal, False)) >= similarity.min_agreement
-    shared = F.size(F.array_intersect("shingles", "hub_shingles")).cast("long")
-    confirmed = similarity.links(shared, F.size("shingles").cast("long") + F.size("hub_shingles"))
-    return pairs.join(sets, "node").where(plausible & confirmed).select("node", "hub")
+    return pairs.join(sets, "node").mapInArrow(partial(_confirm, similarity), "node long, hub long")
 
 
 def _further_links(
@@ -150,9 +186,8 @@ def _further_links(
 ) -> DataFrame:
     """Links between components that share a bucket, and that its hub did not join."""
     open_buckets = _open_buckets(members, similarity, block_shingles)
-    large = open_buckets.where(F.col("outer") > 1)
-    if not large.isEmpty():
-        members = store(_without_loners(members, large, sets, similarity), "members")
+    if not open_buckets.where(F.col("outer") > 1).isEmpty():
+        members = store(_without_loners(members, open_buckets, sets, similarity), "members")
         open_buckets = _open_buckets(members, similarity, block_shingles)
 
     # The outer blocks are numbered first.
@@ -165,99 +200,155 @@ def _further_links(
         .withColumn("block", own_block)
         .withColumn("partner", F.explode(F.array_remove(partners, block)))
         .withColumns({"low": F.least(block, "partner"), "high": F.greatest(block, "partner")})
-        .select("bucket", "low", "high", "block", "band", "node", "root")
+        .select("bucket", "low", "high", "block", "node", "root")
     )
-    min_agreement = similarity.min_agreement
 
     def links(tile: pa.Table) -> pa.Table:
-        pairs = np.array(list(_tile_links(tile, similarity, min_agreement)), "i8").reshape(-1, 2)
+        pairs = np.array(list(_tile_links(tile, similarity)), "i8").reshape(-1, 2)
         return pa.table({"node": pairs[:, 0], "root": pairs[:, 1]})
 
-    grouped = tiles.join(sets, "node").groupBy("bucket", "low", "high")
+    grouped = tiles.join(sets.drop("signature"), "node").groupBy("bucket", "low", "high")
     return grouped.applyInArrow(links, "node long, root long")
 
 
 def _open_buckets(members: DataFrame, similarity: Similarity, block_shingles: int) -> DataFrame:
-    """Buckets of several components: ``inner`` blocks for the ``largest``, ``outer`` for others."""
+    """Buckets of several components: ``inner`` blocks for the ``largest``, ``outer`` for others.
+
+    The same nodes often meet in several bands. One of those buckets stands for them all.
+    """
     weight = F.col("weight")
     buckets = (
         members.groupBy("bucket", "root")
-        .agg(F.sum(F.col("n_shingles") + similarity.minima).alias("weight"))
+        .agg(
+            F.sum(F.col("n_shingles") + similarity.minima).alias("weight"),
+            F.bit_xor(F.xxhash64("node")).alias("company"),
+        )
         .groupBy("bucket")
         .agg(
             F.max_by("root", weight).alias("largest"),
             F.ceil(F.max(weight) / block_shingles).alias("inner"),
             F.ceil((F.sum(weight) - F.max(weight)) / block_shingles).alias("outer"),
+            F.array(F.bit_xor("company"), F.min("root"), F.sum(weight)).alias("company"),
         )
+        .where(F.col("outer") > 0)
     )
-    return store(buckets.where(F.col("outer") > 0), "buckets")
+    return store(buckets.dropDuplicates(["company"]).drop("company"), "buckets")
 
 
 def _without_loners(
-    members: DataFrame, large: DataFrame, sets: DataFrame, similarity: Similarity
+    members: DataFrame, open_buckets: DataFrame, sets: DataFrame, similarity: Similarity
 ) -> DataFrame:
-    """Take from large buckets the members that even their shared shingles could not link.
+    """Take from large open buckets the members that even their shared shingles could not link.
 
     These are mostly short texts around one piece of boilerplate, which collide by the million.
     """
-    members = lookup_join(members, large.select("bucket", "outer"), ["bucket"], "left")
-    crowded = members.where(F.isnotnull("outer")).select("node").distinct()
+    members = lookup_join(members, open_buckets.select("bucket", "outer"), ["bucket"])
+    large = F.col("outer") > 1
+    crowded = members.where(large).select("node").distinct()
     private = (
         sets.join(crowded, "node")
-        .select("node", F.explode("shingles").alias("shingle"))
+        .select("node", "shingles")
+        .mapInArrow(_list_shingles, "node long, shingle long, owners long")
         .groupBy("shingle")
-        .agg(F.count("*").alias("owners"), F.min("node").alias("node"))
+        .agg(F.sum("owners").alias("owners"), F.min("node").alias("node"))
         .where(F.col("owners") == 1)
         .groupBy("node")
         .count()
     )
     shared = F.col("n_shingles") - F.zeroifnull("count")
-    hopeful = F.isnull("outer") | similarity.links(shared, F.col("n_shingles") + shared)
+    hopeful = ~large | similarity.links(shared, F.col("n_shingles") + shared)
     return members.join(private, "node", "left").where(hopeful).drop("outer", "count")
 
 
-def _tile_links(
-    tile: pa.Table, similarity: Similarity, min_agreement: int
-) -> Iterator[tuple[int, int]]:
+def _tile_links(tile: pa.Table, similarity: Similarity) -> Iterator[tuple[int, int]]:
     """Compare the low block with the high one, and yield one link per two components joined."""
     low, high = tile["low"][0].as_py(), tile["high"][0].as_py()
-    roots, bands = tile["root"].to_numpy().copy(), tile["band"].to_numpy()
-    signatures = tile["signature"].combine_chunks().flatten().to_numpy().reshape(len(tile), -1)
-    sets = tile["shingles"].combine_chunks()
-    sizes = sets.value_lengths().to_numpy().astype(np.int64)
-    offsets = arrays.offsets_of(sizes)
-    shingles = sets.flatten().dictionary_encode().indices.to_numpy()
-    owner = np.full(len(shingles), -1, np.int32)
+    roots = tile["root"].to_numpy().copy()
+    sets = [each for chunk in tile["shingles"].chunks for each in _as_sets(chunk)]
+    sizes = np.array([*map(len, sets)], np.int64)
 
     in_low = tile["block"].to_numpy() == low
     # A block's first tile also compares its members with each other.
-    waiting = ~in_low | (high == low + 1)
-    for row in np.flatnonzero(in_low):
-        waiting[row] = False
-        others = np.flatnonzero(waiting & (roots != roots[row]))
-        equal = signatures[others] == signatures[row]
-        plausible = np.count_nonzero(equal, axis=1) >= min_agreement
-        equal_bands = equal[plausible].reshape(-1, similarity.bands, similarity.band_rows).all(2)
-        # A pair that shares several buckets is confirmed only in the first.
-        others = others[plausible][equal_bands.argmax(axis=1) == bands[row]]
-        if not len(others):
-            continue
-        owner[shingles[offsets[row] : offsets[row + 1]]] = row
-        in_both = owner[shingles[arrays.ranges(offsets[others], sizes[others])]] == row
-        shared = np.add.reduceat(in_both, arrays.offsets_of(sizes[others])[:-1], dtype=np.int64)
-        joined = np.unique(roots[others[similarity.links(shared, sizes[others] + sizes[row])]])
-        yield from ((root, roots[row]) for root in joined)
-        roots[np.isin(roots, joined)] = roots[row]
+    own, others = np.flatnonzero(in_low), np.flatnonzero(~in_low | (high == low + 1))
+    sides = ([sets[row] for row in side] for side in (own, others))
+    for stretch, shared in minhash.intersection_sizes(*sides):
+        rows = own[stretch]
+        linked = similarity.links(shared, sizes[rows, None] + sizes[others])
+        linked &= roots[rows, None] != roots[others]
+        for at in np.flatnonzero(linked.any(axis=1)):
+            root, joined = roots[rows[at]], np.unique(roots[others[linked[at]]])
+            yield from ((other, root) for other in joined if other != root)
+            roots[np.isin(roots, joined)] = root
+
+
+def _confirm(similarity: Similarity, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The pairs of a node and a hub that are linked."""
+    min_agreement = similarity.min_agreement
+    for batch in arrays.chunks(batches, "shingles", _CHUNK_BYTES):
+        own, hubs = (arrays.joined(batch[name])[0] for name in ("signature", "hub_signature"))
+        equal = (own.view(np.int32) == hubs.view(np.int32)).reshape(len(batch), -1)
+        plausible = np.flatnonzero(np.count_nonzero(equal, axis=1) >= min_agreement)
+        sets, hub_sets = _as_sets(batch["shingles"]), _as_sets(batch["hub_shingles"])
+        pairs = [(sets[row], hub_sets[row]) for row in plausible]
+        shared = np.array([len(np.intersect1d(*pair, assume_unique=True)) for pair in pairs])
+        both_sizes = np.array([len(one) + len(other) for one, other in pairs])
+        confirmed = plausible[similarity.links(shared, both_sizes)]
+        yield batch.select(["node", "hub"]).take(confirmed)
+
+
+def _parcels(lots: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Deal out the places of nodes, each with a mark if it shares its bucket within the batch.
+
+    One place of each bucket goes to the bucket's lot. The rest are marked already and may go
+    anywhere, so a crowded bucket fills no lot.
+    """
+    for batch in arrays.chunks(batches, "buckets", _CHUNK_BYTES):
+        buckets = arrays.joined(batch["buckets"])[0].view(np.int64)
+        order = np.argsort(buckets)
+        buckets, rows = buckets[order], order // (len(buckets) // len(batch))
+        nodes, sizes = (batch[name].to_numpy()[rows] for name in ("node", "n_shingles"))
+        anywhere = arrays.scrambled((buckets ^ nodes).view(np.uint64)).view(np.int64)
+        lot = np.where(arrays.changes(buckets), buckets, anywhere) % lots
+        order = np.argsort(lot)
+        places = np.column_stack([buckets, nodes, sizes, _repeats(buckets)]).take(order, axis=0)
+        starts = arrays.run_starts(lot[order])
+        parcels = _as_bytes(np.split(places, starts[1:]))
+        yield pa.record_batch({"lot": lot[order[starts]], "places": parcels})
+
+
+def _shared_places(parcels: pa.Table) -> pa.Table:
+    """The places of a lot whose bucket has several nodes."""
+    data, _ = arrays.joined(parcels["places"].combine_chunks())
+    *columns, marks = data.view(np.int64).reshape(-1, len(_PLACE) + 1).T
+    order = np.argsort(columns[0])
+    shared = order[_repeats(columns[0][order]) | (marks[order] == 1)]
+    return pa.table([column[shared] for column in columns], _PLACE)
+
+
+def _repeats(ordered: np.ndarray) -> np.ndarray:
+    """Whether each of some sorted values occurs more than once."""
+    first = arrays.changes(ordered)
+    return ~(first & np.append(first[1:], True))
+
+
+def _list_shingles(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each shingle of a batch, with the number of its ``owners`` there and one such ``node``."""
+    for batch in arrays.chunks(batches, "shingles", _CHUNK_BYTES):
+        sets = _as_sets(batch["shingles"])
+        nodes = np.repeat(batch["node"].to_numpy(), [*map(len, sets)])
+        shingles, at, owners = np.unique(np.concatenate(sets), True, return_counts=True)
+        yield pa.record_batch({"node": nodes[at], "shingle": shingles, "owners": owners})
 
 
 def _sketch(similarity: Similarity, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in arrays.chunks(batches, "text", _CHUNK_BYTES):
         sets = list(minhash.shingle_sets(batch["text"], similarity.shingle_words))
         digests = [hashlib.blake2b(shingles, digest_size=16).digest() for shingles in sets]
+        signatures = minhash.signatures(sets, similarity.minima)
         columns = {
             "n_shingles": pa.array(map(len, sets), pa.int64()),
             "digest": pa.array(digests, pa.binary()),
-            "signature": pa.array(list(minhash.signatures(sets, similarity.minima))),
+            "buckets": _as_bytes(minhash.band_hashes(signatures, similarity.band_rows)),
         }
         yield pa.record_batch({name: batch[name] for name in ["doc_id", *KEY]} | columns)
 
@@ -270,7 +361,16 @@ def _with_shingles(
         yield pa.record_batch(
             {
                 "node": batch["node"],
-                "signature": pa.array(list(minhash.signatures(sets, similarity.minima))),
-                "shingles": pa.array([each.view(np.int64) for each in sets], pa.list_(pa.int64())),
+                "signature": _as_bytes(minhash.signatures(sets, similarity.minima)),
+                "shingles": _as_bytes(sets),
             }
         )
+
+
+def _as_bytes(rows: Iterable[np.ndarray]) -> pa.Array:
+    return pa.array([row.tobytes() for row in rows], pa.binary())
+
+
+def _as_sets(column: pa.Array) -> list[np.ndarray]:
+    data, offsets = arrays.joined(column)
+    return [data[start:stop].view(np.int64) for start, stop in pairwise(offsets.tolist())]

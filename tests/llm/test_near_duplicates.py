@@ -4,13 +4,15 @@ import random
 import re
 from itertools import combinations
 
+import numpy as np
 import pytest
 
+from decoylens.llm import corpus, near_duplicates
 from decoylens.llm.components import star_components
-from decoylens.llm.minhash import Similarity
-from decoylens.llm.near_duplicates import near_duplicate_groups
+from decoylens.llm.minhash import Similarity, intersection_sizes
+from decoylens.llm.near_duplicates import drop_near_duplicates, near_duplicate_groups
 from tests.llm.corpora import Doc, ascii_lower, documents, edited, odd_docs, prose, typical_docs
-from tests.support import assert_rows
+from tests.support import assert_rows, settings
 
 
 def shingles_of(text):
@@ -79,5 +81,30 @@ def test_a_crowd_at_the_threshold_and_odd_rows(spark, small_data):
     assert {(502, 85, 501, False), (503, 84, 503, True)} <= set(expected)
 
 
+def test_intersections_count_common_and_rare_shingles_exactly():
+    draw = random.Random(2)
+    sets = [{*draw.sample(range(40), 30), *draw.sample(range(40, 3000), 20)} for _ in range(330)]
+    left, right = sets[:300], sets[250:]
+    found = np.full((len(left), len(right)), -1)
+    sides = ([np.array(sorted(each)) for each in side] for side in (left, right))
+    for rows, shared in intersection_sizes(*sides):
+        found[rows] = shared
+    assert found.tolist() == [[len(one & other) for other in right] for one in left]
+
+
+@pytest.mark.parametrize("broadcast_rows", [corpus.BROADCAST_ROWS, 0])
+def test_texts_are_not_shuffled_to_drop_a_few(spark, monkeypatch, broadcast_rows):
+    monkeypatch.setattr(corpus, "BROADCAST_ROWS", broadcast_rows)
+    monkeypatch.setattr(near_duplicates, "_PLACES_AT_ONCE", 100)
+    originals = [Doc(number, prose(number, 120)) for number in range(40)]
+    copies = [Doc(100 + doc.doc_id, edited(doc.text, 30, 60)) for doc in originals[::2]]
+    docs = corpus.store(documents(spark, [*originals, *copies]), "documents")
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        kept = drop_near_duplicates(docs).select("doc_id", "text")
+        plan = kept._jdf.queryExecution().executedPlan().toString()
+        assert_rows(kept, [(doc.doc_id, doc.text) for doc in originals])
+    assert ("hashpartitioning" in plan) == (broadcast_rows < len(copies))
+
+
 def test_no_documents(spark):
     assert near_duplicate_groups(documents(spark, [])).collect() == []
