@@ -15,7 +15,18 @@ from decoylens.plans.enrichment import LocationCache
 from decoylens.schemas import LONG, columns
 from decoylens.sources import filesystem
 from decoylens.sources.snapshots import Snapshots
-from tests.support import assert_rows, at, event, events_frame, frame, login, shipment, stamp
+from tests.support import (
+    STRAINED,
+    assert_rows,
+    at,
+    event,
+    events_frame,
+    frame,
+    login,
+    settings,
+    shipment,
+    stamp,
+)
 
 
 def data_files(folder):
@@ -178,6 +189,58 @@ def test_a_stopped_purge_is_finished_and_leaves_no_trace(spark, tmp_path, monkey
     assert (gold / "gold_credentials.csv").read_text() == "username,password,tries\n"
 
 
+def test_a_purge_reads_a_date_that_it_leaves_alone_only_twice(spark, tmp_path, monkeypatch):
+    table, clean = f"{tmp_path}/events", event(timestamp=stamp(days=1))
+    event_table.store_events(events_frame(spark, [event(src_ip="10.0.0.1"), clean]), table)
+    reads, read_table = spark.sparkContext.accumulator(0), purge.tables.read_table
+
+    @F.udf("boolean")
+    def noted(timestamp):
+        reads.add(timestamp == clean["timestamp"])
+        return True
+
+    def read_noting_rows(session, path, schema):
+        rows = read_table(session, path, schema)
+        return rows.where(noted("timestamp")) if path == table else rows
+
+    monkeypatch.setattr(purge.tables, "read_table", read_noting_rows)
+    report = purge.purge_networks(spark, table, f"{tmp_path}/gold")
+    assert_rows(report, [(date(2025, 3, 3), 1, 1, 0, 0), (date(2025, 3, 4), 1, 0, 0, 1)])
+    assert reads.value == 2
+
+
+@pytest.mark.parametrize("conditions", [{}, STRAINED], ids=["broadcast", "salted"])
+def test_a_purge_follows_sessions_across_dates_but_not_null_keys(spark, tmp_path, conditions):
+    keys = [{"session": "own"}, {"session": None}, {"session": "own", "sensor": None}]
+    own = [event(src_ip="10.0.0.1", **key) for key in keys] * 2
+    own += [event(src_ip="192.168.0.1", session="own", timestamp=stamp(days=1))]
+    own += [event(src_ip=None, session="own", timestamp=time) for time in (stamp(days=2), None)] * 7
+    others = [event(src_ip=None, **key) for key in (*keys[1:], {"session": "Own"})] * 2
+    others += [event(session="own"), event(src_ip="", session="own", timestamp=None)]
+    table = f"{tmp_path}/events"
+    event_table.store_events(events_frame(spark, own + others), table)
+
+    with settings(spark, conditions):
+        report = purge.purge_networks(spark, table, f"{tmp_path}/gold")
+    expected = [
+        (date(2025, 3, 3), 13, 6, 0, 7),
+        (date(2025, 3, 4), 1, 1, 0, 0),
+        (date(2025, 3, 5), 7, 0, 7, 0),
+        (None, 8, 0, 7, 1),
+    ]
+    assert_rows(report, expected)
+    left = events_frame(spark, others)
+    assert_rows(event_table.stored_events(spark, table).select(*left.columns), left.collect())
+
+
+def test_a_purge_reports_the_rows_that_its_rewrite_failed_to_erase(spark, tmp_path, monkeypatch):
+    table = f"{tmp_path}/events"
+    event_table.store_events(events_frame(spark, [event(src_ip="10.0.0.1"), event()]), table)
+    monkeypatch.setattr(purge.tables, "replace_partitions", lambda *_: None)
+    report = purge.purge_networks(spark, table, f"{tmp_path}/gold")
+    assert_rows(report, [(date(2025, 3, 3), 2, 1, 0, 2)])
+
+
 def test_a_backfill_rewrites_only_dates_with_late_events(spark, tmp_path):
     on_time = [event(), event(timestamp=stamp(days=1), ship_date=date(2025, 3, 4))]
     late = [event(timestamp=stamp(hours=hour), ship_date=date(2025, 3, 5)) for hour in (0, 5)]
