@@ -7,7 +7,6 @@ document's bounds, and is then verified word by word. No text is shuffled.
 """
 
 from dataclasses import dataclass
-from string import ascii_lowercase, ascii_uppercase
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -16,8 +15,12 @@ from decoylens.llm import corpus
 from decoylens.llm.corpus import KEY, row_key, store
 from decoylens.operators.skew import lookup_join
 
-# Digits, small ASCII letters and everything beyond ASCII.
-_WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
+# ASCII letters and digits, and everything beyond ASCII. Java matches these named classes several
+# times faster than the same set written as a negated list of ranges.
+_WORD = r"[\p{Alnum}\P{ASCII}]+"
+
+# Cuts a text into runs that either start with A-Z and are all ASCII, or have no A-Z.
+_CASE_RUN = r"[A-Z]\p{ASCII}*|[^A-Z]+"
 
 
 @dataclass(frozen=True)
@@ -49,7 +52,9 @@ def find_contamination(
     are each judged by their own text. Other columns are ignored; an empty benchmark hits nothing.
     """
     windows = _item_windows(benchmark, matching)
-    occurrences = _occurrences(docs, windows, matching)
+    shingles = store(_window_shingles(windows, matching), "shingles")
+    sightings = _sightings(docs, _with_empty_shingle(shingles), matching)
+    occurrences = _occurrences(sightings.where(F.col("width") > 0), shingles)
     positions = F.sequence("start", F.col("start") + F.col("length") - 1)
     hit_words = F.sort_array(F.array_distinct(F.flatten(F.collect_set(positions))))
     hits = (
@@ -57,7 +62,8 @@ def find_contamination(
         .groupBy(*KEY)
         .agg(hit_words.alias("hit_words"), F.sort_array(F.collect_set("item")).alias("items"))
     )
-    sizes = docs.select("doc_id", *row_key(), F.size(_words()).cast("long").alias("n_words"))
+    n_words = F.col("n_words").cast("long")
+    sizes = sightings.where(F.col("width") == 0).select("doc_id", *KEY, n_words)
     found = (F.coalesce(name, F.array()).alias(name) for name in ("hit_words", "items"))
     return sizes.join(hits, KEY, "left").select("doc_id", "n_words", *found)
 
@@ -66,13 +72,25 @@ def drop_contaminated(
     docs: DataFrame, benchmark: DataFrame, matching: Matching = Matching()
 ) -> DataFrame:
     """The input rows, with all their columns, in which :func:`find_contamination` hits no word."""
-    occurrences = _occurrences(docs, _item_windows(benchmark, matching), matching)
+    shingles = store(_window_shingles(_item_windows(benchmark, matching), matching), "shingles")
+    occurrences = _occurrences(_sightings(docs, shingles, matching), shingles)
     contaminated = store(occurrences.select(*KEY).distinct(), "contaminated")
     return corpus.packed(docs).join(contaminated, KEY, "left_anti").select("row.*")
 
 
 def _words() -> Column:
-    return corpus.words(F.translate(corpus.whole_text(), ascii_uppercase, ascii_lowercase), _WORD)
+    # translate() looks up every character, and lower() on a whole text changes more than A-Z.
+    def lowered(run: Column) -> Column:
+        return F.when(F.ascii(run).between(ord("A"), ord("Z")), F.lower(run)).otherwise(run)
+
+    runs = F.regexp_extract_all(corpus.whole_text(), F.lit(_CASE_RUN), 0)
+    return corpus.words(F.array_join(F.transform(runs, lowered), ""), _WORD)
+
+
+def _shingle(first: Column, matching: Matching) -> Column:
+    """The hash of ``width`` of the ``words``, from ``first`` on. It copies none of them."""
+    steps = range(matching.shingle_words)
+    return F.xxhash64(*(F.when(F.col("width") > at, F.get("words", first + at)) for at in steps))
 
 
 def _item_windows(benchmark: DataFrame, matching: Matching) -> DataFrame:
@@ -85,10 +103,8 @@ def _item_windows(benchmark: DataFrame, matching: Matching) -> DataFrame:
     return store(windows.distinct(), "windows")
 
 
-def _occurrences(docs: DataFrame, windows: DataFrame, matching: Matching) -> DataFrame:
+def _occurrences(sightings: DataFrame, shingles: DataFrame) -> DataFrame:
     """Every verified occurrence: the document's key, ``window``, ``start`` and ``length``."""
-    shingles = store(_window_shingles(windows, matching), "shingles")
-    sightings = _sightings(docs, shingles, matching)
     prefixes = store(_rarest(shingles, sightings), "prefixes")
 
     start, length, width = F.col("start"), F.col("length"), F.col("width")
@@ -100,7 +116,7 @@ def _occurrences(docs: DataFrame, windows: DataFrame, matching: Matching) -> Dat
 
     contained = F.size(F.filter(F.sequence(F.lit(0), length - width), in_place))
     verified = (
-        lookup_join(sightings, prefixes, ["shingle"])
+        lookup_join(sightings.drop("doc_id", "width"), prefixes, ["shingle"])
         .withColumn("start", F.col("position") - F.col("offset"))
         .where(F.when(fits, contained) >= F.col("needed"))
     )
@@ -119,28 +135,39 @@ def _window_shingles(windows: DataFrame, matching: Matching) -> DataFrame:
         .withColumn("width", F.least(length, F.lit(matching.shingle_words)))
         .withColumn("needed", F.greatest(needed, F.lit(1)))
         .withColumn("offset", F.explode(F.sequence(F.lit(0), length - width)))
-        .withColumn("shingle", F.xxhash64(F.slice("words", F.col("offset") + 1, width)))
+        .withColumn("shingle", _shingle(F.col("offset"), matching))
     )
 
 
+def _with_empty_shingle(shingles: DataFrame) -> DataFrame:
+    """Add the shingle of no words. Every document has it once, so its sightings give all sizes."""
+    no_words = F.xxhash64(F.lit(None).cast("string"))
+    empty = shingles.sparkSession.range(1, numPartitions=1).select(F.lit(0), no_words)
+    return shingles.select("width", "shingle").union(empty)
+
+
 def _sightings(docs: DataFrame, shingles: DataFrame, matching: Matching) -> DataFrame:
-    """Every place where the corpus has a benchmark shingle, with the words a window can reach."""
-    # Only items shorter than a shingle add widths, so there are at most shingle_words of them.
+    """Every place where the corpus has one of the shingles, with the words a window can reach."""
+    # No shingle is wider than shingle_words, which bounds the number of widths.
     widths = shingles.select(F.collect_set("width")).first()[0] or [matching.shingle_words]
+    width, position = F.col("width"), F.col("position")
+    last = F.when(width > 0, F.size("words") - width).otherwise(0)
     reach = max(matching.window_words - matching.shingle_words, 0)
-    context_start = F.greatest(F.col("position") - reach, F.lit(0))
+    context_start = F.greatest(position - reach, F.lit(0))
+    context = F.slice("words", context_start + 1, reach + matching.window_words)
     places = (
-        docs.select(*row_key(), _words().alias("words"))
-        # The outer form keeps Spark from splitting each text again just to filter out empty ones.
-        .select("*", F.posexplode_outer("words").alias("position", "word"))
+        docs.select("doc_id", *row_key(), _words().alias("words"))
         .select("*", F.explode(F.lit(widths)).alias("width"))
+        .select("*", F.explode(F.when(last >= 0, F.sequence(F.lit(0), last))).alias("position"))
         .select(
+            "doc_id",
             *KEY,
+            "width",
             "position",
-            F.xxhash64(F.slice("words", F.col("position") + 1, F.col("width"))).alias("shingle"),
+            _shingle(position, matching).alias("shingle"),
             F.size("words").alias("n_words"),
             context_start.alias("context_start"),
-            F.slice("words", context_start + 1, reach + matching.window_words).alias("context"),
+            F.when(width > 0, context).alias("context"),
         )
     )
     return corpus.probe(

@@ -70,6 +70,27 @@ def test_passages_short_items_and_odd_rows(spark, small_data):
     assert_rows(found, by_brute_force(docs, items))
 
 
+def test_only_ascii_is_lower_cased_and_separates_words(spark):
+    # The texts are made up. U+212A, the Kelvin sign, has the ASCII "k" as its lower case.
+    texts = ["CAFÉ au LAIT", "café au lait", "cafÉ AU lait", "ÀB ΟΔΟΣ", "Àb ΟΔΟΣ", "àb οδος"]
+    texts += ["\u212a", "K", "k", "İZ", "İz", "iz", "A🙂B\xa0C", "a🙂b\xa0c", "a🙂b c"]
+    items = [*enumerate(texts), (100, "q z")]
+    texts += [f"Q{chr(code)}Z" for code in range(256)]
+    docs = [Doc(number, text) for number, text in enumerate(texts)]
+    benchmark = spark.createDataFrame(benchmark_table(items))
+    assert_rows(find_contamination(documents(spark, docs), benchmark), by_brute_force(docs, items))
+
+
+def test_word_counts_need_no_second_pass_over_the_texts(spark, tmp_path):
+    docs = [*odd_docs(), *[Doc(None, QUESTION)] * 2, Doc(2**63 - 1, QUESTION)]
+    items, folder = [(1, QUESTION)], f"{tmp_path}/documents"
+    documents(spark, docs).write.parquet(folder)
+    benchmark = spark.createDataFrame(benchmark_table(items))
+    found = find_contamination(spark.read.parquet(folder), benchmark)
+    assert_rows(found, by_brute_force(docs, items))
+    assert not any(folder in path for path in found.inputFiles())
+
+
 def test_a_lower_containment_also_drops_altered_passages(spark):
     benchmark = spark.createDataFrame(benchmark_table([(1, QUESTION)]))
     texts = [edited(QUESTION, 4, 12, 20), edited(QUESTION, 4, 12), QUESTION]
