compact_event_table: shuffle the events once, into time ranges

Symptom: Compacting 1,884,440 events (0.03 GB) wrote and read 350 MB of shuffle.
Evidence: Every event was shuffled whole twice: 167 MB to bring copies together, then 183 MB to gather the dates for writing.
Fix: One shuffle into ranges of the timestamp does both, with as many ranges as the input's size calls for. Minutes too crowded for a range are still collapsed before they are shuffled. Nothing is broadcast.
Effect: at 1 GB of input CPU 428 -> 410 s, shuffle 3.98 -> 1.33 GB, spill 0.00 -> 0.00 GB, read 0.29 -> 0.70 GB, longest task 14 -> 8 s, peak JVM execution memory of a task 738 -> 503 MB; at 6 GB of input CPU 1756 -> 1519 s, shuffle 19.36 -> 8.00 GB, spill 7.25 -> 0.00 GB, read 1.78 -> 4.21 GB, longest task 39 -> 18 s, peak JVM execution memory of a task 1778 -> 1208 MB; with hot keys, at 1 GB of input CPU 427 -> 431 s, shuffle 3.99 -> 1.35 GB, spill 0.00 -> 0.00 GB, read 0.30 -> 0.71 GB, longest task 14 -> 10 s, peak JVM execution memory of a task 738 -> 503 MB.

@@ -53,6 +53,17 @@ def spread(rows: DataFrame) -> DataFrame:
     return rows.repartition(min(rows.sparkSession.sparkContext.defaultParallelism, _SPREAD_TASKS))
 
 
+def is_crowded(rows: DataFrame, key: Column, tasks: int) -> Column:
+    """Whether a row's key has more of the ``rows`` than one of so many tasks should take.
+
+    This counts the keys now. Equal keys get the same answer, null ones too, and it is never null.
+    """
+    counts = rows.groupBy(F.xxhash64(key).alias("_key")).count()
+    share = counts.agg(F.sum("count") / tasks).scalar()
+    crowded = counts.where(F.col("count") > share).orderBy(F.desc("count")).limit(MAX_HOT_KEYS)
+    return F.xxhash64(key).isin([row["_key"] for row in crowded.collect()])
+
+
 def lookup_join(
     rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner"
 ) -> DataFrame:

@@ -1,5 +1,7 @@
 """Typed events in Parquet, in folders by event date: loading, merging and compacting them."""
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,7 +11,9 @@ from decoylens.functions.times import utc_date
 from decoylens.operators.events import with_date
 from decoylens.operators.parsing import parse_events, parse_lines
 from decoylens.operators.shipments import collapse_copies, event_digest, missing_events
+from decoylens.operators.skew import is_crowded
 from decoylens.schemas import BINARY, DATE, EVENT, INPUT_TABLES, STRING, TIMESTAMP, columns, joined
+from decoylens.session import overridden
 from decoylens.sources import filesystem, tables
 from decoylens.workspace import materialize, release
 
@@ -22,6 +26,14 @@ _DIGESTED = joined(_STORED, columns(digest=BINARY))
 
 _EVENTS, _QUARANTINE = "events", "quarantine"
 
+# A task holds its time range twice, in a partial and a final aggregate, and a range can have twice
+# the mean size. With this many ranges, that is no more than one split of the input.
+_RANGES_PER_SPLIT = 4
+# Tiny files count by their bytes, so that they aren't cut into still more files.
+_LEAST_SPLIT_BYTES = 4 * 2**20
+# A task with few dates keeps a file open for each instead of sorting. Beyond that, Spark sorts.
+_UNSORTED_WRITE = {"spark.sql.maxConcurrentOutputFileWriters": "8"}
+
 
 def load_lines(lines: DataFrame, root: str) -> None:
     """Parse shipped lines into ``kind=events`` under ``root``, and broken ones into quarantine.
@@ -108,8 +120,10 @@ def compact(spark: SparkSession, source: str, target: str) -> DataFrame:
     if filesystem.overlap(spark, source, target):
         raise ConfigurationError(f"Compact {source} into a separate location, not {target}.")
     events = tables.read_input(spark, source, "ssh_events")
-    distinct = with_date(collapse_copies(events))
-    tables.replace_partitions(distinct, target, "event_date")
+    distinct = _distinct_by_date(events)
+    gathered = tables.already_gathered(distinct, "event_date")
+    with overridden(spark, _UNSORTED_WRITE):
+        tables.replace_partitions(gathered, target, "event_date")
     return (
         tables.read_table(spark, target, distinct.schema)
         .groupBy("event_date")
@@ -121,6 +135,22 @@ def compact(spark: SparkSession, source: str, target: str) -> DataFrame:
     )
 
 
+def _distinct_by_date(events: DataFrame) -> DataFrame:
+    """Each distinct event with its date, in tasks that hold few dates each.
+
+    Copies share their timestamp, and ISO 8601 text sorts by date, so one shuffle into ranges of it
+    brings both the copies and the dates together. A minute too crowded for a range may be one event
+    over and over, so its rows are collapsed where they are read, and gathered afterwards.
+    """
+    full_splits = math.ceil(filesystem.input_bytes(events) / _LEAST_SPLIT_BYTES)
+    ranges = _RANGES_PER_SPLIT * max(min(events.rdd.getNumPartitions(), full_splits), 1)
+    minute = F.substring("timestamp", 1, len("yyyy-mm-ddThh:mm"))
+    crowded = is_crowded(events, minute, ranges)
+    ordinary = collapse_copies(events.where(~crowded).repartitionByRange(ranges, "timestamp"))
+    bursts = collapse_copies(events.where(crowded))
+    return with_date(ordinary).union(with_date(bursts).hint("rebalance", "event_date"))
+
+
 def _as_stored(events: DataFrame) -> DataFrame:
     return with_date(events).select(*_STORED.names, event_digest().alias("digest"))
 

@@ -17,6 +17,8 @@ from decoylens.workspace import run_together
 
 log = logging.getLogger(__name__)
 
+_GATHERED = "decoylens.gathered"
+
 
 def require(spark: SparkSession, what: str, path: str) -> str:
     """Return a location or glob, after failing with a plain message if nothing is there."""
@@ -118,10 +120,16 @@ def create_table(rows: DataFrame, path: str, *folders: str) -> None:
     _partitioned(rows, *folders).parquet(path)
 
 
+def already_gathered(rows: DataFrame, folder: str) -> DataFrame:
+    """Hint to :func:`replace_partitions` that each task has few folders, so it needn't shuffle."""
+    return rows.withMetadata(folder, {_GATHERED: True})
+
+
 def replace_partitions(rows: DataFrame, path: str, *folders: str) -> None:
     """Replace only the partitions that ``rows`` falls into, once all of it has been written."""
-    writer = _partitioned(rows, *folders).option("partitionOverwriteMode", "dynamic")
-    writer.mode("overwrite").parquet(path)
+    gathered = all(_GATHERED in rows.schema[folder].metadata for folder in folders)
+    writer = rows.write.partitionBy(*folders) if gathered else _partitioned(rows, *folders)
+    writer.option("partitionOverwriteMode", "dynamic").mode("overwrite").parquet(path)
 
 
 def append_rows(rows: DataFrame, path: str, *folders: str) -> None:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from decoylens.operators import skew
 from decoylens.workspace import materialize
-from tests.support import at, bag, settings
+from tests.support import assert_rows, at, bag, settings
 
 SHUFFLED_JOINS = {
     "spark.sql.autoBroadcastJoinThreshold": "-1",
@@ -95,3 +95,11 @@ def test_running_folds_equal_a_window_over_the_whole_key(spark):
         whole = Window.partitionBy("key").orderBy("ts", *ties)
         expected = rows.withColumns({name: fold(name).over(whole) for name, fold in folds.items()})
         assert bag(skew.running(rows, ["key"], folds, ties)) == bag(expected)
+
+
+def test_only_keys_beyond_a_tasks_share_are_crowded(spark):
+    key = F.when(F.col("id") >= 60, F.col("id")).when(F.col("id") >= 30, 0)
+    rows = spark.range(100).select(key.alias("key"))
+    crowded = skew.is_crowded(rows, F.col("key"), tasks=4)
+    assert_rows(rows.where(crowded).distinct(), [(None,), (0,)])
+    assert rows.where(~crowded).count() == 40

@@ -1,15 +1,19 @@
 """Stored tables stay right when jobs are repeated, reordered or stopped half-way."""
 
 import json
+import re
 import shutil
 from datetime import date
 
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import PySparkException
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from decoylens.errors import ConfigurationError, MissingInputError
+from decoylens.operators.events import with_date
+from decoylens.operators.shipments import collapse_copies
 from decoylens.plans import event_table, incremental, purge
 from decoylens.plans.enrichment import LocationCache
 from decoylens.schemas import LONG, columns
@@ -87,6 +91,37 @@ def test_compaction_keeps_the_first_copy_and_has_nothing_to_do_a_second_time(spa
     assert_rows(again, [(date(2025, 3, 3), 2, 2, 0), (None, 1, 1, 0)])
 
 
+def test_compaction_shuffles_once_and_writes_few_files_a_date(spark, tmp_path, monkeypatch, capsys):
+    rows = [event(timestamp=stamp(hours=hour)) for hour in range(10 * 24)] * 2
+    events_frame(spark, rows).repartition(20).write.parquet(f"{tmp_path}/raw")
+    write = DataFrameWriter.parquet
+
+    def explain_and_write(writer, path):
+        writer._df.explain()
+        write(writer, path)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", explain_and_write)
+    report = event_table.compact(spark, f"{tmp_path}/raw", f"{tmp_path}/once")
+    assert re.findall(r"Exchange (\w+)", capsys.readouterr().out) == ["rangepartitioning"]
+    assert_rows(report, [(at(days=day).date(), 48, 24, 0) for day in range(10)])
+    assert len(data_files(tmp_path / "once")) < 20
+
+
+def test_compaction_keeps_odd_rows_and_bursts_as_plain_grouping_does(spark, tmp_path):
+    # The broken times are made up.
+    times = ["", "soon", "2025-03-03", "2025-03-03T23:30:00-05:00", "2025-03-04T04:30:00Z"]
+    times += [stamp(minutes=minute) for minute in range(30)]
+    rows = [login(timestamp=time, password=word) for time in times for word in (None, "")]
+    rows += [event()] * 100 + [event(timestamp=None, session=str(n)) for n in range(100)]
+    rows += [row | {"ship_date": day} for row in rows[::3] for day in (date(2025, 3, 1), None)]
+    events = events_frame(spark, rows)
+    events.write.parquet(f"{tmp_path}/raw")
+
+    event_table.compact(spark, f"{tmp_path}/raw", f"{tmp_path}/once")
+    expected = with_date(collapse_copies(events))
+    assert_rows(spark.read.parquet(f"{tmp_path}/once"), expected.collect())
+
+
 def test_a_compaction_that_fails_while_writing_leaves_both_tables(spark, tmp_path, monkeypatch):
     source, target = f"{tmp_path}/raw", f"{tmp_path}/compact"
     event_table.store_events(events_frame(spark, [login(), login()]), source)
